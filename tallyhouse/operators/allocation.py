@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import Ordering, latest, running_sum, scan
+from tallyhouse.operators.ordered import Ordering, latest, running_sum
 
 
 def allocate(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) -> DataFrame:
@@ -33,10 +33,8 @@ def allocate(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) -> DataF
         (end - units).alias("start"),
         F.struct(end.alias("end"), *carry).alias("stretch"),
     )
-    met = scan(
+    met = ordering.by(["start", "is_supply"]).scan(
         stretches,
-        ordering.keys,
-        ["start", "is_supply"],
         supply=latest(F.when(is_supply, F.col("stretch"))),
         demand=latest(F.when(~is_supply, F.col("stretch"))),
     )

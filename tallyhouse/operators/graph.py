@@ -10,42 +10,48 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources.scratch import materialize
 
+# A node with more rows than this is a hub.
+_HUB_ROWS = 64
 # A search merges its passes into one table once it has this many.
 _MAX_SEPARATE_PASSES = 16
 
 
-def leading_into_cycles(edges: DataFrame) -> DataFrame:
-    """Every ``node`` that lies on a cycle or can reach one.
-
-    Edges into dead ends are dropped until none is left. An edge into a node with a single way
-    onward skips that node, which halves long chains in every pass. The edges never multiply.
-    """
-    edges = edges.select("source", "target")
-    while True:
-        ways = edges.groupBy("source").agg(F.min("target"), F.max("target"))
-        ways = ways.toDF("target", "first", "last")
-        onward = F.when(F.col("first") < F.col("last"), F.col("target")).otherwise(F.col("first"))
-        stepped = materialize(
-            lookup(edges, ways, "target", "left").select("source", onward.alias("target"))
+def _substitute(paths: DataFrame) -> DataFrame:
+    """Replace each open row by the rows of its target, unless that is a hub with open rows."""
+    sizes = paths.groupBy("source").agg(F.count("*").alias("rows"), F.bool_or("open").alias("open"))
+    ready = sizes.where(~F.col("open") | (F.col("rows") <= _HUB_ROWS))
+    rest = lookup(paths, ready, "source", "left_semi").select(
+        F.col("source").alias("target"), F.struct("target", "open", "weight", "length").alias("rest")
+    )
+    stay = F.struct("target", "open", F.lit(1).alias("weight"), F.lit(0).alias("length"))
+    extended = (
+        lookup(paths.where("open"), rest, "target", "left")
+        .withColumn("rest", F.coalesce("rest", stay))
+        .select(
+            "source",
+            "rest.target",
+            "rest.open",
+            F.try_multiply("weight", "rest.weight").alias("weight"),
+            F.try_add("length", "rest.length").alias("length"),
         )
-        edges = stepped.dropna()
-        if stepped.where(F.col("target").isNull()).isEmpty():
-            return edges.select(F.col("source").alias("node")).distinct()
+    )
+    return union_all([paths.where(~F.col("open")), extended])
 
 
-def path_totals(edges: DataFrame) -> DataFrame:
-    """For an acyclic graph with a ``weight`` per edge, what leads from each node to each sink.
+def path_totals(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What leads from each node to each sink, and every ``node`` that can reach a cycle instead.
 
-    ``weight`` is multiplied along a path and summed over all paths; it is null beyond 64 bits.
-    ``length`` is that of the longest path.
+    The edges' ``weight`` is multiplied along a path and summed over all paths; it is null beyond
+    64 bits. ``length`` is that of the longest path.
 
-    A row is *open* while its target is no sink. In each pass, an open row is replaced by the rows
-    of its target, provided that at most one of those is open. So open rows never multiply, chains
-    halve, and no pass is larger than the edges and the result together.
+    A row is *open* while its target is no sink. Substituting all open rows at once doubles the
+    depth covered in every pass. Hubs wait until they are finished, since passing through one
+    would pair all its parents with all its children. Any pass finishes at least one node that
+    reaches no cycle, so after a pass that finishes none, the open nodes are exactly the others.
     """
     inner = edges.select(F.col("source").alias("target"), F.lit(True).alias("open")).distinct()
     paths = lookup(edges, inner, "target", "left").fillna({"open": False})
-    paths = paths.withColumn("length", F.lit(1))
+    paths, open_before = paths.withColumn("length", F.lit(1)), None
     weight = F.when(F.count("weight") == F.count("*"), F.try_sum("weight"))
     while True:
         paths = materialize(
@@ -53,26 +59,12 @@ def path_totals(edges: DataFrame) -> DataFrame:
                 weight.alias("weight"), F.max("length").alias("length")
             )
         )
-        if paths.where("open").isEmpty():
-            return paths.drop("open")
-        ready = paths.groupBy("source").agg(F.count_if("open").alias("open_rows"))
-        rest = lookup(paths, ready.where(F.col("open_rows") <= 1), "source", "left_semi").select(
-            F.col("source").alias("target"),
-            F.struct("target", "open", "weight", "length").alias("rest"),
-        )
-        stay = F.struct("target", "open", F.lit(1).alias("weight"), F.lit(0).alias("length"))
-        extended = (
-            lookup(paths.where("open"), rest, "target", "left")
-            .withColumn("rest", F.coalesce("rest", stay))
-            .select(
-                "source",
-                "rest.target",
-                "rest.open",
-                F.try_multiply("weight", "rest.weight").alias("weight"),
-                (F.col("length") + F.col("rest.length")).alias("length"),
-            )
-        )
-        paths = union_all([paths.where(~F.col("open")), extended])
+        unfinished = paths.where("open").select("source").distinct()
+        open_now = unfinished.count()
+        if open_now in (0, open_before):
+            finished = lookup(paths, unfinished, "source", "left_anti").drop("open")
+            return finished, unfinished.toDF("node")
+        paths, open_before = _substitute(paths), open_now
 
 
 def distances(first_steps: DataFrame, edges: DataFrame, admit: Column | None = None) -> DataFrame:

@@ -24,10 +24,11 @@ def lookup(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate is already partitioned by its key, so Spark would join it in place and leave the hot
-    key to one task. Rebalancing the aggregate, which is the small side, gives it that shuffle.
-    Spark remains free to broadcast it if it proves small enough.
+    key to one task. Passing the key through a one-element ``explode`` makes Spark forget that
+    partitioning. It costs nothing if the aggregate proves small enough to broadcast.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    key = on if isinstance(on, str) else on[0]
+    return rows.join(per_key.withColumn(key, F.explode(F.array(key))), on, how)
 
 
 def tiled_join(

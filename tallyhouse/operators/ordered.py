@@ -1,34 +1,32 @@
 """Running totals, ranks and carried values per key, for keys of any size.
 
 A plain window sorts all rows of a key in one task, and one tenant or one best-seller can hold a
-third of a table. Here a sample finds such keys and picks *cuts* that divide each of them into
+third of a table. Here a sample finds such *hot* keys, and their rows are range-partitioned into
 *slices* of about equal size. The window then runs per slice, and each slice is corrected by what
-the slices before it add up to. Keys of ordinary size stay whole, and without a large key the plan
-is just the plain window.
+the slices before it add up to. All other keys stay whole, and without a hot key the plan is just
+the plain window.
 
-The cuts decide only how the work is spread. Any cuts give the same result.
+The sample decides only how the work is spread, never the result.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.sources.scratch import materialize
 
-# The session setting for the number of rows below which a key is never split, and its default.
+# The session setting for the number of rows up to which a key is never hot, and its default.
 MIN_SLICE_ROWS = "spark.tallyhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
-# No table has more cuts than this, which bounds everything that is broadcast in this module.
-MAX_CUTS = 32_768
+# There are never more slices or hot keys than this, which bounds all that is broadcast here.
+MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 50
-
-SLICE = "_slice"
+_SAMPLES_PER_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -61,119 +59,121 @@ def previous(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Keys, an order within each key, and the cuts that divide the large keys.
+    """Keys, an order within each key, and which keys are hot.
 
-    The order ascends with nulls first. It should be total, or ties fall at random.
+    The order ascends with nulls first. It must be total, or ties fall at random.
     """
 
     keys: Sequence[str]
-    order: Sequence[Column]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    order: Sequence[Column | str]
+    hot_keys: DataFrame | None = None
+    slices: int = 0
     descending: bool = False
+    # The column for a row's slice, which is null in a key that stays whole.
+    slice: str = field(default_factory=lambda: f"_slice_{uuid4().hex[:8]}")
 
     @classmethod
     def fit(cls, like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordering":
-        """Find the cuts from a sample of ``like``, which is read twice.
+        """Find the hot keys from a sample of ``like``, whose key columns are read twice.
 
         ``like`` only has to resemble the rows that will be scanned, so a raw table can stand in
         for a frame that is costly to compute.
         """
-        whole = cls(list(keys), [F.col(key) if isinstance(key, str) else key for key in order])
         total = like.count()
         slice_rows = _slice_rows(like.sparkSession, total)
         if total <= slice_rows:
-            return whole
-
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = like.select(*keys, whole.place.alias("_place")).sample(step / slice_rows, seed=1)
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
-        cuts = (
-            sample.withColumn("_number", number)
-            .where(F.col("_number") % step == 0)
-            .limit(MAX_CUTS)
+            return cls(keys, order)
+        samples = min(_SAMPLES_PER_SLICE, slice_rows)
+        hot = (
+            like.sample(samples / slice_rows, seed=1)
             .groupBy(F.struct(*keys).alias("_key"))
-            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+            .count()
+            .where(F.col("count") > samples)
+            .orderBy(F.desc("count"))
+            .limit(MAX_SLICES)
         )
-        # Collecting freezes the sample, so that a retried task slices exactly as the first try.
-        frozen = cuts.toArrow()
+        # Collecting freezes the sample, so that a retried task sorts keys just as the first try.
+        frozen = hot.toArrow()
         if not frozen.num_rows:
-            return whole
-        return replace(
-            whole,
-            cuts=like.sparkSession.createDataFrame(frozen, cuts.schema),
-            most_cuts=pc.max(pc.list_value_length(frozen["_cuts"])).as_py(),
-        )
-
-    @property
-    def place(self) -> Column:
-        """A row's place in the ascending order, as one comparable value."""
-        return F.struct(*[key.alias(f"key{index}") for index, key in enumerate(self.order)])
+            return cls(keys, order)
+        slices = min(sum(frozen["count"].to_pylist()) // samples + 1, MAX_SLICES)
+        return cls(keys, order, like.sparkSession.createDataFrame(frozen, hot.schema), slices)
 
     def reversed(self) -> "Ordering":
         """The same slices, walked from the last row to the first."""
         return replace(self, descending=not self.descending)
 
+    def by(self, order: Sequence[Column | str]) -> "Ordering":
+        """Another order within the same keys."""
+        return Ordering(self.keys, order, self.hot_keys, self.slices)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``: how many of its key's cuts a row has passed; null in a whole key."""
-        if self.cuts is None:
-            return rows.withColumn(SLICE, F.lit(None).cast("int"))
-        rows = rows.join(F.broadcast(self.cuts), F.struct(*self.keys) == F.col("_key"), "left")
-        rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-        # A binary search, unrolled into one projection per bit so that it is compiled.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.get("_cuts", further - 1) <= self.place
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_key", "_cuts")
+        """Add the slice column, unless an earlier step has done so."""
+        if self.slice in rows.columns:
+            return rows
+        whole = F.lit(None).cast("int")
+        if self.hot_keys is None:
+            return rows.withColumn(self.slice, whole)
+        hot_keys, is_hot = F.broadcast(self.hot_keys), F.struct(*self.keys) == F.col("_key")
+        # Written out, because Spark would draw other range bounds for every use of these rows.
+        hot = materialize(
+            rows.join(hot_keys, is_hot, "left_semi")
+            .repartitionByRange(self.slices, *self.keys, *self.order)
+            .withColumn(self.slice, F.spark_partition_id())
+        )
+        return rows.join(hot_keys, is_hot, "left_anti").withColumn(self.slice, whole).union(hot)
 
     def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
-        """Add one column per output, accumulated over each key in order."""
-        if self.cuts is None:
+        """Add one column per output, accumulated over each key in order.
+
+        The slice column stays in the result, so that a further scan can use it.
+        """
+        rows = self.sliced(rows)
+        if self.hot_keys is None:
             return rows.withColumns(self._within(self.keys, outputs))
-        sliced = self.sliced(rows)
-        scanned = sliced.withColumns(self._within([*self.keys, SLICE], outputs))
-        carried = F.broadcast(self._carried(sliced, outputs))
         corrected = {
             name: F.col(name) + or_zero(F.col("_carried")[name])
             if output.summed
             else F.coalesce(name, F.col("_carried")[name])
             for name, output in outputs.items()
         }
+        same_slice = F.struct(*self.keys, self.slice) == F.col("_key")
         return (
-            scanned.join(carried, F.struct(*self.keys, SLICE) == F.col("_key"), "left")
+            rows.withColumns(self._within([*self.keys, self.slice], outputs))
+            .join(F.broadcast(self._carried(rows, outputs)), same_slice, "left")
             .withColumns(corrected)
-            .drop(SLICE, "_key", "_carried")
+            .drop("_key", "_carried")
         )
 
-    def _window(self, keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(
-            *[key.desc() if self.descending else key.asc() for key in order]
-        )
+    def _window(self, keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+        direction = F.desc if self.descending else F.asc
+        return Window.partitionBy(*keys).orderBy(*[direction(key) for key in order])
 
     def _within(self, keys: Sequence[str], outputs: Mapping[str, Running]) -> dict[str, Column]:
         window = self._window(keys, self.order)
         return {name: _accumulate(output, window) for name, output in outputs.items()}
 
-    def _carried(self, sliced: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
-        """What each slice of a divided key starts from: at most two rows per cut."""
-        final = F.min_by if self.descending else F.max_by
+    def _carried(self, rows: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
+        """What a hot key starts from in each of its slices: at most a row per slice and per key."""
+        final, place = F.min_by if self.descending else F.max_by, F.struct(*self.order)
         totals = [
             F.sum(output.value).alias(name)
             if output.summed
-            else final(output.value, F.when(output.value.isNotNull(), self.place)).alias(name)
+            else final(output.value, F.when(output.value.isNotNull(), place)).alias(name)
             for name, output in outputs.items()
         ]
-        across = self._window(self.keys, [F.col(SLICE)])
+        across = self._window(self.keys, [self.slice])
         earlier = [
             _accumulate(Running(F.col(name), output.summed, False), across).alias(name)
             for name, output in outputs.items()
         ]
         return (
-            sliced.where(F.col(SLICE).isNotNull())
-            .groupBy(*self.keys, SLICE)
+            rows.where(F.col(self.slice).isNotNull())
+            .groupBy(*self.keys, self.slice)
             .agg(*totals)
-            .select(F.struct(*self.keys, SLICE).alias("_key"), F.struct(*earlier).alias("_carried"))
+            .select(
+                F.struct(*self.keys, self.slice).alias("_key"), F.struct(*earlier).alias("_carried")
+            )
         )
 
 
@@ -188,20 +188,20 @@ def _slice_rows(spark: SparkSession, total: int) -> int:
     """A slice is a fraction of an average shuffle partition, so that a few can share a task."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(_SLICES_PER_PARTITION * partitions, MAX_CUTS)
+    slices = min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
     return max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
 
 
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **outputs: Running
 ) -> DataFrame:
-    """Scan rows that no table resembles: compute them once, then sample and scan the result."""
-    rows = materialize(rows)
-    return Ordering.fit(rows, keys, order).scan(rows, **outputs)
+    """Scan rows that are cheap to read more than once, such as a table or a materialized frame."""
+    ordering = Ordering.fit(rows, keys, order)
+    return ordering.scan(rows, **outputs).drop(ordering.slice)
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], **existing: DataFrame) -> DataFrame:
-    """Give ``rows`` consecutive new ids in ``order``, however they are partitioned.
+    """Give ``rows``, which are read more than once, consecutive new ids in ``order``.
 
     Each keyword names an id column to add and the table whose highest ``id`` it continues.
     """

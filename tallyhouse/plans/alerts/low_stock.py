@@ -13,6 +13,7 @@ from tallyhouse.operators.ordered import row_number, scan
 from tallyhouse.plans.alerts.arguments import DAYS
 from tallyhouse.plans.movements import LOOKBACK_DAYS, POSITION, sales_in_lookback, units_sold
 from tallyhouse.plans.purchasing.sourcing import preferred_supplier, supplier_candidates
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
 ALERT_COLUMNS = [
@@ -134,7 +135,7 @@ def with_urgency_ratio(positions: DataFrame) -> DataFrame:
 def rank_by_urgency(alerts: DataFrame, within: Sequence[str] = ("company_id",)) -> DataFrame:
     """Add ``alert_rank``: emptiest first, then by name. The ids keep ties from changing page."""
     order = [*nulls_last("ratio", "product_name"), *POSITION, "inventory_id"]
-    return scan(with_urgency_ratio(alerts), within, order, alert_rank=row_number())
+    return scan(with_urgency_ratio(materialize(alerts)), within, order, alert_rank=row_number())
 
 
 def alerts_from_sales(tables: Tables, sales: DataFrame, days: int) -> DataFrame:

@@ -6,8 +6,9 @@ A *bundle* is any id that contains something, whatever its product type; any oth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph import leading_into_cycles, path_totals, shortest_cycles
+from tallyhouse.operators.graph import path_totals, shortest_cycles
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store, replace
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
@@ -24,15 +25,14 @@ def bundle_edges(tables: Tables) -> DataFrame:
     )
 
 
-def _flatten(edges: DataFrame, cyclic: DataFrame) -> DataFrame:
-    sound = lookup(edges, cyclic.toDF("source"), "source", "left_anti")
-    return path_totals(sound).toDF("bundle_id", "leaf_id", "quantity", "depth")
+def _flatten(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    paths, cyclic = path_totals(bundle_edges(tables))
+    return paths.toDF("bundle_id", "leaf_id", "quantity", "depth"), cyclic.toDF("bundle_id")
 
 
 def bundle_leaves(tables: Tables) -> DataFrame:
     """The ``quantity`` of each leaf in one bundle, for the bundles that reach no cycle."""
-    edges = bundle_edges(tables)
-    return _flatten(edges, leading_into_cycles(edges))
+    return _flatten(tables)[0]
 
 
 def explode_bundles(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -41,14 +41,9 @@ def explode_bundles(spark: SparkSession, source: Source, *, target: str | None =
     ``depth`` is the number of levels on the longest way down. A bundle that reaches a cycle has
     no finite contents; the store ``target`` lists those in ``cyclic_bundles``, beside the result.
     """
-    edges, store = bundle_edges(open_tables(spark, source)), Store(spark, target)
-    cyclic = leading_into_cycles(edges)
-    store.commit(
-        {
-            BUNDLE_LEAVES: replace(_flatten(edges, cyclic)),
-            CYCLIC_BUNDLES: replace(cyclic.toDF("bundle_id")),
-        }
-    )
+    store = Store(spark, target)
+    leaves, cyclic = _flatten(open_tables(spark, source))
+    store.commit({BUNDLE_LEAVES: replace(leaves), CYCLIC_BUNDLES: replace(cyclic)})
     return store.read(BUNDLE_LEAVES)
 
 
@@ -58,9 +53,11 @@ def bundle_cycles(spark: SparkSession, source: Source) -> DataFrame:
     For a bundle ``on_cycle``, ``cycle_length`` is its shortest way back to itself, and
     ``cycle_group`` is the lowest id among the bundles that contain each other with it.
     """
-    edges = bundle_edges(open_tables(spark, source)).select("source", "target")
-    cyclic = leading_into_cycles(edges)
-    cycles = shortest_cycles(lookup(edges, cyclic.toDF("target"), "target", "left_semi").distinct())
+    edges = bundle_edges(open_tables(spark, source))
+    nested = lookup(edges, edges.select("source").distinct().toDF("target"), "target", "left_semi")
+    _, cyclic = path_totals(nested)
+    spoiled = lookup(edges, cyclic.toDF("target"), "target", "left_semi")
+    cycles = shortest_cycles(materialize(spoiled.select("source", "target").distinct()))
     return cyclic.join(cycles, "node", "left").select(
         F.col("node").alias("bundle_id"),
         F.col("length").isNotNull().alias("on_cycle"),

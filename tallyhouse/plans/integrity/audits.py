@@ -48,9 +48,10 @@ def is_too_long(field: Field) -> Column:
     return F.length(field.name) > field.max_length
 
 
-def repeated_ids(rows: DataFrame) -> DataFrame:
-    """The ids that occur more than once, with their ``occurrences``."""
-    counts = rows.groupBy("id").agg(F.count("*").alias("occurrences"))
+def repeated_ids(tables: Tables) -> DataFrame:
+    """The ids that occur more than once in their table, with their ``occurrences``."""
+    ids = union_all(tables[name].select(*row_address(name)) for name in TABLES)
+    counts = ids.groupBy("table_name", "row_id").agg(F.count("*").alias("occurrences"))
     return counts.where(F.col("occurrences") > 1)
 
 
@@ -142,16 +143,19 @@ def audit_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
 def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List every id that occurs twice, and every row that shares a unique key with another."""
     tables = open_tables(spark, source)
-    findings = []
-    for name, table in TABLES.items():
-        clashes = {"primary_key": repeated_ids(tables[name]).withColumn("first_id", F.col("id"))}
-        if table.unique_key:
-            clashes["unique_key"] = rows_sharing_key(tables[name], table)
-        findings += [
-            rows.select(*row_address(name), F.lit(rule).alias("rule"), "occurrences", "first_id")
-            for rule, rows in clashes.items()
-        ]
-    return union_all(findings)
+    shared_keys = union_all(
+        rows_sharing_key(tables[name], table).select(*row_address(name), "occurrences", "first_id")
+        for name, table in TABLES.items()
+        if table.unique_key
+    )
+    clashes = {
+        "primary_key": repeated_ids(tables).withColumn("first_id", F.col("row_id")),
+        "unique_key": shared_keys,
+    }
+    return union_all(
+        rows.select("table_name", "row_id", F.lit(rule).alias("rule"), "occurrences", "first_id")
+        for rule, rows in clashes.items()
+    )
 
 
 def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:

@@ -169,7 +169,8 @@ def purge_tenants(spark: SparkSession, source: Source, *, target: str | None = N
     idle = tables.companies.join(trading.distinct(), "id", "left_anti")
     cascade = cascade_delete(tables, {"companies": _each_alone(idle)})
     blocked = materialize(_count_blockers(cascade))
-    store.commit(cascade.survivors(cascade.unblocked(blocked)))
+    untouched = {name: replace(tables[name]) for name in TABLES}
+    store.commit(untouched | cascade.survivors(cascade.unblocked(blocked)))
 
     doomed = cascade.doomed.groupBy("cause").agg(
         F.count("*").alias("doomed_rows"),

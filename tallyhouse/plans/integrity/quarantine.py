@@ -85,24 +85,21 @@ def rejected_rows(raw: Tables) -> DataFrame:
     """
     verdicts, loaded = [], raw
     for generation in _generations():
-        unfit = materialize(_unfit(raw, generation, loaded))
-        fit = without_rows(raw, unfit)
-        verdicts.append(unfit)
-        if keyed := [table for table in generation if table.unique_key]:
-            verdicts.append(materialize(union_all(_duplicates(fit[t.name], t) for t in keyed)))
-        loaded = without_rows(raw, union_all(verdicts))
-    return union_all(verdicts)
+        verdicts = [materialize(union_all([*verdicts, _unfit(raw, generation, loaded)]))]
+        loaded = without_rows(raw, *verdicts)
+        if duplicates := [_duplicates(loaded[t.name], t) for t in generation if t.unique_key]:
+            verdicts = [materialize(union_all(verdicts + duplicates))]
+            loaded = without_rows(raw, *verdicts)
+    return verdicts[0]
 
 
 def _repeats(raw: Tables) -> DataFrame:
-    return union_all(
-        repeated_ids(raw[name]).select(
-            *row_address(name),
-            F.lit("repeated").alias("reason"),
-            F.lit(["primary_key"]).alias("rules"),
-            (F.col("occurrences") - 1).alias("row_count"),
-        )
-        for name in TABLES
+    return repeated_ids(raw).select(
+        "table_name",
+        "row_id",
+        F.lit("repeated").alias("reason"),
+        F.lit(["primary_key"]).alias("rules"),
+        (F.col("occurrences") - 1).alias("row_count"),
     )
 
 
@@ -129,14 +126,14 @@ def _summary(raw: Tables, store: Store) -> DataFrame:
     """Count what was read, and what the store really holds."""
 
     def counted(rows: DataFrame, name: str, reason: str) -> DataFrame:
-        labels = [F.lit(name).alias("table_name"), F.lit(reason).alias("reason")]
-        return rows.agg(*labels, F.count("*").alias("row_count"))
+        return rows.select(F.lit(name), F.lit(reason), F.lit(1)).toDF(*set_aside.columns)
 
+    set_aside = store.read(QUARANTINE).select("table_name", "reason", "row_count")
     counts = union_all(
         [
             *[counted(raw[name], name, "read") for name in TABLES],
             *[counted(store.read(name), name, "loaded") for name in TABLES],
-            store.read(QUARANTINE).select("table_name", "reason", "row_count"),
+            set_aside,
         ]
     )
     return counts.groupBy("table_name").agg(
@@ -158,13 +155,12 @@ def load_tables_with_quarantine(
     and can be the source of any other job. Returns the counts per table.
     """
     raw, store = open_tables(spark, source), Store(spark, target)
-    rejected = rejected_rows(raw)
-    verdicts = materialize(union_all([rejected.withColumn("row_count", F.lit(1)), _repeats(raw)]))
-    clean = without_rows(raw, verdicts.where(F.col("reason") != "repeated"))
-    store.commit(
-        {
-            **{name: replace(clean[name].distinct()) for name in TABLES},
-            QUARANTINE: replace(_quarantine(raw, verdicts)),
-        }
-    )
+    rejected, repeats = rejected_rows(raw), materialize(_repeats(raw))
+    kept = without_rows(raw, rejected)
+    # Only a table that has repeated rows is shuffled to drop them.
+    with_repeats = repeats.agg(F.collect_set("table_name")).first()[0]
+    clean = {name: kept[name].distinct() if name in with_repeats else kept[name] for name in TABLES}
+    verdicts = union_all([rejected.withColumn("row_count", F.lit(1)), repeats])
+    outputs = {**clean, QUARANTINE: _quarantine(raw, verdicts)}
+    store.commit({name: replace(rows) for name, rows in outputs.items()})
     return _summary(raw, store)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import nulls_last
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import SLICE, Ordering
+from tallyhouse.operators.ordered import Ordering
 from tallyhouse.plans.movements import POSITION, distinct_movements
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, open_tables
 
-_SLICE_KEY = [*POSITION, SLICE]
+# The slice number of a position that is replayed in one piece.
+_WHOLE = -1
+_SLICE_KEY = [*POSITION, "slice"]
 _OUTCOME = [
     *_SLICE_KEY,
     "opening",
@@ -104,7 +106,7 @@ def _closing(outcome: Column, opening: Column) -> Column:
 def _chain(outcomes: DataFrame) -> DataFrame:
     """Each slice's ``outcome`` beside the ``opening`` that the slices before it lead to.
 
-    A position's slices fit into one array, since the number of cuts is limited.
+    A position's slices fit into one array, since their number is limited.
     """
     openings = F.aggregate(
         "slices",
@@ -122,7 +124,7 @@ def _chain(outcomes: DataFrame) -> DataFrame:
 
 
 def _settle(outcomes: DataFrame, movements: DataFrame, ordering: Ordering) -> DataFrame:
-    """Replay the slices of the divided positions until each one fits onto the one before it."""
+    """Replay the slices of the hot positions until each one fits onto the one before it."""
     while True:
         chained = materialize(_chain(outcomes))
         fits = _decides_alike(F.col("outcome"), F.col("opening"))
@@ -141,15 +143,15 @@ def replay_without_overselling(spark: SparkSession, source: Source) -> DataFrame
     """
     ledger = open_tables(spark, source).ledger
     ordering = Ordering.fit(ledger, POSITION, [*nulls_last("created_at"), "id"])
-    movements = ordering.sliced(distinct_movements(ledger, *POSITION, "created_at"))
-    movements = movements.fillna(-1, [SLICE])
+    sliced = ordering.sliced(distinct_movements(ledger, *POSITION, "created_at"))
+    movements = sliced.withColumn("slice", F.coalesce(ordering.slice, F.lit(_WHOLE)))
     outcomes = _replay_slices(movements.withColumn("opening", F.lit(0)), ordering)
-    if ordering.cuts is not None:
-        outcomes, divided = materialize(outcomes), F.col(SLICE) >= 0
-        settled = _settle(outcomes.where(divided), materialize(movements.where(divided)), ordering)
-        outcomes = union_all([outcomes.where(~divided), settled])
+    if ordering.hot_keys is not None:
+        outcomes, is_hot = materialize(outcomes), F.col("slice") != _WHOLE
+        settled = _settle(outcomes.where(is_hot), movements.where(is_hot), ordering)
+        outcomes = union_all([outcomes.where(~is_hot), settled])
 
-    first_refusing = F.when(F.col("refused_rows") > 0, F.col(SLICE))
+    first_refusing = F.when(F.col("refused_rows") > 0, F.col("slice"))
     return outcomes.groupBy(*POSITION).agg(
         F.sum(F.col("closing") - F.col("opening")).alias("final_balance"),
         F.sum("applied_rows").alias("applied_rows"),

@@ -115,17 +115,22 @@ def forecast_demand(
     )
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int, tries: int) -> DataFrame:
-    """Add ``cluster_id`` from the best of a few k-means runs, since one can get stuck."""
-    points = profiles.withColumn("features", array_to_vector("weekday_shares"))
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
+def _cluster_centers(profiles: DataFrame, clusters: int, tries: int) -> list[list[float]]:
+    """The centers from the best of a few k-means runs, since a single one can get stuck."""
+    patterns = profiles.select("weekday_shares").distinct().take(clusters + 1)
+    if len(patterns) <= clusters:
+        return [pattern.weekday_shares for pattern in patterns]
+    points = profiles.select(array_to_vector("weekday_shares").alias("features"))
     models = [KMeans(k=clusters, seed=seed, maxIter=50).fit(points) for seed in range(tries)]
-    centers = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
-    # Sorted, so that the numbers do not depend on which run won.
-    gaps = F.array(*[_distance_to(F.lit(center)) for center in sorted(c.tolist() for c in centers)])
-    nearest = F.array_position(gaps, F.array_min(gaps)) - 1
-    return profiles.withColumn("cluster_id", nearest.cast("int"))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [center.tolist() for center in best.clusterCenters()]
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    """The number of the nearest center, in an order that does not depend on which run won."""
+    gaps = F.array(*[_distance_to(F.lit(center)) for center in sorted(centers)])
+    gaps = gaps.cast("array<double>")
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
 
 
 def _distance_to(center: Column) -> Column:
@@ -155,7 +160,8 @@ def cluster_demand_patterns(
         .where(sales >= min_sales)
         .withColumn("weekday_shares", F.transform("weekday_shares", lambda count: count / sales))
     )
-    grouped = _assign_clusters(profiles, clusters, tries)
+    centers = _cluster_centers(profiles, clusters, tries)
+    grouped = profiles.withColumn("cluster_id", _nearest(centers))
     # One row per cluster.
     means = grouped.groupBy("cluster_id").agg(
         F.array(*[F.avg(F.col("weekday_shares")[d]) for d in WEEKDAYS]).alias("mean")

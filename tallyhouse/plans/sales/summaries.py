@@ -48,7 +48,7 @@ def abc_classification(
     )
     revenue, so_far, total = F.col("revenue"), F.col("so_far"), F.col("total")
     ranked = scan(
-        products,
+        materialize(products),
         ["company_id"],
         [-revenue, "product_id"],
         revenue_rank=row_number(),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import amount, or_zero
 from tallyhouse.functions.times import AS_OF, age_in_days, days_before, instant
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.ordered import latest, running_sum, scan
+from tallyhouse.operators.ordered import latest, running_sum
 from tallyhouse.plans.movements import (
     LOOKBACK_DAYS,
     POSITION,
@@ -79,9 +79,12 @@ def stock_aging(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF)
     tables = open_tables(spark, source)
     inbound = tables.ledger.where((F.col("quantity_change") > 0) & dated_before(as_of))
     age = age_in_days("created_at", as_of)
+    stock = tables.inventory.where(F.col("quantity") > 0).select(
+        *POSITION, F.col("quantity").alias("depth"), F.col("id").alias("inventory_id"), "quantity"
+    )
+    ordering = time_order(union_all([inbound, stock]))
     layers = (
-        time_order(inbound)
-        .reversed()
+        ordering.reversed()
         .scan(
             distinct_movements(inbound, *POSITION, "created_at"),
             to_30=running_sum(F.when(age <= 30, change())),
@@ -94,15 +97,9 @@ def stock_aging(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF)
             F.struct("to_30", "to_90", "in_all", "created_at").alias("layer"),
         )
     )
-    stock = tables.inventory.where(F.col("quantity") > 0).select(
-        *POSITION, F.col("quantity").alias("depth"), F.col("id").alias("inventory_id"), "quantity"
-    )
     # A layer has no inventory_id, so it sorts before a stock row of the same depth.
-    met = scan(
-        union_all([layers, stock]),
-        POSITION,
-        ["depth", "inventory_id"],
-        oldest=latest(F.col("layer")),
+    met = ordering.by(["depth", "inventory_id"]).scan(
+        union_all([layers, stock]), oldest=latest(F.col("layer"))
     )
     to_30, to_90, in_all = (
         F.least(or_zero(f"oldest.{name}"), "quantity") for name in ("to_30", "to_90", "in_all")

@@ -88,7 +88,7 @@ def stream_threshold_crossings(
     )
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        fresh = _not_yet_applied(batch.distinct(), store)
+        fresh = materialize(_not_yet_applied(batch.distinct(), store))
         moved = scan(fresh, POSITION, ["id"], moved=running_sum(change()))
         balance, threshold = F.col("opening") + F.col("moved"), F.col("threshold")
         events = (

@@ -2,18 +2,24 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from tallyhouse.schema import MONEY
+from tallyhouse.schema import LEDGER, MONEY
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import READABLE
 
 
@@ -21,6 +27,14 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def numbered(columns: str, *rows: Sequence) -> list[dict]:
+    """Rows with the columns named in a space-separated text, and with ids counting from 1."""
+    return [
+        {"id": number, **dict(zip(columns.split(), row, strict=True))}
+        for number, row in enumerate(rows, start=1)
+    ]
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows with the declared schema of ``name``. Columns left out are null."""
     table = READABLE[name]
@@ -34,6 +48,13 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(typed, to_arrow_schema(table.struct))
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares starting Python workers."""
+    schema = to_arrow_schema(DataType.fromDDL(columns))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return spark.createDataFrame(table, columns)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a complete set of extracts. Tables left out are empty."""
     assert set(tables) <= set(READABLE)
@@ -47,6 +68,15 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def histories(folder: str) -> dict[tuple, list[dict]]:
+    """Each position's distinct movements in time order, undated ones last."""
+    movements = {row["id"]: row for row in read_rows(folder, LEDGER)}.values()
+    by_position = defaultdict(list)
+    for row in sorted(movements, key=lambda row: (row["created_at"] or datetime.max, row["id"])):
+        by_position[row["product_id"], row["warehouse_id"]].append(row)
+    return by_position
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in READABLE:
@@ -100,4 +130,25 @@ def settings(spark: SparkSession, changed: Mapping[str, object]):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at_commit(number: int, committed: bool = False):
+    """Make a job fail at its ``number``-th commit: after writing its files, or right after it."""
+    publish, commits = Store.publish, count(1)
+
+    def failing(store, *staged, **progress):
+        is_due = next(commits) == number
+        if committed or not is_due:
+            publish(store, *staged, **progress)
+        if is_due:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "publish", failing)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
