@@ -1,13 +1,13 @@
 """Every job by name. A job is called as ``job(spark, source, **options)``."""
 
-from tallyhouse.plans.alerts import history, low_stock, report, requests
+from tallyhouse.plans.alerts import history, low_stock, report, requests, views
 from tallyhouse.plans.bundles import planning, structure
 from tallyhouse.plans.catalog import duplicates, ghosts
 from tallyhouse.plans.costing import costs
 from tallyhouse.plans.integrity import audits, deletes, quarantine
 from tallyhouse.plans.ledger import balances, losses, matching, reconciliation, replay
 from tallyhouse.plans.models import anomalies, categories, deliveries, demand, stockouts
-from tallyhouse.plans.onboarding import creation, decisions, parsing
+from tallyhouse.plans.onboarding import creation, dry_runs, parsing
 from tallyhouse.plans.purchasing import orders, prices, replenishment, sourcing
 from tallyhouse.plans.sales import baskets, rates, summaries
 from tallyhouse.plans.stock import levels, stocktake
@@ -21,8 +21,17 @@ _ALL = (
     requests.answer_alert_requests,
     history.backfill_alert_history,
     history.merge_alert_state,
+    views.explain_alerts,
+    views.stock_positions,
+    views.below_threshold,
+    views.recent_sales,
+    views.supplier_candidates,
+    views.preferred_supplier,
+    views.unknown_companies,
     parsing.parse_product_requests,
-    decisions.create_products_company_scope,
+    dry_runs.validate_requests,
+    dry_runs.flag_existing_skus,
+    dry_runs.create_products_company_scope,
     creation.create_products,
     creation.store_onboarded_products,
     audits.audit_row_rules,

@@ -18,6 +18,7 @@ from tallyhouse.plans.movements import (
     dated_from,
     distinct_movements,
     is_type,
+    movements_since,
 )
 from tallyhouse.sources.store import Store, replace
 from tallyhouse.sources.tables import Source, Tables, open_tables
@@ -128,7 +129,7 @@ def backfill_alert_history(
 
 def _alerts_at(tables: Tables, run_at: datetime, as_of: datetime, days: int) -> DataFrame:
     """The alerts of ``run_at``, with the stock of ``as_of`` wound back through the ledger."""
-    ledger = tables.ledger.where(dated_from(days_before(run_at, days)) & dated_before(as_of))
+    ledger = movements_since(tables.ledger, days_before(run_at, days)).where(dated_before(as_of))
     movements = distinct_movements(
         ledger.where(is_type("sale") | dated_from(run_at)),
         *POSITION,

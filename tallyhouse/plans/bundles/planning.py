@@ -40,7 +40,8 @@ def buildable_bundles(spark: SparkSession, source: Source) -> DataFrame:
         return F.struct(F.col(leaf).alias("leaf"), units.cast("bigint").alias("units"))
 
     allows = F.when(F.col("stock") > 0, or_zero(floor_div(F.col("stock"), F.col("quantity"))))
-    trials = [tried("leaf_id", allows), *(tried(x, F.lit(None)) for x in ("next_leaf", "first_leaf"))]
+    no_stock = F.lit(None)
+    trials = [tried("leaf_id", allows), tried("next_leaf", no_stock), tried("first_leaf", no_stock)]
     site = ["bundle_id", "warehouse_id"]
     limit = F.min(F.struct(or_zero("units").alias("units"), "leaf"))
     return (

@@ -14,6 +14,7 @@ from tallyhouse.plans.movements import (
     distinct_movements,
     is_dated,
     is_type,
+    once_each,
     purchase_order_id,
     time_order,
 )
@@ -67,7 +68,7 @@ def margin_at_last_cost(spark: SparkSession, source: Source) -> DataFrame:
     timeline = Ordering.fit(union_all([receipts, sales]), ["product_id"], ["at", "is_sale", "id"])
     units, paid, fallback = F.col("units"), F.col("paid"), F.col("cost_price")
     monthly = (
-        timeline.scan(union_all([receipts, sales.distinct()]), paid=latest(F.col("unit_price")))
+        timeline.scan(union_all([receipts, once_each(sales)]), paid=latest(F.col("unit_price")))
         .where("is_sale")
         .groupBy("product_id", month_start("at").alias("month_start"))
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.integrity.audits import foreign_key_values, row_address
 from tallyhouse.schema import CATCH_ALL_CATEGORY, LEDGER, TABLES, OnDelete
 from tallyhouse.sources.scratch import materialize
@@ -35,12 +35,12 @@ def without_rows(tables: Tables, listing: DataFrame) -> Tables:
 
 def clear_key(rows: DataFrame, key: str, deleted: DataFrame) -> DataFrame:
     """Set ``key`` to null where it names a ``deleted`` id, and tell so in ``detached``."""
-    gone = deleted.select(F.col("id").alias("_deleted_id"))
-    detached = F.col("_deleted_id").isNotNull()
+    gone = deleted.select(F.col("id").alias(key), F.lit(True).alias("detached")).distinct()
+    detached = F.col("detached").isNotNull()
     return (
-        rows.join(gone, F.col(key) == F.col("_deleted_id"), "left")
+        lookup(rows, gone, key, "left")
         .withColumns({key: F.when(~detached, F.col(key)), "detached": detached})
-        .drop("_deleted_id")
+        .select(*rows.columns, "detached")
     )
 
 
@@ -56,12 +56,12 @@ class Cascade:
 
     def blockers(self) -> DataFrame:
         """The no-action keys that point from a row that a delete leaves at one that it takes."""
-        pointers = []
+        pointers, guarded = [], set()
         for name, table in TABLES.items():
             keys = [k for k in table.foreign_keys(OnDelete.NO_ACTION) if k.parent in self.reached]
             if keys:
                 pointers.append(foreign_key_values(self.tables[name], table, keys))
-        guarded = {key.parent for t in TABLES.values() for key in t.foreign_keys(OnDelete.NO_ACTION)}
+                guarded.update(key.parent for key in keys)
         parents = self.doomed.where(F.col("table_name").isin(*guarded)).withColumnsRenamed(
             {"table_name": "parent_table", "row_id": "parent_id"}
         )
@@ -80,13 +80,13 @@ class Cascade:
         """The new contents of every table that changes when the ``removed`` rows go."""
         remaining, changes = without_rows(self.tables, removed), {}
         for name, table in TABLES.items():
-            rows = remaining[name] if name in self.reached else None
-            for key in table.foreign_keys(OnDelete.SET_NULL):
-                if key.parent in self.reached:
-                    deleted = listed_ids(removed, key.parent).select("id").distinct()
-                    rows = clear_key(rows or self.tables[name], key.name, materialize(deleted))
-            if rows is not None:
-                changes[name] = replace(rows.select(table.columns))
+            cleared = [k for k in table.foreign_keys(OnDelete.SET_NULL) if k.parent in self.reached]
+            if name in self.reached or cleared:
+                rows = remaining[name]
+                for key in cleared:
+                    deleted = listed_ids(removed, key.parent)
+                    rows = clear_key(rows, key.name, deleted).drop("detached")
+                changes[name] = replace(rows)
         return changes
 
 

@@ -23,7 +23,8 @@ from tallyhouse.plans.integrity.audits import (
     rows_sharing_key,
 )
 from tallyhouse.plans.integrity.deletes import listed_ids, without_rows
-from tallyhouse.schema import TABLES, Table
+from tallyhouse.plans.movements import with_unique_ids
+from tallyhouse.schema import LEDGER, TABLES, Table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store, replace
 from tallyhouse.sources.tables import Source, Tables, open_tables
@@ -160,7 +161,8 @@ def load_tables_with_quarantine(
     # Only a table that has repeated rows is shuffled to drop them.
     with_repeats = repeats.agg(F.collect_set("table_name")).first()[0]
     clean = {name: kept[name].distinct() if name in with_repeats else kept[name] for name in TABLES}
+    clean[LEDGER] = with_unique_ids(clean[LEDGER])
     verdicts = union_all([rejected.withColumn("row_count", F.lit(1)), repeats])
-    outputs = {**clean, QUARANTINE: _quarantine(raw, verdicts)}
+    outputs = clean | {QUARANTINE: _quarantine(raw, verdicts)}
     store.commit({name: replace(rows) for name, rows in outputs.items()})
     return _summary(raw, store)

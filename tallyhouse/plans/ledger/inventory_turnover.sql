@@ -1,8 +1,8 @@
 WITH closing AS (
     SELECT product_id, warehouse_id, day,
-           sum(if(created_at::DATE <= DATE '2025-04-01' + day::INTEGER, quantity_change, 0)) AS stock,
-           abs(sum(if(transaction_type = 'sale' AND created_at >= '2025-04-01', quantity_change, 0)))
-               AS quarter_sold
+           sum(if(created_at::DATE - DATE '2025-04-01' <= day, quantity_change, 0)) AS stock,
+           abs(sum(if(transaction_type = 'sale' AND created_at >= '2025-04-01',
+                      quantity_change, 0))) AS quarter_sold
     FROM (SELECT *, unnest(range(91)) AS day FROM {{distinct_ledger}})
     WHERE created_at < '2025-07-01'
     GROUP BY ALL

@@ -124,7 +124,7 @@ def post_movements_to_stock(
     moves with its quantity, so no movement is posted twice. The stored quantity has 64 bits.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    inventory = store.read("inventory") if "inventory" in store else tables.inventory
+    inventory = tables.updated_by(store, "inventory").inventory
     posted = materialize(post_movements(inventory, tables.ledger))
     stock = posted.where(F.col("quantity").isNotNull()).select(TABLES["inventory"].columns)
     postings = posted.withColumnRenamed("id", "inventory_id")

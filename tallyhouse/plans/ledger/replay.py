@@ -10,6 +10,11 @@ again. Every pass settles at least one more slice of each position, and usually
 them, because a position forgets its opening balance as soon as it runs empty.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +50,8 @@ def _replay_slices(movements: DataFrame, ordering: Ordering) -> DataFrame:
     names = _OUTCOME
 
     # Defined here so that it is sent to the executors by value; they need not have this package.
-    def replay(batches):
-        from itertools import groupby, islice
-        from operator import itemgetter
-
-        import pyarrow as pa
-
-        def outcome(key, rows):
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def outcome(key: tuple, rows: Iterator[tuple]) -> tuple:
             balance = room_below = key[-1]
             applied = refused = refused_units = unchecked = ample = 0
             first_refused = room_above = None

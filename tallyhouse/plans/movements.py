@@ -2,7 +2,8 @@
 
 The ledger is delivered at least once, so a movement can be there several times, equal in every
 column. Jobs filter and narrow it first and drop the copies afterwards, which keeps that shuffle
-small. It spreads evenly whatever the skew, because the id is part of its key.
+small. It spreads evenly whatever the skew, because the id is part of its key. A ledger that is
+known to hold no copies needs no such shuffle at all.
 """
 
 from datetime import datetime
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import days_before, instant
 from tallyhouse.operators.ordered import Ordering, running_sum
+from tallyhouse.schema import MOVEMENT_DATE
 
 # A position is one product in one warehouse.
 POSITION = ["product_id", "warehouse_id"]
@@ -57,14 +59,30 @@ def purchase_order_id() -> Column:
     return F.when(F.col("reference_id") == F.concat(F.lit("PO-"), order_id), order_id)
 
 
+def with_unique_ids(rows: DataFrame) -> DataFrame:
+    """Vouch that no id occurs twice. The mark is part of the schema, so a store keeps it."""
+    return rows.withMetadata("id", {"unique": True})
+
+
+def once_each(movements: DataFrame) -> DataFrame:
+    return movements if movements.schema["id"].metadata.get("unique") else movements.distinct()
+
+
 def distinct_movements(ledger: DataFrame, *columns: Column | str) -> DataFrame:
     """Each movement once, with its ``id``, its ``quantity_change`` and the given columns."""
-    return ledger.select("id", "quantity_change", *columns).distinct()
+    return once_each(ledger.select("id", "quantity_change", *columns))
+
+
+def movements_since(ledger: DataFrame, start: datetime) -> DataFrame:
+    """The movements from ``start`` on. Of a ledger filed by day, no earlier file is opened."""
+    if MOVEMENT_DATE in ledger.columns:
+        ledger = ledger.where(F.col(MOVEMENT_DATE) >= F.to_date(instant(start)))
+    return ledger.where(dated_from(start))
 
 
 def sales_in_lookback(ledger: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """Sales from ``days`` before ``as_of`` on. There is no upper bound: post-dated ones count."""
-    return ledger.where(is_type("sale") & dated_from(days_before(as_of, days)))
+    return movements_since(ledger, days_before(as_of, days)).where(is_type("sale"))
 
 
 def units_sold(sale_rows: DataFrame, keys: list[str]) -> DataFrame:

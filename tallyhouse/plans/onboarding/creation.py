@@ -17,7 +17,7 @@ from tallyhouse.plans.onboarding.decisions import CREATED, decide_requests
 from tallyhouse.plans.onboarding.parsing import create_requests
 from tallyhouse.sources.feeds import apply_defaults
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Change, Store, append
+from tallyhouse.sources.store import Change, Store, append, extend, replace
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
 RECEIPTS = "receipts"
@@ -42,9 +42,10 @@ def unanswered_requests(log: DataFrame, store: Store) -> DataFrame:
 
 
 def onboarding_changes(
-    requests: DataFrame, tables: Tables, as_of: datetime, sku_scope: str
+    requests: DataFrame, tables: Tables, store: Store, as_of: datetime, sku_scope: str
 ) -> dict[str, Change]:
-    """What one load of requests adds to the products, inventory and receipts of ``tables``."""
+    """The products, stock rows and receipts that one load of requests adds to ``store``."""
+    tables = tables.updated_by(store, *_CATALOG)
     decided = materialize(decide_requests(requests, tables, sku_scope))
     accepted = assign_ids(
         decided.where(F.col("status") == CREATED),
@@ -59,8 +60,8 @@ def onboarding_changes(
         F.col("inventory_id").alias("id"), "product_id", "warehouse_id", "quantity"
     )
     return {
-        "products": append(apply_defaults(products, "products", as_of)),
-        "inventory": append(apply_defaults(stock, "inventory", as_of)),
+        "products": extend(apply_defaults(products, "products", as_of)),
+        "inventory": extend(apply_defaults(stock, "inventory", as_of)),
         RECEIPTS: append(creation_outcomes(decided, accepted)),
     }
 
@@ -83,7 +84,7 @@ def create_products(
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     fresh = unanswered_requests(tables.api_requests if requests is None else requests, store)
-    store.commit(onboarding_changes(fresh, tables.extended_by(store), as_of, sku_scope))
+    store.commit(onboarding_changes(fresh, tables, store, as_of, sku_scope))
     return store.read(RECEIPTS)
 
 
@@ -104,13 +105,13 @@ def store_onboarded_products(
     after its files are written, and run again. Returns the new products with their stock rows.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    if "products" not in store:
-        highest_id = tables.products.agg(F.max("id")).first()[0] or 0
-        store.commit({name: append(tables[name]) for name in _CATALOG}, copied_up_to=highest_id)
+    if "copied_up_to" not in store.progress:
+        catalog = tables.updated_by(store, *_CATALOG)
+        highest_id = catalog.products.agg(F.max("id")).first()[0] or 0
+        store.commit({name: replace(catalog[name]) for name in _CATALOG}, copied_up_to=highest_id)
 
     def changes(log: DataFrame) -> dict[str, Change]:
-        stored = tables.replacing(**{name: store.read(name) for name in _CATALOG})
-        return onboarding_changes(create_requests(log), stored, as_of, sku_scope)
+        return onboarding_changes(create_requests(log), tables, store, as_of, sku_scope)
 
     done = store.progress.get("last_request_id")
     backlog = split_into_loads(tables.api_requests, "request_id", loads, after=done)

@@ -1,14 +1,14 @@
 """Deciding a batch of create requests exactly as if they had been served one by one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import INT_MAX, or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.onboarding.parsing import create_requests, parse_bodies
+from tallyhouse.plans.onboarding.parsing import parse_bodies
 from tallyhouse.schema import TABLES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.tables import Tables
 
 CREATED, BAD_REQUEST, NOT_FOUND, CONFLICT, SERVER_ERROR = 201, 400, 404, 409, 500
 
@@ -135,15 +135,3 @@ def decide_requests(requests: DataFrame, tables: Tables, sku_scope: str = "globa
             "conflict_request_id",
         )
     )
-
-
-def create_products_company_scope(spark: SparkSession, source: Source) -> DataFrame:
-    """Decide the create requests with SKUs unique per tenant, and show each collision.
-
-    A dry run: nothing is stored. A refused request names either the stored product or the
-    earlier request that holds its SKU.
-    """
-    tables = open_tables(spark, source)
-    return decide_requests(create_requests(tables.api_requests), tables, "company").select(
-        "request_id", "status", "company_id", "conflict_product_id", "conflict_request_id"
-    )

@@ -70,7 +70,7 @@ def upsert_supply_prices(
     inserted twice. Returns every link with the ``action`` that this run took.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    links = store.read(_LINKS) if _LINKS in store else tables[_LINKS]
+    links = tables.updated_by(store, _LINKS)[_LINKS]
     paid = materialize(_last_paid_prices(tables))
 
     new_price = F.coalesce("paid_price", "supply_price")

@@ -17,7 +17,7 @@ from tallyhouse.plans.purchasing.sourcing import supplier_candidates
 from tallyhouse.schema import DEFAULT_LEAD_DAYS, MONEY
 from tallyhouse.sources.feeds import apply_defaults
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Store, append, replace
+from tallyhouse.sources.store import Store, extend, replace
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
 UNORDERABLE_ALERTS = "unorderable_alerts"
@@ -99,7 +99,7 @@ def draft_reorders(
     orders nothing. Alerts without a supplier or a price go to ``unorderable_alerts``.
     """
     store = Store(spark, target)
-    tables = open_tables(spark, source).extended_by(store)
+    tables = open_tables(spark, source).updated_by(store, "purchase_orders", "purchase_order_items")
     obstacle = F.when(F.col("supplier_id").isNull(), "no_supplier").when(
         F.col("unit_price").isNull(), "no_price"
     )
@@ -119,8 +119,8 @@ def draft_reorders(
     headers = orders.withColumn("total_amount", F.col("order_total").try_cast(MONEY))
     store.commit(
         {
-            "purchase_orders": append(apply_defaults(headers, "purchase_orders", as_of)),
-            "purchase_order_items": append(apply_defaults(lines, "purchase_order_items", as_of)),
+            "purchase_orders": extend(apply_defaults(headers, "purchase_orders", as_of)),
+            "purchase_order_items": extend(apply_defaults(lines, "purchase_order_items", as_of)),
             UNORDERABLE_ALERTS: replace(unorderable),
         }
     )

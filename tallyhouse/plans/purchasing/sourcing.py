@@ -49,10 +49,9 @@ def _preference() -> list[Column]:
 def preferred_supplier(candidates: DataFrame) -> DataFrame:
     """The first link of each product. Every task keeps only its own first before the shuffle."""
     choice = F.row_number().over(Window.partitionBy("product_id").orderBy(*_preference()))
-    return (
-        candidates.withColumn("choice", choice)
-        .where(F.col("choice") == 1)
-        .select("product_id", "supplier_id", "supplier_name", "supplier_email", "supplier_lead_days")
+    chosen = candidates.withColumn("choice", choice).where(F.col("choice") == 1)
+    return chosen.select(
+        "product_id", "supplier_id", "supplier_name", "supplier_email", "supplier_lead_days"
     )
 
 

@@ -15,7 +15,7 @@ from tallyhouse.plans.movements import (
     QUARTER_DAYS,
     daily_sales,
     dated_before,
-    dated_from,
+    movements_since,
 )
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store, replace_days
@@ -28,7 +28,7 @@ def _recent_days(ledger: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """Daily sales per position in the whole days before ``as_of``; the first is ``day`` 0."""
     end = midnight(as_of)
     start = days_before(end, days)
-    daily = daily_sales(ledger.where(dated_from(start) & dated_before(end)), POSITION)
+    daily = daily_sales(movements_since(ledger, start).where(dated_before(end)), POSITION)
     return daily.withColumn("day", days_since(start.date(), "sale_date"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import ceil_div
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import Ordering, row_number, running_sum
-from tallyhouse.plans.movements import POSITION, change, is_dated
+from tallyhouse.plans.movements import POSITION, change, is_dated, once_each
 from tallyhouse.sources.tables import Source, open_tables
 
 
@@ -33,11 +33,11 @@ def stocktake_plan(spark: SparkSession, source: Source, *, per_warehouse: int =
     need = Window.partitionBy("warehouse_id").orderBy(F.desc("moved_units"), "at", "id")
     return (
         timeline.reversed()
-        .scan(union_all([movements.distinct(), counts]), moved_units=running_sum(F.col("units")))
+        .scan(union_all([once_each(movements), counts]), moved_units=running_sum(F.col("units")))
         .where("is_count")
-        .join(active, "warehouse_id", "left_semi")
         .withColumn("count_rank", F.row_number().over(need))
         .where(F.col("count_rank") <= per_warehouse)
+        .join(active, "warehouse_id")
         .select(
             F.col("id").alias("inventory_id"),
             "warehouse_id",

@@ -20,6 +20,8 @@ from pyspark.sql.types import (
 )
 
 LEDGER = "inventory_transactions"
+# The partition column of a ledger that is filed by the day of ``created_at``.
+MOVEMENT_DATE = "movement_date"
 
 ID = LongType()
 INT = IntegerType()

@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# The jobs count on these at scale. They change how work is spread and kept, never a result.
+SCALE_SETTINGS = {
     # Split the hot key of a join even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state is kept on disk, and only its changes are uploaded after a batch.
@@ -14,16 +13,29 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply those ``SCALE_SETTINGS`` that the session's owner has not decided on."""
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with ``SETTINGS``; leave ``master`` out under spark-submit."""
+    """Start a session for the jobs; leave ``master`` out under spark-submit."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return prepare(builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())

@@ -1,12 +1,20 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has made inside the current ``temporary_steps`` block.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,4 +42,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
+    _made.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` made in it, and only those.
+
+    A result that rests on them has to be written or collected inside the block.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)

@@ -34,7 +34,7 @@ _DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class Change:
-    """What a load does to one table. The four functions below build it."""
+    """What a load does to one table. The functions below build it."""
 
     rows: DataFrame
     mode: str
@@ -53,6 +53,11 @@ def append(rows: DataFrame, day: str | None = None) -> Change:
     return Change(rows, "append", day=day)
 
 
+def extend(rows: DataFrame) -> Change:
+    """Add ``rows`` to a table whose other rows may lie elsewhere, in the job's source."""
+    return Change(rows, "extend")
+
+
 def replace_days(rows: DataFrame, day: str) -> Change:
     """Replace the days that occur in ``rows``; the files of all other days stay as they are."""
     return Change(rows, "replace_days", day=day)
@@ -86,6 +91,10 @@ class Store:
         """What earlier loads noted about how far they got."""
         return self._state["progress"]
 
+    def is_partial(self, table: str) -> bool:
+        """Whether the store holds only what was added to a table, and not all of it."""
+        return self._state["tables"][table]["partial"]
+
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table now. Any other folder of it is no longer read."""
         return [f"{self.root}/{table}/{name}" for name in self._state["tables"][table]["folders"]]
@@ -125,40 +134,59 @@ class Store:
         files.create_text(self.spark, path, json.dumps(state))
         self._state = state
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._state["tables"][table]["schema"])
+
+    def _empty(self, table: str) -> DataFrame:
+        return self.spark.read.schema(self._schema(table)).parquet().limit(0)
+
     def _read_folders(self, table: str) -> DataFrame:
-        entry = self._state["tables"][table]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add(_LOAD, "string"))
-        if entry["folders"]:
-            reader = reader.option("basePath", f"{self.root}/{table}")
-        return reader.format(entry["format"]).load(self.folders(table))
+        folders = self.folders(table)
+        if not folders:
+            return self._empty(table)
+        return (
+            self.spark.read.schema(self._schema(table).add(_LOAD, "string"))
+            .option("basePath", f"{self.root}/{table}")
+            .load(folders, self._state["tables"][table]["format"])
+        )
 
     def _write(self, table: str, change: Change, folder: str) -> dict:
-        rows, path = change.rows, f"{self.root}/{table}/{folder}"
-        kept = []
-        if table in self and change.mode != "replace":
-            kept = self._state["tables"][table]["folders"]
+        """Write one change into ``folder``, and describe the table as it will then be."""
+        stored = self._state["tables"].get(table, {})
+        kept = [] if change.mode == "replace" else stored.get("folders", [])
+        rows = change.rows
         if change.key and len(kept) >= MAX_UPSERTS:
-            newest = rows.withColumn(_LOAD, F.lit(folder.partition("=")[2]))
-            merged = _latest(self._read_folders(table).unionByName(newest), change.key)
-            rows, kept = merged.where(~F.col(_DELETED)).drop(_LOAD), []
-
-        if change.day:
+            rows, kept = self._compacted(table, rows, change.key, folder), []
+        elif kept:
+            # Checks that the columns agree, and keeps the wider of two types.
+            rows = rows.unionByName(self._empty(table))
+
+        day = change.day or stored.get("day")
+        day = day if day in rows.columns else None
+        path, written = f"{self.root}/{table}/{folder}", [folder]
+        if day:
             # Rebalancing gives a quiet day one file and still spreads a busy day over many tasks.
-            rows.hint("rebalance", change.day).write.partitionBy(change.day).parquet(path)
+            rows.hint("rebalance", day).write.partitionBy(day).parquet(path)
             days = files.list_names(self.spark, path)
-            written = [f"{folder}/{day}" for day in days]
+            written = [f"{folder}/{name}" for name in days]
             if change.mode == "replace_days":
                 kept = [name for name in kept if name.partition("/")[2] not in days]
         else:
             rows.write.format(change.format).save(path)
-            written = [folder]
         return {
             "schema": rows.schema.jsonValue(),
             "format": change.format,
             "key": list(change.key),
+            "day": day,
+            "partial": change.mode == "extend" and stored.get("partial", True),
             "folders": kept + written,
         }
 
+    def _compacted(self, table: str, rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
+        newest = rows.withColumn(_LOAD, F.lit(folder.partition("=")[2]))
+        merged = _latest(self._read_folders(table).unionByName(newest), key)
+        return merged.where(~F.col(_DELETED)).drop(_LOAD)
+
 
 def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest version of each key. A key has at most one version per live folder."""

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import LEDGER, REQUEST_LOG, TABLES
+from tallyhouse.session import prepare
 from tallyhouse.sources.store import Store
 
 READABLE = {**TABLES, REQUEST_LOG.name: REQUEST_LOG}
@@ -14,15 +15,15 @@ READABLE = {**TABLES, REQUEST_LOG.name: REQUEST_LOG}
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    table = READABLE[name]
-    return spark.read.schema(table.struct).parquet(f"{folder}/{name}.parquet").select(table.columns)
+    return spark.read.schema(READABLE[name].struct).parquet(f"{folder}/{name}.parquet")
 
 
 class Tables:
     """The tables by name or as attributes, each opened when it is first used."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], folder: str | None = None):
         self._open = cache(open_table)
+        self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
@@ -40,23 +41,31 @@ class Tables:
         """These tables, with some of them swapped for others."""
         return Tables(lambda name: tables[name] if name in tables else self[name])
 
-    def extended_by(self, store: Store) -> "Tables":
-        """These tables together with the rows that a store has added to them."""
-        return Tables(
-            lambda name: self[name].unionByName(store.read(name)) if name in store else self[name]
-        )
+    def updated_by(self, store: Store, *names: str) -> "Tables":
+        """These tables, with the named ones as a job's earlier runs have left them in ``store``."""
+        base = _extracts(store) if store.root == self._folder else self
+        return self.replacing(**{name: _current(base, store, name) for name in names})
 
 
 # What a job reads: a folder of extracts, the folder of a store, or DataFrames by table name.
 Source = str | os.PathLike | Mapping[str, DataFrame] | Tables
 
 
+def _extracts(store: Store) -> Tables:
+    return Tables(lambda name: read_table(store.spark, store.root, name))
+
+
+def _current(base: Tables, store: Store, name: str) -> DataFrame:
+    if name not in store:
+        return base[name]
+    return base[name].unionByName(store.read(name)) if store.is_partial(name) else store.read(name)
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
+    prepare(spark)
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
         return Tables(source.__getitem__)
     store = Store(spark, os.fspath(source))
-    return Tables(
-        lambda name: store.read(name) if name in store else read_table(spark, store.root, name)
-    )
+    return Tables(lambda name: _current(_extracts(store), store, name), store.root)

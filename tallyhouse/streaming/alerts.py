@@ -12,8 +12,20 @@ from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.loads import unseen
 from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.plans.alerts.arguments import DAYS
-from tallyhouse.plans.alerts.low_stock import active_products, alerts_from_sales, ranked_alerts
-from tallyhouse.plans.movements import LOOKBACK_DAYS, POSITION, change, is_type, sales_in_lookback
+from tallyhouse.plans.alerts.low_stock import (
+    active_products,
+    alerts_from_sales,
+    ranked_alerts,
+    recent_sales,
+)
+from tallyhouse.plans.movements import (
+    LOOKBACK_DAYS,
+    POSITION,
+    change,
+    is_type,
+    sales_in_lookback,
+    with_unique_ids,
+)
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, append, replace, upsert
 from tallyhouse.sources.tables import Source, open_tables
@@ -54,7 +66,7 @@ def stream_low_stock_alerts(
             earlier = sales_in_lookback(store.read(COUNTED_SALES), now, days)
             new = unseen(new, earlier)
             recent = union_all([earlier, new])
-        sales = recent.groupBy(*POSITION).agg(F.abs(F.sum(change())).alias("total_sold"))
+        sales = recent_sales(with_unique_ids(recent))
         alerts = ranked_alerts(alerts_from_sales(tables, sales, days), tables)
         return {COUNTED_SALES: append(new), ALERTS: replace(alerts)}
 

@@ -6,13 +6,15 @@ changes, so a repeat is recognised and skipped.
 No stream uses a watermark: movements arrive weeks late, and every one of them counts.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.loads import DEFAULT_LOADS, split_into_loads
 from tallyhouse.schema import LEDGER
+from tallyhouse.sources.scratch import temporary_steps
 from tallyhouse.sources.store import Change, Store
 from tallyhouse.sources.tables import READABLE, Tables
 
@@ -30,6 +32,10 @@ class Feed:
     batch_bytes: int = 64 * 2**30
     loads: int = DEFAULT_LOADS
 
+    def __post_init__(self):
+        if self.every and not self.folder:
+            raise ValueError("a stream that keeps running needs a folder to follow")
+
 
 def without_repeats(movements: DataFrame) -> DataFrame:
     """Drop the movements that the stream has seen before, in whichever batch.
@@ -40,6 +46,24 @@ def without_repeats(movements: DataFrame) -> DataFrame:
     return movements.dropDuplicates(["id"])
 
 
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size a starting stream to the cluster, unless the session has its own number of partitions.
+
+    Every batch commits every partition of a stream's state, and adaptive execution cannot merge
+    them. Spark's default of 200 is too many for a small cluster and too few for a large one.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 @dataclass(frozen=True)
 class Stream:
     """A streaming job: a streaming plan, and what each batch of its output does to a store."""
@@ -54,11 +78,18 @@ class Stream:
     def run(self, tables: Tables, feed: Feed) -> None:
         if feed.folder:
             self._follow(feed.folder, feed.every, feed.batch_bytes)
-            return
-        history, folder = tables[self.table], f"{self.store.root}/replayed/{self.name}"
-        loads = split_into_loads(history, READABLE[self.table].columns[0], feed.loads)
-        for delivery in [rows for _, rows in loads] or [history]:
+        else:
+            self._replay(tables[self.table], feed.loads)
+        if self.name not in self.store.progress:
+            # Nothing has arrived yet; readers should find empty tables all the same.
+            nothing = self.store.spark.read.schema(READABLE[self.table].struct).parquet()
+            self.store.commit(self.changes(self.plan(nothing)), **{self.name: -1})
+
+    def _replay(self, history: DataFrame, loads: int) -> None:
+        folder = f"{self.store.root}/replayed/{self.name}"
+        for _, delivery in split_into_loads(history, READABLE[self.table].columns[0], loads):
             delivery.write.mode("append").parquet(folder)
+            # A delivery's files are in no order among themselves, so they make one batch.
             self._follow(folder, every=None, batch_bytes=None)
 
     def _follow(self, folder: str, every: str | None, batch_bytes: int | None) -> None:
@@ -66,15 +97,16 @@ class Stream:
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        (
+        writer = (
             self.plan(reader.parquet(str(folder)))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
             .foreachBatch(self._apply)
             .trigger(**trigger)
-            .start()
-            .awaitTermination()
         )
+        with _one_partition_per_core(self.store.spark):
+            query = writer.start()
+        query.awaitTermination()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         applied = self.store.progress.get(self.name, -1)
@@ -83,5 +115,6 @@ class Stream:
         if number == applied:
             # The batch still has to run, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with temporary_steps(self.store.spark):
             self.store.commit(self.changes(batch), **{self.name: number})

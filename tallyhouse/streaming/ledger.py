@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import amount, or_zero
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.loads import unseen
-from tallyhouse.plans.movements import POSITION, change, is_dated, is_type, units_in, units_out
-from tallyhouse.schema import LEDGER
+from tallyhouse.plans.movements import (
+    POSITION,
+    change,
+    is_dated,
+    is_type,
+    units_in,
+    units_out,
+    with_unique_ids,
+)
+from tallyhouse.schema import LEDGER, MOVEMENT_DATE
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, append, upsert
 from tallyhouse.sources.tables import Source, open_tables
@@ -36,17 +44,17 @@ def stream_ingest_ledger(
         if LEDGER in store:
             new = materialize(unseen(new, stored()))
         return {
-            LEDGER: append(new.where(is_dated()), day="movement_date"),
-            UNDATED_MOVEMENTS: append(new.where(~is_dated()).drop("movement_date")),
+            LEDGER: append(with_unique_ids(new.where(is_dated())), day=MOVEMENT_DATE),
+            UNDATED_MOVEMENTS: append(new.where(~is_dated()).drop(MOVEMENT_DATE)),
         }
 
     def plan(movements: DataFrame) -> DataFrame:
-        return movements.withColumn("movement_date", F.to_date("created_at"))
+        return movements.withColumn(MOVEMENT_DATE, F.to_date("created_at"))
 
     Stream("ingest_ledger", store, plan, changes).run(open_tables(spark, source), feed)
     return (
         stored()
-        .groupBy("movement_date")
+        .groupBy(MOVEMENT_DATE)
         .agg(
             F.count("*").alias("movements"),
             F.sum(units_in()).alias("units_in"),

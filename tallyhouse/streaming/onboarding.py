@@ -35,8 +35,7 @@ def stream_create_products(
 
     def changes(log: DataFrame) -> dict[str, Change]:
         now = as_of() if callable(as_of) else as_of
-        requests = unanswered_requests(log, store)
-        return onboarding_changes(requests, tables.extended_by(store), now, sku_scope)
+        return onboarding_changes(unanswered_requests(log, store), tables, store, now, sku_scope)
 
     Stream("create_products", store, plan, changes, table=REQUEST_LOG.name).run(tables, feed)
     return store.read(RECEIPTS)

@@ -63,12 +63,12 @@ class _Maker(random.Random):
 
 
 def _ledger(make: _Maker, inventory: list[dict], lines: list[dict]) -> list[dict]:
-    signs = {"sale": -1, "purchase": 1, "adjustment": -1, "transfer_in": 1, "transfer_out": -1}
-    signs |= {"return": 1, "Sale": -1, "sale ": -1}
+    units = {"sale": -1, "purchase": 3, "adjustment": -1, "transfer_in": 1, "transfer_out": -1}
+    units |= {"return": 1, "Sale": -1, "sale ": -1}
     rows = []
     while len(rows) < 1200:
         stock = make.choices([inventory[0], make.choice(inventory)], [1, 2])[0]
-        kind = make.choices(list(signs), [50, 14, 8, 7, 7, 8, 1, 1])[0]
+        kind = make.choices(list(units), [50, 14, 8, 7, 7, 8, 1, 1])[0]
         size = make.choices([make.randint(1, 9), 0, -3, INT_MAX], [920, 25, 54, 1])[0]
         line = make.choice([x for x in lines if x["product_id"] == stock["product_id"]] or lines)
         names = {
@@ -81,7 +81,7 @@ def _ledger(make: _Maker, inventory: list[dict], lines: list[dict]) -> list[dict
             "product_id": make.choices([stock["product_id"], make.key(PRODUCTS)], [19, 1])[0],
             "warehouse_id": stock["warehouse_id"],
             "transaction_type": kind,
-            "quantity_change": signs[kind] * (size * 3 if kind == "purchase" and size < 10 else size),
+            "quantity_change": min(units[kind] * size, INT_MAX),
             "reference_id": make.label(*names.get(kind, ["", *(f"SO-{n}" for n in range(8))])),
             "performed_by": make.label("ann", "ann", "Ann", "bo", ""),
             "created_at": make.time(),
@@ -110,7 +110,8 @@ def _requests(make: _Maker) -> list[dict]:
         return make.choices([text, text[:-3], None], [38, 1, 1])[0]
 
     def argument(*usual: str):
-        return make.choice([*usual, *usual, None, None, "0", "-1", "x", "", str(2**63 - 1), "9" * 20])
+        junk = ["0", "-1", "x", "", str(2**63 - 1), "9" * 20]
+        return make.choice([*usual, *usual, None, None, *junk])
 
     rows = []
     for number in range(300):
@@ -132,9 +133,10 @@ def _requests(make: _Maker) -> list[dict]:
 def _bundles(make: _Maker) -> list[dict]:
     def edge() -> dict:
         bundle = make.randint(2, 30)
+        components = [1, bundle + make.randint(1, 25), DANGLING]
         return {
             "bundle_id": bundle,
-            "component_id": make.choices([1, bundle + make.randint(1, 25), DANGLING], [5, 14, 1])[0],
+            "component_id": make.choices(components, [5, 14, 1])[0],
             "quantity": make.choices([1, 2, 3, 0, -1], [9, 5, 3, 1, 1])[0],
         }
 

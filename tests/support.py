@@ -51,8 +51,8 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of literal rows. Going through Arrow spares starting Python workers."""
     schema = to_arrow_schema(DataType.fromDDL(columns))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    return spark.createDataFrame(table, columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema), columns)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -83,7 +83,8 @@ def test_a_load_sorts_every_row_and_its_result_is_clean(spark, messy, target):
     assert {(r["table_name"], r["row_id"], r["reason"]): r["row_count"] for r in set_aside} == (
         Counter((table, row["id"], why) for table, why, row in classified if why != "loaded")
     )
-    assert all(row["rules"] and json.loads(row["record"])["id"] == row["row_id"] for row in set_aside)
+    for row in set_aside:
+        assert row["rules"] and json.loads(row["record"])["id"] == row["row_id"]
     assert_same_rows(load_tables_with_quarantine(spark, target), expected_counts(loaded))
 
 

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import accumulate
 from statistics import fmean
 
@@ -86,7 +86,7 @@ def test_risk_ranks_the_positions_that_ran_out_higher(spark, scale):
 def test_risk_is_complete_and_blind_to_the_future(spark, messy):
     expected = []
     for (product, warehouse), history in histories(messy).items():
-        known = [r for r in history if r["created_at"] and r["created_at"].date() < date(2025, 7, 1)]
+        known = [r for r in history if r["created_at"] and r["created_at"] < datetime(2025, 7, 1)]
         start = sum(row["quantity_change"] for row in known if row["created_at"] < START)
         later = [row["quantity_change"] for row in known if row["created_at"] >= START]
         if start > 0:
@@ -111,7 +111,8 @@ def test_delivery_times_cover_unknown_suppliers_and_ignore_later_receipts(spark,
     assert [order for order, _ in predicted] == [
         row["id"]
         for row in read_rows(messy, "purchase_orders")
-        if row["status"] in ("submitted", "received") and (row["order_date"] or datetime.min) >= start
+        if row["status"] in ("submitted", "received")
+        and (row["order_date"] or datetime.min) >= start
     ]
     assert all(0 <= days < math.inf for _, days in predicted)
     known = F.expr("if(received_date < TIMESTAMP_NTZ '2025-05-15', received_date, NULL)")

@@ -10,7 +10,11 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.plans.onboarding.creation import create_products, store_onboarded_products
-from tallyhouse.plans.onboarding.decisions import create_products_company_scope
+from tallyhouse.plans.onboarding.dry_runs import (
+    create_products_company_scope,
+    flag_existing_skus,
+    validate_requests,
+)
 from tallyhouse.plans.onboarding.parsing import parse_product_requests
 from tallyhouse.schema import LEDGER
 from tallyhouse.sources.store import Store
@@ -127,6 +131,16 @@ def test_company_scope_names_each_collision(spark, messy):
         assert_same_rows(create_products_company_scope(spark, folder), served)
 
 
+def test_dry_runs_foretell_the_refusals(spark, messy):
+    served = served_requests(messy)
+    assert values(validate_requests(spark, messy)) == [
+        (r["request_id"], r["status"] != 400, r["message"] if r["status"] == 400 else None)
+        for r in served
+    ]
+    taken = [request for request in served if request["status"] == 409]
+    assert_same_rows(flag_existing_skus(spark, messy).drop("sku"), taken)
+
+
 def test_an_unknown_scope_is_refused(spark, messy):
     with pytest.raises(ValueError, match="sku_scope"):
         create_products(spark, messy, sku_scope="warehouse")

@@ -47,7 +47,11 @@ def test_a_sliced_scan_equals_a_loop(spark, tiny_slices, descending):
     ordering = replace(Ordering.fit(table, ["key"], ["at", "id"]), descending=descending)
     assert ordering.slices > 20
     scanned = ordering.scan(
-        table, rank=row_number(), total=running_sum(value), before=previous(value), seen=latest(value)
+        table,
+        rank=row_number(),
+        total=running_sum(value),
+        before=previous(value),
+        seen=latest(value),
     )
     assert values(scanned, "id", "rank", "total", "before", "seen") == sorted(expected)
 
@@ -92,7 +96,8 @@ def test_paths_through_a_long_chain_a_hub_and_an_overflow(spark):
     hub = [(1000, 1001, 3), *[e for n in range(2000, 2100) for e in ((1001, n, 1), (n, 200, 2))]]
     overflow = [(n, n + 1, 2**30) for n in range(3000, 3003)]
     spoiled = [(4000, 4001, 1), (4001, 4002, 9), (4002, 4001, 9), (4000, 0, 1)]
-    paths, cyclic = path_totals(frame(spark, f"{EDGE}, weight int", chain + hub + overflow + spoiled))
+    edges = frame(spark, f"{EDGE}, weight int", chain + hub + overflow + spoiled)
+    paths, cyclic = path_totals(edges)
     found = {row[0]: row[1:] for row in values(paths)}
     assert len(found) == 305
     assert (found[0], found[199], found[1000]) == ((200, 16, 200), (200, 1, 1), (200, 600, 3))
@@ -113,7 +118,8 @@ def test_shortest_cycles_equal_an_all_pairs_search(spark, seed):
         if way[a, a] < 99
     ]
     assert len({length for _, length, _ in expected}) > 2
-    assert values(shortest_cycles(frame(spark, EDGE, edges)), "node", "length", "component") == expected
+    cycles = shortest_cycles(frame(spark, EDGE, edges))
+    assert values(cycles, "node", "length", "component") == expected
 
 
 def test_components_of_a_long_path_and_a_star(spark):

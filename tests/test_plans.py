@@ -1,16 +1,21 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import AS_OF
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.alerts.low_stock import attach_supplier, open_alerts, scope_tables
+from tallyhouse.plans.alerts.views import recent_sales
 from tallyhouse.plans.onboarding.parsing import parse_product_requests
 from tallyhouse.plans.stock.stocktake import stocktake_plan
 from tallyhouse.sources.tables import open_tables
-from tests.support import settings
+from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.ledger import stream_ingest_ledger
+from tests.support import numbered, settings, values
 
 
 def plan_of(rows, capsys):
@@ -37,6 +42,21 @@ def test_a_warehouse_filter_reaches_the_ledger_files(spark, messy, capsys):
     assert "EqualTo(warehouse_id,5)" in ledger_scan(plan_of(open_alerts(tables, AS_OF, 30), capsys))
 
 
+def test_an_ingested_ledger_is_pruned_by_day_and_not_deduplicated(spark, extracts, target, capsys):
+    sales = [(1, 1, "sale", -1, AS_OF - timedelta(days)) for days in (1, 100)]
+    columns = "product_id warehouse_id transaction_type quantity_change created_at"
+    raw = extracts(inventory_transactions=numbered(columns, *sales) * 2)
+    stream_ingest_ledger(spark, raw, feed=Feed(loads=1), target=target)
+
+    def shuffles(plan):
+        return len(re.findall(r"\) Exchange", plan))
+
+    plan = plan_of(recent_sales(spark, target), capsys)
+    assert re.search(r"PartitionFilters: .*movement_date#\d+ >= 2025-06-01", plan)
+    assert (shuffles(plan), shuffles(plan_of(recent_sales(spark, raw), capsys))) == (1, 2)
+    assert values(recent_sales(spark, target)) == values(recent_sales(spark, raw))
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, messy, capsys):
     assert "row_number(), 20, Partial" in plan_of(stocktake_plan(spark, messy), capsys)
 
@@ -59,6 +79,7 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with settings(spark, as_on_a_cluster):
-        for joined, is_split in [(rows.join(totals, "key"), False), (lookup(rows, totals, "key"), True)]:
+        for join, is_split in [(DataFrame.join, False), (lookup, True)]:
+            joined = join(rows, totals, "key")
             joined.toArrow()
             assert ("skew=true" in plan_of(joined, capsys)) == is_split

@@ -7,6 +7,7 @@ from tallyhouse.plans.purchasing.replenishment import (
     draft_reorders,
     rebalance_stock,
 )
+from tallyhouse.schema import TABLES
 from tallyhouse.sources.store import Store
 from tallyhouse.statements import statement
 from tests.support import assert_same_rows, numbered, run_sql, stop_at_commit, values
@@ -49,7 +50,7 @@ def test_drafts_are_stored_whole_and_not_ordered_twice(spark, extracts, target):
 
 
 def test_a_second_price_update_changes_nothing(spark, messy, target):
-    link = ["link_id", "product_id", "supplier_id", "supply_price", "lead_time_days", "is_preferred"]
+    link = ["link_id", *TABLES["product_suppliers"].columns[1:]]
     first = upsert_supply_prices(spark, messy, target=target)
     assert set(values(first, "action")) == {("inserted",), ("updated",), ("unchanged",)}
     second = upsert_supply_prices(spark, messy, target=target)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
@@ -11,16 +12,17 @@ from tallyhouse.schema import LEDGER, TABLES
 from tallyhouse.sources import store as stores
 from tallyhouse.sources.database import Database, extract_from_database
 from tallyhouse.sources.feeds import apply_defaults, defaulted_fields, load_feed, open_feeds
-from tallyhouse.sources.scratch import materialize, scratch_path
-from tallyhouse.sources.store import Store, append, replace, replace_days, upsert
+from tallyhouse.sources.scratch import materialize, scratch_path, temporary_steps
+from tallyhouse.sources.store import Store, append, extend, replace, replace_days, upsert
 from tallyhouse.sources.tables import open_tables
-from tests.support import assert_same_rows, frame, read_rows, values
+from tests.support import assert_same_rows, frame, numbered, read_rows, values
 
 PAIR = "key int, value string"
 
 
 def test_tables_change_together_and_only_when_published(spark, target):
-    store, one, two = Store(spark, target), frame(spark, PAIR, [(1, "a")]), frame(spark, PAIR, [(2, "b")])
+    store = Store(spark, target)
+    one, two = frame(spark, PAIR, [(1, "a")]), frame(spark, PAIR, [(2, "b")])
     store.commit({"log": append(one), "latest": replace(one)}, step=1)
     staged = store.stage({"log": append(two), "latest": replace(two)})
     reader = Store(spark, target)
@@ -62,6 +64,23 @@ def test_upserts_keep_the_newest_version_and_are_compacted(spark, target, monkey
         assert len(store.folders("table")) <= 2
 
 
+def test_additions_are_seen_once_when_source_and_target_are_one_folder(spark, extracts):
+    folder = extracts(companies=numbered("name", ["Extracted"]))
+    store = Store(spark, folder)
+    added = apply_defaults(frame(spark, "id bigint, name string", [(2, "Added")]), "companies")
+    store.commit({"companies": extend(added)})
+    tables = open_tables(spark, folder)
+    for seen in (tables, tables.updated_by(store, "companies")):
+        assert values(seen.companies, "id", "name") == [(1, "Extracted"), (2, "Added")]
+
+
+def test_appending_keeps_the_wider_type(spark, target):
+    store = Store(spark, target)
+    for kind, units in [("int", 1), ("bigint", 2**40), ("int", 2)]:
+        store.commit({"table": append(frame(spark, f"units {kind}", [[units]]))})
+    assert values(store.read("table")) == [(1,), (2,), (2**40,)]
+
+
 def test_a_table_by_day_may_be_empty(spark, target):
     store, columns = Store(spark, target), "units int, day date"
     for rows in ([], [(1, date(2025, 1, 1))], [(2, date(2025, 1, 1))]):
@@ -74,6 +93,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_steps_remove_only_their_own_folders(spark):
+    def is_there(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    outside = materialize(spark.range(3))
+    with temporary_steps(spark):
+        inside = materialize(outside)
+        assert is_there(inside)
+    assert is_there(outside) and not is_there(inside)
+
+
 def test_a_cluster_never_gets_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="job", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -88,7 +118,8 @@ def test_only_absent_fields_take_their_default(spark, tmp_path):
         '{"id": 1, "address": {"is_active": "nested, so it does not count"}}',
         "",
         '{"id": 2, "lead_time_days": null, "is_active": null, "created_at": null}',
-        '{"id": 3, "lead_time_days": 0, "is_active": false, "created_at": "2025-03-09T02:30:00.000001"}',
+        '{"id": 3, "lead_time_days": 0, "is_active": false,'
+        ' "created_at": "2025-03-09T02:30:00.000001"}',
     ]
     (tmp_path / "suppliers.json").write_text("\n".join(lines))
     suppliers = open_feeds(spark, str(tmp_path), NOW).suppliers

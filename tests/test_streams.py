@@ -153,5 +153,6 @@ def test_an_alert_lapses_as_the_clock_moves(spark, extracts, deliver, target):
     )
     sale = numbered(MOVEMENT, (1, 1, "sale", -6, None, datetime(2025, 6, 1)))
     for now, expected in [(datetime(2025, 6, 2), [(10,)]), (datetime(2025, 7, 2), [])]:
-        alerts = stream_low_stock_alerts(spark, folder, feed=deliver(sale), target=target, as_of=now)
+        feed = deliver(sale)
+        alerts = stream_low_stock_alerts(spark, folder, feed=feed, target=target, as_of=now)
         assert values(alerts, "days_until_stockout") == expected
