@@ -1,6 +1,8 @@
 """Expressions that build sort keys and lists of findings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ def nulls_last(*names: str) -> list[Column]:
     return [key for name in names for key in (F.col(name).isNull(), F.col(name))]
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, in the given order. A null condition is not true."""
     return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))

@@ -2,13 +2,13 @@
 
 from tallyhouse.plans.alerts import history, low_stock, report, requests, views
 from tallyhouse.plans.bundles import planning, structure
-from tallyhouse.plans.catalog import duplicates, ghosts
+from tallyhouse.plans.catalog import duplicates, ghosts, merging
 from tallyhouse.plans.costing import costs
 from tallyhouse.plans.integrity import audits, deletes, quarantine
-from tallyhouse.plans.ledger import balances, losses, matching, reconciliation, replay
+from tallyhouse.plans.ledger import arrivals, balances, losses, matching, reconciliation, replay
 from tallyhouse.plans.models import anomalies, categories, deliveries, demand, stockouts
 from tallyhouse.plans.onboarding import creation, dry_runs, parsing
-from tallyhouse.plans.purchasing import orders, prices, replenishment, sourcing
+from tallyhouse.plans.purchasing import orders, prices, replenishment, sourcing, thresholds
 from tallyhouse.plans.sales import baskets, rates, summaries
 from tallyhouse.plans.stock import levels, stocktake
 from tallyhouse.streaming import alerts, ledger, onboarding, sessions, transfers
@@ -55,6 +55,7 @@ _ALL = (
     reconciliation.reconcile_stock,
     reconciliation.post_movements_to_stock,
     replay.replay_without_overselling,
+    arrivals.ledger_arrival_delays,
     losses.shrinkage_by_operator,
     levels.available_stock,
     levels.dormant_stock,
@@ -81,7 +82,8 @@ _ALL = (
     replenishment.stockout_before_delivery,
     replenishment.draft_reorders,
     replenishment.rebalance_stock,
-    replenishment.threshold_adequacy,
+    thresholds.threshold_adequacy,
+    thresholds.recommend_thresholds,
     costs.margin_at_last_cost,
     costs.fifo_cost_of_sales,
     costs.moving_average_cost,
@@ -95,6 +97,7 @@ _ALL = (
     duplicates.duplicate_supplier_groups,
     duplicates.near_duplicate_products,
     duplicates.duplicate_product_groups,
+    merging.merge_duplicate_suppliers,
     ghosts.ghost_products,
     demand.forecast_demand,
     demand.cluster_demand_patterns,

@@ -29,6 +29,7 @@ def allocate(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) -> DataF
     end = F.when(is_supply, F.col("supplied")).otherwise(F.col("demanded"))
     stretches = counted.select(
         *ordering.keys,
+        ordering.slice,
         "is_supply",
         (end - units).alias("start"),
         F.struct(end.alias("end"), *carry).alias("stretch"),

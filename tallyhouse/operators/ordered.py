@@ -9,7 +9,7 @@ the plain window.
 The sample decides only how the work is spread, never the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
@@ -28,19 +28,34 @@ MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 100
 
+# The name for a constant key column, under which a whole table is ordered as one hot key.
+WHOLE_TABLE = "_whole_table"
+
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated along the rows of a key. The four functions below build it."""
+    """A value accumulated along the rows of a key. The functions below build it."""
 
     value: Column
-    summed: bool
+    # The aggregate over the rows so far; None takes the last value that is not null.
+    fold: Callable[[Column], Column] | None
+    # Combines the result within a slice with that of the slices before it, which can be null.
+    merge: Callable[[Column, Column], Column]
     includes_own_row: bool = True
 
+    def over(self, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_own_row else -1)
+        folded = self.fold(self.value) if self.fold else F.last(self.value, ignorenulls=True)
+        return folded.over(frame)
+
 
 def running_sum(value: Column) -> Running:
     """The sum through this row; nulls count as 0."""
-    return Running(value, summed=True)
+    return Running(or_zero(value), F.sum, lambda own, earlier: own + or_zero(earlier))
+
+
+def running_max(value: Column) -> Running:
+    return Running(value, F.max, F.greatest)
 
 
 def row_number() -> Running:
@@ -49,12 +64,12 @@ def row_number() -> Running:
 
 def latest(value: Column) -> Running:
     """The last value that is not null, up to and including this row."""
-    return Running(value, summed=False)
+    return Running(value, None, F.coalesce)
 
 
 def previous(value: Column) -> Running:
     """The last value that is not null before this row."""
-    return Running(value, summed=False, includes_own_row=False)
+    return Running(value, None, F.coalesce, includes_own_row=False)
 
 
 @dataclass(frozen=True)
@@ -71,6 +86,8 @@ class Ordering:
     descending: bool = False
     # The column for a row's slice, which is null in a key that stays whole.
     slice: str = field(default_factory=lambda: f"_slice_{uuid4().hex[:8]}")
+    # The slice column of the ordering that this one was derived from.
+    former_slice: str | None = None
 
     @classmethod
     def fit(cls, like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordering":
@@ -105,7 +122,7 @@ class Ordering:
 
     def by(self, order: Sequence[Column | str]) -> "Ordering":
         """Another order within the same keys."""
-        return Ordering(self.keys, order, self.hot_keys, self.slices)
+        return Ordering(self.keys, order, self.hot_keys, self.slices, former_slice=self.slice)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice column, unless an earlier step has done so."""
@@ -114,14 +131,11 @@ class Ordering:
         whole = F.lit(None).cast("int")
         if self.hot_keys is None:
             return rows.withColumn(self.slice, whole)
-        hot_keys, is_hot = F.broadcast(self.hot_keys), F.struct(*self.keys) == F.col("_key")
+        hot, others = self._hot_and_others(rows)
+        in_ranges = hot.repartitionByRange(self.slices, *self.keys, *self.order)
         # Written out, because Spark would draw other range bounds for every use of these rows.
-        hot = materialize(
-            rows.join(hot_keys, is_hot, "left_semi")
-            .repartitionByRange(self.slices, *self.keys, *self.order)
-            .withColumn(self.slice, F.spark_partition_id())
-        )
-        return rows.join(hot_keys, is_hot, "left_anti").withColumn(self.slice, whole).union(hot)
+        hot = materialize(in_ranges.withColumn(self.slice, F.spark_partition_id()))
+        return others.withColumn(self.slice, whole).unionByName(hot)
 
     def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column per output, accumulated over each key in order.
@@ -132,9 +146,7 @@ class Ordering:
         if self.hot_keys is None:
             return rows.withColumns(self._within(self.keys, outputs))
         corrected = {
-            name: F.col(name) + or_zero(F.col("_carried")[name])
-            if output.summed
-            else F.coalesce(name, F.col("_carried")[name])
+            name: output.merge(F.col(name), F.col("_carried")[name])
             for name, output in outputs.items()
         }
         same_slice = F.struct(*self.keys, self.slice) == F.col("_key")
@@ -145,26 +157,33 @@ class Ordering:
             .drop("_key", "_carried")
         )
 
+    def _hot_and_others(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if self.former_slice in rows.columns:
+            was_sliced = F.col(self.former_slice).isNotNull()
+            return rows.where(was_sliced), rows.where(~was_sliced)
+        hot_keys, is_hot = F.broadcast(self.hot_keys), F.struct(*self.keys) == F.col("_key")
+        return rows.join(hot_keys, is_hot, "left_semi"), rows.join(hot_keys, is_hot, "left_anti")
+
     def _window(self, keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*keys).orderBy(*[direction(key) for key in order])
 
     def _within(self, keys: Sequence[str], outputs: Mapping[str, Running]) -> dict[str, Column]:
         window = self._window(keys, self.order)
-        return {name: _accumulate(output, window) for name, output in outputs.items()}
+        return {name: output.over(window) for name, output in outputs.items()}
 
     def _carried(self, rows: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
         """What a hot key starts from in each of its slices: at most a row per slice and per key."""
         final, place = F.min_by if self.descending else F.max_by, F.struct(*self.order)
         totals = [
-            F.sum(output.value).alias(name)
-            if output.summed
+            output.fold(output.value).alias(name)
+            if output.fold
             else final(output.value, F.when(output.value.isNotNull(), place)).alias(name)
             for name, output in outputs.items()
         ]
         across = self._window(self.keys, [self.slice])
         earlier = [
-            _accumulate(Running(F.col(name), output.summed, False), across).alias(name)
+            replace(output, value=F.col(name), includes_own_row=False).over(across).alias(name)
             for name, output in outputs.items()
         ]
         return (
@@ -177,13 +196,6 @@ class Ordering:
         )
 
 
-def _accumulate(output: Running, window: WindowSpec) -> Column:
-    frame = window.rowsBetween(Window.unboundedPreceding, 0 if output.includes_own_row else -1)
-    if output.summed:
-        return or_zero(F.sum(output.value).over(frame))
-    return F.last(output.value, ignorenulls=True).over(frame)
-
-
 def _slice_rows(spark: SparkSession, total: int) -> int:
     """A slice is a fraction of an average shuffle partition, so that a few can share a task."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -205,9 +217,10 @@ def assign_ids(rows: DataFrame, order: Sequence[str], **existing: DataFrame) ->
 
     Each keyword names an id column to add and the table whose highest ``id`` it continues.
     """
-    numbered = scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, _number=row_number())
+    as_one_key = rows.withColumn(WHOLE_TABLE, F.lit(0))
+    numbered = scan(as_one_key, [WHOLE_TABLE], order, _number=row_number())
     ids = {
         name: F.col("_number") + max(table.agg(F.max("id")).first()[0] or 0, 0)
         for name, table in existing.items()
     }
-    return numbered.withColumns(ids).drop("_all", "_number")
+    return numbered.withColumns(ids).drop(WHOLE_TABLE, "_number")

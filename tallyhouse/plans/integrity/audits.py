@@ -3,12 +3,12 @@
 Audits filter first and drop repeated rows afterwards, so only the findings are deduplicated.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import labels_where
+from tallyhouse.functions.arrays import any_of, labels_where
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.schema import TABLES, Field, Table
 from tallyhouse.sources.tables import Source, Tables, open_tables
@@ -44,6 +44,15 @@ def broken_rules(table: Table) -> dict[str, Column]:
     }
 
 
+def breaches(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Each row once per ``rule`` that it breaks.
+
+    Nearly all rows break none. They go in a plain filter, which is compiled and lets the scan
+    skip whole row groups on their statistics, before any list of rules is built.
+    """
+    return rows.where(any_of(rules.values())).withColumn("rule", F.explode(labels_where(rules)))
+
+
 def is_too_long(field: Field) -> Column:
     return F.length(field.name) > field.max_length
 
@@ -107,9 +116,7 @@ def audit_row_rules(spark: SparkSession, source: Source) -> DataFrame:
     """List every row that has a null in a required column or fails a check."""
     tables = open_tables(spark, source)
     return union_all(
-        tables[name].select(
-            *row_address(name), F.explode(labels_where(broken_rules(table))).alias("rule")
-        )
+        breaches(tables[name], broken_rules(table)).select(*row_address(name), "rule")
         for name, table in TABLES.items()
     ).distinct()
 
@@ -122,22 +129,19 @@ def audit_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     findings = []
     for name, table in TABLES.items():
-        overflows = [
-            F.when(
-                is_too_long(field),
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    F.length(field.name).alias("actual_length"),
-                    F.lit(field.max_length).alias("max_length"),
-                ),
+        limited = [field for field in table.fields if field.max_length]
+        lengths = [
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.length(field.name).alias("actual_length"),
+                F.lit(field.max_length).alias("max_length"),
             )
-            for field in table.fields
-            if field.max_length
+            for field in limited
         ]
-        if overflows:
-            listed = F.inline(F.array_compact(F.array(*overflows)))
-            findings.append(tables[name].select(*row_address(name), listed))
-    return union_all(findings).distinct()
+        if limited:
+            rows = tables[name].where(any_of(map(is_too_long, limited)))
+            findings.append(rows.select(*row_address(name), F.inline(F.array(*lengths))))
+    return union_all(findings).where(F.col("actual_length") > F.col("max_length")).distinct()
 
 
 def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:

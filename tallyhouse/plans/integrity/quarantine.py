@@ -10,11 +10,11 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import labels_where
 from tallyhouse.functions.numbers import or_zero, sum_if
 from tallyhouse.functions.times import JSON_TIME_FORMAT
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.integrity.audits import (
+    breaches,
     broken_rules,
     dangling_keys,
     is_too_long,
@@ -46,8 +46,8 @@ def _generations() -> Iterator[list[Table]]:
 
 def _invalid(rows: DataFrame, table: Table) -> DataFrame:
     too_long = {f"length:{f.name}": is_too_long(f) for f in table.fields if f.max_length}
-    rule = F.explode(labels_where({**broken_rules(table), **too_long})).alias("rule")
-    return rows.select(*row_address(table.name), rule, F.lit(True).alias("is_invalid"))
+    invalid = breaches(rows, broken_rules(table) | too_long)
+    return invalid.select(*row_address(table.name), "rule", F.lit(True).alias("is_invalid"))
 
 
 def _unfit(raw: Tables, generation: list[Table], loaded: Tables) -> DataFrame:
@@ -127,14 +127,16 @@ def _summary(raw: Tables, store: Store) -> DataFrame:
     """Count what was read, and what the store really holds."""
 
     def counted(rows: DataFrame, name: str, reason: str) -> DataFrame:
-        return rows.select(F.lit(name), F.lit(reason), F.lit(1)).toDF(*set_aside.columns)
+        labels = {"table_name": name, "reason": reason, "row_count": 1}
+        return rows.select(*[F.lit(value).alias(column) for column, value in labels.items()])
 
-    set_aside = store.read(QUARANTINE).select("table_name", "reason", "row_count")
     counts = union_all(
         [
+            # An empty table must have its row too.
+            store.spark.tvf.explode(F.lit(list(TABLES))).toDF("table_name"),
             *[counted(raw[name], name, "read") for name in TABLES],
             *[counted(store.read(name), name, "loaded") for name in TABLES],
-            set_aside,
+            store.read(QUARANTINE).select("table_name", "reason", "row_count"),
         ]
     )
     return counts.groupBy("table_name").agg(

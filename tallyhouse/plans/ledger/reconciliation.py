@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import labels_where
 from tallyhouse.functions.numbers import or_zero, sum_if
 from tallyhouse.functions.times import AS_OF, instant
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.integrity.audits import breaches
 from tallyhouse.plans.movements import POSITION, change, distinct_movements, is_dated, is_type
 from tallyhouse.schema import MOVEMENT_TYPES, TABLES
 from tallyhouse.sources.scratch import materialize
@@ -38,11 +38,8 @@ def audit_ledger_entries(
         "future": F.col("created_at") > instant(as_of),
         "position_mismatch": F.col("stock_position") != F.struct(*POSITION),
     }
-    return (
-        tables.ledger.join(stock, "inventory_id", "left")
-        .select(F.col("id").alias("transaction_id"), F.explode(labels_where(rules)).alias("rule"))
-        .distinct()
-    )
+    found = breaches(tables.ledger.join(stock, "inventory_id", "left"), rules)
+    return found.select(F.col("id").alias("transaction_id"), "rule").distinct()
 
 
 def reconcile_stock(spark: SparkSession, source: Source) -> DataFrame:

@@ -25,8 +25,11 @@ _KINDS = 2 * (len(MOVEMENT_TYPES) + 1)
 _HOURS_PER_SHIFT = 3
 
 
-def _with_size_surprise(rows: DataFrame, movements: DataFrame) -> DataFrame:
-    """Compare a movement's size with the others of its kind for that product, by Student's t."""
+def _with_size_surprise(movements: DataFrame, costs: DataFrame) -> DataFrame:
+    """Compare a movement's size with the others of its kind for that product, by Student's t.
+
+    The product's cost comes along in the same join.
+    """
     size, peers = F.log1p(F.abs(change())), F.col("peers")
     moments = movements.groupBy("product_id", "kind").agg(
         (F.count("*") - 1).alias("peers"),
@@ -37,7 +40,8 @@ def _with_size_surprise(rows: DataFrame, movements: DataFrame) -> DataFrame:
     scatter = at_least_zero(F.col("squares") - size * size - peers * mean * mean)
     spread = (scatter + PRIOR_MOVEMENTS * PRIOR_VARIANCE) * (1 + 1 / peers)
     surprise = (peers + PRIOR_MOVEMENTS) / 2 * F.log1p((size - mean) ** 2 / spread)
-    return lookup(rows, moments, ["product_id", "kind"]).withColumn(
+    known = moments.join(costs, "product_id", "left")
+    return lookup(movements, known, ["product_id", "kind"]).withColumn(
         "size_surprise", F.when(peers > 0, surprise).otherwise(0.0)
     )
 
@@ -80,16 +84,16 @@ def detect_unusual_movements(
             (F.hour("created_at") / _HOURS_PER_SHIFT).cast("int").alias("shift"),
         )
     )
+    costs = tables.products.select(F.col("id").alias("product_id"), "cost_price")
     shifts = 24 // _HOURS_PER_SHIFT
     scored = (
-        _with_size_surprise(movements, movements)
+        _with_size_surprise(movements, costs)
         .transform(_with_rarity, movements, "warehouse_id", "shift", shifts, "time_surprise")
         .transform(_with_rarity, movements, "performed_by", "kind", _KINDS, "user_surprise")
     )
     surprises = ["size_surprise", "time_surprise", "user_surprise"]
     score = F.round(sum(F.col(name) for name in surprises), 6)
-    costs = tables.products.select(F.col("id").alias("product_id"), "cost_price")
-    return scored.join(costs, "product_id", "left").select(
+    return scored.select(
         F.col("id").alias("transaction_id"),
         *POSITION,
         "transaction_type",

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import days_before, instant
+from tallyhouse.functions.times import days_before, days_since, instant, midnight
 from tallyhouse.operators.ordered import Ordering, running_sum
 from tallyhouse.schema import MOVEMENT_DATE
 
@@ -103,6 +103,14 @@ def daily_sales(ledger: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def recent_daily_sales(ledger: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Daily sales per position in the whole days before ``as_of``; the first is ``day`` 0."""
+    end = midnight(as_of)
+    start = days_before(end, days)
+    daily = daily_sales(movements_since(ledger, start).where(dated_before(end)), POSITION)
+    return daily.withColumn("day", days_since(start.date(), "sale_date"))
+
+
 def time_order(ledger: DataFrame) -> Ordering:
     """Each position's dated movements by time, then id."""
     return Ordering.fit(ledger, POSITION, ["created_at", "id"])

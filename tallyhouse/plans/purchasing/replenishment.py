@@ -1,8 +1,8 @@
-"""Acting on low stock: wait for a delivery, move stock between sites, reorder, or set limits."""
+"""Acting on low stock: wait for a delivery, reorder, or move stock between warehouses."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import amount, at_least_zero, or_zero
@@ -11,9 +11,8 @@ from tallyhouse.operators.allocation import allocate
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Ordering, assign_ids
 from tallyhouse.plans.alerts.low_stock import active_products, attach_supplier, open_alerts
-from tallyhouse.plans.movements import LOOKBACK_DAYS, POSITION, daily_sales, dated_before
+from tallyhouse.plans.movements import LOOKBACK_DAYS, POSITION
 from tallyhouse.plans.purchasing.orders import order_lines
-from tallyhouse.plans.purchasing.sourcing import supplier_candidates
 from tallyhouse.schema import DEFAULT_LEAD_DAYS, MONEY
 from tallyhouse.sources.feeds import apply_defaults
 from tallyhouse.sources.scratch import materialize
@@ -174,59 +173,3 @@ def rebalance_stock(spark: SparkSession, source: Source) -> DataFrame:
             "units",
         )
     )
-
-
-def _shortest_lead_times(tables: Tables) -> DataFrame:
-    """Each product's ``threshold`` and the ``lead_days`` of its fastest active supplier."""
-    default = F.lit(DEFAULT_LEAD_DAYS)
-    fastest = (
-        supplier_candidates(tables.product_suppliers, tables.suppliers)
-        .groupBy("product_id")
-        .agg(F.min(F.coalesce("link_lead_days", "supplier_lead_days", default)).alias("fastest"))
-    )
-    return (
-        tables.products.withColumnRenamed("id", "product_id")
-        .join(fastest, "product_id", "left")
-        .select(
-            "product_id",
-            F.greatest(F.coalesce("fastest", default), F.lit(1)).alias("lead_days"),
-            F.col("low_stock_threshold").alias("threshold"),
-        )
-    )
-
-
-def threshold_adequacy(
-    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Test each threshold against the most that a position has sold within one lead time.
-
-    A window frame cannot differ in width from row to row. Instead, each day's demand enters a
-    running total on that day and leaves it one lead time later, which is two rows per day sold.
-    """
-    tables = open_tables(spark, source)
-    daily = daily_sales(tables.ledger.where(dated_before(as_of)), POSITION)
-    day, demand = F.unix_date("sale_date").cast("bigint"), at_least_zero(F.col("net_units"))
-    steps = F.array(
-        F.struct(day.alias("day"), demand.alias("step")),
-        F.struct((day + F.col("lead_days")).alias("day"), (-demand).alias("step")),
-    )
-    in_lead_time = F.sum("step").over(Window.partitionBy(*POSITION).orderBy("day"))
-    return (
-        lookup(daily, _shortest_lead_times(tables), "product_id")
-        .select("*", F.inline(steps))
-        .withColumn("demand", in_lead_time)
-        .where(F.col("day") == day)
-        .groupBy(*POSITION, "lead_days", "threshold")
-        .agg(
-            F.max("demand").alias("peak_demand"),
-            F.max_by("sale_date", F.struct("demand", -day)).alias("peak_end"),
-        )
-        .select(
-            *POSITION,
-            "lead_days",
-            "peak_demand",
-            "peak_end",
-            "threshold",
-            (F.col("threshold") >= F.col("peak_demand")).alias("adequate"),
-        )
-    )

@@ -1,18 +1,11 @@
 WITH daily AS (
     SELECT * FROM {{refresh_daily_sales}} WHERE sale_date < '2025-07-01'
-), leads AS (
-    SELECT p.id AS product_id, p.low_stock_threshold AS threshold,
-           greatest(1, coalesce((
-               SELECT min(coalesce(l.lead_time_days, s.lead_time_days, 7))
-               FROM product_suppliers l JOIN suppliers s ON s.id = l.supplier_id
-               WHERE l.product_id = p.id AND s.is_active), 7)) AS lead_days
-    FROM products p
 ), stretches AS (
     SELECT product_id, warehouse_id, lead_days, threshold, last_day.sale_date,
            sum(greatest(day.net_units, 0))::BIGINT AS demand
     FROM daily last_day
     JOIN daily day USING (product_id, warehouse_id)
-    JOIN leads USING (product_id)
+    JOIN {{fastest_lead_times}} USING (product_id)
     WHERE last_day.sale_date - day.sale_date BETWEEN 0 AND lead_days - 1
     GROUP BY ALL
 )

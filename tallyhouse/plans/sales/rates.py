@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, sum_if
-from tallyhouse.functions.times import AS_OF, days_before, days_since, midnight
+from tallyhouse.functions.times import AS_OF
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.loads import DEFAULT_LOADS, split_into_loads
 from tallyhouse.plans.movements import (
@@ -14,8 +14,7 @@ from tallyhouse.plans.movements import (
     POSITION,
     QUARTER_DAYS,
     daily_sales,
-    dated_before,
-    movements_since,
+    recent_daily_sales,
 )
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store, replace_days
@@ -24,14 +23,6 @@ from tallyhouse.sources.tables import Source, open_tables
 DAILY_SALES = "daily_sales"
 
 
-def _recent_days(ledger: DataFrame, as_of: datetime, days: int) -> DataFrame:
-    """Daily sales per position in the whole days before ``as_of``; the first is ``day`` 0."""
-    end = midnight(as_of)
-    start = days_before(end, days)
-    daily = daily_sales(movements_since(ledger, start).where(dated_before(end)), POSITION)
-    return daily.withColumn("day", days_since(start.date(), "sale_date"))
-
-
 def smoothed_sales_rate(
     spark: SparkSession,
     source: Source,
@@ -56,7 +47,7 @@ def smoothed_sales_rate(
     ]
     weighted = F.sum(units * F.pow(decay, days - 1 - day))
     return (
-        _recent_days(open_tables(spark, source).ledger, as_of, days)
+        recent_daily_sales(open_tables(spark, source).ledger, as_of, days)
         .groupBy(*POSITION)
         .agg(
             (F.abs(F.sum(units)) / days).alias("flat_rate"),
@@ -90,7 +81,7 @@ def fit_sales_trends(
     variation = (days * F.sum(units * units) - F.sum(units) * F.sum(units)).cast("double") / days
     slope = covariation / day_variation
     return (
-        _recent_days(open_tables(spark, source).ledger, as_of, days)
+        recent_daily_sales(open_tables(spark, source).ledger, as_of, days)
         .groupBy(*POSITION)
         .agg(
             slope.alias("slope"),
@@ -100,11 +91,10 @@ def fit_sales_trends(
     )
 
 
-def _with_stored_days(daily: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_stored_days(daily: DataFrame, store: Store) -> DataFrame:
     """Add the stored rows of the days in ``daily`` to it, reading no other day's files."""
-    touched = daily.agg(F.collect_set("sale_date")).first()[0]
     return (
-        union_all([daily, stored.where(F.col("sale_date").isin(touched))])
+        union_all([daily, store.read(DAILY_SALES, days_of=daily)])
         .groupBy(*POSITION, "sale_date")
         .agg(F.sum("sale_rows").alias("sale_rows"), F.sum("net_units").alias("net_units"))
     )
@@ -124,7 +114,7 @@ def refresh_daily_sales(
     for last_id, load in split_into_loads(ledger, "id", loads, after=done):
         daily = daily_sales(load, POSITION)
         if DAILY_SALES in store:
-            daily = _with_stored_days(materialize(daily), store.read(DAILY_SALES))
+            daily = _with_stored_days(materialize(daily), store)
         store.commit({DAILY_SALES: replace_days(daily, "sale_date")}, last_summed_id=last_id)
     summary = store.read(DAILY_SALES) if DAILY_SALES in store else daily_sales(ledger, POSITION)
     return summary.select(*POSITION, "sale_date", "sale_rows", "net_units")

@@ -18,6 +18,8 @@ SCALE_SETTINGS = {
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Loops and batches repeat their plans, and one job alone can outgrow Spark's 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,7 @@ file is ever changed or deleted. A store has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -99,9 +100,16 @@ class Store:
         """The folders that hold a table now. Any other folder of it is no longer read."""
         return [f"{self.root}/{table}/{name}" for name in self._state["tables"][table]["folders"]]
 
-    def read(self, table: str) -> DataFrame:
-        entry = self._state["tables"][table]
-        rows = self._read_folders(table)
+    def read(self, table: str, days_of: DataFrame | None = None) -> DataFrame:
+        """A table. If it is filed by day, ``days_of`` narrows it to the days in those rows.
+
+        The folders of the other days are then not even listed.
+        """
+        entry, folders = self._state["tables"][table], self.folders(table)
+        if days_of is not None:
+            days = days_of.agg(F.collect_set(F.col(entry["day"]).cast("string"))).first()[0]
+            folders = [folder for folder in folders if _day_of(folder) in days]
+        rows = self._read_folders(table, folders)
         if entry["key"] and len(entry["folders"]) > 1:
             rows = _latest(rows, entry["key"])
         if entry["key"]:
@@ -134,14 +142,29 @@ class Store:
         files.create_text(self.spark, path, json.dumps(state))
         self._state = state
 
+    def compact(self, table: str) -> None:
+        """Merge the folders that many loads have added to a table; its rows stay the same.
+
+        Of a table that is filed by day, only the days that have several folders are rewritten.
+        """
+        entry, folders = self._state["tables"][table], self.folders(table)
+        if entry["day"]:
+            per_day = Counter(map(_day_of, folders))
+            scattered = [folder for folder in folders if per_day[_day_of(folder)] > 1]
+            change = replace_days(self._read_folders(table, scattered).drop(_LOAD), entry["day"])
+        else:
+            rows = upsert(self.read(table), entry["key"]).rows if entry["key"] else self.read(table)
+            change = replace(rows, entry["format"])
+        merged = self.stage({table: change})[table]
+        self.publish({table: merged | {"key": entry["key"], "partial": entry["partial"]}})
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._state["tables"][table]["schema"])
 
     def _empty(self, table: str) -> DataFrame:
         return self.spark.read.schema(self._schema(table)).parquet().limit(0)
 
-    def _read_folders(self, table: str) -> DataFrame:
-        folders = self.folders(table)
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty(table)
         return (
@@ -156,7 +179,7 @@ class Store:
         kept = [] if change.mode == "replace" else stored.get("folders", [])
         rows = change.rows
         if change.key and len(kept) >= MAX_UPSERTS:
-            rows, kept = self._compacted(table, rows, change.key, folder), []
+            rows, kept = self._upserted(table, rows, change.key, folder), []
         elif kept:
             # Checks that the columns agree, and keeps the wider of two types.
             rows = rows.unionByName(self._empty(table))
@@ -167,10 +190,10 @@ class Store:
         if day:
             # Rebalancing gives a quiet day one file and still spreads a busy day over many tasks.
             rows.hint("rebalance", day).write.partitionBy(day).parquet(path)
-            days = files.list_names(self.spark, path)
-            written = [f"{folder}/{name}" for name in days]
+            written = [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
             if change.mode == "replace_days":
-                kept = [name for name in kept if name.partition("/")[2] not in days]
+                replaced = set(map(_day_of, written))
+                kept = [name for name in kept if _day_of(name) not in replaced]
         else:
             rows.write.format(change.format).save(path)
         return {
@@ -182,12 +205,17 @@ class Store:
             "folders": kept + written,
         }
 
-    def _compacted(self, table: str, rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
+    def _upserted(self, table: str, rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
+        """The whole table with one more upsert applied."""
         newest = rows.withColumn(_LOAD, F.lit(folder.partition("=")[2]))
-        merged = _latest(self._read_folders(table).unionByName(newest), key)
+        merged = _latest(self._read_folders(table, self.folders(table)).unionByName(newest), key)
         return merged.where(~F.col(_DELETED)).drop(_LOAD)
 
 
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest version of each key. A key has at most one version per live folder."""
     newest_first = Window.partitionBy(*key).orderBy(F.desc(_LOAD))

@@ -110,7 +110,7 @@ def stream_threshold_crossings(
             .withColumns({"transaction_id": F.col("id"), "balance": balance})
             .select("transaction_id", *POSITION, "created_at", "balance", "threshold")
         )
-        closing = moved.groupBy(*POSITION).agg(
+        closing = fresh.groupBy(*POSITION).agg(
             (F.max("opening") + F.sum(change())).alias("balance"), F.max("id").alias("last_id")
         )
         return {CROSSINGS: append(events), CROSSING_BALANCES: upsert(closing, POSITION)}

@@ -36,13 +36,13 @@ def stream_ingest_ledger(
     """
     store = Store(spark, target)
 
-    def stored() -> DataFrame:
-        return union_all([store.read(LEDGER), store.read(UNDATED_MOVEMENTS)])
+    def stored(days_of: DataFrame | None = None) -> DataFrame:
+        return union_all([store.read(LEDGER, days_of), store.read(UNDATED_MOVEMENTS)])
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         new = materialize(batch.distinct())
         if LEDGER in store:
-            new = materialize(unseen(new, stored()))
+            new = unseen(new, stored(days_of=new))
         return {
             LEDGER: append(with_unique_ids(new.where(is_dated())), day=MOVEMENT_DATE),
             UNDATED_MOVEMENTS: append(new.where(~is_dated()).drop(MOVEMENT_DATE)),

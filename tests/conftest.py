@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "2",
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimising compiler.

@@ -1,6 +1,7 @@
 from datetime import datetime
 from decimal import Decimal
 
+from tallyhouse.plans.catalog.merging import merge_duplicate_suppliers
 from tallyhouse.plans.purchasing.prices import upsert_supply_prices
 from tallyhouse.plans.purchasing.replenishment import (
     UNORDERABLE_ALERTS,
@@ -58,6 +59,34 @@ def test_a_second_price_update_changes_nothing(spark, messy, target):
     assert values(Store(spark, target).read("product_suppliers")) == values(first, *link)
 
 
+def test_merging_suppliers_moves_links_and_orders(spark, extracts, target):
+    # The contact details are made up.
+    folder = extracts(
+        suppliers=numbered(
+            "company_id contact_email contact_phone is_active",
+            (1, "sales@vendor.example", None, False),
+            (1, "Sales@Vendor.example", "555-0100", True),
+            (1, None, "(555) 0100", True),
+            (2, "sales@vendor.example", None, True),
+        ),
+        product_suppliers=numbered(
+            "product_id supplier_id supply_price is_preferred",
+            *[(1, 1, 5, False), (1, 2, 4, None), (1, 3, 9, True), (2, 1, 7, False)],
+            *[(2, 3, 6, False), (3, 4, 1, False), (3, 4, 2, False)],
+        ),
+        purchase_orders=numbered("supplier_id", [1], [3], [4], [99]),
+    )
+    merged = merge_duplicate_suppliers(spark, folder, target=target)
+    assert values(merged) == [(1, 2, 2, 1), (3, 2, 2, 1)]
+    assert merge_duplicate_suppliers(spark, folder, target=target).isEmpty()
+
+    store = Store(spark, target)
+    assert values(store.read("suppliers"), "id") == [(2,), (4,)]
+    pointers = ["id", "supplier_id"]
+    assert values(store.read("product_suppliers"), *pointers) == [(3, 2), (5, 2), (6, 4), (7, 4)]
+    assert values(store.read("purchase_orders"), *pointers) == [(1, 2), (2, 2), (3, 4), (4, 99)]
+
+
 def test_one_product_is_rebalanced_across_many_warehouses(spark, extracts, tiny_slices):
     sites = range(1, 121)
     folder = extracts(

@@ -88,6 +88,20 @@ def test_a_table_by_day_may_be_empty(spark, target):
         assert values(store.read("table"), "units", "day") == rows
 
 
+def test_compacting_merges_folders_and_keeps_the_rows(spark, target):
+    store, days = Store(spark, target), [date(2025, 1, 1), date(2025, 1, 2)]
+    for rows in ([(1, days[0]), (2, days[1])], [(1, days[1])]):
+        load = frame(spark, "key int, day date", rows)
+        store.commit({"daily": append(load, "day"), "added": extend(load)})
+        store.commit({"keyed": upsert(load, ["key"])})
+    first_day = store.folders("daily")[0]
+    for table, folders in {"daily": 2, "added": 1, "keyed": 1}.items():
+        before = values(store.read(table))
+        store.compact(table)
+        assert (values(store.read(table)), len(store.folders(table))) == (before, folders)
+    assert first_day in store.folders("daily") and store.is_partial("added")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())

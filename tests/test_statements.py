@@ -17,6 +17,7 @@ ORDERED = [
     "stockout_episodes",
     "match_returns",
     "double_booked_movements",
+    "ledger_arrival_delays",
     "stock_aging",
     "stocktake_plan",
     "abc_classification",
