@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LOADS = 3
@@ -39,3 +39,8 @@ def unseen(rows: DataFrame, stored: DataFrame, id_column: str = "id") -> DataFra
     lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
     nearby = stored.where(F.col(id_column).between(lowest, highest)).select(id_column)
     return rows.join(nearby, id_column, "left_anti")
+
+
+def time_of(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute a time from a load now, as a literal that a filter can push down to stored files."""
+    return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("timestamp_ntz")

@@ -24,7 +24,7 @@ from tallyhouse.plans.alerts.low_stock import (
 from tallyhouse.plans.alerts.report import page_summary
 from tallyhouse.plans.movements import POSITION, distinct_movements, is_dated, is_type
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.tables import Source, Tables, open_tables, request_log
 
 OK, NOT_FOUND = 200, 404
 
@@ -127,7 +127,11 @@ def _sold_in_lookback() -> Column:
 
 
 def answer_alert_requests(
-    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    requests: str | DataFrame | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Answer every logged alert request with its own tenant, warehouse, lookback and page.
 
@@ -135,9 +139,9 @@ def answer_alert_requests(
     totals, and an unknown tenant gives one row of rank 0 with status 404.
     """
     tables = open_tables(spark, source)
-    requests = parse_alert_requests(tables.api_requests)
+    asked = parse_alert_requests(request_log(spark, tables, requests))
     candidates = materialize(_candidates(tables, as_of))
-    known = materialize(_with_ranking(requests, candidates, tables.companies))
+    known = materialize(_with_ranking(asked, candidates, tables.companies))
     ranked = _rank(known, candidates)
 
     counted = lookup(known, ranked.groupBy(*_RANKING).count(), _RANKING, "left")
@@ -149,7 +153,7 @@ def answer_alert_requests(
         .withColumns({"total_sold": _sold_in_lookback(), "status": F.lit(OK)})
     )
     answered = with_days_until_stockout(with_daily_sales_rate(shown, F.col("days")))
-    refused = unknown_companies(requests, tables.companies).select(
+    refused = unknown_companies(asked, tables.companies).select(
         "request_id", F.lit(0).alias("alert_rank"), F.lit(NOT_FOUND).alias("status")
     )
     return union_all([answered, refused]).select(

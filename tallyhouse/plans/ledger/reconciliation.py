@@ -118,7 +118,8 @@ def post_movements_to_stock(
 
     A row that would go negative stays as it is and is listed in ``rejected_postings``. Once the
     store ``target`` holds the inventory, later runs post to that copy; each row's ``updated_at``
-    moves with its quantity, so no movement is posted twice. The stored quantity has 64 bits.
+    moves with its quantity, so no movement is posted twice. One that arrives later with an earlier
+    date is not posted, and shows as drift in ``reconcile_stock``. The stored quantity has 64 bits.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     inventory = tables.updated_by(store, "inventory").inventory

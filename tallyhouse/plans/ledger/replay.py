@@ -95,11 +95,12 @@ def _decides_alike(outcome: Column, opening: Column) -> Column:
 def _closing(outcome: Column, opening: Column) -> Column:
     """A slice's closing balance from another opening: exact if it can be known, else a guess."""
     gain = outcome["closing"] - outcome["opening"]
-    if_nothing_refused = opening + gain - outcome["refused_units"]
+    all_changes = gain - outcome["refused_units"]
+    ran_empty_both_times = (opening < outcome["ample_opening"]) & (outcome["refused_rows"] > 0)
     return (
         F.when(_decides_alike(outcome, opening), opening + gain)
-        .when(opening >= outcome["ample_opening"], if_nothing_refused)
-        .otherwise(F.greatest(if_nothing_refused, F.least(outcome["closing"], opening + gain)))
+        .when(ran_empty_both_times, outcome["closing"])
+        .otherwise(F.greatest(opening, outcome["ample_opening"]) + all_changes)
     )
 
 
@@ -111,9 +112,7 @@ def _chain(outcomes: DataFrame) -> DataFrame:
     openings = F.aggregate(
         "slices",
         F.array(F.lit(0).cast("bigint")),
-        lambda found, outcome: F.array_append(
-            found, F.greatest(_closing(outcome, F.element_at(found, -1)), F.lit(0))
-        ),
+        lambda found, outcome: F.array_append(found, _closing(outcome, F.element_at(found, -1))),
     )
     return (
         outcomes.groupBy(*POSITION)

@@ -18,7 +18,7 @@ from tallyhouse.plans.onboarding.parsing import create_requests
 from tallyhouse.sources.feeds import apply_defaults
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, append, extend, replace
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.tables import Source, Tables, open_tables, request_log
 
 RECEIPTS = "receipts"
 _CATALOG = ("products", "inventory")
@@ -45,7 +45,7 @@ def onboarding_changes(
     requests: DataFrame, tables: Tables, store: Store, as_of: datetime, sku_scope: str
 ) -> dict[str, Change]:
     """The products, stock rows and receipts that one load of requests adds to ``store``."""
-    tables = tables.updated_by(store, *_CATALOG)
+    tables = tables.updated_by(store, "warehouses", *_CATALOG)
     decided = materialize(decide_requests(requests, tables, sku_scope))
     accepted = assign_ids(
         decided.where(F.col("status") == CREATED),
@@ -70,7 +70,7 @@ def create_products(
     spark: SparkSession,
     source: Source,
     *,
-    requests: DataFrame | None = None,
+    requests: str | DataFrame | None = None,
     target: str | None = None,
     as_of: datetime = AS_OF,
     sku_scope: str = "global",
@@ -83,7 +83,7 @@ def create_products(
     are unique across the platform, or 'company' for SKUs that are unique per tenant.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    fresh = unanswered_requests(tables.api_requests if requests is None else requests, store)
+    fresh = unanswered_requests(request_log(spark, tables, requests), store)
     store.commit(onboarding_changes(fresh, tables, store, as_of, sku_scope))
     return store.read(RECEIPTS)
 
@@ -92,6 +92,7 @@ def store_onboarded_products(
     spark: SparkSession,
     source: Source,
     *,
+    requests: str | DataFrame | None = None,
     target: str | None = None,
     as_of: datetime = AS_OF,
     sku_scope: str = "global",
@@ -114,7 +115,7 @@ def store_onboarded_products(
         return onboarding_changes(create_requests(log), tables, store, as_of, sku_scope)
 
     done = store.progress.get("last_request_id")
-    backlog = split_into_loads(tables.api_requests, "request_id", loads, after=done)
+    backlog = split_into_loads(request_log(spark, tables, requests), "request_id", loads, done)
     for number, (last_id, log) in enumerate(backlog, start=1):
         if number == rehearse_stop_in:
             store.stage(changes(log))

@@ -69,3 +69,10 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return Tables(source.__getitem__)
     store = Store(spark, os.fspath(source))
     return Tables(lambda name: _current(_extracts(store), store, name), store.root)
+
+
+def request_log(spark: SparkSession, tables: Tables, requests: str | DataFrame | None) -> DataFrame:
+    """The log that a job was given, as rows or as a Parquet path, or else that of its source."""
+    if isinstance(requests, str):
+        return spark.read.schema(REQUEST_LOG.struct).parquet(requests)
+    return tables.api_requests if requests is None else requests

@@ -36,6 +36,8 @@ COUNTED_SALES = "counted_sales"
 CROSSINGS = "threshold_crossings"
 CROSSING_BALANCES = "crossing_balances"
 
+# How often the stored sales are rewritten without those that have left the lookback.
+_BATCHES_PER_EXPIRY = 16
 _MOVEMENT = ["id", *POSITION, "quantity_change", "created_at"]
 
 
@@ -61,14 +63,17 @@ def stream_low_stock_alerts(
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         tables, now = open_tables(spark, source), as_of() if callable(as_of) else as_of
-        new = recent = materialize(sales_in_lookback(batch, now, days).distinct())
+        recent = materialize(sales_in_lookback(batch, now, days).distinct())
+        counted = replace(recent)
         if COUNTED_SALES in store:
             earlier = sales_in_lookback(store.read(COUNTED_SALES), now, days)
-            new = unseen(new, earlier)
+            new = unseen(recent, earlier)
             recent = union_all([earlier, new])
+            is_due = len(store.folders(COUNTED_SALES)) >= _BATCHES_PER_EXPIRY
+            counted = replace(recent) if is_due else append(new)
         sales = recent_sales(with_unique_ids(recent))
         alerts = ranked_alerts(alerts_from_sales(tables, sales, days), tables)
-        return {COUNTED_SALES: append(new), ALERTS: replace(alerts)}
+        return {COUNTED_SALES: counted, ALERTS: replace(alerts)}
 
     Stream(ALERTS, store, plan, changes).run(open_tables(spark, source), feed)
     return store.read(ALERTS)

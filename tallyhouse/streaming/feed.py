@@ -3,7 +3,7 @@
 Spark repeats the last batch after a stop. The number of a batch is committed together with its
 changes, so a repeat is recognised and skipped.
 
-No stream uses a watermark: movements arrive weeks late, and every one of them counts.
+No stream has a watermark on event time: movements arrive weeks late, and every one of them counts.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.loads import DEFAULT_LOADS, split_into_loads
 from tallyhouse.schema import LEDGER
@@ -29,6 +30,9 @@ class Feed:
     # An interval such as "1 minute" keeps the stream running. Without one, it stops once it has
     # worked off the files that are there.
     every: str | None = None
+    # The longest time, such as "60 days", after which the sender may deliver a row again. Streams
+    # that keep ids in their state forget them after it. Without it, they never do.
+    repeats_within: str | None = None
     batch_bytes: int = 64 * 2**30
     loads: int = DEFAULT_LOADS
 
@@ -36,14 +40,21 @@ class Feed:
         if self.every and not self.folder:
             raise ValueError("a stream that keeps running needs a folder to follow")
 
-
-def without_repeats(movements: DataFrame) -> DataFrame:
-    """Drop the movements that the stream has seen before, in whichever batch.
-
-    Spark's state store keeps one key per movement for this. It serves the streams that store only
-    totals; a stream that stores its rows looks repeats up there instead.
-    """
-    return movements.dropDuplicates(["id"])
+    def without_repeats(self, movements: DataFrame) -> DataFrame:
+        """Drop the movements that the stream has seen before, in whichever batch.
+
+        Spark's state store keeps one key per movement for this. It serves the streams that store
+        only totals; a stream that stores its rows looks repeats up there instead.
+        """
+        if self.repeats_within is None or not movements.isStreaming:
+            return movements.dropDuplicates(["id"])
+        # The watermark is on the time of arrival, so it expires ids but never finds a row late.
+        return (
+            movements.withColumn("arrived_at", F.current_timestamp())
+            .withWatermark("arrived_at", self.repeats_within)
+            .dropDuplicatesWithinWatermark(["id"])
+            .drop("arrived_at")
+        )
 
 
 @contextmanager

@@ -19,7 +19,7 @@ from tallyhouse.schema import LEDGER, MOVEMENT_DATE
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, append, upsert
 from tallyhouse.sources.tables import Source, open_tables
-from tallyhouse.streaming.feed import Feed, Stream, without_repeats
+from tallyhouse.streaming.feed import Feed, Stream
 
 UNDATED_MOVEMENTS = "undated_movements"
 STOCK_BALANCES = "stock_balances"
@@ -83,7 +83,7 @@ def stream_stock_balances(
         )
         return (
             movements.select("id", *POSITION, "quantity_change", movement.alias("movement"))
-            .transform(without_repeats)
+            .transform(feed.without_repeats)
             .groupBy(*POSITION)
             .agg(
                 F.sum(change()).alias("balance"),
@@ -127,7 +127,7 @@ def stream_sales_windows(
     def plan(movements: DataFrame) -> DataFrame:
         day = F.to_date("created_at").cast("timestamp_ntz").alias("day")
         sales = movements.where(is_type("sale") & is_dated())
-        return without_repeats(sales.select("id", *POSITION, "quantity_change", day))
+        return feed.without_repeats(sales.select("id", *POSITION, "quantity_change", day))
 
     def changes(sales: DataFrame) -> dict[str, Change]:
         added = totals(

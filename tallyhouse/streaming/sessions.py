@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.loads import time_of
 from tallyhouse.plans.movements import change, is_dated
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, upsert
 from tallyhouse.sources.tables import Source, open_tables
-from tallyhouse.streaming.feed import Feed, Stream, without_repeats
+from tallyhouse.streaming.feed import Feed, Stream
 
 SESSIONS = "operator_sessions"
 
 _OPERATOR = ["warehouse_id", "performed_by"]
-_KEY = [*_OPERATOR, "started_at"]
+# Keyed by their end, sessions that ended long ago are skipped when the stored files are read.
+_KEY = [*_OPERATOR, "ended_at"]
 
 
 def _combine(spans: DataFrame, window: Column) -> DataFrame:
@@ -51,6 +53,15 @@ def _sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
     return _combine(spans, F.session_window("started_at", reach))
 
 
+def _within_reach(stored: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions that end late enough to touch a new span of their operator."""
+    since = F.min("started_at") - F.make_dt_interval(mins=F.lit(gap_minutes))
+    recent = stored.where(F.col("ended_at") >= time_of(spans, since))
+    active = spans.groupBy(*_OPERATOR).agg(since.alias("since"))
+    touched = lookup(recent, active, _OPERATOR).where(F.col("ended_at") >= F.col("since"))
+    return touched.drop("since")
+
+
 def stream_operator_sessions(
     spark: SparkSession,
     source: Source,
@@ -67,24 +78,20 @@ def stream_operator_sessions(
     store = Store(spark, target)
 
     def plan(movements: DataFrame) -> DataFrame:
-        signed = movements.where(is_dated() & F.col("performed_by").isNotNull())
-        return without_repeats(signed.select("id", *_OPERATOR, "created_at", "quantity_change"))
+        bookings = movements.select("id", *_OPERATOR, "created_at", "quantity_change")
+        return feed.without_repeats(bookings.where(is_dated() & F.col("performed_by").isNotNull()))
 
     def changes(bookings: DataFrame) -> dict[str, Change]:
         spans = _spans(bookings, gap_minutes)
         if SESSIONS not in store:
             return {SESSIONS: upsert(_sessions(spans, gap_minutes), _KEY)}
         spans = materialize(spans)
-        since = F.min("started_at") - F.make_dt_interval(mins=F.lit(gap_minutes))
-        active = spans.groupBy(*_OPERATOR).agg(since.alias("since"))
-        in_reach = materialize(
-            lookup(store.read(SESSIONS), active, _OPERATOR)
-            .where(F.col("ended_at") >= F.col("since"))
-            .drop("since")
-        )
+        in_reach = materialize(_within_reach(store.read(SESSIONS), spans, gap_minutes))
         merged = _sessions(union_all([spans, in_reach]), gap_minutes)
         changed = merged.join(in_reach, [*_KEY, "movements"], "left_anti")
         return {SESSIONS: upsert(changed, _KEY, deleted=in_reach.join(merged, _KEY, "left_anti"))}
 
     Stream(SESSIONS, store, plan, changes).run(open_tables(spark, source), feed)
-    return store.read(SESSIONS).select(*_KEY, "ended_at", "movements", "units_handled")
+    return store.read(SESSIONS).select(
+        *_OPERATOR, "started_at", "ended_at", "movements", "units_handled"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import AS_OF, instant
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.loads import unseen
+from tallyhouse.operators.loads import time_of, unseen
 from tallyhouse.operators.ordered import Ordering, latest, running_sum
 from tallyhouse.plans.movements import change, is_dated, is_type
 from tallyhouse.sources.scratch import materialize
@@ -69,7 +69,10 @@ def _state(now: datetime) -> Column:
 def _revised(new_legs: DataFrame, store: Store, allowed: timedelta, now: datetime) -> DataFrame:
     """The transfers that the new legs touch, and those whose deadline has passed meanwhile."""
     touched = new_legs.select(*_TRANSFER).distinct()
-    earlier_legs = lookup(store.read(TRANSFER_LEGS), touched, _TRANSFER, "left_semi")
+    # A transfer that was due before the oldest new leg cannot be affected by it.
+    since = time_of(new_legs, F.min("created_at") - F.lit(allowed))
+    in_reach = store.read(TRANSFER_LEGS).where(F.col("created_at") >= since)
+    earlier_legs = lookup(in_reach, touched, _TRANSFER, "left_semi")
     rematched = _arrivals(materialize(union_all([new_legs, earlier_legs])), allowed)
     lapsed = store.read(TRANSFER_STATES).where(F.col("state") != _state(now))
     return union_all([rematched, lapsed.join(rematched, "transaction_id", "left_anti")])
@@ -100,7 +103,7 @@ def stream_overdue_transfers(
         now = as_of() if callable(as_of) else as_of
         legs = materialize(batch.distinct())
         if TRANSFER_LEGS in store:
-            legs = unseen(legs, store.read(TRANSFER_LEGS))
+            legs = materialize(unseen(legs, store.read(TRANSFER_LEGS)))
             transfers = _revised(legs, store, allowed, now)
         else:
             transfers = _arrivals(legs, allowed)

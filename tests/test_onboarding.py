@@ -17,7 +17,8 @@ from tallyhouse.plans.onboarding.dry_runs import (
 )
 from tallyhouse.plans.onboarding.parsing import parse_product_requests
 from tallyhouse.schema import LEDGER
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Store, replace
+from tallyhouse.sources.tables import open_tables
 from tests.one_by_one import parsed_requests, served_requests
 from tests.support import (
     assert_same_rows,
@@ -141,6 +142,15 @@ def test_dry_runs_foretell_the_refusals(spark, messy):
     assert_same_rows(flag_existing_skus(spark, messy).drop("sku"), taken)
 
 
+def test_a_target_with_its_own_warehouses_accepts_only_those(spark, extracts, target):
+    bodies = [{"name": "Rivet", "sku": site, "price": 1, "warehouse_id": site} for site in (1, 2)]
+    log = extracts(api_requests=posts(*map(json.dumps, bodies))) + "/api_requests.parquet"
+    raw = open_tables(spark, extracts(warehouses=numbered("company_id", [1], [99])))
+    Store(spark, target).commit({"warehouses": replace(raw.warehouses.where("company_id = 1"))})
+    receipts = create_products(spark, raw, requests=log, target=target)
+    assert values(receipts, "request_id", "status") == [(1, 201), (2, 404)]
+
+
 def test_an_unknown_scope_is_refused(spark, messy):
     with pytest.raises(ValueError, match="sku_scope"):
         create_products(spark, messy, sku_scope="warehouse")

@@ -176,9 +176,9 @@ def test_an_extract_copies_the_database_and_then_only_what_is_new(spark, messy,
     for name in TABLES:
         insert(tables[name].where(early), name)
     database = Database(spark, url, connections=2)
-    extract_from_database(database, target)
+    extract_from_database(spark, database, target=target)
     insert(tables.ledger.where(f"NOT ({early})"), LEDGER)
-    contents = extract_from_database(database, target, overlap=30)
+    contents = extract_from_database(spark, database, target=target, overlap=30)
 
     store = Store(spark, target)
     for name in TABLES:

@@ -74,6 +74,13 @@ def test_any_order_of_arrival_gives_the_same(spark, messy, deliver, name):
     assert_same_rows(JOBS[name](spark, messy, feed=feed), run_sql(messy, statement(name)))
 
 
+@pytest.mark.parametrize("name", ["stream_stock_balances", "stream_operator_sessions"])
+def test_expiring_ids_loses_no_late_movement(spark, messy, deliver, name):
+    for rows in with_redeliveries(read_rows(messy, LEDGER)):
+        feed = deliver(rows, batch_bytes=1, repeats_within="1 hour")
+    assert_same_rows(JOBS[name](spark, messy, feed=feed), run_sql(messy, statement(name)))
+
+
 def test_crossings_fire_once_across_batches_and_slices(spark, messy, deliver, tiny_slices):
     for rows in with_redeliveries(sorted(read_rows(messy, LEDGER), key=lambda row: row["id"])):
         feed = deliver(rows, batch_bytes=1)
