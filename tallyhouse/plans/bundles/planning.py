@@ -130,7 +130,7 @@ def bundle_component_alerts(
     soonest = F.struct(*nulls_last("days_left"), "source")
     return (
         distances(first_steps, upward, admit=F.col("source") != F.col("target"))
-        .join(bundles, "target", "left_semi")
+        .join(bundles, "target")
         .join(alerts, "source")
         .groupBy(F.col("target").alias("bundle_id"), "warehouse_id")
         .agg(

@@ -1,6 +1,5 @@
 """Low-stock alerts that follow the movement feed."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import AS_OF
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.loads import unseen
 from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.plans.alerts.arguments import DAYS
 from tallyhouse.plans.alerts.low_stock import (
@@ -22,14 +20,13 @@ from tallyhouse.plans.movements import (
     LOOKBACK_DAYS,
     POSITION,
     change,
-    is_type,
     sales_in_lookback,
     with_unique_ids,
 )
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, append, replace, upsert
 from tallyhouse.sources.tables import Source, open_tables
-from tallyhouse.streaming.feed import Feed, Stream
+from tallyhouse.streaming.feed import Clock, Feed, Stream, read_clock
 
 ALERTS = "low_stock_alerts"
 COUNTED_SALES = "counted_sales"
@@ -47,7 +44,7 @@ def stream_low_stock_alerts(
     *,
     feed: Feed = Feed(),
     target: str | None = None,
-    as_of: datetime | Callable[[], datetime] = AS_OF,
+    as_of: datetime | Clock = AS_OF,
     days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Keep every tenant's ranked alerts current as sales arrive; equal to ``low_stock_alerts``.
@@ -59,18 +56,17 @@ def stream_low_stock_alerts(
     store, days = Store(spark, target), DAYS.value(days)
 
     def plan(movements: DataFrame) -> DataFrame:
-        return movements.where(is_type("sale")).select(*_MOVEMENT, "transaction_type")
+        sales = sales_in_lookback(movements, read_clock(as_of), days)
+        return sales.select(*_MOVEMENT, "transaction_type")
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        tables, now = open_tables(spark, source), as_of() if callable(as_of) else as_of
-        recent = materialize(sales_in_lookback(batch, now, days).distinct())
-        counted = replace(recent)
+    def changes(new_sales: DataFrame) -> dict[str, Change]:
+        tables, now = open_tables(spark, source), read_clock(as_of)
+        recent = sales_in_lookback(new_sales, now, days)
+        counted = append(recent)
         if COUNTED_SALES in store:
-            earlier = sales_in_lookback(store.read(COUNTED_SALES), now, days)
-            new = unseen(recent, earlier)
-            recent = union_all([earlier, new])
-            is_due = len(store.folders(COUNTED_SALES)) >= _BATCHES_PER_EXPIRY
-            counted = replace(recent) if is_due else append(new)
+            recent = union_all([recent, sales_in_lookback(store.read(COUNTED_SALES), now, days)])
+            if len(store.folders(COUNTED_SALES)) >= _BATCHES_PER_EXPIRY:
+                counted = replace(recent)
         sales = recent_sales(with_unique_ids(recent))
         alerts = ranked_alerts(alerts_from_sales(tables, sales, days), tables)
         return {COUNTED_SALES: counted, ALERTS: replace(alerts)}
@@ -120,5 +116,6 @@ def stream_threshold_crossings(
         )
         return {CROSSINGS: append(events), CROSSING_BALANCES: upsert(closing, POSITION)}
 
-    Stream(CROSSINGS, store, lambda rows: rows.select(_MOVEMENT), changes).run(tables, feed)
+    stream = Stream(CROSSINGS, store, lambda rows: rows[_MOVEMENT], changes, drops_repeats=False)
+    stream.run(tables, feed)
     return store.read(CROSSINGS)

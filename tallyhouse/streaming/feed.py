@@ -9,16 +9,23 @@ No stream has a watermark on event time: movements arrive weeks late, and every
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.loads import DEFAULT_LOADS, split_into_loads
+from tallyhouse.operators.loads import DEFAULT_LOADS, split_into_loads, unseen
 from tallyhouse.schema import LEDGER
-from tallyhouse.sources.scratch import temporary_steps
-from tallyhouse.sources.store import Change, Store
+from tallyhouse.sources.scratch import materialize, temporary_steps
+from tallyhouse.sources.store import Change, Store, append
 from tallyhouse.sources.tables import READABLE, Tables
 
+# Tells the current time in UTC, without a zone. It must never go back.
+Clock = Callable[[], datetime]
+
+
+def read_clock(as_of: datetime | Clock) -> datetime:
+    return as_of() if callable(as_of) else as_of
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,8 +37,8 @@ class Feed:
     # An interval such as "1 minute" keeps the stream running. Without one, it stops once it has
     # worked off the files that are there.
     every: str | None = None
-    # The longest time, such as "60 days", after which the sender may deliver a row again. Streams
-    # that keep ids in their state forget them after it. Without it, they never do.
+    # The longest time, such as "60 days", after which the sender may deliver a row again. A stream
+    # that keeps ids in Spark's state forgets them after it. Without it, it never does.
     repeats_within: str | None = None
     batch_bytes: int = 64 * 2**30
     loads: int = DEFAULT_LOADS
@@ -40,22 +47,6 @@ class Feed:
         if self.every and not self.folder:
             raise ValueError("a stream that keeps running needs a folder to follow")
 
-    def without_repeats(self, movements: DataFrame) -> DataFrame:
-        """Drop the movements that the stream has seen before, in whichever batch.
-
-        Spark's state store keeps one key per movement for this. It serves the streams that store
-        only totals; a stream that stores its rows looks repeats up there instead.
-        """
-        if self.repeats_within is None or not movements.isStreaming:
-            return movements.dropDuplicates(["id"])
-        # The watermark is on the time of arrival, so it expires ids but never finds a row late.
-        return (
-            movements.withColumn("arrived_at", F.current_timestamp())
-            .withWatermark("arrived_at", self.repeats_within)
-            .dropDuplicatesWithinWatermark(["id"])
-            .drop("arrived_at")
-        )
-
 
 @contextmanager
 def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
@@ -85,6 +76,9 @@ class Stream:
     changes: Callable[[DataFrame], Mapping[str, Change]]
     table: str = LEDGER
     output_mode: str = "append"
+    # Whether ``changes`` gets each movement only once. The ids taken so far are then kept in a
+    # table of the store, which costs the executors no memory however long the stream runs.
+    drops_repeats: bool = True
 
     def run(self, tables: Tables, feed: Feed) -> None:
         if feed.folder:
@@ -94,7 +88,7 @@ class Stream:
         if self.name not in self.store.progress:
             # Nothing has arrived yet; readers should find empty tables all the same.
             nothing = self.store.spark.read.schema(READABLE[self.table].struct).parquet()
-            self.store.commit(self.changes(self.plan(nothing)), **{self.name: -1})
+            self.store.commit(self._changes(self.plan(nothing)), **{self.name: -1})
 
     def _replay(self, history: DataFrame, loads: int) -> None:
         folder = f"{self.store.root}/replayed/{self.name}"
@@ -128,4 +122,11 @@ class Stream:
             batch.write.format("noop").mode("append").save()
             return
         with temporary_steps(self.store.spark):
-            self.store.commit(self.changes(batch), **{self.name: number})
+            self.store.commit(self._changes(batch), **{self.name: number})
+
+    def _changes(self, batch: DataFrame) -> Mapping[str, Change]:
+        if not self.drops_repeats:
+            return self.changes(batch)
+        taken, new = f"{self.name}_ids", batch.distinct()
+        new = materialize(unseen(new, self.store.read(taken)) if taken in self.store else new)
+        return {**self.changes(new), taken: append(new.select("id"))}

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import amount, or_zero
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.loads import unseen
 from tallyhouse.plans.movements import (
     POSITION,
     change,
@@ -36,24 +35,16 @@ def stream_ingest_ledger(
     """
     store = Store(spark, target)
 
-    def stored(days_of: DataFrame | None = None) -> DataFrame:
-        return union_all([store.read(LEDGER, days_of), store.read(UNDATED_MOVEMENTS)])
-
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        new = materialize(batch.distinct())
-        if LEDGER in store:
-            new = unseen(new, stored(days_of=new))
+    def changes(movements: DataFrame) -> dict[str, Change]:
+        dated = movements.where(is_dated()).withColumn(MOVEMENT_DATE, F.to_date("created_at"))
         return {
-            LEDGER: append(with_unique_ids(new.where(is_dated())), day=MOVEMENT_DATE),
-            UNDATED_MOVEMENTS: append(new.where(~is_dated()).drop(MOVEMENT_DATE)),
+            LEDGER: append(with_unique_ids(dated), day=MOVEMENT_DATE),
+            UNDATED_MOVEMENTS: append(movements.where(~is_dated())),
         }
 
-    def plan(movements: DataFrame) -> DataFrame:
-        return movements.withColumn(MOVEMENT_DATE, F.to_date("created_at"))
-
-    Stream("ingest_ledger", store, plan, changes).run(open_tables(spark, source), feed)
+    Stream("ingested", store, lambda rows: rows, changes).run(open_tables(spark, source), feed)
     return (
-        stored()
+        union_all([store.read(LEDGER), store.read(UNDATED_MOVEMENTS)])
         .groupBy(MOVEMENT_DATE)
         .agg(
             F.count("*").alias("movements"),
@@ -65,13 +56,31 @@ def stream_ingest_ledger(
     )
 
 
+def _without_repeats(movements: DataFrame, within: str | None) -> DataFrame:
+    """Drop repeated movements in Spark's state, ahead of a streaming aggregation.
+
+    This operator combines nothing before its shuffle. So it runs twice, first per input partition,
+    and a movement that was sent a million times reaches its last task only once from each.
+    """
+    movements = movements.withColumn("lane", F.spark_partition_id())
+    if within is None or not movements.isStreaming:
+        return movements.dropDuplicates(["id", "lane"]).dropDuplicates(["id"])
+    # The watermark is on the time of arrival, so it expires ids but never finds a row late.
+    return (
+        movements.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", within)
+        .dropDuplicatesWithinWatermark(["id", "lane"])
+        .dropDuplicatesWithinWatermark(["id"])
+    )
+
+
 def stream_stock_balances(
     spark: SparkSession, source: Source, *, feed: Feed = Feed(), target: str | None = None
 ) -> DataFrame:
     """Keep a live table of each position's balance and latest movement.
 
-    A late movement changes the balance but does not displace a newer one. Each batch writes only
-    the positions that it changed.
+    A late movement changes the balance but does not displace a newer one. The totals live in
+    Spark's state, so a batch reads nothing back and writes only the positions that it changed.
     """
     store = Store(spark, target)
 
@@ -83,7 +92,7 @@ def stream_stock_balances(
         )
         return (
             movements.select("id", *POSITION, "quantity_change", movement.alias("movement"))
-            .transform(feed.without_repeats)
+            .transform(_without_repeats, feed.repeats_within)
             .groupBy(*POSITION)
             .agg(
                 F.sum(change()).alias("balance"),
@@ -95,7 +104,7 @@ def stream_stock_balances(
     def changes(changed: DataFrame) -> dict[str, Change]:
         return {STOCK_BALANCES: upsert(changed, POSITION)}
 
-    stream = Stream(STOCK_BALANCES, store, plan, changes, output_mode="update")
+    stream = Stream(STOCK_BALANCES, store, plan, changes, output_mode="update", drops_repeats=False)
     stream.run(open_tables(spark, source), feed)
     return store.read(STOCK_BALANCES)
 
@@ -127,7 +136,7 @@ def stream_sales_windows(
     def plan(movements: DataFrame) -> DataFrame:
         day = F.to_date("created_at").cast("timestamp_ntz").alias("day")
         sales = movements.where(is_type("sale") & is_dated())
-        return feed.without_repeats(sales.select("id", *POSITION, "quantity_change", day))
+        return sales.select("id", *POSITION, "quantity_change", day)
 
     def changes(sales: DataFrame) -> dict[str, Change]:
         added = totals(

@@ -1,6 +1,5 @@
 """Onboarding products as their requests arrive."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from tallyhouse.plans.onboarding.creation import RECEIPTS, onboarding_changes, u
 from tallyhouse.schema import REQUEST_LOG
 from tallyhouse.sources.store import Change, Store
 from tallyhouse.sources.tables import Source, open_tables
-from tallyhouse.streaming.feed import Feed, Stream
+from tallyhouse.streaming.feed import Clock, Feed, Stream, read_clock
 
 
 def stream_create_products(
@@ -20,7 +19,7 @@ def stream_create_products(
     *,
     feed: Feed = Feed(),
     target: str | None = None,
-    as_of: datetime | Callable[[], datetime] = AS_OF,
+    as_of: datetime | Clock = AS_OF,
     sku_scope: str = "global",
 ) -> DataFrame:
     """Onboard products from the request stream, with the same receipts as one bulk run.
@@ -34,8 +33,9 @@ def stream_create_products(
         return log.where(F.col("http_method") == "POST").select("request_id", "http_method", "body")
 
     def changes(log: DataFrame) -> dict[str, Change]:
-        now = as_of() if callable(as_of) else as_of
-        return onboarding_changes(unanswered_requests(log, store), tables, store, now, sku_scope)
+        requests = unanswered_requests(log, store)
+        return onboarding_changes(requests, tables, store, read_clock(as_of), sku_scope)
 
-    Stream("create_products", store, plan, changes, table=REQUEST_LOG.name).run(tables, feed)
+    stream = Stream("create_products", store, plan, changes, REQUEST_LOG.name, drops_repeats=False)
+    stream.run(tables, feed)
     return store.read(RECEIPTS)

@@ -79,7 +79,7 @@ def stream_operator_sessions(
 
     def plan(movements: DataFrame) -> DataFrame:
         bookings = movements.select("id", *_OPERATOR, "created_at", "quantity_change")
-        return feed.without_repeats(bookings.where(is_dated() & F.col("performed_by").isNotNull()))
+        return bookings.where(is_dated() & F.col("performed_by").isNotNull())
 
     def changes(bookings: DataFrame) -> dict[str, Change]:
         spans = _spans(bookings, gap_minutes)

@@ -1,6 +1,5 @@
 """Watching transfers between warehouses as their legs arrive, in any order."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import AS_OF, instant
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.loads import time_of, unseen
+from tallyhouse.operators.loads import time_of
 from tallyhouse.operators.ordered import Ordering, latest, running_sum
 from tallyhouse.plans.movements import change, is_dated, is_type
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, append, upsert
 from tallyhouse.sources.tables import Source, open_tables
-from tallyhouse.streaming.feed import Feed, Stream
+from tallyhouse.streaming.feed import Clock, Feed, Stream, read_clock
 
 TRANSFER_LEGS = "transfer_legs"
 TRANSFER_STATES = "transfer_states"
@@ -84,7 +83,7 @@ def stream_overdue_transfers(
     *,
     feed: Feed = Feed(),
     target: str | None = None,
-    as_of: datetime | Callable[[], datetime] = AS_OF,
+    as_of: datetime | Clock = AS_OF,
     days: int = 7,
 ) -> DataFrame:
     """Keep the state of every outgoing transfer: arrived within ``days``, in transit or overdue.
@@ -99,14 +98,10 @@ def stream_overdue_transfers(
         legs = movements.where(is_dated() & (is_type("transfer_out") | can_arrive))
         return legs.select("id", *_TRANSFER, "transaction_type", "quantity_change", "created_at")
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        now = as_of() if callable(as_of) else as_of
-        legs = materialize(batch.distinct())
-        if TRANSFER_LEGS in store:
-            legs = materialize(unseen(legs, store.read(TRANSFER_LEGS)))
-            transfers = _revised(legs, store, allowed, now)
-        else:
-            transfers = _arrivals(legs, allowed)
+    def changes(legs: DataFrame) -> dict[str, Change]:
+        now = read_clock(as_of)
+        is_first = TRANSFER_LEGS not in store
+        transfers = _arrivals(legs, allowed) if is_first else _revised(legs, store, allowed, now)
         states = transfers.withColumn("state", _state(now))
         return {TRANSFER_LEGS: append(legs), TRANSFER_STATES: upsert(states, ["transaction_id"])}
 

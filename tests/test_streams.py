@@ -10,7 +10,11 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.schema import LEDGER
 from tallyhouse.sources.store import Store
 from tallyhouse.statements import statement
-from tallyhouse.streaming.alerts import stream_low_stock_alerts, stream_threshold_crossings
+from tallyhouse.streaming.alerts import (
+    COUNTED_SALES,
+    stream_low_stock_alerts,
+    stream_threshold_crossings,
+)
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.ledger import (
     UNDATED_MOVEMENTS,
@@ -74,11 +78,11 @@ def test_any_order_of_arrival_gives_the_same(spark, messy, deliver, name):
     assert_same_rows(JOBS[name](spark, messy, feed=feed), run_sql(messy, statement(name)))
 
 
-@pytest.mark.parametrize("name", ["stream_stock_balances", "stream_operator_sessions"])
-def test_expiring_ids_loses_no_late_movement(spark, messy, deliver, name):
+def test_expiring_ids_loses_no_late_movement(spark, messy, deliver):
     for rows in with_redeliveries(read_rows(messy, LEDGER)):
         feed = deliver(rows, batch_bytes=1, repeats_within="1 hour")
-    assert_same_rows(JOBS[name](spark, messy, feed=feed), run_sql(messy, statement(name)))
+    expected = run_sql(messy, statement("stream_stock_balances"))
+    assert_same_rows(stream_stock_balances(spark, messy, feed=feed), expected)
 
 
 def test_crossings_fire_once_across_batches_and_slices(spark, messy, deliver, tiny_slices):
@@ -152,7 +156,8 @@ def test_a_transfer_falls_overdue_as_the_clock_moves(spark, deliver, target):
     assert run(late_news, day=10) == [("arrived",)]
 
 
-def test_an_alert_lapses_as_the_clock_moves(spark, extracts, deliver, target):
+def test_an_alert_lapses_as_the_clock_moves(spark, extracts, deliver, target, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.alerts._BATCHES_PER_EXPIRY", 1)
     folder = extracts(
         warehouses=numbered("company_id", [1]),
         products=numbered("low_stock_threshold is_active", (10, True)),
@@ -163,3 +168,4 @@ def test_an_alert_lapses_as_the_clock_moves(spark, extracts, deliver, target):
         feed = deliver(sale)
         alerts = stream_low_stock_alerts(spark, folder, feed=feed, target=target, as_of=now)
         assert values(alerts, "days_until_stockout") == expected
+        assert Store(spark, target).read(COUNTED_SALES).count() == len(expected)
