@@ -5,7 +5,7 @@ each is judged alone against the original tables. Cascades act first, only the r
 them can block, and a blocked delete removes nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from tallyhouse.sources.tables import Source, Tables, open_tables
 
 BLOCKED_PRODUCTS = "blocked_products"
 _SOFT_DELETED_TABLES = ("warehouses", "products", "suppliers")
+# Nothing points at their rows, and all their own keys cascade, so they never block a delete.
+_LINK_TABLES = ("product_bundles", "product_suppliers")
 
 
 def listed_ids(listing: DataFrame, table: str) -> DataFrame:
@@ -90,8 +92,13 @@ class Cascade:
         return changes
 
 
-def cascade_delete(tables: Tables, targets: Mapping[str, DataFrame]) -> Cascade:
-    """Follow the cascading keys down from ``targets``, which hold ``id`` and ``cause`` by table."""
+def cascade_delete(
+    tables: Tables, targets: Mapping[str, DataFrame], skip: Collection[str] = ()
+) -> Cascade:
+    """Follow the cascading keys down from ``targets``, which hold ``id`` and ``cause`` by table.
+
+    A dry run can ``skip`` tables whose rows do not matter to it.
+    """
     doomed: dict[str, DataFrame] = {}
     for name, table in TABLES.items():
         paths = [targets[name].select("id", "cause")] if name in targets else []
@@ -102,7 +109,7 @@ def cascade_delete(tables: Tables, targets: Mapping[str, DataFrame]) -> Cascade:
             for key in table.foreign_keys(OnDelete.CASCADE)
             if key.parent in doomed
         ]
-        if paths:
+        if paths and name not in skip:
             doomed[name] = union_all(paths)
     listing = union_all(rows.select(*row_address(name), "cause") for name, rows in doomed.items())
     return Cascade(tables, tuple(doomed), materialize(listing.distinct()))
@@ -126,7 +133,7 @@ def blocked_deletes(spark: SparkSession, source: Source) -> DataFrame:
         name: _soft_deleted(tables[name]).withColumn("cause", F.lit(0))
         for name in _SOFT_DELETED_TABLES
     }
-    blockers = cascade_delete(tables, targets).blockers()
+    blockers = cascade_delete(tables, targets, skip=_LINK_TABLES).blockers()
     return blockers.select("table_name", "row_id", "column_name", "parent_table", "parent_id")
 
 
