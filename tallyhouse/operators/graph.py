@@ -4,7 +4,9 @@ They run until they are done, with no limit on depth. Each pass is written to th
 so plans stay short and a lost executor costs at most part of one pass.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
@@ -12,8 +14,9 @@ from tallyhouse.sources.scratch import materialize
 
 # A node with more rows than this is a hub.
 _HUB_ROWS = 64
-# A search merges its passes into one table once it has this many.
-_MAX_SEPARATE_PASSES = 16
+# The passes after which a search doubles its shortcuts, and how many of each length a node keeps.
+_DOUBLING_PASSES = range(6, 26)
+_SHORTCUTS = 4
 
 
 def _substitute(paths: DataFrame) -> DataFrame:
@@ -68,27 +71,54 @@ def path_totals(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         paths, open_before = _substitute(paths), open_now
 
 
-def distances(first_steps: DataFrame, edges: DataFrame, admit: Column | None = None) -> DataFrame:
-    """Search breadth first from many sources at once, starting with the edges ``first_steps``.
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each way of ``first`` continued by each way of ``second`` that starts where it ends."""
+    onward = second.select("source", "target", "distance").toDF("via", "target", "further")
+    return (
+        first.withColumnRenamed("target", "via")
+        .join(onward, "via")
+        .select("source", "target", (F.col("distance") + F.col("further")).alias("distance"))
+    )
+
+
+def _few_per_node(ways: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("source").orderBy("target"))
+    return ways.withColumn("place", place).where(F.col("place") <= _SHORTCUTS).drop("place")
+
+
+def distances(first_steps: DataFrame, edges: DataFrame, admit: Column) -> DataFrame:
+    """Search from many sources at once, starting with the edges ``first_steps``.
 
-    Gives the shortest ``distance`` from each ``source`` to each ``target`` that it reaches. With
-    ``admit``, a search passes only through the pairs that meet that condition.
+    Gives a ``distance`` for the pairs of ``source`` and ``target`` that meet the condition
+    ``admit``. It is the length of a real path, and no path that leads only through admitted pairs
+    is shorter or missed.
+
+    A search that proves deep also takes shortcuts, which double in length from pass to pass. They
+    only speed it up, so a few per node will do, and hubs cannot multiply them.
     """
-    pair = ["source", "target"]
-    onward = edges.select(F.col("source").alias("via"), "target")
-    passes, reached, distance = [], first_steps, 1
-    while True:
-        new = (reached if admit is None else reached.where(admit)).select(pair).distinct()
-        if passes:
-            new = new.join(union_all(passes), pair, "left_anti")
-        frontier = materialize(new.withColumn("distance", F.lit(distance)))
-        passes.append(frontier)
+
+    def one_step(rows: DataFrame) -> DataFrame:
+        return rows.select("source", "target", F.lit(1).alias("distance"))
+
+    ways, candidates = one_step(edges), one_step(first_steps).withColumn("before", F.lit(None))
+    shortcuts = _few_per_node(ways)
+    for number in count(1):
+        known = materialize(
+            candidates.where(admit)
+            .groupBy("source", "target")
+            .agg(
+                F.min("distance").alias("distance"),
+                (~F.min("distance").eqNullSafe(F.min("before"))).alias("improved"),
+            )
+        )
+        frontier, known = known.where("improved"), known.drop("improved")
         if frontier.isEmpty():
-            return union_all(passes)
-        if len(passes) >= _MAX_SEPARATE_PASSES:
-            passes = [materialize(union_all(passes))]
-        reached = frontier.withColumnRenamed("target", "via").join(onward, "via")
-        distance += 1
+            return known
+        if number in _DOUBLING_PASSES:
+            shortcuts = materialize(_few_per_node(_followed_by(shortcuts, shortcuts).distinct()))
+            ways = union_all([ways, shortcuts])
+        kept = known.withColumn("before", F.col("distance"))
+        candidates = union_all([kept, _followed_by(frontier, ways)])
 
 
 def _ranked_both_ways(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import graph, joins
 from tallyhouse.operators.graph import connected_components, path_totals, shortest_cycles
 from tallyhouse.operators.loads import split_into_loads
 from tallyhouse.operators.ordered import (
@@ -20,6 +20,7 @@ from tallyhouse.operators.ordered import (
     running_sum,
 )
 from tallyhouse.operators.similarity import similar_sets
+from tallyhouse.sources.scratch import materialize
 from tests.support import frame, values
 
 
@@ -106,7 +107,9 @@ def test_paths_through_a_long_chain_a_hub_and_an_overflow(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_shortest_cycles_equal_an_all_pairs_search(spark, seed):
+@pytest.mark.parametrize("doubling_passes", [(), (1, 2, 3)])
+def test_shortest_cycles_equal_an_all_pairs_search(spark, monkeypatch, seed, doubling_passes):
+    monkeypatch.setattr(graph, "_DOUBLING_PASSES", doubling_passes)
     pick, nodes = random.Random(seed), range(30)
     edges = {(pick.choice(nodes), pick.choice(nodes)) for _ in range(48)}
     way = {(a, b): 1 if (a, b) in edges else 99 for a in nodes for b in nodes}
@@ -122,6 +125,16 @@ def test_shortest_cycles_equal_an_all_pairs_search(spark, seed):
     assert values(cycles, "node", "length", "component") == expected
 
 
+def test_long_cycles_take_few_passes(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    ring = [(n, (n + 1) % 200) for n in range(200)]
+    cycles = shortest_cycles(frame(spark, EDGE, [*ring, (120, 50), (7, 7)]))
+    lengths = {7: 1} | dict.fromkeys(range(50, 121), 71)
+    assert values(cycles) == [(n, lengths.get(n, 200), 0) for n in range(200)]
+    assert len(steps) < 40
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(4).sample(range(100, 164), 64)
     edges = [*pairwise(path), *[(50, n) for n in range(1, 50)], (999, 999)]
