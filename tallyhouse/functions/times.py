@@ -14,17 +14,19 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def instant(moment: datetime) -> Column:
     """A zone-less timestamp literal, which Spark can push down to a Parquet scan."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    if moment.utcoffset():
+        raise ValueError(f"Give times in UTC, not as {moment}")
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_before(moment: datetime, days: int) -> datetime:
     """``moment`` less whole days, stopping at the start of the calendar."""
-    return moment - timedelta(days=min(days, (moment - datetime.min).days))
+    return moment - timedelta(days=min(days, (moment.date() - date.min).days))
 
 
 def midnight(moment: datetime) -> datetime:
     """The start of the day of ``moment``. Jobs that work in whole days end there."""
-    return datetime(moment.year, moment.month, moment.day)
+    return moment.replace(hour=0, minute=0, second=0, microsecond=0)
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -192,11 +192,11 @@ def merge_alert_state(
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     for run_at in sorted(days_before(as_of, back) for back in days_back):
-        last_run = store.progress.get("last_alert_run")
-        if last_run and run_at <= datetime.fromisoformat(last_run):
+        run = run_at.replace(tzinfo=None).isoformat()
+        if run <= store.progress.get("last_alert_run", ""):
             continue
         alerts = _alerts_at(tables, run_at, as_of, days)
         if ALERT_STATE in store:
             alerts = _merge_run(store.read(ALERT_STATE), alerts, run_at)
-        store.commit({ALERT_STATE: replace(alerts)}, last_alert_run=run_at.isoformat())
+        store.commit({ALERT_STATE: replace(alerts)}, last_alert_run=run)
     return store.read(ALERT_STATE)

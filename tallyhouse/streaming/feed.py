@@ -1,13 +1,13 @@
 """Following a folder of arriving files, and applying each batch to a store exactly once.
 
-Spark repeats the last batch after a stop. The number of a batch is committed together with its
-changes, so a repeat is recognised and skipped.
+Spark repeats the last batch after a stop. That needs no care of its own: a batch's changes are
+committed together with the record of its rows, so they come back as repeats like any others.
 
 No stream has a watermark on event time: movements arrive weeks late, and every one of them counts.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -31,8 +31,8 @@ def read_clock(as_of: datetime | Clock) -> datetime:
 class Feed:
     """Where a stream's rows come from, and how it takes them."""
 
-    # The folder in which Parquet files arrive. Without one, the stream is fed the history in the
-    # job's source, in id order and in ``loads`` deliveries, with a restart after each.
+    # The folder in which Parquet files arrive. Without one, the stream is fed a copy of the rows in
+    # the job's source, in id order and in ``loads`` deliveries, with a restart after each.
     folder: str | None = None
     # An interval such as "1 minute" keeps the stream running. Without one, it stops once it has
     # worked off the files that are there.
@@ -88,7 +88,7 @@ class Stream:
         if self.name not in self.store.progress:
             # Nothing has arrived yet; readers should find empty tables all the same.
             nothing = self.store.spark.read.schema(READABLE[self.table].struct).parquet()
-            self.store.commit(self._changes(self.plan(nothing)), **{self.name: -1})
+            self._apply(self.plan(nothing), number=-1)
 
     def _replay(self, history: DataFrame, loads: int) -> None:
         folder = f"{self.store.root}/replayed/{self.name}"
@@ -109,18 +109,12 @@ class Stream:
             .foreachBatch(self._apply)
             .trigger(**trigger)
         )
-        with _one_partition_per_core(self.store.spark):
+        has_state = self.output_mode == "update"
+        with _one_partition_per_core(self.store.spark) if has_state else nullcontext():
             query = writer.start()
         query.awaitTermination()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        applied = self.store.progress.get(self.name, -1)
-        if number < applied:
-            raise RuntimeError(f"The checkpoint of {self.name} is older than its stored tables")
-        if number == applied:
-            # The batch still has to run, or Spark's own state would miss it.
-            batch.write.format("noop").mode("append").save()
-            return
         with temporary_steps(self.store.spark):
             self.store.commit(self._changes(batch), **{self.name: number})
 

@@ -1,7 +1,7 @@
 """Hand-worked alert cases. The lookback runs from 2024-01-01 to 2024-01-31."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -118,6 +118,12 @@ def test_report_pages(spark, shop, options, expected):
     assert values(report, *shown) == expected
 
 
+def test_a_time_with_a_zone_must_be_in_utc(spark, shop):
+    assert low_stock_alerts(spark, shop, as_of=AS_OF.replace(tzinfo=UTC)).count() == 7
+    with pytest.raises(ValueError, match="UTC"):
+        low_stock_alerts(spark, shop, as_of=datetime.fromisoformat("2024-01-31T00:00+02:00"))
+
+
 def test_lookback_of_a_request_starts_at_the_time_of_day(spark, shop):
     answers = answer_alert_requests(spark, shop, as_of=AS_OF + timedelta(hours=9))
     assert set(values(answers, "days", "total_alerts")) == {(30, 5), (31, 7)}

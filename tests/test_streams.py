@@ -97,14 +97,20 @@ def test_a_replay_of_the_source_works_with_hot_keys_in_slices(spark, messy, tiny
     assert_same_rows(transfers, run_sql(messy, statement("stream_overdue_transfers")))
 
 
-def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, messy, deliver, target):
-    first, second, third = with_redeliveries(read_rows(messy, LEDGER))
+@pytest.mark.parametrize(
+    "name", ["stream_stock_balances", "stream_sales_windows", "stream_threshold_crossings"]
+)
+def test_stops_around_a_commit_lose_and_double_nothing(spark, messy, deliver, target, name):
+    def run(rows):
+        return JOBS[name](spark, messy, feed=deliver(rows), target=target)
+
+    ledger = sorted(read_rows(messy, LEDGER), key=lambda row: row["id"])
+    first, second, third = with_redeliveries(ledger)
     with stop_at_commit(1):
-        stream_stock_balances(spark, messy, feed=deliver(first), target=target)
+        run(first)
     with stop_at_commit(2, committed=True):
-        stream_stock_balances(spark, messy, feed=deliver(second), target=target)
-    balances = stream_stock_balances(spark, messy, feed=deliver(third), target=target)
-    assert_same_rows(balances, run_sql(messy, statement("stream_stock_balances")))
+        run(second)
+    assert_same_rows(run(third), run_sql(messy, statement(name)))
 
 
 def test_streamed_onboarding_equals_one_by_one(spark, messy, deliver, target):
