@@ -1,9 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that ``materialize`` has made inside the current ``temporary_steps`` block.
 _made: ContextVar[list[str]] = ContextVar("made")
@@ -21,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -33,29 +35,50 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, unless the session says otherwise."""
+    undecided = spark.conf.get(_DROP_SHUFFLES, None) is None
+    if undecided:
+        spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_DROP_SHUFFLES)
+
+
+def _write_step(made: list[str], rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    with _dropping_shuffles(spark):
+        rows.write.parquet(path)
+    made.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage as ``checkpoint`` does. In addition, later steps read only the columns
-    that they need, and Spark plans their joins with the true size instead of an estimate.
+    that they need, Spark plans their joins with the true size instead of an estimate, and the
+    shuffle files that led here are freed at once.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    _made.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_step(_made.get([]), rows)
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving the block, remove the folders that ``materialize`` made in it, and only those.
 
-    A result that rests on them has to be written or collected inside the block.
+    A result that rests on them has to be written or collected inside the block, or be passed to
+    the function that the block is given. That materializes it to outlast the block.
     """
+    keep = partial(_write_step, _made.get([]))
     made: list[str] = []
     token = _made.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made.reset(token)
         for path in made:
