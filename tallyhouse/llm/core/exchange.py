@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.core.blocks import Blocks, block_rows
-from tallyhouse.llm.core.ragged import flat, lists, offsets_of, run_starts
+from tallyhouse.llm.core.ragged import flat, grouped, lists, offsets_of, run_starts, spread
 
 # Gives a block's distinct keys in ascending order, and a value for each.
 Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -51,6 +51,11 @@ def answers(own_replies: pa.Table) -> np.ndarray:
     return flat(own_replies.sort_by("bucket")["value"])
 
 
+def answers_to(keys: np.ndarray, own_replies: pa.Table) -> np.ndarray:
+    """The value for each of the ``keys``, whose distinct ones the block has sent."""
+    return spread(*grouped(keys), answers(own_replies))
+
+
 def _fold(blocks: Blocks, entries: Entries, fold: np.ufunc, width: type, sql: str) -> DataFrame:
     buckets = blocks.count
 
@@ -61,12 +66,9 @@ def _fold(blocks: Blocks, entries: Entries, fold: np.ufunc, width: type, sql: st
 
     def answer(received: pa.Table) -> pa.Table:
         keys, values = flat(received["key"]), flat(received["value"])
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
+        order, firsts = grouped(keys)
         folded = fold.reduceat(values[order], firsts, dtype=np.int64).clip(max=np.iinfo(width).max)
-        results = np.empty_like(values)
-        results[order] = np.repeat(folded, np.diff(firsts, append=len(keys)))
-        return replies(received, results)
+        return replies(received, spread(order, firsts, folded.astype(width)))
 
     sent = blocks.map(send, f"block long, bucket long, key array<{sql}>, value array<{sql}>")
     return sent.groupBy("bucket").applyInArrow(

@@ -105,7 +105,12 @@ def shingles(
     lengths = ends - starts
     counts = np.maximum(lengths - size + 1, np.minimum(lengths, 1))
     firsts = ranges(starts, counts)
-    return hash_ranges(hashes, firsts, firsts + np.repeat(np.minimum(lengths, size), counts)), counts
+    padded = np.append(hashes, np.zeros(size, np.uint64))
+    found = combine(*(padded[at : at + len(hashes)] for at in range(size)))[firsts]
+    short = np.flatnonzero((lengths > 0) & (lengths < size))
+    parts = (padded[starts[short] + at] * (at < lengths[short]) for at in range(size))
+    found[offsets_of(counts)[short]] = combine(*parts)
+    return found, counts
 
 
 def anchored_runs(

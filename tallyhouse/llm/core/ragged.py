@@ -30,12 +30,38 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of hashes as unsigned numbers, and where in it each distinct one begins.
+
+    Sorting values is several times faster than sorting places. So each place is stowed in the low
+    bits of its hash, and the few hashes that only those bits tell apart are put right afterwards.
+    """
+    hashes = hashes.view(f"u{hashes.itemsize}")
+    places = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = np.left_shift(hashes, np.uint64(64 - 8 * hashes.itemsize))
+    order &= ~places
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, places, out=order).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    return order, run_starts(ordered)
+
+
+def spread(order: np.ndarray, firsts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Give each of the hashes that were ``grouped`` the value of its group."""
+    results = np.empty(len(order), values.dtype)
+    results[order] = np.repeat(values, np.diff(firsts, append=len(order)))
+    return results
+
+
 def fold_equal_keys(
     keys: np.ndarray, values: np.ndarray, fold: np.ufunc
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key in ascending order: one place where it stands, and its folded values."""
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
+    """For each distinct hash in ascending order: a place where it stands, and its folded values."""
+    order, firsts = grouped(keys)
     return order[firsts], fold.reduceat(values[order], firsts, dtype=np.int64)
 
 

@@ -21,32 +21,33 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.core.blocks import Blocks, block_rows, with_neutral_names
 from tallyhouse.llm.core.exchange import answers, corpus_counts
 from tallyhouse.llm.core.hashing import mix, shingles, split_words
-from tallyhouse.llm.core.ragged import lists, offsets_of, owners, ranges, run_starts
+from tallyhouse.llm.core.ragged import grouped, lists, offsets_of, owners, ranges, run_starts
 from tallyhouse.llm.core.set_groups import SET_COLUMNS, link_sets, store_sets
 from tallyhouse.llm.corpus import read_documents
 from tallyhouse.sources.scratch import temporary_steps
 
 
 def _token_sets(rows: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, ...]:
-    """A block's distinct tokens, and as pairs of a row and an index into them, who has which."""
+    """A block's distinct tokens, how many rows have each, and those rows token by token."""
     words = split_words(rows["text"])
     hashes, counts = shingles(words.hashes, words.bounds[:-1], words.bounds[1:], shingle_words)
-    tokens, index = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(owners(counts) << 32 | index)
-    pairs = pairs[run_starts(pairs)]
-    return tokens, pairs >> 32, pairs & 0xFFFFFFFF
+    order, firsts = grouped(hashes)
+    row, is_new = owners(counts)[order], np.zeros(len(order), bool)
+    is_new[run_starts(row)] = is_new[firsts] = True
+    holders = np.diff(offsets_of(is_new)[np.append(firsts, len(order))])
+    return hashes[order[firsts]], holders, row[is_new]
 
 
 def _document_frequencies(rows: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, ...]:
-    tokens, _, index = _token_sets(rows, shingle_words)
-    return tokens, np.bincount(index)
+    return _token_sets(rows, shingle_words)[:2]
 
 
 def _describe(
     block: int, rows: pa.RecordBatch, replies: pa.Table, shingle_words: int, percent: int
 ) -> pa.RecordBatch:
     """One row per document. Only those that share a prefix token bring their tokens along."""
-    tokens, row, index = _token_sets(rows, shingle_words)
+    tokens, holders, row = _token_sets(rows, shingle_words)
+    index = owners(holders)
     frequency = answers(replies)[index].astype(np.int64)
     per_row = partial(np.bincount, minlength=len(rows))
     sizes = per_row(row)

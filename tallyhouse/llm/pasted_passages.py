@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.core.blocks import Blocks, block_rows, pack
-from tallyhouse.llm.core.exchange import answers, corpus_counts, corpus_minima
+from tallyhouse.llm.core.exchange import answers_to, corpus_counts, corpus_minima
 from tallyhouse.llm.core.hashing import Words, anchored_runs, hash_ranges, split_words
 from tallyhouse.llm.core.ragged import fold_equal_keys, merge_spans, ranges
 from tallyhouse.llm.core.spans import BLOCK_SPANS
@@ -40,7 +40,7 @@ def _suspect_windows(
 ) -> pa.RecordBatch:
     words = split_words(rows["text"])
     starts, ends, anchors = _runs(words, min_words)
-    is_shared = answers(replies)[np.unique(anchors, return_inverse=True)[1]] > 1
+    is_shared = answers_to(anchors, replies) > 1
     firsts = ranges(starts[is_shared], (ends - starts - min_words + 1)[is_shared])
     windows = {
         "hash": hash_ranges(words.hashes, firsts, firsts + min_words),
@@ -58,7 +58,7 @@ def _eldest(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seen_earlier(block: int, windows: pa.RecordBatch, replies: pa.Table) -> pa.RecordBatch:
-    eldest = answers(replies)[np.unique(windows["hash"].to_numpy(), return_inverse=True)[1]]
+    eldest = answers_to(windows["hash"].to_numpy(), replies)
     is_repeat = eldest < windows["seniority"].to_numpy()
     starts = np.cumsum(windows["step"].to_numpy(), dtype=np.int64)[is_repeat]
     starts, ends = merge_spans(starts, starts + windows["length"].to_numpy()[is_repeat])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.llm.core.blocks import Blocks, block_rows, with_neutral_names
-from tallyhouse.llm.core.exchange import answers, corpus_counts
+from tallyhouse.llm.core.exchange import answers_to, corpus_counts
 from tallyhouse.llm.core.hashing import WHITE_SPACE, combine, mix, shingles, split_words
 from tallyhouse.llm.core.ragged import joined_bytes, lists, offsets_of
 from tallyhouse.llm.core.set_groups import SET_COLUMNS, link_sets, store_sets
@@ -83,10 +83,9 @@ def _repeated_paragraphs(
 
     def colliding(block: int, rows: pa.RecordBatch, replies: pa.Table) -> pa.RecordBatch:
         paragraphs = read(rows)
-        index = np.unique(paragraphs.keys.ravel(), return_inverse=True)[1]
-        sizes = answers(replies)[index].reshape(paragraphs.keys.shape).astype(np.int64)
+        sizes = answers_to(paragraphs.keys.ravel(), replies).reshape(paragraphs.keys.shape)
         chosen = np.flatnonzero(sizes.max(axis=1) > 1)
-        keys, sizes = paragraphs.keys[chosen].astype(np.int64), sizes[chosen]
+        keys, sizes = paragraphs.keys[chosen].astype(np.int64), sizes[chosen].astype(np.int64)
         return block_rows(
             block,
             start=paragraphs.starts[chosen],

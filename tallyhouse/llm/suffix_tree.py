@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.llm.core.blocks import Blocks
 from tallyhouse.llm.core.bloom import bloom_filter, may_hold
-from tallyhouse.llm.core.exchange import answers, bucket_column, bucket_of, parcels, replies
+from tallyhouse.llm.core.exchange import answers_to, bucket_column, bucket_of, parcels, replies
 from tallyhouse.llm.core.hashing import combine, split_words
 from tallyhouse.llm.core.ragged import flat, fold_equal_keys, offsets_of, ranges
 from tallyhouse.llm.corpus import read_documents
@@ -230,7 +230,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     def walk(_: int, rows: pa.RecordBatch, own_replies: pa.Table) -> pa.RecordBatch:
         tokens, lengths = _tokens(rows)
         positions, keys = zip(*questions(tokens, lengths))
-        values = answers(own_replies)[np.unique(np.concatenate(keys), return_inverse=True)[1]]
+        values = answers_to(np.concatenate(keys), own_replies)
         counts, *deeper = np.split(values, np.cumsum([len(some) for some in keys])[:-1])
         base = np.log10(np.nan_to_num(counts) + 1) - log_total
         scores = base.copy()
