@@ -250,8 +250,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     nodes = tree.nodes.withColumn("bucket", bucket_column("key", buckets)).groupBy("bucket")
     asked = blocks.map(ask, "block long, bucket long, key array<long>").groupBy("bucket")
-    found = asked.cogroup(nodes).applyInArrow(
-        _look_up, "block long, bucket long, value array<double>"
+    # Stored, so that the shuffle of the questions is freed before that of the blocks begins.
+    found = materialize(
+        asked.cogroup(nodes).applyInArrow(_look_up, "block long, bucket long, value array<double>")
     )
     return blocks.revisit(
         found, walk, "doc_id long, n_tokens long, n_known long, base_score double, score double"
