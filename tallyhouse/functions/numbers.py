@@ -27,6 +27,11 @@ def sum_if(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value))
 
 
+def whole_sum(value: Column | str) -> Column:
+    """A sum that is null if any of its terms is unknown, or if it does not fit."""
+    return F.when(F.count(value) == F.count("*"), F.try_sum(value))
+
+
 def amount(value: Column) -> Column:
     """A computed sum of money, in the one type that all results use."""
     return value.cast("decimal(38,2)")

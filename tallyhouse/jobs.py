@@ -1,11 +1,28 @@
 """Every job by name. A job is called as ``job(spark, source, **options)``."""
 
-from tallyhouse.plans.alerts import history, low_stock, report, requests, views
-from tallyhouse.plans.bundles import planning, structure
+from tallyhouse.plans import nightly
+from tallyhouse.plans.alerts import (
+    backtest,
+    history,
+    low_stock,
+    position_thresholds,
+    report,
+    requests,
+    views,
+)
+from tallyhouse.plans.bundles import deduction, planning, structure
 from tallyhouse.plans.catalog import duplicates, ghosts, merging
 from tallyhouse.plans.costing import costs
-from tallyhouse.plans.integrity import audits, deletes, quarantine
-from tallyhouse.plans.ledger import arrivals, balances, losses, matching, reconciliation, replay
+from tallyhouse.plans.integrity import audits, deletes, quarantine, tenants
+from tallyhouse.plans.ledger import (
+    arrivals,
+    balances,
+    corrections,
+    losses,
+    matching,
+    reconciliation,
+    replay,
+)
 from tallyhouse.plans.models import anomalies, categories, deliveries, demand, stockouts
 from tallyhouse.plans.onboarding import creation, dry_runs, parsing
 from tallyhouse.plans.purchasing import orders, prices, replenishment, sourcing, thresholds
@@ -21,6 +38,9 @@ _ALL = (
     requests.answer_alert_requests,
     history.backfill_alert_history,
     history.merge_alert_state,
+    requests.alert_replies,
+    position_thresholds.warehouse_threshold_alerts,
+    backtest.backtest_stockout_estimates,
     views.explain_alerts,
     views.stock_positions,
     views.below_threshold,
@@ -44,6 +64,7 @@ _ALL = (
     deletes.cascade_delete_products,
     deletes.purge_tenants,
     deletes.detach_categories,
+    tenants.split_tenants,
     balances.stock_history,
     balances.stockout_episodes,
     balances.monthly_stock_rollforward,
@@ -54,6 +75,7 @@ _ALL = (
     reconciliation.audit_ledger_entries,
     reconciliation.reconcile_stock,
     reconciliation.post_movements_to_stock,
+    corrections.book_ledger_corrections,
     replay.replay_without_overselling,
     arrivals.ledger_arrival_delays,
     losses.shrinkage_by_operator,
@@ -81,6 +103,7 @@ _ALL = (
     prices.upsert_supply_prices,
     replenishment.stockout_before_delivery,
     replenishment.draft_reorders,
+    nightly.nightly_replenishment,
     replenishment.rebalance_stock,
     thresholds.threshold_adequacy,
     thresholds.recommend_thresholds,
@@ -93,6 +116,7 @@ _ALL = (
     planning.bundle_cost_rollup,
     planning.component_demand,
     planning.bundle_component_alerts,
+    deduction.deduct_bundle_sales,
     duplicates.sku_collisions,
     duplicates.duplicate_supplier_groups,
     duplicates.near_duplicate_products,

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import whole_sum
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources.scratch import materialize
 
@@ -56,11 +57,10 @@ def path_totals(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     inner = edges.select(F.col("source").alias("target"), F.lit(True).alias("open")).distinct()
     paths = lookup(edges, inner, "target", "left").fillna({"open": False})
     paths, open_before = paths.withColumn("length", F.lit(1)), None
-    weight = F.when(F.count("weight") == F.count("*"), F.try_sum("weight"))
     while True:
         paths = materialize(
             paths.groupBy("source", "target", "open").agg(
-                weight.alias("weight"), F.max("length").alias("length")
+                whole_sum("weight").alias("weight"), F.max("length").alias("length")
             )
         )
         unfinished = paths.where("open").select("source").distinct()

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ceil_div
+from tallyhouse.sources.scratch import materialize
 
 # About how many rows of the right side share one join key in ``tiled_join``.
 TILE_ROWS = 256
+_TILES_PER_PARTITION = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,3 +49,36 @@ def tiled_join(
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = [*on, "_tile"]
     return visiting.repartition(partitions, *key).join(dealt, key).drop("_tile")
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join that finds out for itself which keys multiply.
+
+    Both sides are first counted by key, so they should be cheap to read twice. A key that makes
+    more pairs than a square tile gets a grid of tiles. Its left rows are dealt out to the rows of
+    the grid and its right rows to the columns, so that every pair meets in exactly one tile.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = union_all(
+        rows.select(*on, F.lit(side).alias("_side")) for side, rows in enumerate((left, right))
+    )
+    lefts, rights = (F.count_if(F.col("_side") == side).cast("double") for side in range(2))
+    most = _TILES_PER_PARTITION * partitions
+    edge = F.greatest(F.sqrt(lefts * rights / most), F.lit(TILE_ROWS))
+    shape = F.array(*(F.least(F.ceil(rows / edge), F.lit(most)) for rows in (lefts, rights)))
+    grids = keys.groupBy(*on).agg(F.when(lefts * rights > TILE_ROWS**2, shape).alias("_grid"))
+    grids = materialize(grids.dropna(subset="_grid"))
+    if grids.isEmpty():
+        return left.join(right, list(on))
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, across = (F.coalesce(F.col("_grid")[axis], F.lit(1)) for axis in (side, 1 - side))
+        return (
+            rows.join(grids, list(on), "left")
+            .withColumn(f"_tile{side}", F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(f"_tile{1 - side}", F.explode(F.sequence(F.lit(0), across - 1)))
+            .drop("_grid")
+            .repartition(partitions, *on, "_tile0", "_tile1")
+        )
+
+    return dealt(left, 0).join(dealt(right, 1), [*on, "_tile0", "_tile1"]).drop("_tile0", "_tile1")

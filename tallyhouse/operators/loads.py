@@ -5,7 +5,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import any_of
+
 DEFAULT_LOADS = 3
+_MAX_RANGES = 32
 
 
 def split_into_loads(
@@ -30,14 +33,28 @@ def split_into_loads(
     ]
 
 
+def in_ranges_of(rows: DataFrame, id_column: str) -> Column:
+    """A condition that all ids in ``rows`` meet, made of a few ranges that are as tight as can be.
+
+    Spark pushes it down to stored files, and skips those whose statistics lie between the ranges.
+    """
+    key = F.col(id_column)
+    for ignored_bits in (8, 16, 24, 40, 60):
+        bins = rows.groupBy(F.shiftright(key.cast("bigint"), ignored_bits))
+        ranges = bins.agg(F.min(key), F.max(key)).limit(_MAX_RANGES + 1).toArrow()
+        if len(ranges) <= _MAX_RANGES:
+            break
+    bounds = zip(ranges[1].to_pylist(), ranges[2].to_pylist())
+    return any_of([F.lit(False), *(key.between(lowest, highest) for lowest, highest in bounds)])
+
+
 def unseen(rows: DataFrame, stored: DataFrame, id_column: str = "id") -> DataFrame:
     """The ``rows`` whose id is not among the ``stored`` ones.
 
-    Ids follow arrival, so a load spans a narrow range of them. That range is pushed down to the
-    stored files, most of which are then skipped on their statistics alone.
+    Ids follow arrival, so a load has only a few narrow ranges of them, even if it repeats some old
+    rows. Only those ranges of the stored ids are read.
     """
-    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-    nearby = stored.where(F.col(id_column).between(lowest, highest)).select(id_column)
+    nearby = stored.where(in_ranges_of(rows, id_column)).select(id_column)
     return rows.join(nearby, id_column, "left_anti")
 
 

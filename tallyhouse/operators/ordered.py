@@ -212,15 +212,26 @@ def scan(
     return ordering.scan(rows, **outputs).drop(ordering.slice)
 
 
-def assign_ids(rows: DataFrame, order: Sequence[str], **existing: DataFrame) -> DataFrame:
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, number: str
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in the column ``number``.
+
+    Spark cuts a short list in every task before the shuffle, so that needs no slices.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        rows = scan(rows, keys, order, **{number: row_number()})
+    return rows.where(F.col(number) <= min(count, 2**63 - 1))
+
+
+def assign_ids(rows: DataFrame, order: Sequence[str], **highest: int) -> DataFrame:
     """Give ``rows``, which are read more than once, consecutive new ids in ``order``.
 
-    Each keyword names an id column to add and the table whose highest ``id`` it continues.
+    Each keyword names an id column to add and the id after which it begins.
     """
     as_one_key = rows.withColumn(WHOLE_TABLE, F.lit(0))
     numbered = scan(as_one_key, [WHOLE_TABLE], order, _number=row_number())
-    ids = {
-        name: F.col("_number") + max(table.agg(F.max("id")).first()[0] or 0, 0)
-        for name, table in existing.items()
-    }
+    ids = {name: F.col("_number") + taken for name, taken in highest.items()}
     return numbered.withColumns(ids).drop(WHOLE_TABLE, "_number")

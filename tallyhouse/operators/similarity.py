@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fan_out_join, lookup
 from tallyhouse.sources.scratch import materialize
 
 # Up to this size, a set's keys combine up to this many elements. Both bound the keys per set.
@@ -75,8 +75,7 @@ def similar_sets(sets: DataFrame, within: Sequence[str], threshold: float) -> Da
 
     # The smaller set of a pair has less to spare than the larger one.
     candidates = (
-        keyed("a", (1 - exact) / (1 + exact))
-        .join(keyed("b", 1 - exact), [*within, "key"])
+        fan_out_join(keyed("a", (1 - exact) / (1 + exact)), keyed("b", 1 - exact), [*within, "key"])
         .where(F.col("a") < F.col("b"))
         .where(F.col("a.size") * exact.denominator >= F.col("b.size") * exact.numerator)
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))

@@ -1,6 +1,5 @@
 """Stock that is below its threshold and still selling, for every tenant in one run."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tallyhouse.operators.ordered import row_number, scan
 from tallyhouse.plans.alerts.arguments import DAYS
 from tallyhouse.plans.movements import LOOKBACK_DAYS, POSITION, sales_in_lookback, units_sold
 from tallyhouse.plans.purchasing.sourcing import preferred_supplier, supplier_candidates
+from tallyhouse.schema import LEDGER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
@@ -73,14 +73,15 @@ def scope_to_warehouse(rows: DataFrame, warehouse_id: int | None) -> DataFrame:
 def scope_tables(tables: Tables, company_id: int | None, warehouse_id: int | None) -> Tables:
     """Narrow the large tables to one tenant or warehouse before anything is shuffled."""
     warehouses = scope_to_company(tables.warehouses, company_id)
-    narrowed = {}
-    for name in ("inventory", "inventory_transactions"):
-        rows = scope_to_warehouse(tables[name], warehouse_id)
-        if company_id is not None:
-            own = warehouses.select(F.col("id").alias("warehouse_id"))
-            rows = rows.join(own, "warehouse_id", "left_semi")
-        narrowed[name] = rows
-    return tables.replacing(warehouses=warehouses, **narrowed)
+
+    def narrow(name: str, rows: DataFrame) -> DataFrame:
+        if name not in ("inventory", LEDGER):
+            return warehouses if name == "warehouses" else rows
+        rows = scope_to_warehouse(rows, warehouse_id)
+        own = warehouses.select(F.col("id").alias("warehouse_id"))
+        return rows if company_id is None else rows.join(own, "warehouse_id", "left_semi")
+
+    return tables.narrowed(narrow)
 
 
 def watched_positions(tables: Tables) -> DataFrame:
@@ -132,10 +133,15 @@ def with_urgency_ratio(positions: DataFrame) -> DataFrame:
     return positions.withColumn("ratio", F.try_divide("current_stock", "threshold"))
 
 
-def rank_by_urgency(alerts: DataFrame, within: Sequence[str] = ("company_id",)) -> DataFrame:
-    """Add ``alert_rank``: emptiest first, then by name. The ids keep ties from changing page."""
-    order = [*nulls_last("ratio", "product_name"), *POSITION, "inventory_id"]
-    return scan(with_urgency_ratio(materialize(alerts)), within, order, alert_rank=row_number())
+def urgency_order() -> list[Column | str]:
+    """Emptiest first, then by name. The ids keep ties from changing page."""
+    return [*nulls_last("ratio", "product_name"), *POSITION, "inventory_id"]
+
+
+def rank_by_urgency(alerts: DataFrame) -> DataFrame:
+    """Add ``alert_rank``, the place in its tenant's ``urgency_order``."""
+    alerts = with_urgency_ratio(materialize(alerts))
+    return scan(alerts, ["company_id"], urgency_order(), alert_rank=row_number())
 
 
 def alerts_from_sales(tables: Tables, sales: DataFrame, days: int) -> DataFrame:

@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import ceil_div, or_zero
 from tallyhouse.functions.times import AS_OF
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import first_rows
 from tallyhouse.plans.alerts.arguments import DAYS, PAGE, PER_PAGE
 from tallyhouse.plans.alerts.low_stock import (
+    attach_supplier,
     below_threshold,
     having_recent_sales,
     low_stock_alerts,
+    open_alerts,
+    scope_tables,
     scope_to_company,
+    urgency_order,
     watched_positions,
+    with_urgency_ratio,
 )
 from tallyhouse.plans.movements import LOOKBACK_DAYS, sales_in_lookback
-from tallyhouse.sources.store import Store, replace
-from tallyhouse.sources.tables import Source, open_tables
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Source, open_for_update, open_tables
 
 # The fields of the service's alert report, with the tenant added.
 ALERTS_TYPE = """array<struct<
@@ -79,10 +86,7 @@ def page_summary(counts: DataFrame, per_page: Column | int) -> DataFrame:
 
 
 def paginate(alerts: DataFrame, per_page: int) -> DataFrame:
-    """One row per company and ``page``, holding that page's ``alerts`` in rank order.
-
-    A filter on ``page`` is applied before the records are gathered.
-    """
+    """One row per company and ``page``, holding that page's ``alerts`` in rank order."""
     in_order = F.sort_array(F.collect_list(F.struct("alert_rank", "alert")))
     return (
         alert_records(alerts)
@@ -131,25 +135,37 @@ def low_stock_report(
 
     A page past the end is empty but has true totals. An unknown tenant has no row.
     """
-    tables = open_tables(spark, source)
+    tables = scope_tables(open_tables(spark, source), company_id, warehouse_id)
     page, per_page = PAGE.value(page), PER_PAGE.value(per_page)
-    alerts = low_stock_alerts(
-        spark, tables, as_of=as_of, days=days, company_id=company_id, warehouse_id=warehouse_id
-    )
+    alerts = with_urgency_ratio(materialize(open_alerts(tables, as_of, days)))
+    leading = first_rows(alerts, ["company_id"], urgency_order(), page * per_page, "alert_rank")
+    shown = leading.where(ceil_div(F.col("alert_rank"), per_page) == page)
     counts = scope_to_company(count_alerts(alerts, tables.companies), company_id)
-    pages = paginate(alerts, per_page).where(F.col("page") == page)
+    pages = paginate(attach_supplier(shown, tables), per_page)
     return _report(pages, page_summary(counts, per_page), empty_page=page)
 
 
-def export_report_json(report: DataFrame, store: Store) -> None:
-    """Publish the pages as JSON Lines with explicit nulls, in place of any earlier export."""
+def export_report_json(report: DataFrame, store: Store) -> str:
+    """Publish the pages as JSON Lines with explicit nulls, and return their folder.
+
+    Every export has a folder of its own, which holds nothing else. Once it is complete, it takes
+    the place of the earlier one as the store's ``export_folder``.
+    """
     document = F.to_json(F.struct(*REPORT_FIELDS), {"ignoreNullFields": "false"})
-    store.commit({ALERT_PAGES: replace(report.select(document.alias("value")), format="text")})
+    name = store.new_folder_name(ALERT_PAGES)
+    report.select(document).write.text(f"{store.root}/{name}")
+    store.commit({}, **{ALERT_PAGES: name})
+    return export_folder(store)
+
+
+def export_folder(store: Store) -> str:
+    """Where any JSON reader finds the current pages, and only those."""
+    return f"{store.root}/{store.progress[ALERT_PAGES]}"
 
 
 def read_report_json(store: Store) -> DataFrame:
     """The exported pages with the report's schema, each beside its JSON ``document``."""
-    documents = store.read(ALERT_PAGES).select(
+    documents = store.spark.read.text(export_folder(store)).select(
         F.from_json("value", REPORT_SCHEMA).alias("report"), F.col("value").alias("document")
     )
     return documents.select("report.*", "document")
@@ -166,9 +182,10 @@ def export_alert_pages(
 ) -> DataFrame:
     """Publish every page of every tenant's alert report as JSON, and list what was published.
 
-    A tenant without alerts gets one empty page. The result is read back from the files.
+    A tenant without alerts gets one empty page. The result is read back from the files, which are
+    in the ``export_folder`` of the store ``target``.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    tables, store = open_for_update(spark, source, target)
     per_page = PER_PAGE.value(per_page)
     alerts = low_stock_alerts(spark, tables, as_of=as_of, days=days)
     totals = page_summary(count_alerts(alerts, tables.companies), per_page)

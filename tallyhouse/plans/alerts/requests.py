@@ -1,8 +1,9 @@
 """Answering a whole log of alert requests at once.
 
-Requests differ in tenant, warehouse, lookback and page, but many share a ranking. The ledger is
-summed once per position and day, each distinct ranking is built once, and a request then fetches
-only the ranks on its page.
+Requests differ in tenant, warehouse, lookback and page, but many share a *ranking*: the alerts of
+one tenant or warehouse for one lookback. All rankings of a tenant keep the same order and differ
+only in what they leave out. So its candidates are sorted once and cut into short *runs*. A ranking
+just counts its alerts in each run, and lists only those runs into which some page reaches.
 """
 
 from datetime import datetime
@@ -10,23 +11,31 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero, parse_integer
+from tallyhouse.functions.numbers import floor_div, or_zero, parse_integer
 from tallyhouse.functions.times import AS_OF, age_in_days, midnight
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import fan_out_join, lookup, union_all
+from tallyhouse.operators.ordered import row_number, running_sum, scan
 from tallyhouse.plans.alerts.arguments import DAYS, PAGE, PER_PAGE
 from tallyhouse.plans.alerts.low_stock import (
+    attach_supplier,
     below_threshold,
-    rank_by_urgency,
+    urgency_order,
     watched_positions,
     with_daily_sales_rate,
     with_days_until_stockout,
+    with_urgency_ratio,
 )
-from tallyhouse.plans.alerts.report import page_summary
+from tallyhouse.plans.alerts.report import alert_records, page_summary
 from tallyhouse.plans.movements import POSITION, distinct_movements, is_dated, is_type
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, Tables, open_tables, request_log
 
 OK, NOT_FOUND = 200, 404
+# The service's reply for an unknown tenant, which its clients rely on word for word.
+UNKNOWN_COMPANY = "Company not found"
+
+# The most candidates in a run. It only decides how the work is cut.
+RUN_LENGTH = 256
 
 # A ranking lists one scope, a tenant with or without a warehouse filter, for one lookback.
 _RANKING = ["scope", "lookback"]
@@ -62,17 +71,21 @@ def _scope(warehouse: Column) -> Column:
     return F.struct("company_id", warehouse.cast("bigint").alias("warehouse_filter"))
 
 
-def _candidates(tables: Tables, as_of: datetime) -> DataFrame:
-    """Low stock rows that alert under some lookback, with their sales by day.
+def _candidates(tables: Tables, requests: DataFrame, as_of: datetime) -> DataFrame:
+    """The asking tenants' low stock rows that alert under some lookback, with their sales by day.
 
     A sale's ``age`` is the shortest lookback that includes it, so ``sales`` holds at most one
     entry per day of history, and a row alerts from a lookback of ``last_sale_age`` on.
     """
+    asking = requests.groupBy("company_id").agg(F.max("days").alias("longest"))
+    low = below_threshold(watched_positions(tables)).drop("sku", "cost_price", "warehouse_name")
+    low = materialize(lookup(low, asking, "company_id"))
     time_of_day = F.lit(as_of - midnight(as_of))
     age = F.greatest(age_in_days(F.col("created_at") - time_of_day, as_of), F.lit(1))
     sale_rows = tables.ledger.where(is_type("sale") & is_dated())
+    is_wanted = [*(sale_rows[name] == low[name] for name in POSITION), age <= low["longest"]]
     sales = (
-        distinct_movements(sale_rows, *POSITION, age.alias("age"))
+        distinct_movements(sale_rows.join(low, is_wanted, "left_semi"), *POSITION, age.alias("age"))
         .groupBy(*POSITION, "age")
         .agg(F.sum("quantity_change").alias("change"))
         .groupBy(*POSITION)
@@ -81,8 +94,7 @@ def _candidates(tables: Tables, as_of: datetime) -> DataFrame:
             F.collect_list(F.struct("age", "change")).alias("sales"),
         )
     )
-    low = below_threshold(watched_positions(tables)).drop("sku", "cost_price", "warehouse_name")
-    return lookup(low, sales, POSITION)
+    return lookup(low.drop("longest"), sales, POSITION)
 
 
 def _with_ranking(requests: DataFrame, candidates: DataFrame, companies: DataFrame) -> DataFrame:
@@ -101,16 +113,51 @@ def _with_ranking(requests: DataFrame, candidates: DataFrame, companies: DataFra
     )
 
 
-def _rank(requests: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The alerts of every ranking that some request reads."""
+def _runs(candidates: DataFrame) -> DataFrame:
+    """Each scope's candidates in order, as the ``members`` of numbered runs."""
+    ordered = scan(with_urgency_ratio(candidates), ["company_id"], urgency_order(), place=row_number())
     scopes = F.explode(F.array(_scope(F.lit(None)), _scope(F.col("warehouse_id"))))
-    alerts = (
-        candidates.drop("sales")
-        .withColumn("scope", scopes)
-        .join(requests.select(*_RANKING).distinct(), "scope")
-        .where(F.col("last_sale_age") <= F.col("lookback"))
+    member = F.struct("place", "last_sale_age", "inventory_id")
+    return (
+        ordered.withColumn("scope", scopes)
+        .groupBy("company_id", "scope", floor_div(F.col("place"), RUN_LENGTH).alias("run"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .drop("company_id")
+    )
+
+
+def _alerting_members() -> Column:
+    return F.filter("members", lambda member: member["last_sale_age"] <= F.col("lookback"))
+
+
+def _run_counts(runs: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each ranking and run with alerts, the ``first_rank`` and ``last_rank`` among them."""
+    counts = (
+        fan_out_join(runs, requests.select(*_RANKING).distinct(), ["scope"])
+        .select(*_RANKING, "run", F.size(_alerting_members()).alias("alerts"))
+        .where(F.col("alerts") > 0)
+    )
+    counts = scan(materialize(counts), _RANKING, ["run"], last_rank=running_sum(F.col("alerts")))
+    return counts.withColumn("first_rank", F.col("last_rank") - F.col("alerts") + 1)
+
+
+def _ranks_near(wanted: DataFrame, counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stock rows at the ``wanted`` ranks of each ranking, and at some ranks around them."""
+
+    def stretch(rank: str) -> Column:
+        return floor_div(F.col(rank), RUN_LENGTH).alias("stretch")
+
+    key = [*_RANKING, "stretch"]
+    needed = wanted.select(*_RANKING, stretch("alert_rank")).distinct()
+    spanned = F.explode(F.sequence(stretch("first_rank"), stretch("last_rank")))
+    return (
+        lookup(counts.withColumn("stretch", spanned), needed, key, "left_semi")
+        .join(runs, ["scope", "run"])
+        .select(*key, "first_rank", F.posexplode(_alerting_members()["inventory_id"]))
+        .withColumn("alert_rank", F.col("first_rank") + F.col("pos"))
+        .where(stretch("alert_rank") == F.col("stretch"))
+        .select(*_RANKING, "alert_rank", F.col("col").alias("inventory_id"))
     )
-    return rank_by_urgency(alerts, within=_RANKING).select(*_RANKING, "alert_rank", "inventory_id")
 
 
 def _ranks_on_page() -> Column:
@@ -140,15 +187,17 @@ def answer_alert_requests(
     """
     tables = open_tables(spark, source)
     asked = parse_alert_requests(request_log(spark, tables, requests))
-    candidates = materialize(_candidates(tables, as_of))
+    candidates = materialize(_candidates(tables, asked, as_of))
     known = materialize(_with_ranking(asked, candidates, tables.companies))
-    ranked = _rank(known, candidates)
+    runs = materialize(_runs(candidates))
+    counts = _run_counts(runs, known)
 
-    counted = lookup(known, ranked.groupBy(*_RANKING).count(), _RANKING, "left")
+    totals = counts.groupBy(*_RANKING).agg(F.sum("alerts").alias("total_alerts"))
+    counted = lookup(known, totals, _RANKING, "left").fillna(0, ["total_alerts"])
+    wanted = page_summary(counted, F.col("per_page"))
+    wanted = wanted.withColumn("alert_rank", F.explode(_ranks_on_page()))
     shown = (
-        page_summary(counted.withColumn("total_alerts", or_zero("count")), F.col("per_page"))
-        .withColumn("alert_rank", F.explode(_ranks_on_page()))
-        .transform(lookup, ranked, [*_RANKING, "alert_rank"], "left")
+        wanted.join(_ranks_near(wanted, counts, runs), [*_RANKING, "alert_rank"], "left")
         .join(candidates.select("inventory_id", "current_stock", "sales"), "inventory_id", "left")
         .withColumns({"total_sold": _sold_in_lookback(), "status": F.lit(OK)})
     )
@@ -168,3 +217,28 @@ def answer_alert_requests(
         "inventory_id",
         "days_until_stockout",
     )
+
+
+def alert_replies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    requests: str | DataFrame | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Give every logged alert request the whole reply that its client would receive.
+
+    That is the page's ``alerts`` as nested records with their suppliers, and the totals. For an
+    unknown tenant it is just the ``error``.
+    """
+    tables = open_tables(spark, source)
+    details = attach_supplier(below_threshold(watched_positions(tables)), tables)
+    lines = answer_alert_requests(spark, tables, requests=requests, as_of=as_of)
+    entry = F.when(F.col("alert_rank") > 0, F.struct("alert_rank", "alert"))
+    is_answered = F.col("status") == OK
+    return (
+        alert_records(lines.join(details, "inventory_id", "left"))
+        .groupBy("request_id", "status", "total_alerts", "page", "per_page", "total_pages")
+        .agg(F.when(is_answered, F.sort_array(F.collect_list(entry))["alert"]).alias("alerts"))
+        .withColumn("error", F.when(~is_answered, UNKNOWN_COMPANY))
+    )

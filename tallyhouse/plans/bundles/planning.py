@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import nulls_last
-from tallyhouse.functions.numbers import amount, at_least_zero, floor_div, or_zero
+from tallyhouse.functions.numbers import amount, at_least_zero, floor_div, or_zero, whole_sum
 from tallyhouse.functions.times import AS_OF
 from tallyhouse.operators.graph import distances
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import fan_out_join, lookup, union_all
 from tallyhouse.operators.ordered import Ordering, previous
 from tallyhouse.plans.alerts.low_stock import active_products, open_alerts
 from tallyhouse.plans.bundles.structure import bundle_edges, bundle_leaves
@@ -45,7 +45,7 @@ def buildable_bundles(spark: SparkSession, source: Source) -> DataFrame:
     site = ["bundle_id", "warehouse_id"]
     limit = F.min(F.struct(or_zero("units").alias("units"), "leaf"))
     return (
-        lookup(lookup(chained, sizes, "bundle_id"), stock, "leaf_id")
+        fan_out_join(materialize(lookup(chained, sizes, "bundle_id")), stock, ["leaf_id"])
         .select(*site, "leaves", F.inline(F.array(*trials)))
         .where(F.col("leaf").isNotNull())
         .groupBy(*site, "leaves", "leaf")
@@ -62,12 +62,14 @@ def buildable_bundles(spark: SparkSession, source: Source) -> DataFrame:
 def bundle_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Roll the costs of basic products up through nested bundles, to show which sell at a loss.
 
-    ``margin`` is null as long as any leaf has no cost price.
+    ``margin`` is null as long as any leaf has no cost price. Both it and the cost are null for a
+    bundle that needs more of a leaf than 64 bits can count.
     """
     tables = open_tables(spark, source)
     costs = tables.products.select(F.col("id").alias("leaf_id"), "cost_price")
     prices = tables.products.select(F.col("id").alias("bundle_id"), "price")
     margin = F.when(F.col("uncosted_leaves") == 0, F.col("price") - F.col("component_cost"))
+    cost = amount(or_zero(F.sum(F.col("quantity") * F.col("cost_price"))))
     return (
         bundle_leaves(tables)
         .join(costs, "leaf_id", "left")
@@ -75,7 +77,7 @@ def bundle_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("leaves"),
             F.count_if(F.col("cost_price").isNull()).alias("uncosted_leaves"),
-            amount(or_zero(F.sum(F.col("quantity") * F.col("cost_price")))).alias("component_cost"),
+            F.when(F.count("quantity") == F.count("*"), cost).alias("component_cost"),
         )
         .join(prices, "bundle_id")
         .withColumn("margin", amount(margin))
@@ -85,28 +87,31 @@ def bundle_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def component_demand(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Give each basic product's true recent demand: its own sales plus those inside bundles."""
+    """Give each basic product's true recent demand: its own sales plus those inside bundles.
+
+    Units that 64 bits cannot count are null, and never too few.
+    """
     tables = open_tables(spark, source)
-    sold = units_sold(sales_in_lookback(tables.ledger, as_of, days), POSITION)
+    sold = materialize(units_sold(sales_in_lookback(tables.ledger, as_of, days), POSITION))
     bundles = bundle_edges(tables).select(F.col("source").alias("product_id")).distinct()
     direct = lookup(sold, bundles, "product_id", "left_anti")
     inside = (
         sold.withColumnRenamed("product_id", "bundle_id")
-        .join(bundle_leaves(tables), "bundle_id")
+        .transform(fan_out_join, bundle_leaves(tables), ["bundle_id"])
         .select(
             F.col("leaf_id").alias("product_id"),
             "warehouse_id",
-            (F.col("total_sold") * F.col("quantity")).alias("sold_inside"),
+            F.try_multiply("total_sold", "quantity").alias("sold_inside"),
         )
     )
     return (
-        union_all([direct, inside])
+        union_all([direct.withColumn("sold_inside", F.lit(0)), inside])
         .groupBy(*POSITION)
         .agg(
             or_zero(F.sum("total_sold")).alias("direct_units"),
-            or_zero(F.sum("sold_inside")).alias("bundle_units"),
+            whole_sum("sold_inside").alias("bundle_units"),
         )
-        .withColumn("total_units", F.col("direct_units") + F.col("bundle_units"))
+        .withColumn("total_units", F.try_add("direct_units", "bundle_units"))
     )
 
 
@@ -131,7 +136,7 @@ def bundle_component_alerts(
     return (
         distances(first_steps, upward, admit=F.col("source") != F.col("target"))
         .join(bundles, "target")
-        .join(alerts, "source")
+        .transform(fan_out_join, alerts, ["source"])
         .groupBy(F.col("target").alias("bundle_id"), "warehouse_id")
         .agg(
             F.count("*").alias("low_components"),

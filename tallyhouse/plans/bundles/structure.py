@@ -25,14 +25,15 @@ def bundle_edges(tables: Tables) -> DataFrame:
     )
 
 
-def _flatten(tables: Tables) -> tuple[DataFrame, DataFrame]:
+def flatten_bundles(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The ``bundle_leaves``, and the bundles that have none because they reach a cycle."""
     paths, cyclic = path_totals(bundle_edges(tables))
     return paths.toDF("bundle_id", "leaf_id", "quantity", "depth"), cyclic.toDF("bundle_id")
 
 
 def bundle_leaves(tables: Tables) -> DataFrame:
     """The ``quantity`` of each leaf in one bundle, for the bundles that reach no cycle."""
-    return _flatten(tables)[0]
+    return flatten_bundles(tables)[0]
 
 
 def explode_bundles(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def explode_bundles(spark: SparkSession, source: Source, *, target: str | None =
     no finite contents; the store ``target`` lists those in ``cyclic_bundles``, beside the result.
     """
     store = Store(spark, target)
-    leaves, cyclic = _flatten(open_tables(spark, source))
+    leaves, cyclic = flatten_bundles(open_tables(spark, source))
     store.commit({BUNDLE_LEAVES: replace(leaves), CYCLIC_BUNDLES: replace(cyclic)})
     return store.read(BUNDLE_LEAVES)
 

@@ -7,10 +7,8 @@ from tallyhouse.functions.arrays import nulls_last
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.catalog.duplicates import duplicate_supplier_groups
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Store, replace
-from tallyhouse.sources.tables import Source, Tables, open_tables
-
-_CHANGED = ("suppliers", "product_suppliers", "purchase_orders")
+from tallyhouse.sources.store import replace
+from tallyhouse.sources.tables import Source, Tables, open_for_update
 
 
 def _survivors(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -52,8 +50,7 @@ def merge_duplicate_suppliers(
     The store ``target`` receives the three tables in one commit, and a second run changes nothing.
     Returns one row per supplier removed, with what it handed over.
     """
-    store = Store(spark, target)
-    tables = open_tables(spark, source).updated_by(store, *_CHANGED)
+    tables, store = open_for_update(spark, source, target)
     survivors = materialize(_survivors(spark, tables))
     removed = survivors.where(F.col("supplier_id") != F.col("kept_id"))
     removed_ids = removed.select(F.col("supplier_id").alias("id"))
@@ -62,7 +59,8 @@ def merge_duplicate_suppliers(
             "suppliers": replace(tables.suppliers.join(removed_ids, "id", "left_anti")),
             "product_suppliers": replace(_merged_links(tables.product_suppliers, survivors)),
             "purchase_orders": replace(_repointed(tables.purchase_orders, survivors, "left")),
-        }
+        },
+        **tables.retiring("suppliers", "product_suppliers"),
     )
     handed_over = {"links": tables.product_suppliers, "orders": tables.purchase_orders}
     for name, rows in handed_over.items():

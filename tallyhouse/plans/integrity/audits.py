@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import any_of, labels_where
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.schema import TABLES, Field, Table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, Tables, open_tables
 
 # Records that must belong to one tenant, as (table, rule, first record, second record). A record
@@ -82,34 +83,37 @@ def rows_sharing_key(rows: DataFrame, table: Table) -> DataFrame:
     return lookup(rows.select("id", *key), shared, key).select("id", "occurrences", "first_id")
 
 
-def foreign_key_values(rows: DataFrame, table: Table, keys: Iterable[Field]) -> DataFrame:
-    """One row for each filled foreign key of each row: where it stands and what it points at."""
-    pointers = [
-        F.struct(
-            F.lit(key.name).alias("column_name"),
-            F.lit(key.parent).alias("parent_table"),
-            F.col(key.name).alias("parent_id"),
-        )
-        for key in keys
-    ]
-    values = rows.select(*row_address(table.name), F.inline(F.array(*pointers)))
-    return values.where(F.col("parent_id").isNotNull())
+def pointers_at(rows: DataFrame, table: str, key: Field, parents: DataFrame) -> DataFrame:
+    """The rows whose ``key`` names an ``id`` of ``parents``, with the other columns of that."""
+    values = rows.select(
+        *row_address(table),
+        F.lit(key.name).alias("column_name"),
+        F.lit(key.parent).alias("parent_table"),
+        F.col(key.name).alias("parent_id"),
+    )
+    return values.join(parents.withColumnRenamed("id", "parent_id"), "parent_id")
 
 
 def dangling_keys(tables: Tables, children: Iterable[Table], parents: Tables) -> DataFrame:
     """The foreign keys in ``children`` that name no row of ``parents``.
 
-    Each child is scanned once and all keys share one join. A repeated row is listed repeatedly.
+    Only the distinct values of the keys are shuffled, each to its own parent. The few that are
+    missing there are then joined back to the rows. A repeated row is listed repeatedly.
     """
-    children = [table for table in children if table.foreign_keys()]
-    values = union_all(
-        foreign_key_values(tables[table.name], table, table.foreign_keys()) for table in children
-    )
-    present = union_all(
-        parents[name].select(F.lit(name).alias("parent_table"), F.col("id").alias("parent_id"))
-        for name in sorted({key.parent for table in children for key in table.foreign_keys()})
+    keys = [(table.name, key) for table in children for key in table.foreign_keys()]
+
+    def missing_from(parent: str) -> DataFrame:
+        own = (tables[name].select(key.name).toDF("id") for name, key in keys if key.parent == parent)
+        named = union_all(own).dropna().distinct()
+        # An outer join, because Spark would move an anti-join ahead of the deduplication.
+        found = named.join(parents[parent].select("id", F.lit(1).alias("found")), "id", "left")
+        return found.where(F.col("found").isNull()).select("id", F.lit(parent).alias("parent"))
+
+    missing = materialize(union_all(map(missing_from, sorted({key.parent for _, key in keys}))))
+    return union_all(
+        pointers_at(tables[name], name, key, missing.where(F.col("parent") == key.parent)[["id"]])
+        for name, key in keys
     )
-    return values.join(present, ["parent_table", "parent_id"], "left_anti")
 
 
 def audit_row_rules(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Rows are listed by ``table_name`` and ``row_id``. A ``cause`` tells independent deletes apart:
 each is judged alone against the original tables. Cascades act first, only the rows that survive
-them can block, and a blocked delete removes nothing.
+them can block, and a blocked delete removes nothing. A job that stores its result acts on the tables
+as earlier jobs have left them in its target.
 """
 
 from collections.abc import Collection, Mapping
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.plans.integrity.audits import foreign_key_values, row_address
+from tallyhouse.plans.integrity.audits import pointers_at, row_address
 from tallyhouse.schema import CATCH_ALL_CATEGORY, LEDGER, TABLES, OnDelete
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Change, Store, replace
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.store import Change, replace
+from tallyhouse.sources.tables import Source, Tables, open_for_update, open_tables, table_change
 
 BLOCKED_PRODUCTS = "blocked_products"
 _SOFT_DELETED_TABLES = ("warehouses", "products", "suppliers")
@@ -32,7 +33,9 @@ def listed_ids(listing: DataFrame, table: str) -> DataFrame:
 
 
 def without_rows(tables: Tables, listing: DataFrame) -> Tables:
-    return Tables(lambda name: tables[name].join(listed_ids(listing, name), "id", "left_anti"))
+    return tables.narrowed(
+        lambda name, rows: rows.join(listed_ids(listing, name), "id", "left_anti")
+    )
 
 
 def clear_key(rows: DataFrame, key: str, deleted: DataFrame) -> DataFrame:
@@ -58,21 +61,20 @@ class Cascade:
 
     def blockers(self) -> DataFrame:
         """The no-action keys that point from a row that a delete leaves at one that it takes."""
-        pointers, guarded = [], set()
-        for name, table in TABLES.items():
-            keys = [k for k in table.foreign_keys(OnDelete.NO_ACTION) if k.parent in self.reached]
-            if keys:
-                pointers.append(foreign_key_values(self.tables[name], table, keys))
-                guarded.update(key.parent for key in keys)
-        parents = self.doomed.where(F.col("table_name").isin(*guarded)).withColumnsRenamed(
-            {"table_name": "parent_table", "row_id": "parent_id"}
-        )
-        return (
-            union_all(pointers)
-            .join(parents, ["parent_table", "parent_id"])
-            .join(self.doomed, ["table_name", "row_id", "cause"], "left_anti")
-            .distinct()
+        keys = [
+            (name, key)
+            for name, table in TABLES.items()
+            for key in table.foreign_keys(OnDelete.NO_ACTION)
+            if key.parent in self.reached
+        ]
+        # Stored apart from the doomed movements, so that Spark can see if they are few.
+        guarded = F.col("table_name").isin(*{key.parent for _, key in keys})
+        parents = materialize(self.doomed.where(guarded))
+        pointers = union_all(
+            pointers_at(self.tables[name], name, key, listed_ids(parents, key.parent))
+            for name, key in keys
         )
+        return pointers.join(self.doomed, ["table_name", "row_id", "cause"], "left_anti").distinct()
 
     def unblocked(self, blockers: DataFrame) -> DataFrame:
         """The doomed rows of the deletes whose ``cause`` is not among ``blockers``."""
@@ -88,7 +90,7 @@ class Cascade:
                 for key in cleared:
                     deleted = listed_ids(removed, key.parent)
                     rows = clear_key(rows, key.name, deleted).drop("detached")
-                changes[name] = replace(rows)
+                changes[name] = table_change(replace, name, rows)
         return changes
 
 
@@ -146,7 +148,7 @@ def cascade_delete_products(
     ``target`` receives the five tables without the removed rows, and ``blocked_products``.
     Returns the removed rows, each with the lowest product that caused it.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    tables, store = open_for_update(spark, source, target)
     cascade = cascade_delete(tables, {"products": _each_alone(_soft_deleted(tables.products))})
     blocked = materialize(_count_blockers(cascade))
     removed = cascade.unblocked(blocked)
@@ -154,7 +156,8 @@ def cascade_delete_products(
         {
             **cascade.survivors(removed),
             BLOCKED_PRODUCTS: replace(blocked.withColumnRenamed("cause", "product_id")),
-        }
+        },
+        **tables.retiring(*cascade.reached),
     )
     return removed.groupBy("table_name", "row_id").agg(F.min("cause").alias("cause_product_id"))
 
@@ -171,13 +174,14 @@ def purge_tenants(spark: SparkSession, source: Source, *, target: str | None = N
     ``target`` receives the eleven tables without the deleted tenants. Returns one row per tenant
     considered, with what its delete takes and what stands in its way.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    tables, store = open_for_update(spark, source, target)
     trading = tables.warehouses.where("is_active").select(F.col("company_id").alias("id"))
     idle = tables.companies.join(trading.distinct(), "id", "left_anti")
     cascade = cascade_delete(tables, {"companies": _each_alone(idle)})
     blocked = materialize(_count_blockers(cascade))
-    untouched = {name: replace(tables[name]) for name in TABLES}
-    store.commit(untouched | cascade.survivors(cascade.unblocked(blocked)))
+    untouched = {name: replace(tables[name]) for name in TABLES if name not in cascade.reached}
+    survivors = cascade.survivors(cascade.unblocked(blocked))
+    store.commit(untouched | survivors, **tables.retiring(*cascade.reached))
 
     doomed = cascade.doomed.groupBy("cause").agg(
         F.count("*").alias("doomed_rows"),
@@ -209,13 +213,14 @@ def detach_categories(
 
     The store ``target`` receives both tables. Returns every product's category afterwards.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    tables, store = open_for_update(spark, source, target)
     matches = folded("name").eqNullSafe(folded(F.lit(name)))
     products = clear_key(tables.products, "category_id", tables.product_categories.where(matches))
     store.commit(
         {
             "product_categories": replace(tables.product_categories.where(~matches)),
             "products": replace(products.drop("detached")),
-        }
+        },
+        **tables.retiring("product_categories"),
     )
     return products.select(F.col("id").alias("product_id"), "category_id", "detached")

@@ -7,7 +7,7 @@ rows then move only once, on their way to the clean table or to the quarantine.
 from collections.abc import Iterator
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, sum_if
@@ -23,11 +23,10 @@ from tallyhouse.plans.integrity.audits import (
     rows_sharing_key,
 )
 from tallyhouse.plans.integrity.deletes import listed_ids, without_rows
-from tallyhouse.plans.movements import with_unique_ids
 from tallyhouse.schema import LEDGER, TABLES, Table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store, replace
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.tables import Source, Tables, open_tables, table_change, with_unique_ids
 
 QUARANTINE = "quarantine"
 REASONS = ("repeated", "invalid", "orphan", "duplicate")
@@ -104,21 +103,18 @@ def _repeats(raw: Tables) -> DataFrame:
     )
 
 
+def as_json(table: Table) -> Column:
+    """A whole row as ``record``, with its nulls and microseconds."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": JSON_TIME_FORMAT}
+    return F.to_json(F.struct(*table.columns), options).alias("record")
+
+
 def _quarantine(raw: Tables, verdicts: DataFrame) -> DataFrame:
     """Each verdict with its whole row as JSON. Further copies of a row are counted, not listed."""
     return union_all(
         raw[name]
         .join(listed_ids(verdicts, name), "id")
-        .select(
-            *row_address(name),
-            "reason",
-            "rules",
-            "row_count",
-            F.to_json(
-                F.struct(*table.columns),
-                {"ignoreNullFields": "false", "timestampNTZFormat": JSON_TIME_FORMAT},
-            ).alias("record"),
-        )
+        .select(*row_address(name), "reason", "rules", "row_count", as_json(table))
         for name, table in TABLES.items()
     ).distinct()
 
@@ -166,5 +162,6 @@ def load_tables_with_quarantine(
     clean[LEDGER] = with_unique_ids(clean[LEDGER])
     verdicts = union_all([rejected.withColumn("row_count", F.lit(1)), repeats])
     outputs = clean | {QUARANTINE: _quarantine(raw, verdicts)}
-    store.commit({name: replace(rows) for name, rows in outputs.items()})
+    changes = {name: table_change(replace, name, rows) for name, rows in outputs.items()}
+    store.commit(changes, **raw.retiring(*TABLES))
     return _summary(raw, store)

@@ -5,20 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import AS_OF, days_between
-from tallyhouse.operators.ordered import WHOLE_TABLE, Ordering, running_max
+from tallyhouse.operators.ordered import WHOLE_TABLE, Ordering, row_number
 from tallyhouse.plans.movements import dated_before
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, open_tables
 
 
 def ledger_arrival_delays(
-    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, group_size: int = 31
 ) -> DataFrame:
     """Show which warehouses send movements late or twice, and so get stale or inflated alerts.
 
-    The ledger records no time of arrival, but its ids follow arrival. So a movement is at least as
-    late as it is older than the newest one with a lower id, from whichever warehouse. It counts as
-    late from two calendar days on. Movements dated from ``as_of`` on are left out as misdated.
+    The ledger records no time of arrival, but its ids follow arrival. So all movements are cut, in
+    id order, into groups of ``group_size``, and each is held against the median time of the group
+    before its own, which a few misdated rows cannot move. It counts as late from two calendar days
+    on. Movements dated from ``as_of`` on are left out as misdated.
     """
     ledger = open_tables(spark, source).ledger.withColumn(WHOLE_TABLE, F.lit(0))
     movements = (
@@ -26,10 +29,14 @@ def ledger_arrival_delays(
         .groupBy(WHOLE_TABLE, "id", "warehouse_id", "created_at")
         .agg((F.count("*") - 1).alias("repeats"))
     )
-    delay = days_between("created_at", "newest")
+    numbered = Ordering.fit(ledger, [WHOLE_TABLE], ["id"]).scan(movements, number=row_number())
+    group = floor_div(F.col("number") - 1, group_size).alias("group")
+    grouped = materialize(numbered.select(group, "warehouse_id", "created_at", "repeats"))
+    times = F.sort_array(F.collect_list("created_at"))
+    clocks = grouped.groupBy(F.col("group") + 1).agg(F.get(times, (group_size - 1) // 2))
+    delay = F.greatest(days_between("created_at", "clock"), F.lit(0))
     return (
-        Ordering.fit(ledger, [WHOLE_TABLE], ["id"])
-        .scan(movements, newest=running_max(F.col("created_at")))
+        grouped.join(clocks.toDF("group", "clock"), "group", "left")
         .groupBy("warehouse_id")
         .agg(
             F.count("*").alias("movements"),

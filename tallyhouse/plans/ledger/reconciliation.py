@@ -11,9 +11,10 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.integrity.audits import breaches
 from tallyhouse.plans.movements import POSITION, change, distinct_movements, is_dated, is_type
 from tallyhouse.schema import MOVEMENT_TYPES, TABLES
+from tallyhouse.sources.feeds import narrowed_to_int
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Store, replace
-from tallyhouse.sources.tables import Source, open_tables
+from tallyhouse.sources.store import replace
+from tallyhouse.sources.tables import Source, open_for_update, open_tables
 
 REJECTED_POSTINGS = "rejected_postings"
 
@@ -119,15 +120,15 @@ def post_movements_to_stock(
     A row that would go negative stays as it is and is listed in ``rejected_postings``. Once the
     store ``target`` holds the inventory, later runs post to that copy; each row's ``updated_at``
     moves with its quantity, so no movement is posted twice. One that arrives later with an earlier
-    date is not posted, and shows as drift in ``reconcile_stock``. The stored quantity has 64 bits.
+    date is not posted, and shows as drift in ``reconcile_stock``.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    inventory = tables.updated_by(store, "inventory").inventory
-    posted = materialize(post_movements(inventory, tables.ledger))
+    tables, store = open_for_update(spark, source, target)
+    posted = materialize(post_movements(tables.inventory, tables.ledger))
     stock = posted.where(F.col("quantity").isNotNull()).select(TABLES["inventory"].columns)
     postings = posted.withColumnRenamed("id", "inventory_id")
     rejected = postings.where(F.col("action") == "rejected").select(
         "inventory_id", *POSITION, "quantity", "pending", "pending_change"
     )
+    stock = narrowed_to_int(stock, "quantity")
     store.commit({"inventory": replace(stock), REJECTED_POSTINGS: replace(rejected)})
     return postings.select("inventory_id", *POSITION, "quantity", "updated_at", "pending", "action")

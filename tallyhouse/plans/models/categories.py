@@ -6,12 +6,12 @@ table that is joined, not an object that has to fit into one machine.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import distinct_words, folded
 from tallyhouse.functions.times import instant
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fan_out_join, lookup
 from tallyhouse.schema import CATCH_ALL_CATEGORY
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, Tables, open_tables
@@ -19,8 +19,6 @@ from tallyhouse.sources.tables import Source, Tables, open_tables
 # By default the products of the current year are left out of training, to try the model on them.
 TRAINED_BEFORE = datetime(2025, 1, 1)
 
-# A word votes for its most frequent labels only; beyond those its votes are next to nothing.
-LABELS_PER_WORD = 3
 # Every word is taken to have been seen this often without a label, which humbles rare words.
 WORD_PRIOR = 2
 
@@ -48,15 +46,10 @@ def _word_votes(training: DataFrame) -> DataFrame:
     uses = training.select("label", F.explode("words").alias("word"))
     counts = uses.groupBy("word", "label").count()
     totals = uses.groupBy("word").agg(F.count("*").alias("total"))
-    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("count"), "label"))
     share = F.col("count") / (F.col("total") + WORD_PRIOR)
-    return (
-        counts.withColumn("place", place)
-        .where(F.col("place") <= LABELS_PER_WORD)
-        .join(totals, "word")
-        # Decimals add up alike in any order, so ties between labels always fall the same way.
-        .select("word", "label", (share * share).cast("decimal(18,15)").alias("vote"))
-    )
+    # Decimals add up alike in any order, so ties between labels always fall the same way.
+    vote = (share * share).cast("decimal(18,15)").alias("vote")
+    return lookup(materialize(counts), totals, "word").select("word", "label", vote)
 
 
 def suggest_categories(
@@ -73,7 +66,7 @@ def suggest_categories(
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     suggestions = (
         others.select("product_id", F.explode("words").alias("word"))
-        .transform(lookup, _word_votes(training), "word")
+        .transform(fan_out_join, materialize(_word_votes(training)), ["word"])
         .groupBy("product_id", "label")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("product_id")

@@ -34,7 +34,6 @@ HORIZON_DAYS = 14
 # By default a model is tried on the days just before the reporting time, whose outcome is known.
 BACKTEST_START = days_before(AS_OF, HORIZON_DAYS)
 
-HISTORY_WEEKS = 16
 # A new product is taken to have been on sale for at least this long.
 MIN_WEEKS = 4
 # With this many sales, a product's own weekday pattern or trend counts half.
@@ -47,21 +46,28 @@ def _sales_by_weekday(counted: Column) -> Column:
     return F.array(*[or_zero(sum_if(F.weekday("sale_date") == d, counted)) for d in WEEKDAYS])
 
 
-def _sales_histories(ledger: DataFrame, start: datetime, horizon: int) -> DataFrame:
+def _sales_histories(ledger: DataFrame, start: datetime, horizon: int, decay: float) -> DataFrame:
     """Per product, the sums that its model is fitted from, and apart from them what followed."""
     end = start + timedelta(days=horizon)
     day, units = days_since(start.date(), "sale_date"), F.col("net_units")
     # Whole weeks, the last one being -1, so that weekdays do not pass for a trend.
     week = F.floor(day / 7)
-    in_history = week.between(-HISTORY_WEEKS, -1)
+    weight = F.when(week < 0, F.pow(decay, -1 - week))
+
+    def weighted(value: Column) -> Column:
+        # Decimals add up alike in any order, so the forecast is the same in every run.
+        return (weight * value).cast("decimal(28,9)")
+
     return (
         daily_sales(ledger.where(dated_before(end)), ["product_id"])
         .groupBy("product_id")
         .agg(
             F.min(week).alias("first_week"),
-            or_zero(sum_if(in_history, units)).alias("units"),
-            or_zero(sum_if(in_history, units * week)).alias("units_by_week"),
-            _sales_by_weekday(F.when(in_history, F.col("sale_rows"))).alias("weekday_sales"),
+            F.sum(weighted(units)).cast("double").alias("units"),
+            F.sum(weighted(units * week)).cast("double").alias("units_by_week"),
+            _sales_by_weekday(weighted(F.col("sale_rows")))
+            .cast("array<double>")
+            .alias("weekday_sales"),
             F.abs(or_zero(sum_if(day.between(-LOOKBACK_DAYS, -1), units))).alias("recent_units"),
             F.map_from_entries(F.collect_list(F.when(day >= 0, F.struct(day, units)))).alias(
                 "actual"
@@ -71,12 +77,18 @@ def _sales_histories(ledger: DataFrame, start: datetime, horizon: int) -> DataFr
     )
 
 
-def _forecast(day: Column, weekday: Column, overall_shares: list[float]) -> Column:
-    """A trend line through the weekly sales, times the weekday's share of a week."""
+def _forecast(day: Column, weekday: Column, overall_shares: list[float], decay: float) -> Column:
+    """A weighted trend line through the weekly sales, times the weekday's share of a week."""
     sales = sum(F.col("weekday_sales")[d] for d in WEEKDAYS)
-    weeks = F.least(F.greatest(-F.col("first_week"), F.lit(MIN_WEEKS)), F.lit(HISTORY_WEEKS))
-    middle = -(weeks + 1) / 2
-    slope = (F.col("units_by_week") - middle * F.col("units")) / (weeks * (weeks * weeks - 1) / 12)
+    history = F.sequence(F.least("first_week", F.lit(-MIN_WEEKS)), F.lit(-1))
+
+    def moment(power: int) -> Column:
+        terms = F.transform(history, lambda week: F.pow(decay, -1 - week) * F.pow(week, power))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    weeks = moment(0)
+    middle = moment(1) / weeks
+    slope = (F.col("units_by_week") - middle * F.col("units")) / (moment(2) - middle * moment(1))
     trusted_slope = slope * sales / (sales + TREND_PRIOR_SALES)
     weekly = F.col("units") / weeks + trusted_slope * ((day - 3) / 7 - middle)
     prior = WEEKDAY_PRIOR_SALES * F.lit(overall_shares)[weekday]
@@ -91,25 +103,29 @@ def forecast_demand(
     *,
     start: datetime = BACKTEST_START,
     horizon: int = HORIZON_DAYS,
+    decay: float = 0.93,
 ) -> DataFrame:
     """Forecast each product's daily sales for ``horizon`` days from ``start``.
 
-    Every product gets its own trend and weekday pattern, learned only from earlier sales. The
-    fewer sales it has, the more they give way to no trend and to the pattern of all products.
+    Every product gets its own trend and weekday pattern, learned from all its earlier sales. Each
+    week weighs ``decay`` times as much as the week after it. The fewer sales a product has, the
+    more it gives way to no trend and to the pattern of all products.
     ``flat_units`` is the rate that alerts use, and ``actual_units`` what the ledger shows so far.
     """
-    start = midnight(start)
-    histories = materialize(_sales_histories(open_tables(spark, source).ledger, start, horizon))
+    if not 0 < decay <= 1:
+        raise ValueError("decay must be above 0 and at most 1")
+    ledger, start = open_tables(spark, source).ledger, midnight(start)
+    histories = materialize(_sales_histories(ledger, start, horizon, decay))
     overall = histories.agg(
-        *[or_zero(F.sum(F.col("weekday_sales")[d])) + 1 for d in WEEKDAYS]
+        *[or_zero(F.sum(F.col("weekday_sales")[d].cast("decimal(28,9)"))) + 1 for d in WEEKDAYS]
     ).first()
-    shares = [sales / sum(overall) for sales in overall]
+    shares = [float(sales / sum(overall)) for sales in overall]
     day = F.col("day")
     forecast_date = F.date_add(F.lit(start.date()), day)
     return histories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))).select(
         "product_id",
         forecast_date.alias("forecast_date"),
-        _forecast(day, F.weekday(forecast_date), shares).alias("forecast_units"),
+        _forecast(day, F.weekday(forecast_date), shares, decay).alias("forecast_units"),
         (F.col("recent_units") / LOOKBACK_DAYS).alias("flat_units"),
         or_zero(F.try_element_at("actual", day)).alias("actual_units"),
     )

@@ -1,4 +1,7 @@
-"""Learning from the ledger's past which positions are about to run out."""
+"""Learning from the ledger's past which positions are about to run out.
+
+Time is cut into periods as long as the horizon; period 0 is the one to predict.
+"""
 
 from datetime import datetime, timedelta
 
@@ -21,15 +24,9 @@ from tallyhouse.plans.movements import (
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, open_tables
 
-# Time is cut into periods as long as the horizon; period 0 is the one to predict. The model
-# learns from this many periods before it, and each example looks back over this many.
-TRAINING_PERIODS = 4
-FEATURE_PERIODS = 6
-
 
-def _periods(ledger: DataFrame, start: datetime, horizon: int) -> DataFrame:
+def _periods(ledger: DataFrame, start: datetime, horizon: int, oldest: int) -> DataFrame:
     """Each position with a short array of per-period totals; older history is folded into one."""
-    oldest = -(TRAINING_PERIODS + FEATURE_PERIODS + 1)
     period = F.greatest(F.floor(days_since(start.date(), "created_at") / horizon), F.lit(oldest))
     known = ledger.where(dated_before(start + timedelta(days=horizon)))
     return (
@@ -58,21 +55,21 @@ def _total(field: str, first: int, last: int) -> Column:
     return F.aggregate(within, F.lit(0).cast("bigint"), lambda total, p: total + p[field])
 
 
-def _examples(periods: DataFrame) -> DataFrame:
+def _examples(periods: DataFrame, training_periods: int, feature_periods: int) -> DataFrame:
     """One row per position and period that it starts with stock: features and outcome."""
-    balance, demand = F.col("start_balance"), _total("units_out", -FEATURE_PERIODS, -1)
+    balance, demand = F.col("start_balance"), _total("units_out", -feature_periods, -1)
     features = {
         "stock": F.log(balance),
         "demand": F.log1p(demand),
-        "pressure": demand / (demand + FEATURE_PERIODS * balance),
-        "issues": F.log1p(_total("issues", -FEATURE_PERIODS, -1)),
+        "pressure": demand / (demand + feature_periods * balance),
+        "issues": F.log1p(_total("issues", -feature_periods, -1)),
         "last_demand": F.log1p(_total("units_out", -1, -1)),
         "last_supply": F.log1p(_total("units_in", -1, -1)),
-        "past_stockouts": _total("ran_out", -FEATURE_PERIODS, -1),
+        "past_stockouts": _total("ran_out", -feature_periods, -1),
     }
     examples = (
-        periods.withColumn("period", F.explode(F.sequence(F.lit(-TRAINING_PERIODS), F.lit(0))))
-        .withColumn("start_balance", _total("change", -TRAINING_PERIODS - FEATURE_PERIODS - 1, -1))
+        periods.withColumn("period", F.explode(F.sequence(F.lit(-training_periods), F.lit(0))))
+        .withColumn("start_balance", _total("change", -training_periods - feature_periods - 1, -1))
         .where(balance > 0)
         .withColumns({"ran_out": _total("ran_out", 0, 0), **features})
     )
@@ -86,14 +83,20 @@ def predict_stockout_risk(
     *,
     start: datetime = BACKTEST_START,
     horizon: int = HORIZON_DAYS,
+    training_periods: int = 4,
+    feature_periods: int = 6,
 ) -> DataFrame:
     """Give each stocked position the chance that it runs out within ``horizon`` days of ``start``.
 
     A logistic regression learns from the periods before ``start`` how stock, recent demand and
     past stock-outs foretell running out. ``ran_out`` is what the ledger shows so far.
+
+    The labelled examples are bounded: one per position for each of the last ``training_periods``.
+    Demand counts as recent within ``feature_periods``. Balances rest on the whole history.
     """
     ledger = open_tables(spark, source).ledger
-    examples = materialize(_examples(_periods(ledger, midnight(start), horizon)))
+    periods = _periods(ledger, midnight(start), horizon, -training_periods - feature_periods - 1)
+    examples = materialize(_examples(periods, training_periods, feature_periods))
     past, present = examples.where(F.col("period") < 0), examples.where(F.col("period") == 0)
 
     cases, stockouts = past.agg(F.count("*"), F.count_if(F.col("ran_out") == 1)).first()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import days_before, days_since, instant, midnight
 from tallyhouse.operators.ordered import Ordering, running_sum
 from tallyhouse.schema import MOVEMENT_DATE
+from tallyhouse.sources.tables import has_unique_ids
 
 # A position is one product in one warehouse.
 POSITION = ["product_id", "warehouse_id"]
@@ -59,13 +60,8 @@ def purchase_order_id() -> Column:
     return F.when(F.col("reference_id") == F.concat(F.lit("PO-"), order_id), order_id)
 
 
-def with_unique_ids(rows: DataFrame) -> DataFrame:
-    """Vouch that no id occurs twice. The mark is part of the schema, so a store keeps it."""
-    return rows.withMetadata("id", {"unique": True})
-
-
 def once_each(movements: DataFrame) -> DataFrame:
-    return movements if movements.schema["id"].metadata.get("unique") else movements.distinct()
+    return movements if has_unique_ids(movements) else movements.distinct()
 
 
 def distinct_movements(ledger: DataFrame, *columns: Column | str) -> DataFrame:

@@ -4,6 +4,7 @@ Products, stock rows and receipts of a load become visible in one commit. No led
 for opening stock, just as the service writes none.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +43,15 @@ def unanswered_requests(log: DataFrame, store: Store) -> DataFrame:
 
 
 def onboarding_changes(
-    requests: DataFrame, tables: Tables, store: Store, as_of: datetime, sku_scope: str
+    requests: DataFrame, tables: Tables, highest: Mapping[str, int], as_of: datetime, sku_scope: str
 ) -> dict[str, Change]:
-    """The products, stock rows and receipts that one load of requests adds to ``store``."""
-    tables = tables.updated_by(store, "warehouses", *_CATALOG)
+    """The products, stock rows and receipts for a load of requests, with ids above ``highest``."""
     decided = materialize(decide_requests(requests, tables, sku_scope))
     accepted = assign_ids(
         decided.where(F.col("status") == CREATED),
         ["request_id"],
-        product_id=tables.products,
-        inventory_id=tables.inventory,
+        product_id=highest["products"],
+        inventory_id=highest["inventory"],
     ).withColumn("quantity", F.col("initial_quantity").cast("int"))
     products = accepted.select(
         F.col("product_id").alias("id"), "company_id", "name", "sku", "price"
@@ -66,6 +66,25 @@ def onboarding_changes(
     }
 
 
+class Onboarding:
+    """Turns one load of a request log after another into changes to ``store``."""
+
+    def __init__(self, source: Tables, store: Store, sku_scope: str):
+        self._source, self._store, self._sku_scope = source, store, sku_scope
+        self._taken: dict[str, int] = {}
+
+    def changes(self, log: DataFrame, as_of: datetime) -> dict[str, Change]:
+        tables = self._source.updated_by(self._store)
+        if self._taken:
+            # Only the first load searches the large tables for ids that they point at.
+            present = tables.last_ids(*_CATALOG)
+            self._taken = {name: max(self._taken[name], present[name]) for name in _CATALOG}
+        else:
+            self._taken = tables.highest_ids(*_CATALOG)
+        requests = unanswered_requests(log, self._store)
+        return onboarding_changes(requests, tables, self._taken, as_of, self._sku_scope)
+
+
 def create_products(
     spark: SparkSession,
     source: Source,
@@ -83,8 +102,8 @@ def create_products(
     are unique across the platform, or 'company' for SKUs that are unique per tenant.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    fresh = unanswered_requests(request_log(spark, tables, requests), store)
-    store.commit(onboarding_changes(fresh, tables, store, as_of, sku_scope))
+    log = request_log(spark, tables, requests)
+    store.commit(Onboarding(tables, store, sku_scope).changes(log, as_of))
     return store.read(RECEIPTS)
 
 
@@ -97,36 +116,35 @@ def store_onboarded_products(
     as_of: datetime = AS_OF,
     sku_scope: str = "global",
     loads: int = DEFAULT_LOADS,
-    rehearse_stop_in: int | None = 2,
+    rehearse_stop_in: int | None = None,
 ) -> DataFrame:
     """Work off a request backlog, load by load, into stored copies of products and inventory.
 
-    The first run copies both tables into ``target``, and a later run goes on after the last
-    committed load. The load numbered ``rehearse_stop_in`` rehearses that recovery: it is dropped
-    after its files are written, and run again. Returns the new products with their stock rows.
+    The first run copies both tables into ``target``, and a later run goes on with the requests that
+    have no receipt there. To try out that recovery, name a load as ``rehearse_stop_in``: it is
+    dropped after its files are written, and run again. Returns the products that have a receipt,
+    each with its opening stock row.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    if "copied_up_to" not in store.progress:
-        catalog = tables.updated_by(store, *_CATALOG)
-        highest_id = catalog.products.agg(F.max("id")).first()[0] or 0
-        store.commit({name: replace(catalog[name]) for name in _CATALOG}, copied_up_to=highest_id)
-
-    def changes(log: DataFrame) -> dict[str, Change]:
-        return onboarding_changes(create_requests(log), tables, store, as_of, sku_scope)
+    if uncopied := [name for name in _CATALOG if name not in store or store.is_partial(name)]:
+        catalog = tables.updated_by(store)
+        store.commit({name: replace(catalog[name]) for name in uncopied})
 
-    done = store.progress.get("last_request_id")
-    backlog = split_into_loads(request_log(spark, tables, requests), "request_id", loads, done)
-    for number, (last_id, log) in enumerate(backlog, start=1):
+    log, onboarding = request_log(spark, tables, requests), Onboarding(tables, store, sku_scope)
+    backlog = [load for _, load in split_into_loads(log, "request_id", loads)] or [log]
+    for number, load in enumerate(backlog, start=1):
         if number == rehearse_stop_in:
-            store.stage(changes(log))
-            store = Store(spark, store.root)
-        store.commit(changes(log), last_request_id=last_id)
+            store.stage(onboarding.changes(load, as_of))
+        store.commit(onboarding.changes(load, as_of))
 
-    products = store.read("products").where(F.col("id") > store.progress["copied_up_to"])
+    created = store.read(RECEIPTS).where(F.col("status") == CREATED).select("product_id")
     stock = store.read("inventory").withColumnRenamed("id", "inventory_id")
+    opening = F.min(F.struct("inventory_id", "warehouse_id", "quantity", "reserved_qty"))
+    stock = stock.join(created, "product_id").groupBy("product_id").agg(opening.alias("opening"))
     return (
-        products.withColumnRenamed("id", "product_id")
-        .join(stock, "product_id")
+        store.read("products")
+        .withColumnRenamed("id", "product_id")
+        .join(stock.select("product_id", "opening.*"), "product_id")
         .select(
             "sku",
             "product_id",

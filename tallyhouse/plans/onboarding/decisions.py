@@ -91,9 +91,11 @@ def flag_existing_skus(requests: DataFrame, products: DataFrame, sku_scope: str)
     """Add what an open request collides with: a stored product, or else an earlier request.
 
     Both are found by aggregation, so a placeholder SKU that millions of requests share is
-    reduced to one row before it is shuffled.
+    reduced to one row before it is shuffled. Only the SKUs asked for are taken from the catalog.
     """
     key = SKU_SCOPES[sku_scope]
+    wanted = requests.where(F.col("reply").isNull()).select(*key).distinct()
+    products = lookup(products.select("id", *key), wanted, key, "left_semi")
     holders = existing_skus(products, key).join(first_request_wins(requests, key), key, "full")
     product, winner = F.col("holding_product"), F.col("winning_request")
     is_open = F.col("reply").isNull()

@@ -11,7 +11,7 @@ WITH lines AS (
     FROM {{alert_details}} a WHERE a.supplier_id IS NOT NULL
 )
 SELECT inventory_id,
-       (SELECT greatest(max(id), 0) FROM purchase_orders)
+       greatest((SELECT max(id) FROM purchase_orders), (SELECT max(po_id) FROM purchase_order_items), 0)
            + dense_rank() OVER (ORDER BY supplier_id, warehouse_id) AS po_id,
        company_id, supplier_id, warehouse_id, product_id, quantity, unit_price,
        sum(quantity * unit_price) OVER (PARTITION BY supplier_id, warehouse_id)::DECIMAL(38, 2)

@@ -9,8 +9,8 @@ from tallyhouse.plans.purchasing.orders import order_lines
 from tallyhouse.schema import TABLES
 from tallyhouse.sources.feeds import apply_defaults
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Store, replace
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.store import replace
+from tallyhouse.sources.tables import Source, Tables, open_for_update, open_tables
 
 _PAIR = ["product_id", "supplier_id"]
 _LINKS = "product_suppliers"
@@ -69,8 +69,8 @@ def upsert_supply_prices(
     Once the store ``target`` holds the links, later runs merge into that copy, so no link is
     inserted twice. Returns every link with the ``action`` that this run took.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    links = tables.updated_by(store, _LINKS)[_LINKS]
+    tables, store = open_for_update(spark, source, target)
+    links, highest = tables[_LINKS], tables.highest_ids(_LINKS)[_LINKS]
     paid = materialize(_last_paid_prices(tables))
 
     new_price = F.coalesce("paid_price", "supply_price")
@@ -83,7 +83,7 @@ def upsert_supply_prices(
         }
     )
     unlinked = paid.join(links.select(*_PAIR).distinct(), _PAIR, "left_anti")
-    added = assign_ids(unlinked.withColumnRenamed("paid_price", "supply_price"), _PAIR, id=links)
+    added = assign_ids(unlinked.withColumnRenamed("paid_price", "supply_price"), _PAIR, id=highest)
     added = apply_defaults(added, _LINKS).withColumn("action", F.lit("inserted"))
 
     merged = union_all([kept, added])

@@ -14,10 +14,10 @@ from tallyhouse.plans.alerts.low_stock import active_products, attach_supplier,
 from tallyhouse.plans.movements import LOOKBACK_DAYS, POSITION
 from tallyhouse.plans.purchasing.orders import order_lines
 from tallyhouse.schema import DEFAULT_LEAD_DAYS, MONEY
-from tallyhouse.sources.feeds import apply_defaults
+from tallyhouse.sources.feeds import apply_defaults, narrowed_to_int
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Store, extend, replace
-from tallyhouse.sources.tables import Source, Tables, open_tables
+from tallyhouse.sources.store import extend, replace
+from tallyhouse.sources.tables import Source, Tables, open_for_update, open_tables
 
 UNORDERABLE_ALERTS = "unorderable_alerts"
 _ORDER = ["supplier_id", "warehouse_id"]
@@ -97,8 +97,8 @@ def draft_reorders(
     drafts are added to the store ``target`` and count as on order from then on, so a second run
     orders nothing. Alerts without a supplier or a price go to ``unorderable_alerts``.
     """
-    store = Store(spark, target)
-    tables = open_tables(spark, source).updated_by(store, "purchase_orders", "purchase_order_items")
+    tables, store = open_for_update(spark, source, target)
+    highest = tables.highest_ids("purchase_orders", "purchase_order_items")
     obstacle = F.when(F.col("supplier_id").isNull(), "no_supplier").when(
         F.col("unit_price").isNull(), "no_price"
     )
@@ -109,17 +109,19 @@ def draft_reorders(
     totals = wanted.groupBy("company_id", *_ORDER).agg(
         amount(F.sum(F.col("quantity") * F.col("unit_price"))).alias("order_total")
     )
-    orders = assign_ids(totals, _ORDER, id=tables.purchase_orders)
+    orders = assign_ids(totals, _ORDER, id=highest["purchase_orders"])
     lines = assign_ids(
         lookup(wanted, orders.drop("company_id").withColumnRenamed("id", "po_id"), _ORDER),
         ["po_id", "inventory_id"],
-        id=tables.purchase_order_items,
+        id=highest["purchase_order_items"],
     )
     headers = orders.withColumn("total_amount", F.col("order_total").try_cast(MONEY))
+    lines = materialize(lines)
+    items = narrowed_to_int(lines, "quantity")
     store.commit(
         {
             "purchase_orders": extend(apply_defaults(headers, "purchase_orders", as_of)),
-            "purchase_order_items": extend(apply_defaults(lines, "purchase_order_items", as_of)),
+            "purchase_order_items": extend(apply_defaults(items, "purchase_order_items", as_of)),
             UNORDERABLE_ALERTS: replace(unorderable),
         }
     )

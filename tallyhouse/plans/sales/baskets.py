@@ -7,7 +7,7 @@ order number, is not expanded into its pairs.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, tiled_join, union_all
+from tallyhouse.operators.joins import fan_out_join, lookup, tiled_join, union_all
 from tallyhouse.plans.movements import is_type
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, open_tables
@@ -95,8 +95,8 @@ def frequent_baskets(
 
     pairs = materialize(frequent(occurrences, "rarer", "commoner"))
     # A triple is two frequent pairs that share its rarest product, which has the fewest partners.
-    kept = occurrences.join(pairs, ["rarer", "commoner"], "left_semi")
-    joined = kept.withColumnRenamed("commoner", "middle").join(kept, ["basket", "rarer"])
+    kept = materialize(occurrences.join(pairs, ["rarer", "commoner"], "left_semi"))
+    joined = fan_out_join(kept.withColumnRenamed("commoner", "middle"), kept, ["basket", "rarer"])
     triples = frequent(
         joined.where(F.col("middle") < F.col("commoner")), "rarer", "middle", "commoner"
     )

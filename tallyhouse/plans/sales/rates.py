@@ -14,13 +14,16 @@ from tallyhouse.plans.movements import (
     POSITION,
     QUARTER_DAYS,
     daily_sales,
+    is_dated,
+    is_type,
     recent_daily_sales,
 )
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Store, replace_days
+from tallyhouse.sources.store import Store, append, replace, replace_days
 from tallyhouse.sources.tables import Source, open_tables
 
 DAILY_SALES = "daily_sales"
+MERGED_ROWS = "daily_sales_merged_rows"
 
 
 def smoothed_sales_rate(
@@ -100,21 +103,44 @@ def _with_stored_days(daily: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _rows_per_day(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("sale_date").agg(F.count("*").alias("ledger_rows"))
+
+
+def _redo_days_with_stragglers(sales: DataFrame, store: Store) -> None:
+    """Sum anew the days on which ``sales``, those up to the last merged id, have become more."""
+    counts = materialize(_rows_per_day(sales))
+    merged = store.read(MERGED_ROWS).groupBy("sale_date").sum("ledger_rows")
+    stale = materialize(counts.subtract(merged))
+    if not stale.isEmpty():
+        daily = daily_sales(sales.join(stale, "sale_date", "left_semi"), POSITION)
+        store.commit({DAILY_SALES: replace_days(daily, "sale_date"), MERGED_ROWS: replace(counts)})
+
+
 def refresh_daily_sales(
     spark: SparkSession, source: Source, *, target: str | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Bring a stored table of daily sales per position up to date, and return it.
 
-    Ids follow arrival, so the highest id merged so far tells which movements are new. They are
-    merged in up to ``loads`` commits. Each rewrites just the days that it touches, which include
-    earlier days when movements arrive late.
+    The movements beyond the highest id merged so far are merged in up to ``loads`` commits. Each
+    rewrites just the days that it touches, which include earlier days when movements arrive late.
+    A movement can also commit after one with a higher id. The store counts the rows merged per day
+    to find those, and their days are summed anew.
     """
     ledger, store = open_tables(spark, source).ledger, Store(spark, target)
+    sales = ledger.where(is_type("sale") & is_dated())
+    sales = sales.withColumn("sale_date", F.to_date("created_at"))
     done = store.progress.get("last_summed_id")
-    for last_id, load in split_into_loads(ledger, "id", loads, after=done):
+    if MERGED_ROWS in store:
+        _redo_days_with_stragglers(sales.where(F.col("id") <= done), store)
+    for last_id, load in split_into_loads(sales, "id", loads, after=done):
         daily = daily_sales(load, POSITION)
         if DAILY_SALES in store:
             daily = _with_stored_days(materialize(daily), store)
-        store.commit({DAILY_SALES: replace_days(daily, "sale_date")}, last_summed_id=last_id)
+        changes = {
+            DAILY_SALES: replace_days(daily, "sale_date"),
+            MERGED_ROWS: append(_rows_per_day(load)),
+        }
+        store.commit(changes, last_summed_id=last_id)
     summary = store.read(DAILY_SALES) if DAILY_SALES in store else daily_sales(ledger, POSITION)
     return summary.select(*POSITION, "sale_date", "sale_rows", "net_units")

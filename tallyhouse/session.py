@@ -8,11 +8,6 @@ from pyspark.sql import SparkSession
 SCALE_SETTINGS = {
     # Split the hot key of a join even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state is kept on disk, and only its changes are uploaded after a batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 START_SETTINGS = {

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import AS_OF, instant
 from tallyhouse.operators.joins import union_all
-from tallyhouse.schema import NOW, TABLES, Field, Table
+from tallyhouse.schema import INT, NOW, TABLES, Field, Table
+from tallyhouse.sources import files
 from tallyhouse.sources.tables import Tables
 
 
@@ -30,6 +31,12 @@ def apply_defaults(rows: DataFrame, table: str, as_of: datetime = AS_OF) -> Data
     )
 
 
+def narrowed_to_int(rows: DataFrame, column: str) -> DataFrame:
+    """Give a computed quantity its declared 32 bits, unless a value needs more. None is ever cut."""
+    fits = rows.where(F.col(column).isNotNull() & F.col(column).try_cast(INT).isNull()).isEmpty()
+    return rows.withColumn(column, F.col(column).cast(INT)) if fits else rows
+
+
 def _decode(lines: DataFrame, table: Table) -> DataFrame:
     """Each line's typed values as ``sent``, beside the ``keys`` that tell null from absent."""
     return lines.where(F.trim("value") != "").select(
@@ -55,7 +62,10 @@ def load_feed(lines: DataFrame, table: str, as_of: datetime = AS_OF) -> DataFram
 
 def open_feeds(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Tables:
     """The JSON Lines feeds ``<folder>/<table>.json``, as a source for any job."""
-    return Tables(lambda name: load_feed(spark.read.text(f"{folder}/{name}.json"), name, as_of))
+    return Tables(
+        lambda name: load_feed(spark.read.text(f"{folder}/{name}.json"), name, as_of),
+        lambda name: files.exists(spark, f"{folder}/{name}.json"),
+    )
 
 
 def defaulted_fields(feeds: Mapping[str, DataFrame], as_of: datetime = AS_OF) -> DataFrame:

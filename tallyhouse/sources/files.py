@@ -1,9 +1,11 @@
 """Small files on whichever file system Spark can reach: HDFS, an object store or a local disk."""
 
+from hashlib import sha256
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -12,6 +14,26 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def total_size(spark: SparkSession, folder: str) -> int:
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def version_of(rows: DataFrame) -> str:
+    """A text that changes when the files behind ``rows`` do. Without files, it is always new."""
+    paths = sorted(rows.inputFiles())
+    if not paths:
+        return uuid4().hex
+    system, location = locate(rows.sparkSession, unquote(paths[0]))
+    changed_at = system.getFileStatus(location).getModificationTime()
+    return sha256(repr((paths, changed_at)).encode()).hexdigest()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; empty if there is no such folder."""
     system, location = locate(spark, folder)

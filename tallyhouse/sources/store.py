@@ -15,19 +15,24 @@ import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.loads import in_ranges_of
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_path
 
-# After this many upserts a table is rewritten as one folder, which bounds the cost of a read.
-MAX_UPSERTS = 16
+# A load that would make this many folders of a kind merges them: those of one day, or else those
+# that have been merged equally often. So the folders of a table grow with the logarithm of its
+# loads, and so does the number of times that a row is written.
+MERGE_AT = 8
 
 _LOAD = "load"
 _DELETED = "_deleted"
@@ -41,12 +46,11 @@ class Change:
     mode: str
     day: str | None = None
     key: tuple[str, ...] = ()
-    format: str = "parquet"
 
 
-def replace(rows: DataFrame, format: str = "parquet") -> Change:
+def replace(rows: DataFrame, day: str | None = None) -> Change:
     """The table becomes ``rows``."""
-    return Change(rows, "replace", format=format)
+    return Change(rows, "replace", day=day)
 
 
 def append(rows: DataFrame, day: str | None = None) -> Change:
@@ -54,9 +58,9 @@ def append(rows: DataFrame, day: str | None = None) -> Change:
     return Change(rows, "append", day=day)
 
 
-def extend(rows: DataFrame) -> Change:
+def extend(rows: DataFrame, day: str | None = None) -> Change:
     """Add ``rows`` to a table whose other rows may lie elsewhere, in the job's source."""
-    return Change(rows, "extend")
+    return Change(rows, "extend", day=day)
 
 
 def replace_days(rows: DataFrame, day: str) -> Change:
@@ -65,7 +69,10 @@ def replace_days(rows: DataFrame, day: str) -> Change:
 
 
 def upsert(rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> Change:
-    """Insert or replace ``rows`` by key, and drop the keys in ``deleted``."""
+    """Insert or replace ``rows`` by key, and drop the keys in ``deleted``.
+
+    The files are sorted by the key, so a reader skips most of them if its first column is an id.
+    """
     rows = rows.withColumn(_DELETED, F.lit(False))
     if deleted is not None:
         gone = deleted.select(*key, F.lit(True).alias(_DELETED))
@@ -87,11 +94,24 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    @property
+    def load(self) -> int:
+        """The number of the latest load, or 0."""
+        return self._state["load"]
+
     @property
     def progress(self) -> Mapping:
         """What earlier loads noted about how far they got."""
         return self._state["progress"]
 
+    def snapshot(self) -> "Store":
+        """The store as it is now, for reading; later loads do not change it."""
+        return copy(self)
+
+    def new_folder_name(self, purpose: str) -> str:
+        """A name in the root for files that the next load publishes by noting it as progress."""
+        return f"{purpose}-{self.load + 1:08d}-{uuid4().hex[:8]}"
+
     def is_partial(self, table: str) -> bool:
         """Whether the store holds only what was added to a table, and not all of it."""
         return self._state["tables"][table]["partial"]
@@ -100,21 +120,36 @@ class Store:
         """The folders that hold a table now. Any other folder of it is no longer read."""
         return [f"{self.root}/{table}/{name}" for name in self._state["tables"][table]["folders"]]
 
-    def read(self, table: str, days_of: DataFrame | None = None) -> DataFrame:
-        """A table. If it is filed by day, ``days_of`` narrows it to the days in those rows.
-
-        The folders of the other days are then not even listed.
+    def read(
+        self,
+        table: str,
+        days_of: DataFrame | None = None,
+        keys_of: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """A table, or just the part of it that a load needs.
+
+        If it is filed by day, ``days_of`` narrows it to the days in those rows, and the folders of
+        other days are not even listed. ``keys_of`` narrows it to the values that those rows have,
+        of which the first must be an id. Its columns, and those in the condition ``where``, must
+        never change for a key, since both apply before the newest version of a row is picked.
         """
         entry, folders = self._state["tables"][table], self.folders(table)
         if days_of is not None:
             days = days_of.agg(F.collect_set(F.col(entry["day"]).cast("string"))).first()[0]
             folders = [folder for folder in folders if _day_of(folder) in days]
         rows = self._read_folders(table, folders)
+        columns = [name for name in rows.columns if name not in (_LOAD, _DELETED)]
+        if where is not None:
+            rows = rows.where(where)
+        if keys_of is not None:
+            rows = rows.where(in_ranges_of(keys_of, keys_of.columns[0]))
+            rows = lookup(rows, keys_of.distinct(), keys_of.columns, "left_semi")
         if entry["key"] and len(entry["folders"]) > 1:
             rows = _latest(rows, entry["key"])
         if entry["key"]:
             rows = rows.where(~F.col(_DELETED))
-        return rows.drop(_LOAD, _DELETED)
+        return rows.select(columns)
 
     def commit(self, changes: Mapping[str, Change], **progress) -> None:
         """Apply the changes and note the progress, all at once."""
@@ -122,7 +157,7 @@ class Store:
 
     def stage(self, changes: Mapping[str, Change]) -> dict:
         """Write a load's tables side by side. Readers do not see them before ``publish``."""
-        folder = f"{_LOAD}={self._state['load'] + 1:08d}-{uuid4().hex[:8]}"
+        folder = f"{_LOAD}={self.load + 1:08d}-{uuid4().hex[:8]}"
         with ThreadPoolExecutor() as pool:
             writes = {
                 table: pool.submit(
@@ -134,7 +169,7 @@ class Store:
 
     def publish(self, staged: Mapping, **progress) -> None:
         state = {
-            "load": self._state["load"] + 1,
+            "load": self.load + 1,
             "progress": {**self.progress, **progress},
             "tables": {**self._state["tables"], **staged},
         }
@@ -143,7 +178,7 @@ class Store:
         self._state = state
 
     def compact(self, table: str) -> None:
-        """Merge the folders that many loads have added to a table; its rows stay the same.
+        """Merge all folders of a table now, as loads do bit by bit; its rows stay the same.
 
         Of a table that is filed by day, only the days that have several folders are rewritten.
         """
@@ -154,9 +189,9 @@ class Store:
             change = replace_days(self._read_folders(table, scattered).drop(_LOAD), entry["day"])
         else:
             rows = upsert(self.read(table), entry["key"]).rows if entry["key"] else self.read(table)
-            change = replace(rows, entry["format"])
+            change = Change(rows, "replace", key=tuple(entry["key"]))
         merged = self.stage({table: change})[table]
-        self.publish({table: merged | {"key": entry["key"], "partial": entry["partial"]}})
+        self.publish({table: merged | {"partial": entry["partial"]}})
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._state["tables"][table]["schema"])
@@ -170,22 +205,35 @@ class Store:
         return (
             self.spark.read.schema(self._schema(table).add(_LOAD, "string"))
             .option("basePath", f"{self.root}/{table}")
-            .load(folders, self._state["tables"][table]["format"])
+            .parquet(*folders)
         )
 
     def _write(self, table: str, change: Change, folder: str) -> dict:
         """Write one change into ``folder``, and describe the table as it will then be."""
         stored = self._state["tables"].get(table, {})
         kept = [] if change.mode == "replace" else stored.get("folders", [])
+        day = change.day or stored.get("day")
+        day = day if day in change.rows.columns else None
+        tiers = stored.get("tiers", [0] * len(kept)) if kept else []
+        if day:
+            per_day = Counter(map(_day_of, kept if change.mode != "replace_days" else []))
+            merged = [name for name in kept if per_day[_day_of(name)] >= MERGE_AT]
+        else:
+            tiers = _tiers_after_load(tiers)
+            merged = kept[len(tiers) - 1 :]
+
         rows = change.rows
-        if change.key and len(kept) >= MAX_UPSERTS:
-            rows, kept = self._upserted(table, rows, change.key, folder), []
-        elif kept:
-            # Checks that the columns agree, and keeps the wider of two types.
-            rows = rows.unionByName(self._empty(table))
+        if kept:
+            # Even with nothing to merge, this checks the columns and keeps the wider of two types.
+            earlier = self._read_folders(table, [f"{self.root}/{table}/{name}" for name in merged])
+            rows = rows.withColumn(_LOAD, F.lit(folder.partition("=")[2])) if merged else rows
+            rows, kept = rows.unionByName(earlier), [name for name in kept if name not in merged]
+        if change.key and merged:
+            # A deletion has to be remembered as long as an older folder may hold its row.
+            rows = _latest(rows, change.key).where(~F.col(_DELETED) | F.lit(bool(kept)))
+            rows = rows.repartitionByRange(*change.key)
+        rows = (rows.sortWithinPartitions(*change.key) if change.key else rows).drop(_LOAD)
 
-        day = change.day or stored.get("day")
-        day = day if day in rows.columns else None
         path, written = f"{self.root}/{table}/{folder}", [folder]
         if day:
             # Rebalancing gives a quiet day one file and still spreads a busy day over many tasks.
@@ -195,21 +243,23 @@ class Store:
                 replaced = set(map(_day_of, written))
                 kept = [name for name in kept if _day_of(name) not in replaced]
         else:
-            rows.write.format(change.format).save(path)
+            rows.write.parquet(path)
         return {
             "schema": rows.schema.jsonValue(),
-            "format": change.format,
             "key": list(change.key),
             "day": day,
             "partial": change.mode == "extend" and stored.get("partial", True),
             "folders": kept + written,
+            "tiers": tiers,
         }
 
-    def _upserted(self, table: str, rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
-        """The whole table with one more upsert applied."""
-        newest = rows.withColumn(_LOAD, F.lit(folder.partition("=")[2]))
-        merged = _latest(self._read_folders(table, self.folders(table)).unionByName(newest), key)
-        return merged.where(~F.col(_DELETED)).drop(_LOAD)
+
+def _tiers_after_load(tiers: list[int]) -> list[int]:
+    """How often each live folder will have been merged. The last is new, and takes in the rest."""
+    tiers = [*tiers, 0]
+    while tiers[-MERGE_AT:] == [tiers[-1]] * MERGE_AT:
+        tiers[-MERGE_AT:] = [tiers[-1] + 1]
+    return tiers
 
 
 def _day_of(folder: str) -> str:

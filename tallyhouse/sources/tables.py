@@ -1,33 +1,73 @@
 """Typed access to the service's tables, wherever they lie."""
 
 import os
+from collections import Counter
 from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.schema import LEDGER, REQUEST_LOG, TABLES
+from tallyhouse.operators.joins import union_all
+from tallyhouse.schema import LEDGER, MOVEMENT_DATE, REQUEST_LOG, TABLES
 from tallyhouse.session import prepare
-from tallyhouse.sources.store import Store
+from tallyhouse.sources import files
+from tallyhouse.sources.store import Change, Store
 
 READABLE = {**TABLES, REQUEST_LOG.name: REQUEST_LOG}
 
+# The note in a store's progress that has the highest id which each table had before rows left it.
+RETIRED_IDS = "retired_ids"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     return spark.read.schema(READABLE[name].struct).parquet(f"{folder}/{name}.parquet")
 
 
+def with_unique_ids(rows: DataFrame) -> DataFrame:
+    """Vouch that no id occurs twice. The mark is part of the schema, so a store keeps it."""
+    return rows.withMetadata("id", {"unique": True})
+
+
+def has_unique_ids(rows: DataFrame) -> bool:
+    return "id" in rows.columns and rows.schema["id"].metadata.get("unique", False)
+
+
+def _unvouched(rows: DataFrame) -> DataFrame:
+    """The mark survives a union, so it only counts on rows that come straight from a store."""
+    return rows.withMetadata("id", {"unique": False}) if has_unique_ids(rows) else rows
+
+
+def _with_day(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn(MOVEMENT_DATE, F.to_date("created_at"))
+
+
+def table_change(how: Callable[..., Change], name: str, rows: DataFrame) -> Change:
+    """A change to one of the service's tables. A store always files the ledger by day."""
+    return how(_with_day(rows), day=MOVEMENT_DATE) if name == LEDGER else how(rows)
+
+
 class Tables:
     """The tables by name or as attributes, each opened when it is first used."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame], folder: str | None = None):
-        self._open = cache(open_table)
-        self._folder = folder
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        has_table: Callable[[str], bool] = TABLES.__contains__,
+        retired_ids: Mapping[str, int] | None = None,
+        folder: str | None = None,
+    ):
+        self._open, self._has = cache(open_table), cache(has_table)
+        self._retired_ids = dict(retired_ids or {})
+        self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
+    def __contains__(self, name: str) -> bool:
+        return self._has(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in READABLE:
             raise AttributeError(name)
@@ -37,14 +77,63 @@ class Tables:
     def ledger(self) -> DataFrame:
         return self[LEDGER]
 
+    def narrowed(self, narrow: Callable[[str, DataFrame], DataFrame]) -> "Tables":
+        """These tables, with just those rows of each that ``narrow`` returns."""
+        return Tables(lambda name: narrow(name, self[name]), self._has, self._retired_ids)
+
     def replacing(self, **tables: DataFrame) -> "Tables":
         """These tables, with some of them swapped for others."""
-        return Tables(lambda name: tables[name] if name in tables else self[name])
-
-    def updated_by(self, store: Store, *names: str) -> "Tables":
-        """These tables, with the named ones as a job's earlier runs have left them in ``store``."""
-        base = _extracts(store) if store.root == self._folder else self
-        return self.replacing(**{name: _current(base, store, name) for name in names})
+        return Tables(
+            lambda name: _unvouched(tables[name]) if name in tables else self[name],
+            lambda name: name in tables or name in self,
+            self._retired_ids,
+        )
+
+    def updated_by(self, store: Store) -> "Tables":
+        """These tables as the jobs that have written to ``store`` so far have left them."""
+        base, store = _extracts(store) if store.root == self.folder else self, store.snapshot()
+
+        def current(name: str) -> DataFrame:
+            if name not in store:
+                return base[name]
+            if not store.is_partial(name) or name not in base:
+                return store.read(name)
+            earlier = _with_day(base[name]) if name == LEDGER else base[name]
+            return _unvouched(earlier.unionByName(store.read(name)))
+
+        retired = Counter(base._retired_ids) | Counter(store.progress.get(RETIRED_IDS))
+        return Tables(current, lambda name: name in store or name in base, retired, base.folder)
+
+    def last_ids(self, *names: str) -> dict[str, int]:
+        """For each table, the highest id that it has or once had; at least 0."""
+        return self._highest([(name, name, "id") for name in names])
+
+    def highest_ids(self, *names: str) -> dict[str, int]:
+        """Like ``last_ids``, but an id also counts if only a foreign key names it.
+
+        New rows are numbered from there. So none takes over the history of a deleted row, or adopts
+        rows that point at a missing one.
+        """
+        pointers = [
+            (key.parent, child, key.name)
+            for child, table in TABLES.items()
+            for key in table.foreign_keys()
+            if key.parent in names and child in self
+        ]
+        return self._highest([(name, name, "id") for name in names] + pointers)
+
+    def retiring(self, *names: str) -> dict[str, dict[str, int]]:
+        """The progress that a load has to note if it removes rows from the named tables."""
+        return {RETIRED_IDS: self._retired_ids | self.last_ids(*names)}
+
+    def _highest(self, places: list[tuple[str, str, str]]) -> dict[str, int]:
+        """The highest ids by owner. A place is the owner, and a table and column with its ids."""
+        ids = union_all(self[table].select(column).toDF(owner) for owner, table, column in places)
+        found = ids.agg(*map(F.max, ids.columns)).first()
+        return {
+            owner: max(highest or 0, self._retired_ids.get(owner, 0))
+            for owner, highest in zip(ids.columns, found)
+        }
 
 
 # What a job reads: a folder of extracts, the folder of a store, or DataFrames by table name.
@@ -52,13 +141,11 @@ Source = str | os.PathLike | Mapping[str, DataFrame] | Tables
 
 
 def _extracts(store: Store) -> Tables:
-    return Tables(lambda name: read_table(store.spark, store.root, name))
-
-
-def _current(base: Tables, store: Store, name: str) -> DataFrame:
-    if name not in store:
-        return base[name]
-    return base[name].unionByName(store.read(name)) if store.is_partial(name) else store.read(name)
+    return Tables(
+        lambda name: read_table(store.spark, store.root, name),
+        lambda name: files.exists(store.spark, f"{store.root}/{name}.parquet"),
+        folder=store.root,
+    )
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -66,9 +153,17 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
-        return Tables(source.__getitem__)
+        return Tables(lambda name: _unvouched(source[name]), source.__contains__)
     store = Store(spark, os.fspath(source))
-    return Tables(lambda name: _current(_extracts(store), store, name), store.root)
+    return _extracts(store).updated_by(store)
+
+
+def open_for_update(
+    spark: SparkSession, source: Source, target: str | None
+) -> tuple[Tables, Store]:
+    """The store ``target``, and the source's tables with all that earlier jobs changed there."""
+    store = Store(spark, target)
+    return open_tables(spark, source).updated_by(store), store
 
 
 def request_log(spark: SparkSession, tables: Tables, requests: str | DataFrame | None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.times import AS_OF
+from tallyhouse.functions.times import AS_OF, days_before
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.loads import in_ranges_of
 from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.plans.alerts.arguments import DAYS
 from tallyhouse.plans.alerts.low_stock import (
@@ -20,22 +21,50 @@ from tallyhouse.plans.movements import (
     LOOKBACK_DAYS,
     POSITION,
     change,
+    dated_before,
+    dated_from,
     sales_in_lookback,
-    with_unique_ids,
 )
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Change, Store, append, replace, upsert
-from tallyhouse.sources.tables import Source, open_tables
+from tallyhouse.sources.tables import Source, Tables, open_for_update, open_tables, with_unique_ids
 from tallyhouse.streaming.feed import Clock, Feed, Stream, read_clock
 
 ALERTS = "low_stock_alerts"
 COUNTED_SALES = "counted_sales"
 CROSSINGS = "threshold_crossings"
 CROSSING_BALANCES = "crossing_balances"
+OUT_OF_ORDER = "out_of_order_movements"
 
-# How often the stored sales are rewritten without those that have left the lookback.
-_BATCHES_PER_EXPIRY = 16
 _MOVEMENT = ["id", *POSITION, "quantity_change", "created_at"]
+_ALERT_KEY = ["company_id", "inventory_id"]
+_MASTER_TABLES = ("inventory", "products", "warehouses", "product_suppliers", "suppliers")
+
+
+def _tenants_of(sales: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The tenants that made the sales, and all their warehouses."""
+    sites = tables.warehouses.select(F.col("id").alias("warehouse_id"), "company_id")
+    selling = lookup(sites, sales.select("warehouse_id").distinct(), "warehouse_id", "left_semi")
+    own = materialize(lookup(sites, selling.select("company_id").distinct(), "company_id"))
+    return own.select("company_id"), own.select("warehouse_id")
+
+
+def _revised_alerts(
+    new_sales: DataFrame, changed: DataFrame | None, tables: Tables, store: Store, **lookback
+) -> Change:
+    """Rank anew the tenants that made the ``changed`` sales, or all tenants."""
+    tenants, sites = (None, None) if changed is None else _tenants_of(changed, tables)
+    if sites is not None:
+        stock = tables.inventory.where(in_ranges_of(sites, "warehouse_id"))
+        tables = tables.replacing(inventory=stock.join(sites, "warehouse_id", "left_semi"))
+    earlier = [store.read(COUNTED_SALES, keys_of=sites)] if COUNTED_SALES in store else []
+    sales = with_unique_ids(sales_in_lookback(union_all([new_sales, *earlier]), **lookback))
+    alerts = ranked_alerts(alerts_from_sales(tables, recent_sales(sales), lookback["days"]), tables)
+    if ALERTS not in store:
+        return upsert(alerts, _ALERT_KEY)
+    lapsed = store.read(ALERTS, keys_of=tenants).join(alerts, _ALERT_KEY, "left_anti")
+    return upsert(alerts, _ALERT_KEY, deleted=lapsed)
 
 
 def stream_low_stock_alerts(
@@ -49,41 +78,48 @@ def stream_low_stock_alerts(
 ) -> DataFrame:
     """Keep every tenant's ranked alerts current as sales arrive; equal to ``low_stock_alerts``.
 
-    ``as_of`` can be a clock that only moves forward, which is then read for every batch, as are
-    the other tables. Sales are stored rather than summed away, so that they can leave the
-    lookback again; each is stored once, and no batch has to deduplicate the history.
+    ``as_of`` can be a clock that only moves forward, which is then read for every batch. A batch
+    ranks anew only the tenants with a sale that has arrived or has left the lookback, unless the
+    files of the other tables have changed. Sales that have left it are cleared out once a day.
     """
-    store, days = Store(spark, target), DAYS.value(days)
+    store, days, notes = Store(spark, target), DAYS.value(days), {}
 
     def plan(movements: DataFrame) -> DataFrame:
         sales = sales_in_lookback(movements, read_clock(as_of), days)
         return sales.select(*_MOVEMENT, "transaction_type")
 
-    def changes(new_sales: DataFrame) -> dict[str, Change]:
-        tables, now = open_tables(spark, source), read_clock(as_of)
-        recent = sales_in_lookback(new_sales, now, days)
-        counted = append(recent)
-        if COUNTED_SALES in store:
-            recent = union_all([recent, sales_in_lookback(store.read(COUNTED_SALES), now, days)])
-            if len(store.folders(COUNTED_SALES)) >= _BATCHES_PER_EXPIRY:
-                counted = replace(recent)
-        sales = recent_sales(with_unique_ids(recent))
-        alerts = ranked_alerts(alerts_from_sales(tables, sales, days), tables)
-        return {COUNTED_SALES: counted, ALERTS: replace(alerts)}
-
-    Stream(ALERTS, store, plan, changes).run(open_tables(spark, source), feed)
+    def changes(arrived: DataFrame) -> dict[str, Change]:
+        tables, now = open_tables(spark, source).updated_by(store), read_clock(as_of)
+        start = days_before(now, days)
+        notes["alerts_from"] = start.isoformat()
+        notes["alerts_basis"] = [days, *(files.version_of(tables[t]) for t in _MASTER_TABLES)]
+        start_before = datetime.fromisoformat(store.progress.get("alerts_from", start.isoformat()))
+
+        changed = new_sales = arrived.where(dated_from(start))
+        counted = append(new_sales.sort("warehouse_id"))
+        if start > start_before:
+            stored = store.read(COUNTED_SALES, where=dated_from(start_before))
+            changed = union_all([new_sales, stored.where(dated_before(start))])
+            if start.date() > start_before.date():
+                left = union_all([new_sales, stored.where(dated_from(start))])
+                counted = replace(left.sort("warehouse_id"))
+        if store.progress.get("alerts_basis") != notes["alerts_basis"]:
+            changed = None
+        alerts = _revised_alerts(new_sales, changed, tables, store, as_of=now, days=days)
+        return {COUNTED_SALES: counted, ALERTS: alerts}
+
+    stream = Stream(ALERTS, store, plan, changes, has_clock=callable(as_of), notes=notes)
+    stream.run(open_tables(spark, source), feed)
     return store.read(ALERTS)
 
 
-def _not_yet_applied(movements: DataFrame, store: Store) -> DataFrame:
-    """The movements beyond their position's last applied id, with its ``opening`` balance."""
+def _with_opening(movements: DataFrame, store: Store) -> DataFrame:
+    """Add the ``opening`` balance of each movement's position, and the ``last_id`` in that."""
     if CROSSING_BALANCES not in store:
-        return movements.withColumn("opening", F.lit(0))
-    return (
-        lookup(movements, store.read(CROSSING_BALANCES), POSITION, "left")
-        .where(F.col("last_id").isNull() | (F.col("id") > F.col("last_id")))
-        .select(*_MOVEMENT, or_zero("balance").alias("opening"))
-    )
+        return movements.withColumns({"opening": F.lit(0), "last_id": F.lit(None).cast("bigint")})
+    stored = store.read(CROSSING_BALANCES, keys_of=movements.select(*POSITION))
+    joined = lookup(movements, stored, POSITION, "left")
+    return materialize(joined.select(*_MOVEMENT, or_zero("balance").alias("opening"), "last_id"))
 
 
 def stream_threshold_crossings(
@@ -91,17 +127,17 @@ def stream_threshold_crossings(
 ) -> DataFrame:
     """Add an event to a stored outbox whenever a position drops below its threshold.
 
-    A position fires again only after it has recovered. The batches must follow id order; a
-    position's balance and last id are then all the state needed, and an id that is not beyond
-    that one is a repeat.
+    A position fires again only after it has recovered. All movements that are waiting are applied
+    in id order. An event cannot be taken back, so a movement that arrives after a higher id of its
+    position was applied counts from then on, and is listed in ``out_of_order_movements``.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    tables, store = open_for_update(spark, source, target)
     thresholds = active_products(tables.products).select(
         F.col("id").alias("product_id"), F.col("low_stock_threshold").alias("threshold")
     )
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        fresh = materialize(_not_yet_applied(batch.distinct(), store))
+    def changes(movements: DataFrame) -> dict[str, Change]:
+        fresh = _with_opening(movements, store)
         moved = scan(fresh, POSITION, ["id"], moved=running_sum(change()))
         balance, threshold = F.col("opening") + F.col("moved"), F.col("threshold")
         events = (
@@ -112,10 +148,15 @@ def stream_threshold_crossings(
             .select("transaction_id", *POSITION, "created_at", "balance", "threshold")
         )
         closing = fresh.groupBy(*POSITION).agg(
-            (F.max("opening") + F.sum(change())).alias("balance"), F.max("id").alias("last_id")
+            (F.max("opening") + F.sum(change())).alias("balance"),
+            F.max(F.greatest("id", "last_id")).alias("last_id"),
         )
-        return {CROSSINGS: append(events), CROSSING_BALANCES: upsert(closing, POSITION)}
+        return {
+            CROSSINGS: append(events),
+            CROSSING_BALANCES: upsert(closing, POSITION),
+            OUT_OF_ORDER: append(fresh.where(F.col("id") < F.col("last_id"))[_MOVEMENT]),
+        }
 
-    stream = Stream(CROSSINGS, store, lambda rows: rows[_MOVEMENT], changes, drops_repeats=False)
+    stream = Stream(CROSSINGS, store, lambda rows: rows[_MOVEMENT], changes, in_id_order=True)
     stream.run(tables, feed)
     return store.read(CROSSINGS)

@@ -6,15 +6,17 @@ committed together with the record of its rows, so they come back as repeats lik
 No stream has a watermark on event time: movements arrive weeks late, and every one of them counts.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from math import ceil
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.operators.loads import DEFAULT_LOADS, split_into_loads, unseen
 from tallyhouse.schema import LEDGER
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, temporary_steps
 from tallyhouse.sources.store import Change, Store, append
 from tallyhouse.sources.tables import READABLE, Tables
@@ -37,10 +39,10 @@ class Feed:
     # An interval such as "1 minute" keeps the stream running. Without one, it stops once it has
     # worked off the files that are there.
     every: str | None = None
-    # The longest time, such as "60 days", after which the sender may deliver a row again. A stream
-    # that keeps ids in Spark's state forgets them after it. Without it, it never does.
-    repeats_within: str | None = None
+    # A larger backlog is applied in several commits. That never changes a result.
     batch_bytes: int = 64 * 2**30
+    # After this long without a batch, a running stream that has a clock reads it all the same.
+    idle_seconds: float = 60
     loads: int = DEFAULT_LOADS
 
     def __post_init__(self):
@@ -48,24 +50,6 @@ class Feed:
             raise ValueError("a stream that keeps running needs a folder to follow")
 
 
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Size a starting stream to the cluster, unless the session has its own number of partitions.
-
-    Every batch commits every partition of a stream's state, and adaptive execution cannot merge
-    them. Spark's default of 200 is too many for a small cluster and too few for a large one.
-    """
-    key = "spark.sql.shuffle.partitions"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class Stream:
     """A streaming job: a streaming plan, and what each batch of its output does to a store."""
@@ -75,52 +59,83 @@ class Stream:
     plan: Callable[[DataFrame], DataFrame]
     changes: Callable[[DataFrame], Mapping[str, Change]]
     table: str = LEDGER
-    output_mode: str = "append"
     # Whether ``changes`` gets each movement only once. The ids taken so far are then kept in a
     # table of the store, which costs the executors no memory however long the stream runs.
     drops_repeats: bool = True
+    # Whether the rows that are waiting have to be applied by id, whatever files they are in.
+    in_id_order: bool = False
+    # Whether the result changes with the time, even if nothing arrives.
+    has_clock: bool = False
+    # What ``changes`` puts in here is committed with its tables, as the store's progress.
+    notes: dict = field(default_factory=dict)
+    _turn: Lock = field(default_factory=Lock)
 
     def run(self, tables: Tables, feed: Feed) -> None:
+        load_before = self.store.load
         if feed.folder:
-            self._follow(feed.folder, feed.every, feed.batch_bytes)
+            self._follow(feed.folder, feed)
         else:
-            self._replay(tables[self.table], feed.loads)
-        if self.name not in self.store.progress:
-            # Nothing has arrived yet; readers should find empty tables all the same.
-            nothing = self.store.spark.read.schema(READABLE[self.table].struct).parquet()
-            self._apply(self.plan(nothing), number=-1)
+            self._replay(tables[self.table], feed)
+        # If nothing has ever arrived, readers should find empty tables all the same.
+        if self.name not in self.store.progress or self.has_clock and self.store.load == load_before:
+            self._apply_nothing()
 
-    def _replay(self, history: DataFrame, loads: int) -> None:
+    @property
+    def _id(self) -> str:
+        return READABLE[self.table].columns[0]
+
+    def _replay(self, history: DataFrame, feed: Feed) -> None:
         folder = f"{self.store.root}/replayed/{self.name}"
-        for _, delivery in split_into_loads(history, READABLE[self.table].columns[0], loads):
+        for _, delivery in split_into_loads(history, self._id, feed.loads):
             delivery.write.mode("append").parquet(folder)
-            # A delivery's files are in no order among themselves, so they make one batch.
-            self._follow(folder, every=None, batch_bytes=None)
+            self._follow(folder, feed)
+
+    def _follow(self, folder: str, feed: Feed) -> None:
+        def apply_by_id(waiting: DataFrame, number: int) -> None:
+            with temporary_steps(self.store.spark):
+                for load in self._by_id(materialize(waiting), feed.batch_bytes):
+                    self._apply(load, number)
 
-    def _follow(self, folder: str, every: str | None, batch_bytes: int | None) -> None:
         reader = self.store.spark.readStream.schema(READABLE[self.table].struct)
-        if batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        if not self.in_id_order:
+            reader = reader.option("maxBytesPerTrigger", feed.batch_bytes)
+        query = (
             self.plan(reader.parquet(str(folder)))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
-            .foreachBatch(self._apply)
-            .trigger(**trigger)
+            .writeStream.option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
+            .foreachBatch(apply_by_id if self.in_id_order else self._apply)
+            .trigger(**({"processingTime": feed.every} if feed.every else {"availableNow": True}))
+            .start()
         )
-        has_state = self.output_mode == "update"
-        with _one_partition_per_core(self.store.spark) if has_state else nullcontext():
-            query = writer.start()
-        query.awaitTermination()
+        try:
+            load_before = self.store.load
+            while not query.awaitTermination(feed.idle_seconds):
+                if self.has_clock and feed.every and self.store.load == load_before:
+                    self._apply_nothing()
+                load_before = self.store.load
+        finally:
+            query.stop()
+
+    def _by_id(self, landed: DataFrame, batch_bytes: int) -> list[DataFrame]:
+        """Cut a backlog into ranges of ids, which need not be smaller than its files."""
+        paths = landed.inputFiles()
+        size = files.total_size(self.store.spark, paths[0].rpartition("/")[0])
+        loads = min(ceil(size / batch_bytes), len(paths))
+        ranges = split_into_loads(landed, self._id, loads) if loads > 1 else []
+        return [rows for _, rows in ranges] or [landed]
+
+    def _apply_nothing(self) -> None:
+        nothing = self.store.spark.read.schema(READABLE[self.table].struct).parquet()
+        self._apply(self.plan(nothing), self.store.progress.get(self.name, -1))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with temporary_steps(self.store.spark):
-            self.store.commit(self._changes(batch), **{self.name: number})
+        with self._turn, temporary_steps(self.store.spark):
+            changes = self._changes(batch)
+            self.store.commit(changes, **self.notes, **{self.name: number})
 
     def _changes(self, batch: DataFrame) -> Mapping[str, Change]:
         if not self.drops_repeats:
             return self.changes(batch)
-        taken, new = f"{self.name}_ids", batch.distinct()
-        new = materialize(unseen(new, self.store.read(taken)) if taken in self.store else new)
-        return {**self.changes(new), taken: append(new.select("id"))}
+        taken = f"{self.name}_ids"
+        new = unseen(batch, self.store.read(taken)) if taken in self.store else batch
+        new = materialize(new.distinct())
+        return {**self.changes(new), taken: append(new.select("id").sort("id"))}

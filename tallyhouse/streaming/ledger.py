@@ -1,23 +1,33 @@
 """Landing the movement feed, and the balances and sales totals that follow from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import amount, or_zero
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.loads import unseen
 from tallyhouse.plans.movements import (
     POSITION,
     change,
+    distinct_movements,
     is_dated,
     is_type,
     units_in,
     units_out,
-    with_unique_ids,
 )
 from tallyhouse.schema import LEDGER, MOVEMENT_DATE
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Change, Store, append, upsert
-from tallyhouse.sources.tables import Source, open_tables
+from tallyhouse.sources.store import Change, Store, append, extend, upsert
+from tallyhouse.sources.tables import (
+    Source,
+    has_unique_ids,
+    open_for_update,
+    open_tables,
+    table_change,
+    with_unique_ids,
+)
 from tallyhouse.streaming.feed import Feed, Stream
 
 UNDATED_MOVEMENTS = "undated_movements"
@@ -31,20 +41,34 @@ def stream_ingest_ledger(
     """Land the at-least-once movement feed in a ledger that holds each movement exactly once.
 
     Movements are filed under their own day, however late they come, and are never changed.
-    Undated ones go to ``undated_movements``. Returns what is stored, by day.
+    Undated ones go to ``undated_movements``. If the folder ``target`` already has a ledger, stored
+    or as the source's extract, only what that lacks is added. Returns what the folder holds, by day.
     """
-    store = Store(spark, target)
-
-    def changes(movements: DataFrame) -> dict[str, Change]:
-        dated = movements.where(is_dated()).withColumn(MOVEMENT_DATE, F.to_date("created_at"))
+    tables, store = open_tables(spark, source), Store(spark, target)
+    in_place = tables.folder == store.root
+    # A replay copies the source's whole ledger. Any other feed only adds to that.
+    add = extend if feed.folder or in_place else append
+
+    def held() -> list[DataFrame]:
+        own = (tables if in_place else open_tables(spark, {})).updated_by(store)
+        return [own[name] for name in (LEDGER, UNDATED_MOVEMENTS) if name in own]
+
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        if earlier := held():
+            batch = unseen(batch, union_all(earlier))
+        new = materialize(batch.distinct())
+        dated = new.where(is_dated())
+        if LEDGER not in store or has_unique_ids(earlier[0]):
+            dated = with_unique_ids(dated)
         return {
-            LEDGER: append(with_unique_ids(dated), day=MOVEMENT_DATE),
-            UNDATED_MOVEMENTS: append(movements.where(~is_dated())),
+            LEDGER: table_change(add, LEDGER, dated),
+            UNDATED_MOVEMENTS: append(new.where(~is_dated())),
         }
 
-    Stream("ingested", store, lambda rows: rows, changes).run(open_tables(spark, source), feed)
+    Stream("ingested", store, lambda rows: rows, changes, drops_repeats=False).run(tables, feed)
+    day = F.to_date("created_at").alias(MOVEMENT_DATE)
     return (
-        union_all([store.read(LEDGER), store.read(UNDATED_MOVEMENTS)])
+        union_all(distinct_movements(rows, day) for rows in held())
         .groupBy(MOVEMENT_DATE)
         .agg(
             F.count("*").alias("movements"),
@@ -56,22 +80,16 @@ def stream_ingest_ledger(
     )
 
 
-def _without_repeats(movements: DataFrame, within: str | None) -> DataFrame:
-    """Drop repeated movements in Spark's state, ahead of a streaming aggregation.
-
-    This operator combines nothing before its shuffle. So it runs twice, first per input partition,
-    and a movement that was sent a million times reaches its last task only once from each.
-    """
-    movements = movements.withColumn("lane", F.spark_partition_id())
-    if within is None or not movements.isStreaming:
-        return movements.dropDuplicates(["id", "lane"]).dropDuplicates(["id"])
-    # The watermark is on the time of arrival, so it expires ids but never finds a row late.
-    return (
-        movements.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", within)
-        .dropDuplicatesWithinWatermark(["id", "lane"])
-        .dropDuplicatesWithinWatermark(["id"])
-    )
+def _added_to_stored(
+    added: DataFrame, store: Store, table: str, key: list[str], totals: Sequence[Column]
+) -> dict[str, Change]:
+    """Fold a batch's rows into a table of ``totals``, reading and writing only their keys."""
+    added = added.groupBy(*key).agg(*totals)
+    if table in store:
+        added = materialize(added)
+        earlier = store.read(table, keys_of=added.select(*key))
+        added = union_all([added, earlier]).groupBy(*key).agg(*totals)
+    return {table: upsert(added, key)}
 
 
 def stream_stock_balances(
@@ -79,33 +97,29 @@ def stream_stock_balances(
 ) -> DataFrame:
     """Keep a live table of each position's balance and latest movement.
 
-    A late movement changes the balance but does not displace a newer one. The totals live in
-    Spark's state, so a batch reads nothing back and writes only the positions that it changed.
+    A late movement changes the balance but does not displace a newer one.
     """
-    store = Store(spark, target)
+    store, latest = Store(spark, target), F.max(F.struct("last_at", "last_id", "last_type"))
+    totals = [
+        F.sum("balance").alias("balance"),
+        F.sum("movements").alias("movements"),
+        *[latest[name].alias(name) for name in ("last_id", "last_type", "last_at")],
+    ]
 
     def plan(movements: DataFrame) -> DataFrame:
-        movement = F.struct(
-            F.col("created_at").alias("last_at"),
-            F.col("id").alias("last_id"),
+        return movements.select(
+            "id",
+            *POSITION,
+            change().alias("balance"),
             F.col("transaction_type").alias("last_type"),
-        )
-        return (
-            movements.select("id", *POSITION, "quantity_change", movement.alias("movement"))
-            .transform(_without_repeats, feed.repeats_within)
-            .groupBy(*POSITION)
-            .agg(
-                F.sum(change()).alias("balance"),
-                F.count("*").alias("movements"),
-                *[F.max("movement")[x].alias(x) for x in ("last_id", "last_type", "last_at")],
-            )
+            F.col("created_at").alias("last_at"),
         )
 
-    def changes(changed: DataFrame) -> dict[str, Change]:
-        return {STOCK_BALANCES: upsert(changed, POSITION)}
+    def changes(movements: DataFrame) -> dict[str, Change]:
+        single = movements.withColumns({"movements": F.lit(1), "last_id": F.col("id")})
+        return _added_to_stored(single, store, STOCK_BALANCES, POSITION, totals)
 
-    stream = Stream(STOCK_BALANCES, store, plan, changes, output_mode="update", drops_repeats=False)
-    stream.run(open_tables(spark, source), feed)
+    Stream(STOCK_BALANCES, store, plan, changes).run(open_tables(spark, source), feed)
     return store.read(STOCK_BALANCES)
 
 
@@ -122,16 +136,14 @@ def stream_sales_windows(
     A batch is summed per position and day before it is priced and spread over the windows, so a
     best-seller weighs no more than any other product. Only the changed windows are written.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    tables, store = open_for_update(spark, source, target)
     prices = tables.products.select(F.col("id").alias("product_id"), "price")
     key = ["warehouse_id", "window_start"]
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(
-            F.sum("sale_rows").alias("sale_rows"),
-            F.sum("net_units").alias("net_units"),
-            amount(or_zero(F.sum("revenue"))).alias("revenue"),
-        )
+    totals = [
+        F.sum("sale_rows").alias("sale_rows"),
+        F.sum("net_units").alias("net_units"),
+        amount(or_zero(F.sum("revenue"))).alias("revenue"),
+    ]
 
     def plan(movements: DataFrame) -> DataFrame:
         day = F.to_date("created_at").cast("timestamp_ntz").alias("day")
@@ -139,18 +151,14 @@ def stream_sales_windows(
         return sales.select("id", *POSITION, "quantity_change", day)
 
     def changes(sales: DataFrame) -> dict[str, Change]:
-        added = totals(
+        added = (
             sales.groupBy(*POSITION, "day")
             .agg(F.count("*").alias("sale_rows"), F.sum(-change()).alias("net_units"))
             .join(prices, "product_id", "left")
             .withColumn("revenue", F.col("net_units") * F.col("price"))
             .withColumn("window_start", F.window("day", f"{days} days", "1 day")["start"])
         )
-        if SALES_WINDOWS in store:
-            added = materialize(added)
-            earlier = store.read(SALES_WINDOWS).join(added, key, "left_semi")
-            added = totals(union_all([added, earlier]))
-        return {SALES_WINDOWS: upsert(added, key)}
+        return _added_to_stored(added, store, SALES_WINDOWS, key, totals)
 
     Stream(SALES_WINDOWS, store, plan, changes).run(tables, feed)
     return store.read(SALES_WINDOWS)

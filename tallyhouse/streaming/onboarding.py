@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import AS_OF
-from tallyhouse.plans.onboarding.creation import RECEIPTS, onboarding_changes, unanswered_requests
+from tallyhouse.plans.onboarding.creation import RECEIPTS, Onboarding
 from tallyhouse.schema import REQUEST_LOG
 from tallyhouse.sources.store import Change, Store
 from tallyhouse.sources.tables import Source, open_tables
@@ -24,18 +24,18 @@ def stream_create_products(
 ) -> DataFrame:
     """Onboard products from the request stream, with the same receipts as one bulk run.
 
-    The batches must follow ``request_id`` order. A request that is delivered again keeps its one
-    receipt. ``as_of`` can be a clock, which is then read for every batch.
+    All requests that are waiting are served in ``request_id`` order. One that is delivered again
+    keeps its one receipt. ``as_of`` can be a clock, which is then read for every batch.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
+    onboarding = Onboarding(tables, store, sku_scope)
 
     def plan(log: DataFrame) -> DataFrame:
         return log.where(F.col("http_method") == "POST").select("request_id", "http_method", "body")
 
     def changes(log: DataFrame) -> dict[str, Change]:
-        requests = unanswered_requests(log, store)
-        return onboarding_changes(requests, tables, store, read_clock(as_of), sku_scope)
+        return onboarding.changes(log, read_clock(as_of))
 
-    stream = Stream("create_products", store, plan, changes, REQUEST_LOG.name, drops_repeats=False)
-    stream.run(tables, feed)
+    options = {"table": REQUEST_LOG.name, "drops_repeats": False, "in_id_order": True}
+    Stream("create_products", store, plan, changes, **options).run(tables, feed)
     return store.read(RECEIPTS)

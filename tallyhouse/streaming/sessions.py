@@ -53,10 +53,11 @@ def _sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
     return _combine(spans, F.session_window("started_at", reach))
 
 
-def _within_reach(stored: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
+def _within_reach(store: Store, spans: DataFrame, gap_minutes: int) -> DataFrame:
     """The stored sessions that end late enough to touch a new span of their operator."""
     since = F.min("started_at") - F.make_dt_interval(mins=F.lit(gap_minutes))
-    recent = stored.where(F.col("ended_at") >= time_of(spans, since))
+    is_recent = F.col("ended_at") >= time_of(spans, since)
+    recent = store.read(SESSIONS, keys_of=spans.select(*_OPERATOR), where=is_recent)
     active = spans.groupBy(*_OPERATOR).agg(since.alias("since"))
     touched = lookup(recent, active, _OPERATOR).where(F.col("ended_at") >= F.col("since"))
     return touched.drop("since")
@@ -86,7 +87,7 @@ def stream_operator_sessions(
         if SESSIONS not in store:
             return {SESSIONS: upsert(_sessions(spans, gap_minutes), _KEY)}
         spans = materialize(spans)
-        in_reach = materialize(_within_reach(store.read(SESSIONS), spans, gap_minutes))
+        in_reach = materialize(_within_reach(store, spans, gap_minutes))
         merged = _sessions(union_all([spans, in_reach]), gap_minutes)
         changed = merged.join(in_reach, [*_KEY, "movements"], "left_anti")
         return {SESSIONS: upsert(changed, _KEY, deleted=in_reach.join(merged, _KEY, "left_anti"))}

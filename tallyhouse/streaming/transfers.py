@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import AS_OF, instant
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.loads import time_of
 from tallyhouse.operators.ordered import Ordering, latest, running_sum
 from tallyhouse.plans.movements import change, is_dated, is_type
@@ -18,6 +18,7 @@ from tallyhouse.streaming.feed import Clock, Feed, Stream, read_clock
 TRANSFER_LEGS = "transfer_legs"
 TRANSFER_STATES = "transfer_states"
 
+_JUDGED_AT = "transfers_judged_at"
 _TRANSFER = ["product_id", "reference_id"]
 # The order of events at the same instant, which makes both ends of the period count.
 _SENT, _ARRIVED, _DUE = range(3)
@@ -67,13 +68,15 @@ def _state(now: datetime) -> Column:
 
 def _revised(new_legs: DataFrame, store: Store, allowed: timedelta, now: datetime) -> DataFrame:
     """The transfers that the new legs touch, and those whose deadline has passed meanwhile."""
-    touched = new_legs.select(*_TRANSFER).distinct()
     # A transfer that was due before the oldest new leg cannot be affected by it.
-    since = time_of(new_legs, F.min("created_at") - F.lit(allowed))
-    in_reach = store.read(TRANSFER_LEGS).where(F.col("created_at") >= since)
-    earlier_legs = lookup(in_reach, touched, _TRANSFER, "left_semi")
+    in_reach = F.col("created_at") >= time_of(new_legs, F.min("created_at") - F.lit(allowed))
+    earlier_legs = store.read(TRANSFER_LEGS, keys_of=new_legs.select(*_TRANSFER), where=in_reach)
     rematched = _arrivals(materialize(union_all([new_legs, earlier_legs])), allowed)
-    lapsed = store.read(TRANSFER_STATES).where(F.col("state") != _state(now))
+    before = datetime.fromisoformat(store.progress[_JUDGED_AT])
+    if now == before:
+        return rematched
+    fell_due = F.col("deadline").between(instant(before), instant(now))
+    lapsed = store.read(TRANSFER_STATES, where=fell_due).where(F.col("state") != _state(now))
     return union_all([rematched, lapsed.join(rematched, "transaction_id", "left_anti")])
 
 
@@ -91,7 +94,7 @@ def stream_overdue_transfers(
     An arrival serves every outgoing leg of its product and ``reference_id`` in whose period it
     falls. ``as_of`` can be a clock, which is then read for every batch.
     """
-    store, allowed = Store(spark, target), timedelta(days=days)
+    store, allowed, notes = Store(spark, target), timedelta(days=days), {}
 
     def plan(movements: DataFrame) -> DataFrame:
         can_arrive = is_type("transfer_in") & F.col("reference_id").isNotNull()
@@ -100,10 +103,15 @@ def stream_overdue_transfers(
 
     def changes(legs: DataFrame) -> dict[str, Change]:
         now = read_clock(as_of)
+        notes[_JUDGED_AT] = now.isoformat()
         is_first = TRANSFER_LEGS not in store
         transfers = _arrivals(legs, allowed) if is_first else _revised(legs, store, allowed, now)
         states = transfers.withColumn("state", _state(now))
-        return {TRANSFER_LEGS: append(legs), TRANSFER_STATES: upsert(states, ["transaction_id"])}
+        return {
+            TRANSFER_LEGS: append(legs.sortWithinPartitions(*_TRANSFER)),
+            TRANSFER_STATES: upsert(states, ["transaction_id"]),
+        }
 
-    Stream(TRANSFER_STATES, store, plan, changes).run(open_tables(spark, source), feed)
+    stream = Stream(TRANSFER_STATES, store, plan, changes, has_clock=callable(as_of), notes=notes)
+    stream.run(open_tables(spark, source), feed)
     return store.read(TRANSFER_STATES).drop("deadline")

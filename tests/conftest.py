@@ -1,9 +1,12 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.ordered import MIN_SLICE_ROWS
+from tallyhouse.schema import LEDGER
 from tallyhouse.session import build_session
+from tallyhouse.streaming.feed import Feed
 from tests.messy import messy_tables
-from tests.support import settings, write_tables
+from tests.support import arrow_table, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +55,17 @@ def extracts(tmp_path_factory):
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """Put rows into a feed folder as one more file, and return that feed."""
+    folder = tmp_path / "feed"
+    folder.mkdir()
+
+    def add(rows, table=LEDGER, **options):
+        name = f"delivery-{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(table, rows), folder / name)
+        return Feed(str(folder), **options)
+
+    return add

@@ -5,7 +5,8 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import count
 
-from tests.support import read_rows
+from tallyhouse.statements import statement
+from tests.support import read_rows, run_sql
 
 FIELDS = ("missing", "name", "sku", "price", "price_positive", "warehouse_id", "initial_quantity")
 NUMBER = re.compile(r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)", re.ASCII)
@@ -81,12 +82,17 @@ def _objections(request, company, is_taken):
     yield True, 201, "Product created successfully"
 
 
+def _unused_ids(folder, table):
+    pointers = f"({statement('all_foreign_keys')}) keys (child, id, name, parent, parent_id)"
+    ids = f"SELECT id FROM {table} UNION SELECT parent_id FROM {pointers} WHERE parent = '{table}'"
+    return count(max(run_sql(folder, ids)["id"].to_pylist()) + 1)
+
+
 def served_requests(folder, per_company=False):
     """Every request's receipt and conflicts, and for a created product what is stored."""
     tenants = {row["id"]: row["company_id"] for row in read_rows(folder, "warehouses")}
     products = sorted(read_rows(folder, "products"), key=lambda row: -row["id"])
-    product_ids = count(products[0]["id"] + 1)
-    stock_ids = count(max(row["id"] for row in read_rows(folder, "inventory")) + 1)
+    product_ids, stock_ids = _unused_ids(folder, "products"), _unused_ids(folder, "inventory")
     holders = {
         (per_company and row["company_id"], row["sku"]): {"conflict_product_id": row["id"]}
         for row in products

@@ -1,14 +1,16 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +26,8 @@ from tallyhouse.sources.tables import READABLE
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("needs TEST_DATA_DIR, the folder with the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -121,6 +125,39 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | list[dict]) -> None
         assert all(_same(row[name], wanted[name]) for name in row), f"{row} instead of {wanted}"
 
 
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list[dict]]:
+    """Fill a list with the metrics of every task that ends inside the block, from an event log."""
+    context, tasks = spark.sparkContext._jsc.sc(), []
+    with TemporaryDirectory() as folder:
+        options = context.getConf()
+        for option in ("compress", "rolling.enabled"):
+            options.set(f"spark.eventLog.{option}", "false")
+        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", context.applicationAttemptId(), spark._jvm.java.net.URI(folder), options
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_text().splitlines():
+            if line.startswith('{"Event":"SparkListenerTaskEnd"'):
+                tasks.append(json.loads(line).get("Task Metrics"))
+        tasks[:] = filter(None, tasks)
+
+
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def rows_shuffled(tasks: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, object]):
     before = {key: spark.conf.get(key, None) for key in changed}

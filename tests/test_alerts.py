@@ -7,8 +7,9 @@ import pytest
 
 from tallyhouse.plans.alerts.history import merge_alert_state
 from tallyhouse.plans.alerts.low_stock import low_stock_alerts
-from tallyhouse.plans.alerts.report import export_alert_pages, low_stock_report
+from tallyhouse.plans.alerts.report import export_alert_pages, export_folder, low_stock_report
 from tallyhouse.plans.alerts.requests import answer_alert_requests
+from tallyhouse.sources.store import Store
 from tallyhouse.statements import statement
 from tests.support import numbered, read_rows, records, run_sql, values, write_tables
 
@@ -168,6 +169,7 @@ def test_export_round_trips_and_a_rerun_leaves_no_stale_page(spark, messy, targe
         rows = records(exported.orderBy("company_id", "page"))
         pages = list(expected_pages(messy, per_page))
         assert [json.loads(row["document"]) for row in rows] == pages
+        assert spark.read.json(export_folder(Store(spark, target))).count() == len(pages)
         for row, page in zip(rows, pages):
             assert row["product_ids"] == [alert["product_id"] for alert in page["alerts"]]
             assert row["without_supplier"] == sum(not a["supplier"] for a in page["alerts"])

@@ -78,7 +78,8 @@ def test_a_load_sorts_every_row_and_its_result_is_clean(spark, messy, target):
     store = Store(spark, target)
     loaded = [entry for entry in classified if entry[1] == "loaded"]
     for name in TABLES:
-        assert_same_rows(store.read(name), [row for table, _, row in loaded if table == name])
+        rows = [row for table, _, row in loaded if table == name]
+        assert_same_rows(store.read(name).drop("movement_date"), rows)
     set_aside = records(store.read(QUARANTINE))
     assert {(r["table_name"], r["row_id"], r["reason"]): r["row_count"] for r in set_aside} == (
         Counter((table, row["id"], why) for table, why, row in classified if why != "loaded")

@@ -216,3 +216,29 @@ def test_planted_errors_stand_out(spark, extracts):
     rows = values(scored, "transaction_id", "unusual", "score")
     assert [movement for movement, unusual, _ in rows if unusual] == [1, 2]
     assert len(rows) == len(ledger) and all(0 <= score < math.inf for *_, score in rows)
+
+
+def test_a_label_that_is_fourth_for_each_word_can_win(spark, extracts):
+    # Three labels know only "red" and three only "bolt", four times each. The last knows both.
+    uses = [(word, label) for word, first in (("red", 1), ("bolt", 4)) for label in range(first, first + 3)]
+    uses = uses * 4 + [("red", 7), ("bolt", 7)] * 3
+    folder = extracts(
+        product_categories=numbered("name", *"abcdefg"),
+        products=numbered(
+            "name category_id created_at",
+            *[(*use, datetime(2024, 1, 1)) for use in uses],
+            ("red bolt", None, None),
+        ),
+    )
+    suggested = values(suggest_categories(spark, folder), "suggested_label", "confidence")
+    assert suggested == [("g", pytest.approx(2 * 9 / (2 * 9 + 6 * 16)))]
+
+
+def test_the_forecast_learns_from_all_history(spark, extracts):
+    def sales(product, weeks):
+        return [(product, 1, "sale", -7, None, START - timedelta(weeks=week)) for week in weeks]
+
+    rows = sales(1, range(1, 41)) + sales(2, range(1, 41)) + sales(2, [30])
+    forecast = forecast_demand(spark, extracts(inventory_transactions=numbered(MOVEMENT, *rows)))
+    (_, steady), (_, other) = values(forecast.groupBy("product_id").sum("forecast_units"))
+    assert steady == pytest.approx(14) and other != pytest.approx(14)

@@ -158,7 +158,7 @@ def test_an_unknown_scope_is_refused(spark, messy):
 
 def test_a_stopped_backlog_goes_on_without_ghosts_or_doubles(spark, messy, target):
     with stop_at_commit(3):
-        store_onboarded_products(spark, messy, target=target, loads=2, rehearse_stop_in=None)
+        store_onboarded_products(spark, messy, target=target, loads=2)
     halfway = Store(spark, target)
     old = {name: read_rows(messy, name) for name in ("products", "inventory")}
     added = {halfway.read(name).count() - len(rows) for name, rows in old.items()}
@@ -178,3 +178,17 @@ def test_a_stopped_backlog_goes_on_without_ghosts_or_doubles(spark, messy, targe
     assert_same_rows(stored, created)
     for name, rows in old.items():
         assert_same_rows(Store(spark, target).read(name).where(f"id <= {len(rows)}"), rows)
+
+
+def test_one_receipt_and_one_stock_row_whatever_lies_in_the_target(spark, extracts, target):
+    folder = extracts(
+        warehouses=numbered("company_id", [1]),
+        products=numbered("sku", ["OLD"]),
+        # The second stock row points at the id that comes next.
+        inventory=numbered("product_id warehouse_id", (1, 1), (2, 1)),
+        api_requests=posts(json.dumps({"name": "N", "sku": "NEW", "price": 1, "warehouse_id": 1})),
+    )
+    create_products(spark, folder, target=target)
+    stored = store_onboarded_products(spark, folder, target=target)
+    assert values(stored, "sku", "product_id", "inventory_id") == [("NEW", 3, 3)]
+    assert values(Store(spark, target).read("receipts"), "request_id", "status") == [(1, 201)]

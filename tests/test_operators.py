@@ -1,6 +1,7 @@
 """The general operators against brute force, on shapes that would hurt a naive plan."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations, groupby, pairwise
@@ -21,7 +22,7 @@ from tallyhouse.operators.ordered import (
 )
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.sources.scratch import materialize
-from tests.support import frame, values
+from tests.support import frame, settings, values
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -68,7 +69,7 @@ def test_only_hot_keys_are_sliced_and_evenly(spark):
 
 def test_new_ids_continue_each_table(spark, tiny_slices):
     rows = spark.range(50).select((-F.col("id")).alias("turn")).repartition(3)
-    numbered = assign_ids(rows, ["turn"], a=spark.range(2**40, 2**40 + 1), b=spark.range(0))
+    numbered = assign_ids(rows, ["turn"], a=2**40, b=0)
     assert values(numbered) == [(n - 50, 2**40 + n, n) for n in range(1, 51)]
 
 
@@ -81,6 +82,17 @@ def test_loads_cover_every_row_once_in_id_order(spark):
     assert split_into_loads(table, "id", 4, after=ids[-1]) == []
 
 
+def test_a_key_that_multiplies_is_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 10)
+    left = spark.range(600).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        joined = joins.fan_out_join(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+        rows = values(joined)
+    assert [row[:3] for row in rows] == values(left.join(right, "key"))
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 5
+
+
 def test_a_tiled_join_equals_a_join(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     rows = [(1, 30, n) for n in range(30)] + [(2, 1, 0)]

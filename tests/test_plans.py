@@ -10,12 +10,13 @@ from tallyhouse.functions.times import AS_OF
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.alerts.low_stock import attach_supplier, open_alerts, scope_tables
 from tallyhouse.plans.alerts.views import recent_sales
+from tallyhouse.plans.integrity.audits import audit_foreign_keys
 from tallyhouse.plans.onboarding.parsing import parse_product_requests
 from tallyhouse.plans.stock.stocktake import stocktake_plan
 from tallyhouse.sources.tables import open_tables
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.ledger import stream_ingest_ledger
-from tests.support import numbered, settings, values
+from tests.support import numbered, recorded_tasks, rows_shuffled, settings, values
 
 
 def plan_of(rows, capsys):
@@ -83,3 +84,21 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark, capsys):
             joined = join(rows, totals, "key")
             joined.toArrow()
             assert ("skew=true" in plan_of(joined, capsys)) == is_split
+
+
+def test_the_foreign_key_audit_never_shuffles_the_ledger(spark, extracts):
+    size = 20_000
+    folder = extracts(
+        warehouses=numbered("name", ["Only"]),
+        products=numbered("name", ["Only"]),
+        inventory=numbered("product_id warehouse_id", (1, 1)),
+        inventory_transactions=numbered(
+            "inventory_id product_id warehouse_id", (1, 9, 1), *[(1, 1, 1)] * size
+        ),
+    )
+    with recorded_tasks(spark) as tasks:
+        # The parents are too large to broadcast; only the few missing ids are not.
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            audit = audit_foreign_keys(spark, folder)
+        assert values(audit, "row_id", "column_name") == [(1, "product_id")]
+    assert rows_shuffled(tasks) < size / 100

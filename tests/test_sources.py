@@ -51,7 +51,7 @@ def test_a_second_writer_is_refused(spark, target):
 
 
 def test_upserts_keep_the_newest_version_and_are_compacted(spark, target, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(stores, "MERGE_AT", 2)
     store, expected = Store(spark, target), {}
     for load in range(5):
         rows = [(None, f"v{load}"), (load, "new")]
@@ -64,13 +64,23 @@ def test_upserts_keep_the_newest_version_and_are_compacted(spark, target, monkey
         assert len(store.folders("table")) <= 2
 
 
+def test_many_loads_leave_few_folders(spark, target, monkeypatch):
+    monkeypatch.setattr(stores, "MERGE_AT", 2)
+    store, rows = Store(spark, target), [(key, date(2025, 1, 1)) for key in range(8)]
+    for row in rows:
+        load = frame(spark, "key int, day date", [row])
+        store.commit({"log": append(load), "daily": append(load, "day")})
+        assert len(store.folders("log")) <= 3 and len(store.folders("daily")) <= 2
+    assert values(store.read("log")) == values(store.read("daily")) == rows
+
+
 def test_additions_are_seen_once_when_source_and_target_are_one_folder(spark, extracts):
     folder = extracts(companies=numbered("name", ["Extracted"]))
     store = Store(spark, folder)
     added = apply_defaults(frame(spark, "id bigint, name string", [(2, "Added")]), "companies")
     store.commit({"companies": extend(added)})
     tables = open_tables(spark, folder)
-    for seen in (tables, tables.updated_by(store, "companies")):
+    for seen in (tables, tables.updated_by(store)):
         assert values(seen.companies, "id", "name") == [(1, "Extracted"), (2, "Added")]
 
 
@@ -112,10 +122,11 @@ def test_temporary_steps_remove_only_their_own_folders(spark):
         return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
 
     outside = materialize(spark.range(3))
-    with temporary_steps(spark):
+    with temporary_steps(spark) as keep:
         inside = materialize(outside)
+        kept = keep(inside)
         assert is_there(inside)
-    assert is_there(outside) and not is_there(inside)
+    assert is_there(outside) and is_there(kept) and not is_there(inside)
 
 
 def test_a_cluster_never_gets_a_local_folder():
@@ -171,17 +182,17 @@ def test_an_extract_copies_the_database_and_then_only_what_is_new(spark, messy,
 
     tables = open_tables(spark, messy)
     ids = sorted({row["id"] for row in read_rows(messy, LEDGER)})
-    # One movement commits after others that have higher ids.
-    early = f"id <= {ids[600]} AND id <> {ids[598]}"
+    # Two movements commit after others that have higher ids, one of them after all others.
+    early = f"id <= {ids[600]} AND id NOT IN ({ids[0]}, {ids[598]})"
     for name in TABLES:
-        insert(tables[name].where(early), name)
+        insert(tables[name].where(early if name == LEDGER else "true"), name)
     database = Database(spark, url, connections=2)
     extract_from_database(spark, database, target=target)
     insert(tables.ledger.where(f"NOT ({early})"), LEDGER)
-    contents = extract_from_database(spark, database, target=target, overlap=30)
+    contents = extract_from_database(spark, database, target=target)
 
     store = Store(spark, target)
     for name in TABLES:
-        assert_same_rows(store.read(name), tables[name].toArrow())
+        assert_same_rows(store.read(name).drop("movement_date"), tables[name].toArrow())
     late_rows = tables.ledger.where(f"NOT ({early})").count()
     assert (LEDGER, tables.ledger.count(), late_rows, ids[-1]) in values(contents)

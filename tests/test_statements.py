@@ -1,10 +1,15 @@
 """Every job that SQL can state returns what its statement returns, types included."""
 
+import math
+
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators import joins
+from tallyhouse.plans.alerts import requests
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.statements import has_statement, statement
-from tests.support import assert_same_rows, run_sql, sample_folder
+from tests.support import assert_same_rows, run_sql, sample_folder, values
 
 STATED = [name for name in JOBS if has_statement(name)]
 # Streams are held against their statements in test_streams.py, under harder deliveries.
@@ -30,6 +35,27 @@ ORDERED = [
     "buildable_bundles",
 ]
 
+MANY_TO_MANY = [
+    "answer_alert_requests",
+    "frequent_baskets",
+    "near_duplicate_products",
+    "buildable_bundles",
+    "component_demand",
+    "bundle_component_alerts",
+    "deduct_bundle_sales",
+]
+
+ALWAYS_EMPTY = [
+    "low_stock_report",
+    "alert_replies",
+    "store_onboarded_products",
+    "audit_foreign_keys",
+    "book_ledger_corrections",
+    "refresh_daily_sales",
+    "stream_ingest_ledger",
+    "stream_low_stock_alerts",
+]
+
 
 def assert_matches_statement(spark, name, folder):
     expected = run_sql(folder, statement(name))
@@ -47,14 +73,31 @@ def test_with_hot_keys_in_slices(spark, messy, tiny_slices, name):
     assert_matches_statement(spark, name, messy)
 
 
+@pytest.mark.parametrize("name", MANY_TO_MANY)
+def test_with_multiplying_keys_in_tiles(spark, messy, monkeypatch, name):
+    grids = []
+
+    def noting_grids(rows):
+        grids.append(materialize(rows))
+        return grids[-1]
+
+    monkeypatch.setattr(joins, "TILE_ROWS", 1)
+    monkeypatch.setattr(joins, "materialize", noting_grids)
+    monkeypatch.setattr(requests, "RUN_LENGTH", 3)
+    assert_matches_statement(spark, name, messy)
+    assert max(math.prod(shape) for grid in grids for (shape,) in values(grid, "_grid")) > 1
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, name):
     assert_matches_statement(spark, name, sample_folder("sf0.01"))
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(name, marks=() if name in ALWAYS_EMPTY else pytest.mark.thorough) for name in JOBS],
+)
 def test_on_empty_tables(spark, extracts, name):
     rows = JOBS[name](spark, extracts()).collect()
     assert len(rows) == (11 if name == "load_tables_with_quarantine" else 0)

@@ -1,9 +1,9 @@
 """Streams end equal to their statements, whatever the deliveries and wherever they stop."""
 
+import json
 import random
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs import JOBS
@@ -12,24 +12,26 @@ from tallyhouse.sources.store import Store
 from tallyhouse.statements import statement
 from tallyhouse.streaming.alerts import (
     COUNTED_SALES,
+    CROSSING_BALANCES,
+    OUT_OF_ORDER,
     stream_low_stock_alerts,
     stream_threshold_crossings,
 )
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.ledger import (
-    UNDATED_MOVEMENTS,
-    stream_ingest_ledger,
-    stream_stock_balances,
-)
+from tallyhouse.streaming.ledger import UNDATED_MOVEMENTS, stream_ingest_ledger
 from tallyhouse.streaming.onboarding import stream_create_products
-from tallyhouse.streaming.transfers import stream_overdue_transfers
+from tallyhouse.streaming.transfers import TRANSFER_STATES, stream_overdue_transfers
 from tests.one_by_one import served_requests
 from tests.support import (
     arrow_table,
     assert_same_rows,
     numbered,
     read_rows,
+    recorded_tasks,
+    rows_read,
+    rows_shuffled,
     run_sql,
+    settings,
     stop_at_commit,
     values,
 )
@@ -37,20 +39,6 @@ from tests.support import (
 MOVEMENT = "product_id warehouse_id transaction_type quantity_change reference_id created_at"
 
 
-@pytest.fixture
-def deliver(tmp_path):
-    """Put rows into a feed folder as one more file, and return that feed."""
-    folder = tmp_path / "feed"
-    folder.mkdir()
-
-    def add(rows, table=LEDGER, **options):
-        name = f"delivery-{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(table, rows), folder / name)
-        return Feed(str(folder), **options)
-
-    return add
-
-
 def with_redeliveries(rows):
     """Three deliveries in the order of ``rows``, each repeating some of what came before."""
     third, pick = len(rows) // 3, random.Random(0)
@@ -78,13 +66,6 @@ def test_any_order_of_arrival_gives_the_same(spark, messy, deliver, name):
     assert_same_rows(JOBS[name](spark, messy, feed=feed), run_sql(messy, statement(name)))
 
 
-def test_expiring_ids_loses_no_late_movement(spark, messy, deliver):
-    for rows in with_redeliveries(read_rows(messy, LEDGER)):
-        feed = deliver(rows, batch_bytes=1, repeats_within="1 hour")
-    expected = run_sql(messy, statement("stream_stock_balances"))
-    assert_same_rows(stream_stock_balances(spark, messy, feed=feed), expected)
-
-
 def test_crossings_fire_once_across_batches_and_slices(spark, messy, deliver, tiny_slices):
     for rows in with_redeliveries(sorted(read_rows(messy, LEDGER), key=lambda row: row["id"])):
         feed = deliver(rows, batch_bytes=1)
@@ -162,8 +143,7 @@ def test_a_transfer_falls_overdue_as_the_clock_moves(spark, deliver, target):
     assert run(late_news, day=10) == [("arrived",)]
 
 
-def test_an_alert_lapses_as_the_clock_moves(spark, extracts, deliver, target, monkeypatch):
-    monkeypatch.setattr("tallyhouse.streaming.alerts._BATCHES_PER_EXPIRY", 1)
+def test_an_alert_lapses_as_the_clock_moves(spark, extracts, deliver, target):
     folder = extracts(
         warehouses=numbered("company_id", [1]),
         products=numbered("low_stock_threshold is_active", (10, True)),
@@ -175,3 +155,65 @@ def test_an_alert_lapses_as_the_clock_moves(spark, extracts, deliver, target, mo
         alerts = stream_low_stock_alerts(spark, folder, feed=feed, target=target, as_of=now)
         assert values(alerts, "days_until_stockout") == expected
         assert Store(spark, target).read(COUNTED_SALES).count() == len(expected)
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 2**30])
+def test_crossings_follow_ids_and_not_files(spark, extracts, deliver, target, batch_bytes):
+    folder = extracts(products=numbered("low_stock_threshold is_active", (10, True)))
+    rows = numbered(MOVEMENT, *[(1, 1, "sale", n, None, None) for n in (20, -15, 7, 15, -15)])
+    deliver(rows[3:])
+    for feed in (lambda: deliver(rows[:2], batch_bytes=batch_bytes), lambda: deliver(rows)):
+        events = stream_threshold_crossings(spark, folder, feed=feed(), target=target)
+        assert values(events, "transaction_id", "balance") == [(2, 5), (5, 5)]
+    store = Store(spark, target)
+    assert values(store.read(OUT_OF_ORDER), "id") == [(3,)]
+    assert values(store.read(CROSSING_BALANCES), "balance", "last_id") == [(12, 5)]
+
+
+def test_the_first_request_wins_whichever_file_came_first(spark, extracts, deliver):
+    body = json.dumps({"name": "Rivet", "sku": "R", "price": 1, "warehouse_id": 1})
+    for number in (2, 1):
+        request = {"request_id": number, "http_method": "POST", "body": body}
+        feed = deliver([request], "api_requests", batch_bytes=1)
+    folder = extracts(warehouses=numbered("company_id", [1]))
+    receipts = stream_create_products(spark, folder, feed=feed)
+    assert values(receipts, "request_id", "status") == [(1, 201), (2, 409)]
+
+
+def test_a_running_stream_reads_its_clock_while_nothing_arrives(spark, deliver, target):
+    sent = numbered(MOVEMENT, (1, 1, "transfer_out", -5, "TR-1", datetime(2025, 6, 1)))
+    feed = deliver(sent, every="1 second", idle_seconds=4)
+
+    def clock():
+        return datetime(2025, 6, 9 if Store(spark, target).progress.get(TRANSFER_STATES) == 0 else 2)
+
+    with stop_at_commit(3, committed=True):
+        stream_overdue_transfers(spark, {}, feed=feed, target=target, as_of=clock)
+    assert values(Store(spark, target).read(TRANSFER_STATES), "state") == [("overdue",)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_stock_balances",
+        "stream_low_stock_alerts",
+        pytest.param("stream_ingest_ledger", marks=pytest.mark.thorough),
+        pytest.param("stream_sales_windows", marks=pytest.mark.thorough),
+        pytest.param("stream_threshold_crossings", marks=pytest.mark.thorough),
+        pytest.param("stream_operator_sessions", marks=pytest.mark.thorough),
+        pytest.param("stream_overdue_transfers", marks=pytest.mark.thorough),
+    ],
+)
+def test_a_small_batch_does_not_pay_for_the_history(spark, extracts, deliver, target, name):
+    size, kind = 40_000, "transfer_out" if "transfers" in name else "sale"
+    folder = extracts(warehouses=numbered("company_id", *[[site] for site in range(400)]))
+    rows = numbered(
+        f"{MOVEMENT} performed_by",
+        *[(n, n // 100 + 1, kind, -1, "R", datetime(2025, 6, 9), str(n)) for n in range(size)],
+    )
+    # Pages as small beside this history as the usual ones are beside a real one.
+    with settings(spark, {"parquet.page.row.count.limit": 200}):
+        JOBS[name](spark, folder, feed=deliver(rows[:-1]), target=target)
+    with recorded_tasks(spark) as tasks:
+        JOBS[name](spark, folder, feed=deliver([rows[0], rows[-1]]), target=target)
+    assert 0 < rows_read(tasks) < size / 10 and rows_shuffled(tasks) < size / 10
