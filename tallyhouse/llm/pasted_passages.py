@@ -61,8 +61,9 @@ def _seen_earlier(block: int, windows: pa.RecordBatch, replies: pa.Table) -> pa.
     eldest = answers_to(windows["hash"].to_numpy(), replies)
     is_repeat = eldest < windows["seniority"].to_numpy()
     starts = np.cumsum(windows["step"].to_numpy(), dtype=np.int64)[is_repeat]
-    starts, ends = merge_spans(starts, starts + windows["length"].to_numpy()[is_repeat])
-    return block_rows(block, start=starts, end=ends)
+    # Windows that only touch are in different texts. Without their last byte, they stay apart.
+    starts, lasts = merge_spans(starts, starts + windows["length"].to_numpy()[is_repeat] - 1)
+    return block_rows(block, start=starts, end=lasts + 1)
 
 
 def pasted_passages(blocks: Blocks, min_words: int) -> DataFrame:

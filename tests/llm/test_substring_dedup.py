@@ -66,13 +66,14 @@ def test_equals_all_pairs(spark, small_blocks):
 
 
 def test_cuts_leave_lines_as_they_were_and_keep_all_columns(spark):
-    passage = Writer(1).prose(60)
+    passage, rest, other = map(Writer(1).prose, (60, 30, 30))
     size = len(passage.encode())
     cases = [
         (f" First\n\n{passage} \n", f" First\n\n{passage} \n", []),
-        (f"Über {passage} tail", "Über tail", [6]),
+        (f"Über {passage} {rest}", f"Über {rest}", [6]),
         (f"head\n{passage}\ntail\n", "head\ntail\n", [5]),
-        (f"{passage} mid {passage}\n", "mid", [0, size + 5]),
+        (f"{passage} {other} {passage}\n", other, [0, size + len(other.encode()) + 2]),
+        (passage, "", [0]),
         (passage, "", [0]),
         (None, None, []),
     ]
