@@ -34,7 +34,6 @@ ROW_OVERHEAD = 16
 BLOCKS_PER_SHARD = 4096
 
 _MANIFEST = "shards.json"
-_SHARD_FOLDER = "resharded_to"
 
 
 class ShardFile(NamedTuple):
@@ -152,10 +151,13 @@ def _rewrite(spark: SparkSession, schema: StructType, pieces: list[dict], folder
     path, number = _address(rows)
     plan = _per_file(spark, "path string, shard int, first_row long, rows long", pieces)
     is_inside = (path == plan.path) & (number - plan.first_row).between(0, plan.rows - 1)
-    placed = rows.join(plan, is_inside).select(rows["*"], plan.shard.alias(_SHARD_FOLDER))
-    placed.write.partitionBy(_SHARD_FOLDER).parquet(folder)
+    column = "shard"
+    while column in map(str.lower, schema.names):
+        column = f"new_{column}"
+    placed = rows.join(plan, is_inside).select(rows["*"], plan.shard.alias(column))
+    placed.write.partitionBy(column).parquet(folder)
     written = spark.read.schema(placed.schema).parquet(folder)
-    listing = written.groupBy(_SHARD_FOLDER, _address(written)[0]).count().toArrow()
+    listing = written.groupBy(column, _address(written)[0]).count().toArrow()
     return list(zip(*listing.to_pydict().values()))
 
 
@@ -235,9 +237,9 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     rows = _read(spark, schema, (path for path, _, _ in places))
     path, number = _address(rows)
     index = _per_file(spark, "path string, shard int, first_slot long", places)
-    stored = [rows[place] for place, name in enumerate(rows.columns) if name not in ("shard", "slot")]
+    stored = rows.drop("shard", "slot")["*"]
     slot = (index.first_slot + number).alias("slot")
-    return rows.join(index, path == index.path).select(*stored, index.shard, slot)
+    return rows.join(index, path == index.path).select(stored, index.shard, slot)
 
 
 def balanced_shards(

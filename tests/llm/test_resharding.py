@@ -39,7 +39,7 @@ def test_only_files_that_lose_rows_are_rewritten(spark, tmp_path):
     source = tmp_path / "a corpus 100%"
     source.mkdir()
     for name, ids in {"a[1]": range(10), "b": range(10, 14), "c": range(14, 30)}.items():
-        names = ("text", "path", "shard", "slot", "rows", "resharded_to", "_metadata")
+        names = ("text", "path", "shard", "slot", "rows", "new_shard", "_metadata")
         table = pa.table({"doc_id": ids, **dict.fromkeys(names, ["same"] * len(ids))})
         pq.write_table(table, source / f"{name}.parquet")
     even, uneven = str(tmp_path / "even"), str(tmp_path / "uneven")
@@ -48,7 +48,7 @@ def test_only_files_that_lose_rows_are_rewritten(spark, tmp_path):
     stayed = [path for path in read_shards(spark, even).inputFiles() if "/even/" not in path]
     assert len(stayed) == 2
     assert moves(reshard(spark, even, uneven, [2, 1])) == [(2, 0, 10 * 20)]
-    placed = rows_of(read_shards(spark, uneven).select("doc_id", "shard", "resharded_to"))
+    placed = rows_of(read_shards(spark, uneven).select("doc_id", "shard", "new_shard"))
     assert sorted(row[0] for row in placed) == list(range(30))
     assert Counter(row[1:] for row in placed) == {(0, "same"): 20, (1, "same"): 10}
 
