@@ -24,7 +24,7 @@ UNKNOWN = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 4 << 20
 
 # A passage is only scored if it has one of these.
-_CUES = ("licen", "rights", "permission", "redistribut", "public domain", "commons", "cc by", "cc-by", "cc0", "gpl")
+_CUES = "licen,rights,permission,redistribut,unencumbered,commons,cc by,cc-by,cc0,gpl".split(",")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?\z"
 _SENTENCE_END = r"[.!?]\s++|\n[^\n\p{L}\p{N}]*+\n"
 # The inverse frequency of a term that no template has, such as a name or a year.
