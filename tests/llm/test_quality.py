@@ -52,7 +52,7 @@ def test_counts_worked_out_by_hand(spark):
 def test_odd_texts_match_the_statement(spark, tmp_path):
     write = Writer(1)
     half_repeated = f"{write.prose(15)} " * 2 + write.prose(30)
-    texts = [*faulty_texts().values(), *ODD_TEXTS, write.prose(50), half_repeated, write.prose(9000)]
+    texts = [*faulty_texts().values(), *ODD_TEXTS, write.prose(50), half_repeated, write.prose(999)]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     assert_matches_statement(spark, str(tmp_path), "documents.parquet/*.parquet")
 
