@@ -40,20 +40,20 @@ def parcels(block: int, buckets: np.ndarray, **columns: np.ndarray) -> pa.Record
     return block_rows(block, bucket=buckets[firsts], **contents)
 
 
-def replies(received: pa.Table, values: np.ndarray) -> pa.Table:
+def replies(received: pa.Table, values: np.ndarray | pa.Array) -> pa.Table:
     """Address one ``value`` per ``key`` of the parcels to the blocks that sent them."""
     offsets = offsets_of(pc.list_value_length(received["key"]).to_numpy())
     return received.select(["block", "bucket"]).append_column("value", lists(offsets, values))
 
 
-def answers(own_replies: pa.Table) -> np.ndarray:
+def answers(own_replies: pa.Table, column: str = "value") -> np.ndarray:
     """The values that have come back to a block, in the order of its keys."""
-    return flat(own_replies.sort_by("bucket")["value"])
+    return flat(own_replies.sort_by("bucket")[column])
 
 
-def answers_to(keys: np.ndarray, own_replies: pa.Table) -> np.ndarray:
+def answers_to(keys: np.ndarray, own_replies: pa.Table, column: str = "value") -> np.ndarray:
     """The value for each of the ``keys``, whose distinct ones the block has sent."""
-    return spread(*grouped(keys), answers(own_replies))
+    return spread(*grouped(keys), answers(own_replies, column))
 
 
 def _fold(blocks: Blocks, entries: Entries, fold: np.ufunc, width: type, sql: str) -> DataFrame:

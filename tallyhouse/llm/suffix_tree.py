@@ -11,7 +11,7 @@ collected; blocks of documents look up the nodes that they need.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -35,17 +35,19 @@ from tallyhouse.sources.scratch import materialize, temporary_steps
 
 # An arbitrary hash for the end mark.
 _END = np.uint64(0x5851F42D4C957F2D)
+_NODES_PER_BUCKET = 1 << 20
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The model. ``nodes`` has a hash ``key`` and a ``value``, for three kinds of rows.
+    """The model, in two tables of a hash ``key`` and a ``value``.
 
-    A token has its count. A state followed by a token has the log10 probability of that token. A
-    state, under the complement of its hash, has the log10 weight by which it scales its suffix's
-    probabilities for all other tokens.
+    ``root`` has the count of each token. In ``nodes``, a state followed by a token has the log10
+    probability of that token. A state itself, under the complement of its hash, has the log10
+    weight by which it scales its suffix's probabilities for all other tokens. Both are 32-bit floats.
     """
 
+    root: DataFrame
     nodes: DataFrame
     depth: int
     tokens: int
@@ -164,7 +166,8 @@ def fit_suffix_tree(
         counted = materialize(_count_tokens(blocks))
         tokens, vocabulary = counted.agg(or_zero(F.sum("count")), F.count("*")).first()
         level = counted.withColumn("probability", (F.col("count") + 1) / (tokens + vocabulary + 1))
-        nodes, depth = [counted.select("key", F.col("count").cast("double").alias("value"))], 0
+        root, depth = keep(counted.toDF("key", "value")), 0
+        nodes = [root.limit(0)]
         state_key = F.bitwise_not("context").alias("key")
         while depth < max_depth:
             contexts = counted.where(F.col("count") >= min_context).select("key", "count")
@@ -187,15 +190,15 @@ def fit_suffix_tree(
             nodes.append(level.select("key", F.log10("probability").alias("value")))
             nodes.append(states.select(state_key, F.log10("weight").alias("value")))
             depth += 1
-        return SuffixTree(keep(union_all(nodes)), depth, tokens, vocabulary)
+        nodes = keep(union_all(nodes).withColumn("value", F.col("value").cast("float")))
+        return SuffixTree(root, nodes, depth, tokens, vocabulary)
 
 
 def _questions(
     tokens: np.ndarray, lengths: np.ndarray, depth: int, in_tree: Broadcast
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield positions and the keys to look up there: tokens, then each level's states and pairs."""
+    """Yield positions and the keys to look up there: each level's states, then its pairs."""
     in_state = predicted = np.arange(len(tokens))
-    yield in_state, tokens
     for exists, contexts, grams, _ in islice(_levels(tokens, lengths), depth):
         in_state = in_state[exists[in_state] & may_hold(in_tree, ~contexts[in_state])]
         yield in_state, ~contexts[in_state]
@@ -203,9 +206,28 @@ def _questions(
         yield predicted, grams[predicted]
 
 
-def _look_up(received: pa.Table, nodes: pa.Table) -> pa.Table:
-    found = pc.index_in(pc.list_flatten(received["key"]), nodes["key"].combine_chunks())
-    return replies(received, nodes["value"].take(found).to_numpy())
+def _look_up(
+    blocks: Blocks, keys_of: Callable[[pa.RecordBatch], np.ndarray], table: DataFrame
+) -> DataFrame:
+    """Replies with the table's value for each distinct key of a block, or null.
+
+    They are stored, so that the shuffle of one lookup is freed before the next one begins.
+    """
+    # A few texts must not draw a large table into a few tasks.
+    buckets = max(blocks.count, table.count() // _NODES_PER_BUCKET + 1)
+
+    def ask(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        keys, _ = np.unique(keys_of(rows), return_counts=True)
+        return parcels(block, bucket_of(keys, buckets), key=keys.view(np.int64))
+
+    def answer(received: pa.Table, known: pa.Table) -> pa.Table:
+        found = pc.index_in(pc.list_flatten(received["key"]), known["key"].combine_chunks())
+        return replies(received, known["value"].take(found).combine_chunks())
+
+    asked = blocks.map(ask, "block long, bucket long, key array<long>").groupBy("bucket")
+    known = table.withColumn("bucket", bucket_column("key", buckets)).groupBy("bucket")
+    schema = f"block long, bucket long, value array<{dict(table.dtypes)['value']}>"
+    return materialize(asked.cogroup(known).applyInArrow(answer, schema))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -217,24 +239,20 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     no rows, everything is the unknown word, with probability 1.
     """
     blocks = Blocks.of(docs.select(F.col("doc_id").cast("long"), "text"))
-    buckets, log_total = max(blocks.count, 1), math.log10(tree.tokens + tree.vocabulary + 1)
-    # A few texts must not draw a large tree into a few tasks.
-    buckets = max(buckets, tree.nodes.count() >> 20)
+    log_total = math.log10(tree.tokens + tree.vocabulary + 1)
     questions = partial(_questions, depth=tree.depth, in_tree=bloom_filter(tree.nodes))
 
-    def ask(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-        asked = np.concatenate([keys for _, keys in questions(*_tokens(rows))])
-        keys, _ = np.unique(asked, return_counts=True)
-        return parcels(block, bucket_of(keys, buckets), key=keys.view(np.int64))
+    def all_keys(asked: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        return np.concatenate([np.empty(0, np.uint64), *(keys for _, keys in asked)])
 
     def walk(_: int, rows: pa.RecordBatch, own_replies: pa.Table) -> pa.RecordBatch:
         tokens, lengths = _tokens(rows)
-        positions, keys = zip(*questions(tokens, lengths))
-        values = answers_to(np.concatenate(keys), own_replies)
-        counts, *deeper = np.split(values, np.cumsum([len(some) for some in keys])[:-1])
+        counts, asked = answers_to(tokens, own_replies, "count"), list(questions(tokens, lengths))
+        values = answers_to(all_keys(asked), own_replies)
         base = np.log10(np.nan_to_num(counts) + 1) - log_total
         scores = base.copy()
-        for number, (at, value) in enumerate(zip(positions[1:], deeper)):
+        for number, (at, _) in enumerate(asked):
+            value, values = np.split(values, [len(at)])
             at, value = at[~np.isnan(value)], value[~np.isnan(value)]
             # A longer state scales what its suffix says, unless it has a probability of its own.
             scores[at] = value if number % 2 else scores[at] + value
@@ -248,12 +266,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         }
         return pa.record_batch(columns)
 
-    nodes = tree.nodes.withColumn("bucket", bucket_column("key", buckets)).groupBy("bucket")
-    asked = blocks.map(ask, "block long, bucket long, key array<long>").groupBy("bucket")
-    # Stored, so that the shuffle of the questions is freed before that of the blocks begins.
-    found = materialize(
-        asked.cogroup(nodes).applyInArrow(_look_up, "block long, bucket long, value array<double>")
-    )
+    counts = _look_up(blocks, lambda rows: _tokens(rows)[0], tree.root)
+    values = _look_up(blocks, lambda rows: all_keys(questions(*_tokens(rows))), tree.nodes)
+    found = union_all([counts.withColumnRenamed("value", "count"), values])
     return blocks.revisit(
         found, walk, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )

@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.suffix_tree import fit_suffix_tree, language_model_scores, score_texts
@@ -46,6 +47,14 @@ class PlainTree:
         own, weight = self.states.get(history, ({}, 1))
         return own.get(token) or weight * self.probability(history[1:], token)
 
+    def score(self, history, token):
+        """The log10 probability, from logarithms that are stored in 32 bits beyond the root."""
+        if not history:
+            return math.log10(self.probability((), token))
+        own, weight = self.states.get(history, ({}, 1))
+        stored = float(np.float32(math.log10(own.get(token, weight))))
+        return stored if token in own else stored + self.score(history[1:], token)
+
 
 def is_held_out(doc_id):
     return doc_id is None or zlib.crc32(str(doc_id).encode()) % 7 == 2
@@ -69,8 +78,8 @@ def test_equals_the_plain_tree_and_beats_the_root_on_held_out_text(spark, small_
             "n_tokens": len(steps(text)),
             "n_known": sum(token in tree.counts for _, token in steps(text)),
             "train_tokens": tree.counts.total(),
-            "base_score": sum(math.log10(tree.probability((), token)) for _, token in steps(text)),
-            "score": sum(math.log10(tree.probability(*step)) for step in steps(text)),
+            "base_score": sum(tree.score((), token) for _, token in steps(text)),
+            "score": sum(tree.score(*step) for step in steps(text)),
         }
         for doc_id, text in rows
     ]
