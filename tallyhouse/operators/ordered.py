@@ -220,7 +220,8 @@ def first_rows(
     Spark cuts a short list in every task before the shuffle, so that needs no slices.
     """
     if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        window = Window.partitionBy(*keys).orderBy(*order)
+        rows = rows.withColumn(number, F.row_number().over(window))
     else:
         rows = scan(rows, keys, order, **{number: row_number()})
     return rows.where(F.col(number) <= min(count, 2**63 - 1))

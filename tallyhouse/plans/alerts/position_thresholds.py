@@ -29,7 +29,8 @@ POSITION_THRESHOLDS = "position_thresholds"
 
 def _usable(thresholds: DataFrame) -> DataFrame:
     """One ``threshold`` per position: the highest given, if that is above 0."""
-    given = "recommended_threshold" if "recommended_threshold" in thresholds.columns else "threshold"
+    recommended = "recommended_threshold"
+    given = recommended if recommended in thresholds.columns else "threshold"
     highest = F.max(given).cast("bigint").alias("threshold")
     return thresholds.where(F.col(given) > 0).groupBy(*POSITION).agg(highest)
 

@@ -115,7 +115,8 @@ def _with_ranking(requests: DataFrame, candidates: DataFrame, companies: DataFra
 
 def _runs(candidates: DataFrame) -> DataFrame:
     """Each scope's candidates in order, as the ``members`` of numbered runs."""
-    ordered = scan(with_urgency_ratio(candidates), ["company_id"], urgency_order(), place=row_number())
+    candidates = with_urgency_ratio(candidates)
+    ordered = scan(candidates, ["company_id"], urgency_order(), place=row_number())
     scopes = F.explode(F.array(_scope(F.lit(None)), _scope(F.col("warehouse_id"))))
     member = F.struct("place", "last_sale_age", "inventory_id")
     return (

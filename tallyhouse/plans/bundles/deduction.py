@@ -69,8 +69,8 @@ def deduct_bundle_sales(
 
     A sale moves each basic product in the bundle, in the sale's warehouse, and a void gives them
     back. The store ``target`` receives those ``component_movements``, the ``component_stock`` that
-    is returned, and the ``cyclic_bundle_sales``, which cannot be deducted. Ledger and inventory stay
-    as they are, so a rerun deducts nothing twice. Units that 64 bits cannot count are null.
+    is returned, and the ``cyclic_bundle_sales``, which cannot be deducted. Ledger and inventory
+    stay as they are, so a rerun deducts nothing twice. Units that 64 bits cannot count are null.
     """
     tables, store = open_for_update(spark, source, target)
     leaves, cyclic = flatten_bundles(tables)

@@ -103,8 +103,8 @@ def dangling_keys(tables: Tables, children: Iterable[Table], parents: Tables) ->
     keys = [(table.name, key) for table in children for key in table.foreign_keys()]
 
     def missing_from(parent: str) -> DataFrame:
-        own = (tables[name].select(key.name).toDF("id") for name, key in keys if key.parent == parent)
-        named = union_all(own).dropna().distinct()
+        columns = (tables[name].select(key.name) for name, key in keys if key.parent == parent)
+        named = union_all(column.toDF("id") for column in columns).dropna().distinct()
         # An outer join, because Spark would move an anti-join ahead of the deduplication.
         found = named.join(parents[parent].select("id", F.lit(1).alias("found")), "id", "left")
         return found.where(F.col("found").isNull()).select("id", F.lit(parent).alias("parent"))

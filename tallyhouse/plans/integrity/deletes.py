@@ -2,8 +2,8 @@
 
 Rows are listed by ``table_name`` and ``row_id``. A ``cause`` tells independent deletes apart:
 each is judged alone against the original tables. Cascades act first, only the rows that survive
-them can block, and a blocked delete removes nothing. A job that stores its result acts on the tables
-as earlier jobs have left them in its target.
+them can block, and a blocked delete removes nothing. A job that stores its result acts on the
+tables as earlier jobs have left them in its target.
 """
 
 from collections.abc import Collection, Mapping

@@ -1,7 +1,7 @@
 """Splitting the shared tables into one self-contained data set per tenant.
 
-Rows are judged on their key columns, parents before children, so that holding a row back passes
-down to all that depend on it. The wide rows move only once, on their way to their tenant's folder.
+Rows are judged on their narrow key columns, parents before children, so that holding a row back
+passes down to all that depend on it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,11 +60,11 @@ def split_tenants(spark: SparkSession, source: Source, *, target: str | None = N
     A row belongs to its company, or to that of its bundle, product, warehouse or order. It is held
     back if it has no owner, or points at a row that is missing, another tenant's or held back. All
     other rows are exported unchanged, each movement once; ``open_tenant`` reads them. The store
-    ``target`` lists the ``held_rows`` with their reasons, and a rerun takes the place of the earlier
-    split. Returns how many rows were exported and held, per owner and table.
+    ``target`` lists the ``held_rows`` with their reasons, and a rerun takes the place of the
+    earlier split. Returns how many rows were exported and held, per owner and table.
     """
     tables, store = open_for_update(spark, source, target)
-    folder, judged, held = store.new_folder_name(_SPLIT), {}, []
+    folder, judged, verdicts, held = store.new_folder_name(_SPLIT), {}, [], []
     is_held, owner = F.col("reason").isNotNull(), F.col("tenant").alias("company_id")
     with temporary_steps(spark):
         for name, table in TABLES.items():
@@ -75,12 +75,11 @@ def split_tenants(spark: SparkSession, source: Source, *, target: str | None = N
             # Rebalancing gives a small tenant one file and spreads a large one over many tasks.
             exported = rows.where(~is_held).drop("reason").hint("rebalance", "tenant")
             exported.write.partitionBy("tenant").parquet(f"{store.root}/{folder}/{name}")
-            held.append(rows.where(is_held).select(*row_address(name), owner, "reason", as_json(table)))
-        counts = (
-            union_all(rows.select(owner, *row_address(name), "reason") for name, rows in judged.items())
-            .groupBy("company_id", "table_name")
-            .agg(F.count_if(~is_held).alias("exported_rows"), F.count_if(is_held).alias("held_rows"))
-        )
+            verdict = [*row_address(name), owner, "reason"]
+            verdicts.append(judged[name].select(verdict))
+            held.append(rows.where(is_held).select(*verdict, as_json(table)))
+        totals = F.count_if(~is_held).alias("exported_rows"), F.count_if(is_held).alias("held_rows")
+        counts = union_all(verdicts).groupBy("company_id", "table_name").agg(*totals)
         changes = {HELD_ROWS: replace(union_all(held)), SPLIT_COUNTS: replace(counts)}
         store.commit(changes, **{_SPLIT: folder})
     return store.read(SPLIT_COUNTS)

@@ -23,13 +23,16 @@ _BOOKING = ["inventory_id", *POSITION, "transaction_type", "quantity_change", "c
 def _reversals(spark: SparkSession, tables: Tables) -> DataFrame:
     """The opposite of each double booking that has not been reversed yet."""
     is_correction = F.col("performed_by").eqNullSafe(BOOKED_BY)
-    booked = tables.narrowed(lambda name, rows: rows.where(~is_correction) if name == LEDGER else rows)
+    booked = tables.narrowed(
+        lambda name, rows: rows.where(~is_correction) if name == LEDGER else rows
+    )
     reversed_id = F.regexp_extract("reference_id", r"^reversal-(.+)", 1).try_cast("bigint")
     done = tables.ledger.where(is_correction).select(reversed_id.alias("id"))
     doubles = double_booked_movements(spark, booked).select(F.col("transaction_id").alias("id"))
-    wrong = tables.ledger.join(materialize(doubles.join(done, "id", "left_anti")), "id", "left_semi")
+    pending = materialize(doubles.join(done, "id", "left_anti"))
     return (
-        wrong.withColumn("quantity_change", -change())
+        tables.ledger.join(pending, "id", "left_semi")
+        .withColumn("quantity_change", -change())
         .select(F.lit("reversal").alias("kind"), F.col("id").alias("source_id"), *_BOOKING)
         .distinct()
     )
@@ -71,7 +74,8 @@ def book_ledger_corrections(
     reversals = materialize(_reversals(spark, tables))
     corrections = materialize(union_all([reversals, _balancings(tables, reversals)]))
     booked = assign_ids(corrections, ["kind", "source_id"], id=tables.highest_ids(LEDGER)[LEDGER])
-    trace = {"reference_id": F.concat_ws("-", "kind", "source_id"), "performed_by": F.lit(BOOKED_BY)}
-    movements = apply_defaults(narrowed_to_int(booked, "quantity_change").withColumns(trace), LEDGER)
-    store.commit({LEDGER: table_change(extend, LEDGER, movements)})
+    movements = narrowed_to_int(booked, "quantity_change").withColumns(
+        {"reference_id": F.concat_ws("-", "kind", "source_id"), "performed_by": F.lit(BOOKED_BY)}
+    )
+    store.commit({LEDGER: table_change(extend, LEDGER, apply_defaults(movements, LEDGER))})
     return booked.select("kind", "source_id", F.col("id").alias("transaction_id"), *_BOOKING)

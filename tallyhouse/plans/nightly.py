@@ -28,7 +28,7 @@ def _summary(store: Store) -> DataFrame:
     sites = tables.warehouses.select(F.col("id").alias("warehouse_id"), "company_id")
     # The load has noted the highest order id of the extracts.
     is_drafted = F.col("id") > store.progress[RETIRED_IDS]["purchase_orders"]
-    orders = tables.purchase_orders.where(is_drafted).select(F.col("id").alias("po_id"), "company_id")
+    orders = tables.purchase_orders.where(is_drafted).withColumnRenamed("id", "po_id")
     first_alert = F.when(F.col("page") == 1, F.get("alerts.product_id", 0))
 
     def facts(rows: DataFrame, **figures) -> DataFrame:
@@ -38,13 +38,14 @@ def _summary(store: Store) -> DataFrame:
         return [or_zero(F.sum(name)).alias(name) for name in names]
 
     quantity = F.col("quantity")
+    stock = tables.inventory.join(sites, "warehouse_id")
     lines = tables.purchase_order_items.join(orders, "po_id")
     return (
         union_all(
             [
                 tables.companies.select(F.col("id").alias("company_id")),
                 facts(tables.products.join(created, "id", "left_semi"), new_products=one),
-                facts(tables.inventory.join(sites, "warehouse_id"), stock_rows=one, units_on_hand=quantity),
+                facts(stock, stock_rows=one, units_on_hand=quantity),
                 facts(read_report_json(store), alerts=F.size("alerts"), first_alert=first_alert),
                 facts(orders, draft_orders=one),
                 facts(lines, draft_lines=one, draft_value=quantity * F.col("unit_price")),
@@ -72,7 +73,7 @@ def nightly_replenishment(
 
     Every stage works on the tables as the one before left them in the store ``target``, and notes
     there that it is done. After a stop, the job goes on with the first stage that is not, and each
-    stage can safely be repeated. Every night starts from its own extracts, so it needs its own store.
+    stage can safely be repeated. Every night starts from its own extracts, in a store of its own.
     """
     raw, store = open_tables(spark, source), Store(spark, target)
     root, night = store.root, as_of.isoformat()

@@ -32,7 +32,7 @@ def apply_defaults(rows: DataFrame, table: str, as_of: datetime = AS_OF) -> Data
 
 
 def narrowed_to_int(rows: DataFrame, column: str) -> DataFrame:
-    """Give a computed quantity its declared 32 bits, unless a value needs more. None is ever cut."""
+    """Give a computed quantity its declared 32 bits, unless a value needs more."""
     fits = rows.where(F.col(column).isNotNull() & F.col(column).try_cast(INT).isNull()).isEmpty()
     return rows.withColumn(column, F.col(column).cast(INT)) if fits else rows
 

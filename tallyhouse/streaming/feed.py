@@ -76,8 +76,9 @@ class Stream:
             self._follow(feed.folder, feed)
         else:
             self._replay(tables[self.table], feed)
+        is_stale = self.has_clock and self.store.load == load_before
         # If nothing has ever arrived, readers should find empty tables all the same.
-        if self.name not in self.store.progress or self.has_clock and self.store.load == load_before:
+        if is_stale or self.name not in self.store.progress:
             self._apply_nothing()
 
     @property

@@ -42,7 +42,7 @@ def stream_ingest_ledger(
 
     Movements are filed under their own day, however late they come, and are never changed.
     Undated ones go to ``undated_movements``. If the folder ``target`` already has a ledger, stored
-    or as the source's extract, only what that lacks is added. Returns what the folder holds, by day.
+    or as the source's extract, only what that lacks is added. Returns its contents by day.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     in_place = tables.folder == store.root

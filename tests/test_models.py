@@ -220,7 +220,7 @@ def test_planted_errors_stand_out(spark, extracts):
 
 def test_a_label_that_is_fourth_for_each_word_can_win(spark, extracts):
     # Three labels know only "red" and three only "bolt", four times each. The last knows both.
-    uses = [(word, label) for word, first in (("red", 1), ("bolt", 4)) for label in range(first, first + 3)]
+    uses = [("red" if label <= 3 else "bolt", label) for label in range(1, 7)]
     uses = uses * 4 + [("red", 7), ("bolt", 7)] * 3
     folder = extracts(
         product_categories=numbered("name", *"abcdefg"),

@@ -7,9 +7,11 @@ import pytest
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators import joins
 from tallyhouse.plans.alerts import requests
+from tallyhouse.schema import LEDGER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.statements import has_statement, statement
-from tests.support import assert_same_rows, run_sql, sample_folder, values
+from tests.messy import messy_tables
+from tests.support import assert_same_rows, run_sql, sample_folder, values, write_tables
 
 STATED = [name for name in JOBS if has_statement(name)]
 # Streams are held against their statements in test_streams.py, under harder deliveries.
@@ -73,8 +75,23 @@ def test_with_hot_keys_in_slices(spark, messy, tiny_slices, name):
     assert_matches_statement(spark, name, messy)
 
 
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory):
+    """The messy tables, with names from one template and orders that all hold the same products."""
+    tables, words = messy_tables(seed=1), "one two three four five six seven eight nine ten".split()
+    names = [" ".join(other for other in words if other != word) for word in words]
+    sale = {"warehouse_id": 1, "transaction_type": "sale", "quantity_change": -1}
+    added = {
+        "products": [{"company_id": 1, "name": name} for name in names],
+        LEDGER: [sale | {"product_id": n % 6, "reference_id": f"ALL-{n // 6}"} for n in range(36)],
+    }
+    for name, rows in added.items():
+        tables[name] = [*tables[name], *(row | {"id": 2**50 + n} for n, row in enumerate(rows))]
+    return write_tables(tmp_path_factory.mktemp("crowded"), **tables)
+
+
 @pytest.mark.parametrize("name", MANY_TO_MANY)
-def test_with_multiplying_keys_in_tiles(spark, messy, monkeypatch, name):
+def test_with_multiplying_keys_in_tiles(spark, crowded, monkeypatch, name):
     grids = []
 
     def noting_grids(rows):
@@ -84,7 +101,7 @@ def test_with_multiplying_keys_in_tiles(spark, messy, monkeypatch, name):
     monkeypatch.setattr(joins, "TILE_ROWS", 1)
     monkeypatch.setattr(joins, "materialize", noting_grids)
     monkeypatch.setattr(requests, "RUN_LENGTH", 3)
-    assert_matches_statement(spark, name, messy)
+    assert_matches_statement(spark, name, crowded)
     assert max(math.prod(shape) for grid in grids for (shape,) in values(grid, "_grid")) > 1
 
 
@@ -94,10 +111,11 @@ def test_on_sample_tables(spark, name):
     assert_matches_statement(spark, name, sample_folder("sf0.01"))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [pytest.param(name, marks=() if name in ALWAYS_EMPTY else pytest.mark.thorough) for name in JOBS],
-)
+def thorough_but_for(chosen):
+    return [pytest.param(job, marks=() if job in chosen else pytest.mark.thorough) for job in JOBS]
+
+
+@pytest.mark.parametrize("name", thorough_but_for(ALWAYS_EMPTY))
 def test_on_empty_tables(spark, extracts, name):
     rows = JOBS[name](spark, extracts()).collect()
     assert len(rows) == (11 if name == "load_tables_with_quarantine" else 0)

@@ -185,7 +185,7 @@ def test_a_running_stream_reads_its_clock_while_nothing_arrives(spark, deliver,
     feed = deliver(sent, every="1 second", idle_seconds=4)
 
     def clock():
-        return datetime(2025, 6, 9 if Store(spark, target).progress.get(TRANSFER_STATES) == 0 else 2)
+        return datetime(2025, 6, 9 if TRANSFER_STATES in Store(spark, target) else 2)
 
     with stop_at_commit(3, committed=True):
         stream_overdue_transfers(spark, {}, feed=feed, target=target, as_of=clock)

@@ -1,7 +1,6 @@
 """Small cases whose answers were worked out by hand, independently of the SQL statements."""
 
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 
 import pytest
 
@@ -85,7 +84,9 @@ def test_bundles(spark, extracts, name):
     sales = [(1, 1, "sale", -3, june(5)), (4, 1, "sale", -9, june(5)), (7, 1, "sale", -1, june(5))]
     folder = extracts(
         warehouses=numbered("company_id", [1], [1]),
-        products=numbered("price cost_price low_stock_threshold is_active", *[(10, 2, 10, True)] * 7),
+        products=numbered(
+            "price cost_price low_stock_threshold is_active", *[(10, 2, 10, True)] * 7
+        ),
         product_bundles=numbered("bundle_id component_id quantity", *edges),
         inventory=numbered("product_id warehouse_id quantity", (3, 1, 20), (4, 1, 9), (3, 2, 50)),
         inventory_transactions=numbered(MOVEMENT, *sales),
@@ -145,7 +146,7 @@ def two_selling_positions(extracts, **more):
 
 
 def test_a_threshold_of_its_own_can_open_or_close_an_alert(spark, extracts):
-    given = frame(spark, "product_id long, warehouse_id long, threshold int", [(1, 1, 3), (1, 2, 20)])
+    given = frame(spark, "product_id int, warehouse_id int, threshold int", [(1, 1, 3), (1, 2, 20)])
     folder = two_selling_positions(extracts)
     alerts = JOBS["warehouse_threshold_alerts"](spark, folder, thresholds=given)
     columns = ["warehouse_id", "threshold", "threshold_source", "newly_alerting"]
@@ -163,7 +164,8 @@ def test_whole_replies(spark, extracts):
         **{"current_stock": 5, "threshold": 10, "days_until_stockout": 5},
         "supplier": {"id": 1, "name": "Vendor", "contact_email": None},
     }
-    assert values(JOBS["alert_replies"](spark, two_selling_positions(extracts, api_requests=log))) == [
+    folder = two_selling_positions(extracts, api_requests=log)
+    assert values(JOBS["alert_replies"](spark, folder)) == [
         (1, 200, 1, 1, 50, 1, [alert], None),
         (2, 200, 1, 2, 50, 1, [], None),
         (3, 404, None, None, None, None, None, "Company not found"),
@@ -173,4 +175,4 @@ def test_whole_replies(spark, extracts):
 def test_a_draft_order_adopts_no_orphan_line(spark, extracts):
     orphan = numbered("po_id product_id quantity unit_price", (1, 9, 5, 100))
     folder = two_selling_positions(extracts, purchase_order_items=orphan)
-    assert values(JOBS["draft_reorders"](spark, folder), "po_id", "order_total") == [(2, Decimal(70))]
+    assert values(JOBS["draft_reorders"](spark, folder), "po_id", "order_total") == [(2, 70)]
