@@ -24,7 +24,7 @@ from tallyhouse.functions.numbers import or_zero, sum_if
 from tallyhouse.llm.core.blocks import Blocks, block_rows
 from tallyhouse.llm.core.exchange import answers, corpus_counts
 from tallyhouse.llm.core.hashing import anchored_runs, eight_bytes, hash_slices
-from tallyhouse.llm.core.ragged import fold_equal_keys, joined_bytes, merge_spans
+from tallyhouse.llm.core.ragged import fold_equal_keys, grouped, joined_bytes, merge_spans, spread
 from tallyhouse.llm.core.spans import BLOCK_SPANS, TEXT_SPANS, span_totals, spans_by_text
 from tallyhouse.llm.corpus import read_documents
 from tallyhouse.llm.run_length_index import RunLengthIndex
@@ -87,8 +87,25 @@ def _shared_stretches(
     )
 
 
+def _longer(min_bytes: int, anchor_bytes: int) -> int:
+    """The next length of anchors. Within a few steps, an anchor is its whole window."""
+    return min_bytes - (min_bytes - anchor_bytes) // 8
+
+
+def _promising(shard: pa.Table, min_bytes: int, anchor_bytes: int) -> pa.Table:
+    """The stretches of a shard that have an anchor of this length which occurs in it again."""
+    data, offsets = joined_bytes(shard["text"])
+    found = zip(*_stretches(data, offsets, min_bytes, anchor_bytes))
+    starts, _, anchors = map(np.concatenate, found)
+    order, firsts = grouped(anchors)
+    is_shared = spread(order, firsts, np.diff(firsts, append=len(order)) > 1)
+    return shard.take(np.unique(np.searchsorted(offsets, starts[is_shared], "right") - 1))
+
+
 def _long_matches(shard: pa.Table, min_bytes: int) -> pa.Table:
     """Index a shard's stretches, and give the spans of their matches of ``min_bytes`` or more."""
+    if not len(shard):
+        return shard.select(_SPAN)
     data, offsets = joined_bytes(shard["text"])
     # One byte of room between the stretches keeps the spans of neighbours from merging.
     origins = offsets + np.arange(len(offsets))
@@ -109,14 +126,14 @@ def _matches_between(rivals: DataFrame, min_bytes: int, anchor_bytes: int) -> li
     is_crowded &= F.lit(anchor_bytes < min_bytes)
     indexed, crowded = rivals.agg(or_zero(sum_if(~is_crowded, size)), F.count_if(is_crowded)).first()
     shard = F.pmod("anchor", F.lit(indexed // SHARD_BYTES + 1)).alias("shard")
-    spans = [
-        rivals.where(~is_crowded)
-        .select(shard, "block", "start", "text")
-        .groupBy("shard")
-        .applyInArrow(lambda rows: _long_matches(rows, min_bytes), BLOCK_SPANS)
-    ]
+    longer = _longer(min_bytes, anchor_bytes)
+
+    def search(rows: pa.Table) -> pa.Table:
+        return _long_matches(_promising(rows, min_bytes, longer), min_bytes)
+
+    shards = rivals.where(~is_crowded).select(shard, *_SPAN, "text").groupBy("shard")
+    spans = [shards.applyInArrow(search, BLOCK_SPANS)]
     if crowded:
-        longer = min_bytes - (min_bytes - anchor_bytes) // 8
         again = rivals.where(is_crowded).select("block", "start", "text").hint("rebalance")
         found = _cut_repeats(again, min_bytes, longer).withColumn("span", F.explode("removed"))
         start, end = (F.col("start") + F.col("span")[edge] for edge in ("start", "end"))

@@ -10,24 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tallyhouse.llm.core.ragged import offsets_of, run_starts
+from tallyhouse.llm.core.ragged import grouped, offsets_of, run_starts, spread
 
 
 def _suffix_order(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by ever longer prefixes, with as many ranks in a key as will fit."""
-    ranks, known = text.astype(np.int64), 1
+    """Sort the suffixes by prefixes that double in length, until no two are alike."""
+    ranks, known = text.astype(np.uint64), 1
     while True:
-        bits = max(int(ranks.max()).bit_length(), 1)
-        keys = ranks.copy()
-        for part in range(1, 63 // bits):
-            keys <<= bits
-            later = ranks[part * known :]
-            keys[: len(later)] |= later
-        order, known = np.argsort(keys), known * (63 // bits)
-        keys = keys[order]
-        ranks[order] = offsets_of(keys[1:] != keys[:-1])
-        if ranks[order[-1]] == len(text) - 1:
+        bits = np.uint64(int(ranks.max()).bit_length())
+        keys = ranks << bits
+        keys[: max(len(text) - known, 0)] |= ranks[known:]
+        order, firsts = grouped(np.left_shift(keys, 64 - 2 * bits, out=keys))
+        if len(firsts) == len(text):
             return order
+        ranks, known = spread(order, firsts, np.arange(len(firsts), dtype=np.uint64)), 2 * known
 
 
 def _common_prefixes(text: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
