@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, sum_if
 from tallyhouse.functions.times import AS_OF
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.loads import DEFAULT_LOADS, split_into_loads
 from tallyhouse.plans.movements import (
     LOOKBACK_DAYS,
@@ -112,9 +112,13 @@ def _redo_days_with_stragglers(sales: DataFrame, store: Store) -> None:
     counts = materialize(_rows_per_day(sales))
     merged = store.read(MERGED_ROWS).groupBy("sale_date").sum("ledger_rows")
     stale = materialize(counts.subtract(merged))
-    if not stale.isEmpty():
-        daily = daily_sales(sales.join(stale, "sale_date", "left_semi"), POSITION)
-        store.commit({DAILY_SALES: replace_days(daily, "sale_date"), MERGED_ROWS: replace(counts)})
+    if stale.isEmpty():
+        return
+    daily = materialize(daily_sales(sales.join(stale, "sale_date", "left_semi"), POSITION))
+    # A day that has only gained copies of its movements stays as it is.
+    changed = daily.subtract(store.read(DAILY_SALES, days_of=stale).select(daily.columns))
+    daily = lookup(daily, changed.select("sale_date").distinct(), "sale_date", "left_semi")
+    store.commit({DAILY_SALES: replace_days(daily, "sale_date"), MERGED_ROWS: replace(counts)})
 
 
 def refresh_daily_sales(

@@ -151,3 +151,11 @@ def test_a_refresh_revises_only_the_days_that_a_load_touches(spark, extracts, ta
         ]
     (untouched,) = before & set(Store(spark, target).folders(DAILY_SALES))
     assert untouched.endswith("2025-06-02")
+
+
+def test_a_refresh_counts_a_movement_that_commits_after_a_higher_id(spark, extracts, target):
+    sales = numbered(MOVEMENT, *[(1, 1, 1, "sale", -2, june(day)) for day in (1, 1, 2)])
+    for rows in (sales[::2], sales):
+        folder = extracts(inventory_transactions=rows)
+        summary = refresh_daily_sales(spark, folder, target=target, loads=1)
+    assert values(summary, "sale_date", "net_units") == [(june(1).date(), 4), (june(2).date(), 2)]
