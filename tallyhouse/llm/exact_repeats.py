@@ -78,7 +78,8 @@ def _shared_stretches(
             elif first[3] > 1:
                 further.append([start, end, 0, 0])
     numbers = np.array([*distinct.values(), *further], np.int64).reshape(-1, 4).T.copy()
-    digests, blanks = (blake2b(text, digest_size=16).digest() for text in distinct), [None] * len(further)
+    digests = (blake2b(text, digest_size=16).digest() for text in distinct)
+    blanks = [None] * len(further)
     return block_rows(
         block,
         **dict(zip(("start", "end", "anchor", "copies"), numbers)),
@@ -124,7 +125,8 @@ def _matches_between(rivals: DataFrame, min_bytes: int, anchor_bytes: int) -> li
     """The spans that different stretches of one anchor have in common."""
     size, is_crowded = F.col("end") - F.col("start"), F.col("anchor_load") > CROWDED_BYTES
     is_crowded &= F.lit(anchor_bytes < min_bytes)
-    indexed, crowded = rivals.agg(or_zero(sum_if(~is_crowded, size)), F.count_if(is_crowded)).first()
+    totals = rivals.agg(or_zero(sum_if(~is_crowded, size)), F.count_if(is_crowded))
+    indexed, crowded = totals.first()
     shard = F.pmod("anchor", F.lit(indexed // SHARD_BYTES + 1)).alias("shard")
     longer = _longer(min_bytes, anchor_bytes)
 

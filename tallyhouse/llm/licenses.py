@@ -48,7 +48,9 @@ def _passages(text: Column) -> Column:
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """For each key, the damped frequency ``tf`` of every ``term`` in its ``text``."""
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), r"\.0\b", "")
+    # "Licence" equals "license", and version "2.0" equals "2".
+    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(spelled, r"\.0\b", "")
     words = F.col("words")
     following = F.slice(words, 2, F.size(words))
     pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))

@@ -88,7 +88,8 @@ def _places(page: Page) -> dict[Element, _Place]:
             wraps = element in mains or element.tag == "form" and length[element] >= total > 200
             wraps |= element in headlines and (is_most or element.tag == "article")
             in_article = place.in_article or element.is_article or element.tag == "main"
-            is_furniture = element.is_furniture and not wraps or element.is_header and not in_article
+            is_furniture = element.is_furniture and not wraps
+            is_furniture |= element.is_header and not in_article
             place = _Place(
                 place.in_furniture or is_furniture,
                 in_article,
@@ -120,12 +121,13 @@ def _log_odds(page: Page, weights: Sequence[float]) -> Iterator[float]:
     container = _container(page, places)
     standing = [places[block.element] for block in page.blocks]
     is_marked = any(place.in_marked_content and not place.in_furniture for place in standing)
+    unmarked = _BESIDE_MARKED_CONTENT if is_marked else 0.0
     for block, place in zip(page.blocks, standing):
         shape = math.sumprod(_shape(block), weights)
         yield (
             max(-_SHAPE_LIMIT, min(shape, _SHAPE_LIMIT))
             + _IN_FURNITURE * place.in_furniture
-            + (_IN_MARKED_CONTENT if place.in_marked_content else _BESIDE_MARKED_CONTENT * is_marked)
+            + (_IN_MARKED_CONTENT if place.in_marked_content else unmarked)
             + (_IN_CONTAINER if block.element in container else _BESIDE_CONTAINER)
             + _HEADLINE * (block.element.box.tag == "h1")
             + _ONLY_LINKS * (block.link_share > 0.8)

@@ -1,7 +1,7 @@
 """Bring a stored corpus into shards of given sizes, moving as few bytes as possible.
 
-A shard is a list of Parquet files. From the old shards' sizes and the new capacities, a minimum-cost
-flow decides how many bytes go from where to where. These amounts are rounded to blocks of
+A shard is a list of Parquet files. From the old shards' sizes and the new capacities, a flow of
+minimum cost decides how many bytes go from where to where. These amounts are rounded to blocks of
 consecutive rows. Only files that lose a block are rewritten, and no text is shuffled. All other
 files stay where they are, and the new manifest names them there.
 

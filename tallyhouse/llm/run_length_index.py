@@ -32,7 +32,8 @@ def _common_prefixes(text: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     while len(open_pairs):
         lengths[open_pairs] = agreed
         agree = text[first + agreed] == text[second + agreed]
-        open_pairs, first, second, agreed = open_pairs[agree], first[agree], second[agree], agreed + 1
+        open_pairs, first, second = open_pairs[agree], first[agree], second[agree]
+        agreed += 1
     return lengths
 
 
@@ -69,9 +70,9 @@ class RunLengthIndex:
         above = below = np.zeros(len(strings), np.int64)
         for step in range(1, self.lengths.max() + 1):
             goes_on = self.lengths[strings] >= step
-            strings, rows = strings[goes_on], rows[goes_on]
+            strings, rows, above, below = (each[goes_on] for each in (strings, rows, above, below))
             run = np.searchsorted(self.last_rows, rows)
-            above = np.where(rows == self.first_rows[run], self.match_above[run], above[goes_on] + 1)
-            below = np.where(rows == self.last_rows[run], self.match_below[run], below[goes_on] + 1)
+            above = np.where(rows == self.first_rows[run], self.match_above[run], above + 1)
+            below = np.where(rows == self.last_rows[run], self.match_below[run], below + 1)
             rows = rows + self.shifts[run]
             yield strings, self.lengths[strings] - step, np.maximum(above, below)

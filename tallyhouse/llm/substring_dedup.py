@@ -35,7 +35,7 @@ class Banding(NamedTuple):
 
     @classmethod
     def tuned(cls, similarity: float, recall: float, max_hashes: int = 128) -> "Banding":
-        """The most selective bands in which pairs of this ``similarity`` collide with ``recall``."""
+        """The most selective bands that find a pair of this ``similarity`` with ``recall``."""
         for rows in range(max_hashes, 0, -1):
             missed = 1 - similarity**rows
             for bands in range(1, max_hashes // rows + 1):

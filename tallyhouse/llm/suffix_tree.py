@@ -44,7 +44,7 @@ class SuffixTree:
 
     ``root`` has the count of each token. In ``nodes``, a state followed by a token has the log10
     probability of that token. A state itself, under the complement of its hash, has the log10
-    weight by which it scales its suffix's probabilities for all other tokens. Both are 32-bit floats.
+    weight by which it scales its suffix's probabilities for all other tokens. Both have 32 bits.
     """
 
     root: DataFrame
@@ -136,8 +136,12 @@ def _states(estimates: DataFrame, min_divergence: float) -> DataFrame:
     weight = rest / (1 - F.sum(inherited))
     divergence = F.sum(own * F.log(own / inherited)) + rest * F.log(weight)
     passes = 2 * F.col("seen") * divergence >= min_divergence * F.count("*")
-    tested = estimates.groupBy("context", "seen").agg(weight.alias("weight"), passes.alias("passes"))
-    return tested.where("passes").select("context", "weight")
+    return (
+        estimates.groupBy("context", "seen")
+        .agg(weight.alias("weight"), passes.alias("passes"))
+        .where("passes")
+        .select("context", "weight")
+    )
 
 
 def fit_suffix_tree(
@@ -175,8 +179,9 @@ def fit_suffix_tree(
             promising = bloom_filter(level.select("key").union(contexts.select(state_key)))
             counted = materialize(_count_grams(blocks, depth + 1, promising, min_count))
             promising.destroy()
+            suffixes = level.select("key", "probability").toDF("suffix", "inherited")
             estimates = materialize(
-                counted.join(level.select("key", "probability").toDF("suffix", "inherited"), "suffix")
+                counted.join(suffixes, "suffix")
                 .join(contexts, "context")
                 .withColumn("probability", (F.col("count") - discount) / F.col("seen"))
                 .drop("suffix", "count")

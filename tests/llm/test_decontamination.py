@@ -19,9 +19,9 @@ def benchmark(spark, *texts):
 
 
 def overlaps(text, item):
-    words, wanted = (text or "").split(), (item or "").split()
+    words, wanted = dict(enumerate((text or "").split())), (item or "").split()
     for shift in range(-len(wanted), len(words) * (len(wanted) >= 7)):
-        equal = [0 <= at < len(words) and words[at] == word for at, word in enumerate(wanted, shift)]
+        equal = [words.get(at) == word for at, word in enumerate(wanted, shift)]
         if any(sum(equal[at : at + 13]) >= min(11, len(wanted)) for at in range(len(wanted))):
             return True
     return False
@@ -36,7 +36,8 @@ def test_equals_sliding_every_item(spark, small_blocks):
         for changes in range(0, min(len(item.split()), 12), 1 + len(item) // 200)
     ]
     rows = with_odd_rows([items[-1], *texts, *(write.prose(50) for _ in range(9))])
-    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, *items, items[1], None, ""))
+    odd_items = benchmark(spark, *items, items[1], None, "")
+    flagged = flag_contaminated(documents(spark, rows), odd_items)
     assert rows_of(flagged.select("doc_id", "contaminated")) == in_order(
         (doc_id, any(overlaps(text, item) for item in items)) for doc_id, text in rows
     )

@@ -32,7 +32,7 @@ def test_matching_statistics_are_the_longest_other_matches():
     strings += [strings[0], b"a" * 20]
     suffixes = {(n, at): text[at:] for n, text in enumerate(strings) for at in range(len(text))}
     index = RunLengthIndex(b"".join(strings), np.cumsum([0, *map(len, strings)]))
-    found = {(n, at): length for step in index.matching_statistics() for n, at, length in zip(*step)}
+    found = {(n, at): size for step in index.matching_statistics() for n, at, size in zip(*step)}
     assert found == {
         own: max(len(commonprefix([suffix, other])) for at, other in suffixes.items() if at != own)
         for own, suffix in suffixes.items()
@@ -47,8 +47,8 @@ def test_equals_all_windows(spark, small_blocks):
     # Repeats of 399 and 400 bytes, and 400 bytes that only two texts in a row would have.
     texts += [f"1{plain[:399]}1", f"2{plain[:399]}2", f"3{plain[500:900]}3", plain[500:900]]
     texts += [plain[1000:1200], plain[1200:1400], plain[1000:1400]]
-    texts += ["z" * 400, "y" * 401, "héllo " * 300, write.prose(60) * 2, write.prose(9000) + passage]
-    rows = with_odd_rows(texts)
+    texts += ["z" * 400, "y" * 401, "héllo " * 300, write.prose(60) * 2]
+    rows = with_odd_rows([*texts, write.prose(9000) + passage])
     found = remove_exact_repeats(documents(spark, rows))
     assert rows_of(found) == in_order(by_all_windows(rows, 400))
 

@@ -35,7 +35,7 @@ def test_licences_are_told_apart_and_inherited_from_the_nearest_directory(spark,
         ("t/LICENSE-1", notices["ISC"], "ISC", "t/LICENSE-1"),
         ("t/LICENSE-2", notices["ISC"], "ISC", "t/LICENSE-2"),
         ("t/x", "", "ISC", "t/LICENSE-2"),
-        ("s/bsd.c", f"All rights reserved.\n\n{notices['BSD-3-Clause']}", "BSD-3-Clause", "s/bsd.c"),
+        ("s/b.c", f"All rights reserved.\n\n{notices['BSD-3-Clause']}", "BSD-3-Clause", "s/b.c"),
         ("s/x.c", "© 2020 Nobody Inc. All Rights Reserved", PROPRIETARY, "s/x.c"),
         (None, "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", None),
         (None, None, None, None),

@@ -3,7 +3,12 @@
 import pytest
 
 from tallyhouse.llm.html_blocks import Page
-from tallyhouse.llm.main_text import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
+from tallyhouse.llm.main_text import (
+    PRIOR_WEIGHTS,
+    extract_main_text,
+    fit_block_classifier,
+    main_text,
+)
 from tests.llm.texts import Writer, in_order, rows_of, with_clashing_columns
 from tests.support import frame
 

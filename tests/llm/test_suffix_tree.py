@@ -65,8 +65,8 @@ def test_equals_the_plain_tree_and_beats_the_root_on_held_out_text(spark, small_
     # The last word of a phrase depends on its first, three words back.
     phrases = ["Red in the morning", "blue in the evening", "of the day", "in a while"]
     texts = [
-        " ".join(f"{write.choice(phrases)} {write.prose(write.randint(0, 2))}" for _ in range(count))
-        for count in [*range(1, 70), 3000]
+        " ".join(f"{write.choice(phrases)} {write.prose(write.randint(0, 2))}" for _ in range(n))
+        for n in [*range(1, 70), 3000]
     ]
     rows = with_odd_rows(texts)
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

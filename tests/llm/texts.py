@@ -24,7 +24,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = "block row payload node count key size document text_hash removed route words a.b".split()
+CLASHING = "block row payload node count size document text_hash removed route words a.b".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
