@@ -5,33 +5,33 @@ and for every position the number of the word that stands there. The words are s
 hash, so that all blocks' requests for a word meet in one task, which encodes it. The ids return to
 the blocks and are laid out by position. The commonest word thus costs one entry per block.
 
-Decoding explodes the ids and joins them to the table of token bytes.
+Decoding joins the ids to the table of token bytes, which is small enough to go to every task.
 """
 
 import base64
 import heapq
 import os
+import zlib
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.llm.core.blocks import (
-    Blocks,
     block_bytes,
     block_rows,
     cut_by_size,
     pack,
+    unpack,
     with_neutral_names,
 )
 from tallyhouse.llm.core.exchange import bucket_of
@@ -39,6 +39,7 @@ from tallyhouse.llm.core.hashing import eight_bytes, hash_slices
 from tallyhouse.llm.core.ragged import (
     byte_strings,
     flat,
+    grouped,
     joined_bytes,
     lists,
     offsets_of,
@@ -55,7 +56,10 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 # Words need less memory than shingles, and repeat more within a larger block.
 _BLOCK_FACTOR = 4
-_MIN_BUCKETS = 16
+_BUCKETS_PER_PARTITION = 2
+# The last byte of each character that is white space; none is beyond U+3000.
+_ENDS_OF_SPACE = {c.encode()[-1] for c in regex.findall(r"\s", "".join(map(chr, range(0x3001))))}
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 # Ends each word in a parcel. UTF-8 never has this byte.
 _END_OF_WORD = b"\xff"
 
@@ -75,7 +79,7 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
 def _check(ranks: Ranks) -> None:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every single byte")
-    if sum(len(token) + 8 for token in ranks) > MAX_VOCABULARY_BYTES:
+    if sum(map(len, ranks)) + 8 * max(ranks.values()) > MAX_VOCABULARY_BYTES:
         raise ValueError("The vocabulary is too large to broadcast")
 
 
@@ -119,69 +123,91 @@ def _numbers(column: pa.ListArray) -> np.ndarray:
     return np.column_stack(planes).view("<u4").ravel()
 
 
-def _split(rows: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
-    """A block as its distinct ``words`` in hash order, and a ``payload`` of their positions."""
-    find_words, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
-    positions, offsets = array("I"), [0]
-    for text in rows["text"].cast(pa.binary()).fill_null(b""):
-        positions.extend(map(numbers.__getitem__, find_words(text.as_py().decode(errors="replace"))))
-        offsets.append(len(positions))
-    words, positions = pa.array(numbers.keys(), pa.binary()), np.asarray(positions)
+def _pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the number of the word at each position, and each text's positions.
+
+    No word reaches from a visible character into a space. So the texts are first cut there, and
+    the pattern has to split only the distinct pieces.
+    """
+    data, offsets = joined_bytes(texts)
+    is_visible = data.translate(bytes(byte not in _ENDS_OF_SPACE for byte in range(256)))
+    is_cut = np.append(np.frombuffer(data, np.uint8) == ord(" "), True)
+    is_cut[1:] &= np.frombuffer(is_visible, bool)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = byte_strings(cuts, data).dictionary_encode()
+    split = regex.compile(SPLIT_PATTERN).findall
+    raw = pieces.dictionary.to_numpy(zero_copy_only=False)
+    parts = (split(piece.decode(errors="replace")) for piece in raw)
+    found = pa.array(parts, pa.list_(pa.binary()))
+    words = found.values.dictionary_encode()
+    by_piece = pa.ListArray.from_arrays(found.offsets, words.indices).take(pieces.indices)
+    bounds = by_piece.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    return words.dictionary, by_piece.values.to_numpy(), bounds
+
+
+def _split(number: int, rows: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """A block as rows for one shuffle: a parcel of words per bucket, and the layout of its texts.
+
+    The ``route`` of a parcel is its bucket, made negative, and that of the layout is the block.
+    """
+    words, positions, bounds = _pre_tokenize(rows["text"])
     data, starts = joined_bytes(words)
-    by_hash = np.argsort(hash_slices(eight_bytes(data), starts[:-1], np.diff(starts)))
+    hashes = hash_slices(eight_bytes(data), starts[:-1], np.diff(starts))
+    by_hash = grouped(hashes)[0]
     # Positions name the words by frequency class, so that most of them are small numbers.
     rarity = (32 - np.log2(np.bincount(positions)[by_hash])).astype(np.uint8)
     renumbered = np.empty(len(words), np.uint32)
     renumbered[by_hash[np.argsort(rarity, kind="stable")]] = np.arange(len(words))
-    layout = {
+    columns = {
         "doc_id": rows["doc_id"],
-        "positions": _number_list(np.array(offsets), renumbered[positions]),
+        "positions": _number_list(bounds, renumbered[positions]),
         "rarity": lists(np.append(0, np.full(len(rows), len(words))), rarity),
     }
-    distinct = pa.record_batch({"word": words.take(by_hash)})
-    return pa.record_batch({"words": pack(distinct), "payload": pack(pa.record_batch(layout))})
+    layout = pack(pa.record_batch(columns))
+    # With a checksum in its name, a block can never be given the ids meant for other texts.
+    block = number << 24 | zlib.crc32(data, zlib.crc32(layout[0].as_buffer())) >> 8
 
-
-def _request(block: int, rows: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    data, starts = joined_bytes(pc.binary_join_element_wise(rows["word"], _END_OF_WORD, b""))
-    places = bucket_of(hash_slices(eight_bytes(data), starts[:-1], np.diff(starts) - 1), buckets)
+    data, starts = joined_bytes(pc.binary_join_element_wise(words.take(by_hash), _END_OF_WORD, b""))
+    places = bucket_of(hashes[by_hash], buckets)
     firsts = run_starts(places)
-    words = byte_strings(np.append(starts[firsts], len(data)), data)
-    return block_rows(block, bucket=places[firsts], words=words)
-
-
-def _encode_bucket(requests: pa.Table, ranks: Ranks, id_type: np.dtype) -> pa.Table:
-    """Answer each parcel of words with their ids. The type's highest number ends a word's ids."""
-    encoded, end_mark = {}, np.iinfo(id_type).max
-    replies = []
-    for parcel in requests["words"]:
-        words = parcel.as_py().split(_END_OF_WORD)[:-1]
-        for word in words:
-            if word not in encoded:
-                encoded[word] = array(id_type.char, [*merge_word(word, ranks), end_mark]).tobytes()
-        replies.append(b"".join(map(encoded.__getitem__, words)))
-    return requests.select(["block", "bucket"]).append_column("ids", pa.array(replies, pa.binary()))
-
-
-def _lay_out(
-    _: int, layout: pa.RecordBatch, replies: pa.Table, id_type: np.dtype, packed: bool
-) -> pa.RecordBatch:
-    stream = np.frombuffer(joined_bytes(replies.sort_by("bucket")["ids"])[0], id_type)
+    parcels = byte_strings(np.append(starts[firsts], len(data)), data)
+    routes = np.append(~places[firsts], block)
+    return block_rows(block, route=routes, content=pa.concat_arrays([parcels, layout]))
+
+
+class _Lexicon(dict):
+    """Words with the bytes of their ids, merged on first use. The highest number ends a word."""
+
+    def __init__(self, ranks: Ranks, id_type: np.dtype):
+        self.ranks, self.code, self.end_mark = ranks, id_type.char, np.iinfo(id_type).max
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = array(self.code, [*merge_word(word, self.ranks), self.end_mark]).tobytes()
+        return self[word]
+
+    def answer(self, parcel: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, parcel.split(_END_OF_WORD)[:-1]))
+
+
+def _lay_out(layout: pa.RecordBatch, replies: pa.Table, id_type: np.dtype) -> pa.Table:
+    in_order = replies.sort_by([("route", "descending")])["content"]
+    stream = np.frombuffer(joined_bytes(in_order)[0], id_type)
     is_end = stream == np.iinfo(id_type).max
     lengths = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
     by_word = lists(offsets_of(lengths), stream[~is_end].astype("<i4"))
     by_number = by_word.take(np.argsort(flat(layout["rarity"]), kind="stable"))
     by_position = by_number.take(_numbers(layout["positions"]))
     offsets = by_position.offsets.to_numpy()[layout["positions"].offsets.to_numpy()]
-    columns = {"doc_id": layout["doc_id"], "token_ids": lists(offsets, by_position.values)}
-    if packed:
-        columns["packed_ids"] = byte_strings(4 * offsets, by_position.values.to_numpy())
-    return pa.record_batch(columns)
+    columns = {
+        "doc_id": layout["doc_id"],
+        "token_ids": lists(offsets, by_position.values),
+        "packed_ids": byte_strings(4 * offsets, by_position.values.to_numpy()),
+    }
+    return pa.table(columns)
 
 
-def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, packed: bool = False
-) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, packed: bool = False) -> DataFrame:
     """Give each row's ``doc_id`` with the ``token_ids`` of its whole ``text``.
 
     With ``packed``, the ids also come as ``packed_ids``: little-endian 32-bit integers, as training
@@ -192,72 +218,63 @@ def encode(
     _check(ranks)
     spark = docs.sparkSession
     size = _BLOCK_FACTOR * block_bytes(spark)
+    buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_type = np.min_scalar_type(max(ranks.values()) + 1)
     shared_ranks = spark.sparkContext.broadcast(dict(ranks))
+    schema = DataType.fromDDL("doc_id long, token_ids array<int>" + packed * ", packed_ids binary")
+    nothing = to_arrow_schema(schema).empty_table()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_split(rows, pattern) for rows in cut_by_size(batches, size))
-
-    def encode_bucket(requests: pa.Table) -> pa.Table:
-        return _encode_bucket(requests, shared_ranks.value, id_type)
-
-    layouts = Blocks.stored(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(split, "words binary, payload binary")
-        .withColumn("block", F.monotonically_increasing_id())
-    )
-    words = Blocks(layouts.table.select("block", F.col("words").alias("payload")), layouts.count)
-    request = partial(_request, buckets=max(words.count, _MIN_BUCKETS))
-    ids = (
-        words.map(request, "block long, bucket long, words binary")
-        .groupBy("bucket")
-        .applyInArrow(encode_bucket, "block long, bucket long, ids binary")
-    )
-    schema = "doc_id long, token_ids array<int>" + (", packed_ids binary" if packed else "")
-    return layouts.revisit(ids, partial(_lay_out, id_type=id_type, packed=packed), schema)
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces of each text. They come in order, and the last one brings the text's row."""
-    pending = []
-    for batch in batches:
-        data, offsets = joined_bytes(batch["piece"])
-        lasts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        if len(lasts):
-            head, ends = b"".join(pending), offsets[lasts + 1]
-            decoded = byte_strings(np.append(0, len(head) + ends), head + data)
-            rows = pa.RecordBatch.from_struct_array(batch["row"].take(lasts))
-            yield rows.append_column("decoded", decoded)
-            pending, data = [], data[ends[-1] :]
-        pending.append(data)
+        first = TaskContext.get().partitionId() << 16
+        for number, rows in enumerate(cut_by_size(batches, size), first):
+            yield _split(number, rows, buckets)
+
+    def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = _Lexicon(shared_ranks.value, id_type)
+        for batch in batches:
+            parcels = batch.filter(pc.less(batch["route"], 0))
+            ids = pa.array(map(lexicon.answer, parcels["content"].to_pylist()), pa.binary())
+            yield parcels.drop_columns("content").append_column("content", ids)
+
+    def lay_out(routed: pa.Table, replies: pa.Table) -> pa.Table:
+        if routed["route"][0].as_py() < 0:
+            return nothing
+        return _lay_out(unpack(routed["content"][0]), replies, id_type).select(schema.names)
+
+    # Sorted, so that a task that is run again after a lost executor cuts the same blocks.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
+    columns = "block long, route long, content binary"
+    # Both steps read this one shuffle, so that the positions are written to disk only once.
+    routes = texts.mapInArrow(split, columns).groupBy("route")
+    ids = routes.applyInArrow(encode_bucket, columns)
+    return routes.cogroup(ids.groupBy("block")).applyInArrow(lay_out, schema)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Replace ``token_ids`` by ``decoded``, the bytes that they stand for.
 
-    All rows and other columns are kept, of which there must be one. A null or empty list gives no
-    bytes, and a null or unknown id gives U+FFFD. The token table is broadcast, so the ids of a
-    text stay together and in order, and nothing is shuffled.
+    The token table is broadcast and joined by row number to whole lists of ids, so nothing is
+    shuffled. All rows and other columns are kept. A null or empty list gives no bytes, and a null
+    or unknown id gives U+FFFD.
     """
     _check(ranks)
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": pa.array(ranks.keys())})
-    tokens = F.broadcast(encoded.sparkSession.createDataFrame(table))
+    by_id, unknown = {rank: token for token, rank in ranks.items()}, max(ranks.values()) + 1
+    table = pa.array([by_id.get(rank, _REPLACEMENT) for rank in range(unknown + 1)])
+    tokens = encoded.sparkSession.sparkContext.broadcast(table)
+
+    def join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["token_ids"].flatten().fill_null(unknown).to_numpy()
+            pieces = tokens.value.take(np.minimum(ids.view(f"u{ids.itemsize}"), unknown))
+            _, starts, data = pieces.buffers()
+            firsts = offsets_of(batch["token_ids"].value_lengths().fill_null(0).to_numpy())
+            decoded = byte_strings(np.frombuffer(starts, np.int32)[firsts], data)
+            yield batch.drop_columns("token_ids").append_column("decoded", decoded)
+
     encoded = encoded.drop("decoded")
     renamed = with_neutral_names(encoded, "token_ids")
-    others = renamed.drop("token_ids")
-    has_no_ids = F.col("position").isNull()
-    is_last = has_no_ids | (F.col("position") == F.col("length") - 1)
-    stand_in = F.when(has_no_ids, F.lit(b"")).otherwise(F.lit("�".encode()))
-    pieces = (
-        renamed.withColumn("length", F.size("token_ids"))
-        .select(*others.columns, "length", F.posexplode_outer("token_ids").alias("position", "id"))
-        .join(tokens, "id", "left")
-        .select(
-            F.coalesce("piece", stand_in).alias("piece"),
-            F.when(is_last, F.struct(*others.columns)).alias("row"),
-        )
-    )
-    decoded = pieces.mapInArrow(_concatenate, StructType([*others.schema]).add("decoded", "binary"))
+    schema = StructType([*renamed.drop("token_ids").schema]).add("decoded", "binary")
+    decoded = renamed.mapInArrow(join_tokens, schema)
     return decoded.toDF(*encoded.drop("token_ids").columns, "decoded")
 
 
