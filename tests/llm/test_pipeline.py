@@ -41,7 +41,7 @@ def test_every_decision_takes_effect(spark, tmp_path):
 
 def test_cutting_corrects_the_length_and_keeps_every_column(spark):
     passage = Writer(1).prose(60)
-    docs = documents(spark, [(1, passage), (2, f"Für {passage}"), (3, None), (4, "")])
+    docs = documents(spark, [(1, passage), (2, f"Für\n{passage}"), (3, None), (4, "")])
     docs = docs.withColumn("n_chars", F.lit(999))
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert cut.dtypes == docs.dtypes
