@@ -30,6 +30,7 @@ from tallyhouse.llm.core.blocks import (
     block_bytes,
     block_rows,
     cut_by_size,
+    limit_batches,
     pack,
     unpack,
     with_neutral_names,
@@ -55,7 +56,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # Words need less memory than shingles, and repeat more within a larger block.
-_BLOCK_FACTOR = 4
+_BLOCK_FACTOR = 2
 _BUCKETS_PER_PARTITION = 2
 # The last byte of each character that is white space; none is beyond U+3000.
 _ENDS_OF_SPACE = {c.encode()[-1] for c in regex.findall(r"\s", "".join(map(chr, range(0x3001))))}
@@ -217,6 +218,7 @@ def encode(docs: DataFrame, ranks: Ranks, packed: bool = False) -> DataFrame:
     """
     _check(ranks)
     spark = docs.sparkSession
+    limit_batches(spark)
     size = _BLOCK_FACTOR * block_bytes(spark)
     buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_type = np.min_scalar_type(max(ranks.values()) + 1)
@@ -260,6 +262,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     _check(ranks)
     by_id, unknown = {rank: token for token, rank in ranks.items()}, max(ranks.values()) + 1
     table = pa.array([by_id.get(rank, _REPLACEMENT) for rank in range(unknown + 1)])
+    limit_batches(encoded.sparkSession)
     tokens = encoded.sparkSession.sparkContext.broadcast(table)
 
     def join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

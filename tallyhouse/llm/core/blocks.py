@@ -31,6 +31,13 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES)))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 16 MB at a time instead of 64, unless the session has its own limit."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, "16000000")
+
+
 def cut_by_size(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut each batch into equal parts with at most about ``size`` bytes of ``text``."""
     for batch in batches:
