@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
             ),
         },
     )
