@@ -32,7 +32,7 @@ def block_bytes(spark: SparkSession) -> int:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python 16 MB at a time instead of 64, unless the session has its own limit."""
+    """Have Spark hand Python 16 MB at a time instead of 64, unless the session has a limit."""
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, "16000000")
