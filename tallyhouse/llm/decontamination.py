@@ -6,7 +6,8 @@ equal words in all but ``substitutions`` of them. Words are runs of letters and
 A *spaced seed* hashes the words at fixed offsets and ignores those between. The seeds are chosen
 so that one of them steps over the substitutions of a window wherever they fall, so no overlap is
 missed (Kucherov et al., "Multiseed Lossless Filtration", 2005). The seeds of both sides are joined,
-and each hit is verified on the words around it, which travel with the seed.
+and each hit is verified on the words around it, which travel with the seed. A stock phrase that
+many items and many documents have is spread over a grid of tasks.
 """
 
 import string
@@ -28,6 +29,7 @@ from tallyhouse.llm.core.bloom import bloom_filter, may_hold
 from tallyhouse.llm.core.hashing import Words, combine, split_words
 from tallyhouse.llm.core.ragged import lists
 from tallyhouse.llm.corpus import read_benchmark, read_documents
+from tallyhouse.operators.joins import fan_out_join
 from tallyhouse.session import prepare
 from tallyhouse.sources.scratch import materialize, temporary_steps
 
@@ -148,7 +150,8 @@ def find_overlaps(
         )
     )
     texts = _with_text_hash(docs.select("doc_id", "text"))
-    hits = _seeds(texts, tolerance, bloom_filter(items.select(F.col("seed").alias("key"))))
+    wanted = bloom_filter(items.select(F.col("seed").alias("key")))
+    hits = materialize(_seeds(texts, tolerance, wanted))
     equal = sum(
         F.when(F.col("around")[place] == F.col("item_around")[place], 2**place).otherwise(0)
         for place in range(len(tolerance.offsets))
@@ -160,7 +163,7 @@ def find_overlaps(
 
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     return (
-        hits.join(items, "seed")
+        fan_out_join(hits, items, ["seed"])
         .withColumn("equal", F.explode(F.array(equal)))
         .withColumn("verified", _verified_words(tolerance))
         .where(verified != 0)

@@ -10,6 +10,7 @@ from tallyhouse.llm.decontamination import (
     find_overlaps,
     flag_contaminated,
 )
+from tallyhouse.operators import joins
 from tests.llm.texts import CLASHING, Writer, documents, in_order, rows_of, with_odd_rows
 from tests.support import frame
 
@@ -63,6 +64,18 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert rows_of(found) == [(7, 1, 100_000, 100_019)]
 
 
+def test_a_stock_phrase_is_spread_over_tiles(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "TILE_ROWS", 3)
+    write = Writer(4)
+    phrase = write.prose(13)
+    items = benchmark(spark, *(f"{phrase} item{number}" for number in range(12)))
+    docs = documents(spark, [(number, f"text{number} {phrase}") for number in range(20)])
+    found = find_overlaps(docs, items).drop("text_hash")
+    assert rows_of(found) == in_order((doc, item, 1, 13) for doc in range(20) for item in range(12))
+    found.explain()
+    assert "_tile" in capsys.readouterr().out
+
+
 def test_empty_tables(spark):
     text = Writer(3).prose(30)
     assert rows_of(flag_contaminated(documents(spark, []), benchmark(spark, text))) == []
