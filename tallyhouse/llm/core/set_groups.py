@@ -6,7 +6,9 @@ bounds its overlap with every set in there, so a group is opened only for member
 reaches the threshold.
 
 No pair of sets ever becomes a row. Equal sets are one node. A large family of nearly equal sets
-fills many groups, whose meetings are spread over the tasks and yield one row per member.
+fills many groups, whose meetings are spread over the tasks and yield one row per member. To count
+links, all of these groups have to meet. To find components they do not, and ``cluster_sets`` takes
+time in proportion to the family.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ from tallyhouse.functions.numbers import ceil_div, or_zero
 from tallyhouse.llm.core.ragged import owners
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup, tiled_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_steps
 
 # What ``store_sets`` needs to know of a set: its distinct ``tokens`` in an order that equal sets
 # share; its ``keys``, of which it shares one with every set that it is to be compared with; at
@@ -32,6 +34,8 @@ SET_COLUMNS = "tokens array<long>, keys array<long>, reach long, label long"
 # About the most sets and tokens in a group. They only decide how the work is spread.
 GROUP_SETS = 256
 GROUP_TOKENS = 32_768
+# With more groups than this under one key, ``cluster_sets`` first tries to unite them cheaply.
+CROWDED_GROUPS = 32
 
 _MEETINGS_PER_BATCH = 256
 
@@ -48,14 +52,18 @@ def store_sets(sets: DataFrame) -> DataFrame:
 
 
 def _groups(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pack the nodes of each label into as many groups as their number and size call for."""
+    """Store the nodes of each label in as many groups as their number and size call for.
+
+    Where nodes have a number of ``kin``, their label stands for a set of that many which are known
+    to be connected. Its groups are one ``family``. Any other group is a family by itself.
+    """
     parts = F.greatest(ceil_div(F.count("*"), GROUP_SETS), ceil_div(F.sum("size"), GROUP_TOKENS))
     group = F.xxhash64("label", F.pmod("fingerprint.low", "parts"))
     placed = lookup(nodes, nodes.groupBy("label").agg(parts.alias("parts")), "label")
     members = sets.select("node", "size", "tokens", "keys").join(
-        placed.select("node", "copies", group.alias("group")), "node"
+        placed.select("node", "copies", "label", "kin", group.alias("group")), "node"
     )
-    gathered = members.groupBy("group").agg(
+    gathered = members.groupBy("group", "label", "kin").agg(
         F.collect_list(F.struct("node", "copies", "size", "tokens", "keys")).alias("members")
     )
     tokens = F.flatten("members.tokens")
@@ -66,31 +74,49 @@ def _groups(sets: DataFrame, nodes: DataFrame) -> DataFrame:
         tokens.alias("tokens"),
         F.sort_array(F.array_distinct(tokens)).alias("union"),
     )
-    return gathered.select(
+    groups = gathered.select(
         "group",
-        F.size("members").alias("n_members"),
+        F.nvl2("kin", "label", "group").alias("family"),
+        F.coalesce("kin", F.size("members")).alias("family_size"),
         F.array_min("members.size").alias("smallest"),
         F.array_max("members.size").alias("largest"),
         F.array_distinct(F.flatten("members.keys")).alias("keys"),
         content.alias("content"),
     )
+    return materialize(groups)
+
+
+def _key_matrix(groups: DataFrame, visits: Column) -> DataFrame:
+    """A row for each ``key`` that a ``count`` of several groups have, and each of them as ``side``.
+
+    ``visits`` tells if the group is to meet all the others. It can refer to the key's ``leader``,
+    which is the largest family that has it.
+    """
+    side = F.struct("group", "family", "smallest", "largest", visits.alias("visits"))
+    leader = F.max(F.struct("family_size", "family"))["family"]
+    matrix = groups.withColumn("key", F.explode("keys"))
+    shared = matrix.groupBy("key").agg(F.count("*").alias("count"), leader.alias("leader"))
+    matrix = lookup(matrix, shared.where(F.col("count") > 1), "key")
+    return materialize(matrix.select("key", "count", side.alias("side")))
 
 
-def _meetings(groups: DataFrame, percent: int) -> DataFrame:
-    """The groups ``left`` and ``right`` that share a key and hold sets of comparable size."""
-    side = F.struct("group", "smallest", "largest")
-    matrix = groups.select(F.explode("keys").alias("key"), side.alias("left"))
-    shared = matrix.groupBy("key").count().where(F.col("count") > 1)
-    matrix = materialize(lookup(matrix, shared, "key"))
-    others = matrix.withColumnRenamed("left", "right")
+def _meetings(groups: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """Each visiting group ``left`` with those ``right`` that hold sets of comparable size.
+
+    A group also meets itself, unless its members are known to be connected.
+    """
+    visitors = matrix.where("side.visits").withColumnRenamed("side", "left")
+    hosts = matrix.withColumnRenamed("side", "right")
     pairs = (
-        tiled_join(matrix, others, ["key"], "count", F.col("right.group"))
-        .where(F.col("left.group") < F.col("right.group"))
+        tiled_join(visitors, hosts, ["key"], "count", F.col("right.group"))
+        .where(F.col("left.family") != F.col("right.family"))
+        .where(~F.col("right.visits") | (F.col("left.group") < F.col("right.group")))
         .where(100 * F.col("left.largest") >= percent * F.col("right.smallest"))
         .where(100 * F.col("right.largest") >= percent * F.col("left.smallest"))
         .select(F.col("left.group").alias("left"), F.col("right.group").alias("right"))
     )
-    return pairs.distinct().union(groups.where(F.col("n_members") > 1).select("group", "group"))
+    mixed = groups.where((F.col("family") == F.col("group")) & (F.col("family_size") > 1))
+    return pairs.distinct().union(mixed.select("group", "group"))
 
 
 def _qualifying(group: dict, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +165,7 @@ def _meet(left: dict, right: dict, percent: int) -> Iterator[np.ndarray]:
         yield np.stack([member_nodes, member_roots, left["copies"][queries] @ linked])
 
 
-def _links(groups: DataFrame, percent: int) -> DataFrame:
+def _links(groups: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
     """Edges that span the components, each with some of the ``links`` of its ``source``."""
 
     def arrays(content: pa.StructScalar) -> dict:
@@ -157,8 +183,9 @@ def _links(groups: DataFrame, percent: int) -> DataFrame:
             edges = np.ascontiguousarray(edges[:, edges[2] > 0])
             yield pa.record_batch(list(edges), ["source", "target", "links"])
 
-    meetings = _meetings(groups, percent)
-    for side in ("left", "right"):
+    meetings = _meetings(groups, matrix, percent)
+    # One group can visit very many. Joined last, its rows are heavy enough for Spark to split them.
+    for side in ("right", "left"):
         contents = groups.select("group", "content").toDF(side, f"{side}_content")
         meetings = meetings.join(contents, side)
     return meetings.select("left_content", "right_content").mapInArrow(
@@ -166,12 +193,8 @@ def _links(groups: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def link_sets(sets: DataFrame, percent: int, order: Column) -> DataFrame:
-    """Link the sets from ``store_sets`` whose Jaccard similarity is at least ``percent``.
-
-    No set may be empty. Each row gains ``n_links``, the number of other rows that it is linked
-    with, and ``first``, the lowest ``order`` among the rows that links lead to, itself included.
-    """
+def _nodes(sets: DataFrame, percent: int, order: Column) -> tuple[DataFrame, DataFrame]:
+    """One node for all equal sets, and then those nodes that share a key with another."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     nodes = materialize(
@@ -181,22 +204,67 @@ def link_sets(sets: DataFrame, percent: int, order: Column) -> DataFrame:
             F.min(order).alias("first"),
         )
     )
-    # If only its own copies have a set's keys, there is nothing to compare it with.
-    groups = materialize(_groups(sets, nodes.where(F.col("reach") > F.col("copies"))))
-    edges = materialize(
-        _links(groups, percent).groupBy("source", "target").agg(F.sum("links").alias("links"))
-    )
-    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    nodes = materialize(
-        nodes.join(connected_components(edges), "node", "left")
-        .join(degrees, "node", "left")
-        .select(
-            "fingerprint",
-            "first",
-            F.coalesce("component", "node").alias("component"),
-            (F.col("copies") - 1 + or_zero("links")).alias("n_links"),
-        )
-    )
+    rivals = nodes.where(F.col("reach") > F.col("copies"))
+    return nodes, rivals.withColumn("kin", F.lit(None).cast("long"))
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _with_first(sets: DataFrame, nodes: DataFrame, *carried: Column) -> DataFrame:
+    """Give each set the ``first`` of its node's component, and what is ``carried`` of its node."""
+    nodes = materialize(nodes.select("fingerprint", "first", "component", *carried))
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
     verdicts = lookup(nodes.drop("first"), firsts, "component").drop("component")
     return sets.join(verdicts, "fingerprint")
+
+
+def _as_families(nodes: DataFrame) -> DataFrame:
+    """Label the nodes of each large ``component`` alike, and give them their number as ``kin``."""
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("kin"))
+    large = sizes.where(F.col("kin") > CROWDED_GROUPS)
+    nodes = lookup(nodes.drop("kin"), large, "component", "left")
+    return materialize(nodes.withColumn("label", F.nvl2("kin", F.xxhash64("component"), "label")))
+
+
+def link_sets(sets: DataFrame, percent: int, order: Column) -> DataFrame:
+    """Link the sets from ``store_sets`` whose Jaccard similarity is at least ``percent``.
+
+    No set may be empty. Each row gains ``n_links``, the number of other rows that it is linked
+    with, and ``first``, the lowest ``order`` among the rows that links lead to, itself included.
+    """
+    nodes, rivals = _nodes(sets, percent, order)
+    groups = _groups(sets, rivals)
+    edges = materialize(
+        _links(groups, _key_matrix(groups, visits=F.lit(True)), percent)
+        .groupBy("source", "target")
+        .agg(F.sum("links").alias("links"))
+    )
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
+    nodes = _with_component(nodes, connected_components(edges)).join(degrees, "node", "left")
+    return _with_first(sets, nodes, (F.col("copies") - 1 + or_zero("links")).alias("n_links"))
+
+
+def cluster_sets(sets: DataFrame, percent: int, order: Column) -> DataFrame:
+    """Give the same ``first`` as ``link_sets``, but skip the links that could not change it.
+
+    Under a crowded key, the groups at first meet only the largest one. That unites most of a family
+    of near copies. Their members are then grouped anew by what is known to be connected, and all
+    meetings are held but those within a family.
+    """
+    nodes, rivals = _nodes(sets, percent, order)
+    is_crowded, leads = F.col("count") > CROWDED_GROUPS, F.col("family") == F.col("leader")
+    with temporary_steps(sets.sparkSession) as keep:
+        groups = _groups(sets, rivals)
+        matrix = _key_matrix(groups, visits=leads | ~is_crowded)
+        components = keep(connected_components(_links(groups, matrix, percent)))
+        crowded = groups.join(matrix.where(is_crowded).select("side.group"), "group", "left_semi")
+        unsettled = keep(crowded.select(F.explode("content.nodes").alias("node")))
+    if not unsettled.isEmpty():
+        families = _as_families(_with_component(rivals.join(unsettled, "node"), components))
+        groups = _groups(sets, families)
+        edges = _links(groups, _key_matrix(groups, visits=~leads), percent)
+        components = connected_components(edges.select("source", "target").union(components))
+    return _with_first(sets, _with_component(nodes, components))

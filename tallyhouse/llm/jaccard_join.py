@@ -11,6 +11,7 @@ A document's set is its distinct shingles of ``shingle_words`` words, with A to
 With fewer words, the whole text is one shingle. A null or wordless text is linked with nothing.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from tallyhouse.llm.core.blocks import Blocks, block_rows, with_neutral_names
 from tallyhouse.llm.core.exchange import answers, corpus_counts
 from tallyhouse.llm.core.hashing import mix, shingles, split_words
 from tallyhouse.llm.core.ragged import grouped, lists, offsets_of, owners, ranges, run_starts
-from tallyhouse.llm.core.set_groups import SET_COLUMNS, link_sets, store_sets
+from tallyhouse.llm.core.set_groups import SET_COLUMNS, cluster_sets, link_sets, store_sets
 from tallyhouse.llm.corpus import read_documents
 from tallyhouse.sources.scratch import temporary_steps
 
@@ -76,8 +77,10 @@ def _describe(
     )
 
 
-def _join(blocks: Blocks, shingle_words: int, percent: int) -> DataFrame:
-    """Every stored row with its ``n_links``, and the ``first`` row of its component."""
+def _join(
+    blocks: Blocks, shingle_words: int, percent: int, link: Callable[..., DataFrame]
+) -> DataFrame:
+    """Every stored row with the ``first`` row of its component, and what else ``link`` adds."""
     frequencies = corpus_counts(blocks, partial(_document_frequencies, shingle_words=shingle_words))
     sets = store_sets(
         blocks.revisit(
@@ -89,7 +92,8 @@ def _join(blocks: Blocks, shingle_words: int, percent: int) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "block", "row")
     is_candidate = F.col("size") > 0
     alone = sets.where(~is_candidate).withColumns({"first": order, "n_links": F.lit(0)})
-    return link_sets(sets.where(is_candidate), percent, order).unionByName(alone)
+    linked = link(sets.where(is_candidate), percent, order)
+    return linked.union(alone.select(linked.columns))
 
 
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -101,7 +105,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     Other columns are ignored.
     """
     with temporary_steps(docs.sparkSession) as keep:
-        joined = _join(Blocks.of(docs.select("doc_id", "text")), shingle_words, percent)
+        joined = _join(Blocks.of(docs.select("doc_id", "text")), shingle_words, percent, link_sets)
         component = F.col("first.doc_id").alias("component_id")
         return keep(joined.select("doc_id", "n_shingles", component, "n_links"))
 
@@ -115,7 +119,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     renamed = with_neutral_names(docs, "doc_id", "text")
     blocks = Blocks.of(renamed)
     with temporary_steps(docs.sparkSession) as keep:
-        joined = _join(blocks, shingle_words, percent)
+        joined = _join(blocks, shingle_words, percent, cluster_sets)
         stays = (F.col("block") == F.col("first.block")) & (F.col("row") == F.col("first.row"))
         dropped = keep(joined.where(~stays).select("block", "row"))
     return blocks.revisit(dropped, without, renamed.schema).toDF(*docs.columns)

@@ -22,7 +22,7 @@ from tallyhouse.llm.core.blocks import Blocks, block_rows, with_neutral_names
 from tallyhouse.llm.core.exchange import answers_to, corpus_counts
 from tallyhouse.llm.core.hashing import WHITE_SPACE, combine, mix, shingles, split_words
 from tallyhouse.llm.core.ragged import joined_bytes, lists, offsets_of
-from tallyhouse.llm.core.set_groups import SET_COLUMNS, link_sets, store_sets
+from tallyhouse.llm.core.set_groups import SET_COLUMNS, cluster_sets, store_sets
 from tallyhouse.llm.core.spans import BLOCK_SPANS, TEXT_SPANS, span_totals, spans_by_text
 from tallyhouse.llm.corpus import read_documents
 from tallyhouse.llm.pasted_passages import pasted_passages, seniority
@@ -101,8 +101,8 @@ def _repeated_paragraphs(
     schema = f"{BLOCK_SPANS}, seniority long, text_start long, {SET_COLUMNS}"
     sets = store_sets(blocks.revisit(corpus_counts(blocks, bucket_sizes), colliding, schema))
     order = F.struct("seniority", (F.col("start") - F.col("text_start")).alias("place"))
-    linked = link_sets(sets, percent, order)
-    return linked.where(order != F.col("first")).select("block", "start", "end")
+    clustered = cluster_sets(sets, percent, order)
+    return clustered.where(order != F.col("first")).select("block", "start", "end")
 
 
 def _without(text: bytes, spans: list[dict]) -> bytes:

@@ -1,5 +1,6 @@
 import pytest
 
+from tallyhouse.llm.core import set_groups
 from tallyhouse.llm.core.blocks import BLOCK_BYTES
 from tests.support import settings
 
@@ -9,3 +10,19 @@ def small_blocks(spark):
     """Cut a few kilobytes into many blocks, so that they have to exchange what they know."""
     with settings(spark, {BLOCK_BYTES: 6000}):
         yield
+
+
+@pytest.fixture
+def crowded_groups(monkeypatch):
+    """Let a few sets crowd a key. Lists how many groups and meetings each pass has had."""
+    passes, plan_meetings = [], set_groups._meetings
+
+    def counting(groups, *arguments):
+        meetings = plan_meetings(groups, *arguments)
+        passes.append((groups.count(), meetings.count()))
+        return meetings
+
+    monkeypatch.setattr(set_groups, "GROUP_SETS", 4)
+    monkeypatch.setattr(set_groups, "CROWDED_GROUPS", 2)
+    monkeypatch.setattr(set_groups, "_meetings", counting)
+    return passes

@@ -53,6 +53,26 @@ def test_equals_all_pairs(spark, small_blocks, monkeypatch, size, percent, group
     assert rows_of(joined) == in_order(by_all_pairs(rows, size, percent))
 
 
+def test_crowded_keys_lose_no_component(spark, small_blocks, crowded_groups):
+    rows = corpus()
+    found = by_all_pairs(rows, 5, 80)
+    firsts = {doc_id for doc_id, size, component, _ in found if size and doc_id == component}
+    kept = rows_of(drop_near_duplicates(documents(spark, rows)).select("doc_id", "text"))
+    assert sorted(doc_id for doc_id, text in kept if words_of(text)) == sorted(firsts)
+    assert len(crowded_groups) == 2
+
+
+def test_the_meetings_of_a_family_grow_with_its_size(spark, crowded_groups):
+    write = Writer(2)
+    original = write.prose(150)
+    family = [write.edited(original, 1) for _ in range(400)]
+    stranger = f"{' '.join(original.split()[:130])} {write.prose(20)}"
+    kept = drop_near_duplicates(documents(spark, enumerate([*family, stranger])))
+    assert rows_of(kept.select("doc_id")) == [(0,), (400,)]
+    groups, meetings = map(sum, zip(*crowded_groups))
+    assert groups > 150 and meetings < 3 * groups
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     write = Writer(1)
     text, other = write.prose(100), write.prose(100)
@@ -64,5 +84,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(result) == in_order((*row, *CLASHING) for row in kept)
 
 
-def test_an_empty_table(spark):
-    assert rows_of(jaccard_join(documents(spark, []))) == []
+@pytest.mark.parametrize("operator", [jaccard_join, drop_near_duplicates])
+def test_an_empty_table(spark, operator):
+    assert rows_of(operator(documents(spark, []))) == []

@@ -65,6 +65,16 @@ def test_equals_all_pairs(spark, small_blocks):
     assert found == in_order(remaining_words(rows, 50))
 
 
+def test_crowded_bands_lose_no_paragraph(spark, crowded_groups):
+    write = Writer(2)
+    original = write.prose(60)
+    rows = list(enumerate(write.edited(original, write.choice([0, 1, 1, 2])) for _ in range(120)))
+    cut = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
+    found = in_order((doc_id, words_of(text)) for doc_id, text in rows_of(cut))
+    assert found == in_order(remaining_words(rows, 50))
+    assert len(crowded_groups) == 2
+
+
 def test_cuts_leave_lines_as_they_were_and_keep_all_columns(spark):
     passage, rest, other = map(Writer(1).prose, (60, 30, 30))
     size = len(passage.encode())
