@@ -88,6 +88,8 @@ class Ordering:
     slice: str = field(default_factory=lambda: f"_slice_{uuid4().hex[:8]}")
     # The slice column of the ordering that this one was derived from.
     former_slice: str | None = None
+    # If set, rows with one value in this column are copies, and a scan keeps only one of them.
+    identity: str | None = None
 
     @classmethod
     def fit(cls, like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordering":
@@ -124,6 +126,13 @@ class Ordering:
         """Another order within the same keys."""
         return Ordering(self.keys, order, self.hot_keys, self.slices, former_slice=self.slice)
 
+    def once_per(self, identity: str) -> "Ordering":
+        """The same ordering for rows that repeat whole. ``identity`` must end the order.
+
+        Copies lie side by side in the sort, so dropping them there costs no shuffle of its own.
+        """
+        return replace(self, identity=identity)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice column, unless an earlier step has done so."""
         if self.slice in rows.columns:
@@ -132,6 +141,9 @@ class Ordering:
         if self.hot_keys is None:
             return rows.withColumn(self.slice, whole)
         hot, others = self._hot_and_others(rows)
+        if self.identity:
+            # No range can divide the copies of one row, so those of a hot key go beforehand.
+            hot = hot.distinct()
         in_ranges = hot.repartitionByRange(self.slices, *self.keys, *self.order)
         # Written out, because Spark would draw other range bounds for every use of these rows.
         hot = materialize(in_ranges.withColumn(self.slice, F.spark_partition_id()))
@@ -144,14 +156,14 @@ class Ordering:
         """
         rows = self.sliced(rows)
         if self.hot_keys is None:
-            return rows.withColumns(self._within(self.keys, outputs))
+            return self._within(rows, self.keys, outputs)
         corrected = {
             name: output.merge(F.col(name), F.col("_carried")[name])
             for name, output in outputs.items()
         }
         same_slice = F.struct(*self.keys, self.slice) == F.col("_key")
         return (
-            rows.withColumns(self._within([*self.keys, self.slice], outputs))
+            self._within(rows, [*self.keys, self.slice], outputs)
             .join(F.broadcast(self._carried(rows, outputs)), same_slice, "left")
             .withColumns(corrected)
             .drop("_key", "_carried")
@@ -168,9 +180,19 @@ class Ordering:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*keys).orderBy(*[direction(key) for key in order])
 
-    def _within(self, keys: Sequence[str], outputs: Mapping[str, Running]) -> dict[str, Column]:
-        window = self._window(keys, self.order)
-        return {name: output.over(window) for name, output in outputs.items()}
+    def _within(
+        self, rows: DataFrame, keys: Sequence[str], outputs: Mapping[str, Running]
+    ) -> DataFrame:
+        # Only with the order in named columns does Spark see that two windows can share a sort.
+        order = {f"_order_{place}": key for place, key in enumerate(self.order)}
+        computed = {name: key for name, key in order.items() if isinstance(key, Column)}
+        window = self._window(keys, [name if name in computed else order[name] for name in order])
+        rows = rows.withColumns(computed)
+        if self.identity:
+            is_copy = F.lag(self.identity).over(window).eqNullSafe(F.col(self.identity))
+            rows = rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
+        results = {name: output.over(window) for name, output in outputs.items()}
+        return rows.withColumns(results).drop("_is_copy", *computed)
 
     def _carried(self, rows: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
         """What a hot key starts from in each of its slices: at most a row per slice and per key."""

@@ -3,7 +3,8 @@
 The ledger is delivered at least once, so a movement can be there several times, equal in every
 column. Jobs filter and narrow it first and drop the copies afterwards, which keeps that shuffle
 small. It spreads evenly whatever the skew, because the id is part of its key. A ledger that is
-known to hold no copies needs no such shuffle at all.
+known to hold no copies needs no such shuffle at all, and neither do running balances, whose sort
+puts the copies side by side.
 """
 
 from datetime import datetime
@@ -114,5 +115,7 @@ def time_order(ledger: DataFrame) -> Ordering:
 
 def with_balances(ledger: DataFrame, ordering: Ordering, *columns: Column | str) -> DataFrame:
     """Each movement once, with its position's ``balance`` after it, starting from 0."""
-    movements = distinct_movements(ledger, *POSITION, "created_at", *columns)
+    movements = ledger.select("id", "quantity_change", *POSITION, "created_at", *columns)
+    if not has_unique_ids(movements):
+        ordering = ordering.once_per("id")
     return ordering.scan(movements, balance=running_sum(change()))

@@ -58,6 +58,15 @@ def test_a_sliced_scan_equals_a_loop(spark, tiny_slices, descending):
     assert values(scanned, "id", "rank", "total", "before", "seen") == sorted(expected)
 
 
+def test_a_scan_counts_copies_once_in_hot_keys_and_others(spark, tiny_slices):
+    rows = [("hot", n) for n in range(60)] + [(f"cold {n // 2}", n) for n in range(60, 80)]
+    table = frame(spark, "key string, id int", [*rows, *rows[::3], *[rows[7]] * 50])
+    ordering = Ordering.fit(table, ["key"], [F.col("id") % 2, "id"]).once_per("id")
+    ranks = [(n, 1 + n % 2 if n >= 60 else 1 + n // 2 + n % 2 * 30) for _, n in rows]
+    assert ordering.slices > 20
+    assert values(ordering.scan(table, rank=row_number()), "id", "rank") == ranks
+
+
 def test_only_hot_keys_are_sliced_and_evenly(spark):
     rows = spark.range(600_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id % 1000)"))
     ordering = Ordering.fit(rows, ["key"], ["id"])

@@ -11,6 +11,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.alerts.low_stock import attach_supplier, open_alerts, scope_tables
 from tallyhouse.plans.alerts.views import recent_sales
 from tallyhouse.plans.integrity.audits import audit_foreign_keys
+from tallyhouse.plans.integrity.deletes import blocked_deletes
+from tallyhouse.plans.ledger.balances import stock_history
 from tallyhouse.plans.onboarding.parsing import parse_product_requests
 from tallyhouse.plans.stock.stocktake import stocktake_plan
 from tallyhouse.sources.tables import open_tables
@@ -58,6 +60,11 @@ def test_an_ingested_ledger_is_pruned_by_day_and_not_deduplicated(spark, extract
     assert values(recent_sales(spark, target)) == values(recent_sales(spark, raw))
 
 
+def test_running_balances_drop_copies_in_their_one_shuffle_and_sort(spark, messy, capsys):
+    plan = plan_of(stock_history(spark, messy), capsys)
+    assert re.findall(r"\) (Exchange|Sort|HashAggregate)\b", plan) == ["Exchange", "Sort"]
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, messy, capsys):
     assert "row_number(), 20, Partial" in plan_of(stocktake_plan(spark, messy), capsys)
 
@@ -102,3 +109,21 @@ def test_the_foreign_key_audit_never_shuffles_the_ledger(spark, extracts):
             audit = audit_foreign_keys(spark, folder)
         assert values(audit, "row_id", "column_name") == [(1, "product_id")]
     assert rows_shuffled(tasks) < size / 100
+
+
+def test_a_dry_run_of_deletes_shuffles_the_ledger_at_most_once(spark, extracts):
+    size = 20_000
+    folder = extracts(
+        warehouses=numbered("is_active", [True]),
+        products=numbered("is_active", [True], [False]),
+        inventory=numbered("product_id warehouse_id", (1, 1)),
+        inventory_transactions=numbered(
+            "inventory_id product_id warehouse_id", (1, 2, 1), *[(1, 1, 1)] * size
+        ),
+    )
+    with recorded_tasks(spark) as tasks:
+        # The tables are too large to broadcast; only the few doomed parents are not.
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            blockers = blocked_deletes(spark, folder)
+        assert values(blockers, "row_id", "column_name") == [(1, "product_id")]
+    assert rows_shuffled(tasks) < 1.1 * size
