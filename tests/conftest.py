@@ -1,12 +1,13 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.jobs import JOBS
 from tallyhouse.operators.ordered import MIN_SLICE_ROWS
 from tallyhouse.schema import LEDGER
 from tallyhouse.session import build_session
 from tallyhouse.streaming.feed import Feed
 from tests.messy import messy_tables
-from tests.support import arrow_table, settings, write_tables
+from tests.support import arrow_table, settings, values, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +70,9 @@ def deliver(tmp_path):
         return Feed(str(folder), **options)
 
     return add
+
+
+@pytest.fixture
+def result_of(spark, extracts):
+    """Run a job on the given tables, and return its rows as sorted tuples."""
+    return lambda job, **tables: values(JOBS[job](spark, extracts(**tables)))
