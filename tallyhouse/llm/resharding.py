@@ -32,6 +32,8 @@ from tallyhouse.sources.scratch import materialize, scratch_path, temporary_step
 ROW_OVERHEAD = 16
 # A shard has at least this many blocks, or else one per row. Transfers are exact to a block.
 BLOCKS_PER_SHARD = 4096
+# A listing of files is broadcast up to this size, which holds one or two million of them.
+MAX_LISTING_BYTES = 256 << 20
 
 _MANIFEST = "shards.json"
 
@@ -109,9 +111,14 @@ def _address(rows: DataFrame) -> tuple[Column, Column]:
 
 
 def _per_file(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
-    """Broadcast rows that are about as many as the files, which Spark lists to read them anyway."""
+    """Rows that are about as many as the files, which Spark lists to read them anyway.
+
+    If they are too many to broadcast, Spark shuffles the other side of their join by file instead.
+    """
     layout = pa.struct(to_arrow_schema(DataType.fromDDL(columns)))
-    return F.broadcast(spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, layout))))
+    table = pa.Table.from_struct_array(pa.array(rows, layout))
+    listing = spark.createDataFrame(table)
+    return F.broadcast(listing) if table.nbytes <= MAX_LISTING_BYTES else listing.hint("merge")
 
 
 def _stretches(old_files: Sequence[ShardFile], transfers: Sequence[Transfer]) -> list[tuple]:

@@ -4,7 +4,9 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from tallyhouse.llm import resharding
 from tallyhouse.llm.resharding import balanced_shards, plan_transfers, read_shards, reshard
 from tests.llm.texts import Writer, documents, in_order, rows_of, with_odd_rows
 from tests.support import records
@@ -21,7 +23,9 @@ def test_only_the_excess_moves_and_within_its_zone_if_it_can():
     assert [sum(move.size for move in transfers if move.new == n) for n in range(4)] == [10] * 4
 
 
-def test_odd_rows_end_in_even_shards_with_gapless_slots(spark, tmp_path):
+@pytest.mark.parametrize("limit", [resharding.MAX_LISTING_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_odd_rows_end_in_even_shards_with_gapless_slots(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(resharding, "MAX_LISTING_BYTES", limit)
     write = Writer(0)
     rows = with_odd_rows([write.prose(write.randint(0, 60)) for _ in range(400)])
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
