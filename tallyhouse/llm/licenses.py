@@ -6,6 +6,7 @@ inverse frequencies, so a file's verdict never depends on what else is scanned.
 passage is scored once, however many files have it. Everything runs inside the JVM.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ UNKNOWN = "NOASSERTION"
 # The templates' vectors are broadcast, so more text than this is refused.
 MAX_TEMPLATE_CHARS = 4 << 20
 
-# A passage is only scored if it has one of these.
+# A passage is only scored if it has one of these, or a word of a template that has none of them.
 _CUES = "licen,rights,permission,redistribut,unencumbered,commons,cc by,cc-by,cc0,gpl".split(",")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?\z"
 _SENTENCE_END = r"[.!?]\s++|\n[^\n\p{L}\p{N}]*+\n"
@@ -31,19 +32,26 @@ _SENTENCE_END = r"[.!?]\s++|\n[^\n\p{L}\p{N}]*+\n"
 _FOREIGN_TERM = 1.0
 
 
-def _has_cue(lower_case: Column) -> Column:
-    return any_of(lower_case.contains(cue) for cue in _CUES)
+def _cues(templates: Sequence[tuple[str, str]]) -> list[str]:
+    """The usual cues, and the longest word of each template that they would overlook."""
+    texts = (text.lower() for _, text in templates)
+    overlooked = (text for text in texts if not any(cue in text for cue in _CUES))
+    longest = {max(re.split(r"\W+", text), key=len) for text in overlooked}
+    return [*_CUES, *sorted(longest - {""})]
 
 
-def _passages(text: Column) -> Column:
+def _passages(text: Column, cues: Sequence[str]) -> Column:
     """Each line and each sentence with a cue, wherever it stands, and these sentences as one."""
 
+    def has_cue(lower_case: Column) -> Column:
+        return any_of(lower_case.contains(cue) for cue in cues)
+
     def cut(lower_case: Column) -> Column:
-        sentences = F.filter(F.split(lower_case, _SENTENCE_END), _has_cue)
-        lines = F.filter(F.split(lower_case, "\n"), _has_cue)
+        sentences = F.filter(F.split(lower_case, _SENTENCE_END), has_cue)
+        lines = F.filter(F.split(lower_case, "\n"), has_cue)
         return F.concat(lines, sentences, F.array(F.array_join(sentences, " ")))
 
-    return F.array_distinct(F.flatten(F.transform(F.filter(F.array(F.lower(text)), _has_cue), cut)))
+    return F.array_distinct(F.flatten(F.transform(F.filter(F.array(F.lower(text)), has_cue), cut)))
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
@@ -148,7 +156,7 @@ def scan_licenses(
             F.monotonically_increasing_id().alias("file"),
             "doc_id",
             "path",
-            _passages(F.col("text")).alias("passages"),
+            _passages(F.col("text"), _cues(templates)).alias("passages"),
         )
     )
     passages = scanned.select("file", F.explode("passages").alias("text"))

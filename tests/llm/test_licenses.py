@@ -61,5 +61,12 @@ def test_a_cosine_worked_out_by_hand_and_a_licence_at_the_root(spark):
     assert rows_of(found) == [(1, "A", cosine), (2, "A", cosine)]
 
 
+def test_a_template_in_unusual_words_is_found(spark):
+    wording = "Do whatever you want with this stuff."
+    rows = [(1, "x.py", as_header(wording)), (2, "y.py", "Whatever happens, happens.")]
+    found = scan_licenses(files(spark, rows), [*TEMPLATES, ("Own", wording)])
+    assert rows_of(found.select("doc_id", "license")) == [(1, "Own"), (2, None)]
+
+
 def test_an_empty_table(spark):
     assert rows_of(scan_licenses(files(spark, []))) == []
