@@ -96,18 +96,24 @@ def _join(
     return linked.union(alone.select(linked.columns))
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose Jaccard similarity is at least ``percent``; ties link.
 
     Returns for each input row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that
     links lead to, its own included) and ``n_links`` (the other rows that it links with directly).
     Repeated rows link with each other. A row with a null id takes part, but names no component.
     Other columns are ignored.
+
+    Counting takes time with the square of the largest family of different near copies. Without
+    ``count_links``, the same components take time in proportion to it, and ``n_links`` is left out.
     """
+    link, counts = (link_sets, ["n_links"]) if count_links else (cluster_sets, [])
     with temporary_steps(docs.sparkSession) as keep:
-        joined = _join(Blocks.of(docs.select("doc_id", "text")), shingle_words, percent, link_sets)
+        joined = _join(Blocks.of(docs.select("doc_id", "text")), shingle_words, percent, link)
         component = F.col("first.doc_id").alias("component_id")
-        return keep(joined.select("doc_id", "n_shingles", component, "n_links"))
+        return keep(joined.select("doc_id", "n_shingles", component, *counts))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

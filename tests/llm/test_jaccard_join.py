@@ -16,6 +16,7 @@ from tests.llm.texts import (
     with_odd_rows,
     words_of,
 )
+from tests.support import frame
 
 
 def by_all_pairs(rows, size, percent):
@@ -55,13 +56,20 @@ def test_equals_all_pairs(spark, small_blocks, monkeypatch, size, percent, group
 
 def test_crowded_keys_lose_no_component(spark, small_blocks, crowded_groups):
     rows = corpus()
-    found = by_all_pairs(rows, 5, 80)
-    firsts = {doc_id for doc_id, size, component, _ in found if size and doc_id == component}
-    kept = rows_of(drop_near_duplicates(documents(spark, rows)).select("doc_id", "text"))
-    assert sorted(doc_id for doc_id, text in kept if words_of(text)) == sorted(firsts)
+    joined = jaccard_join(documents(spark, rows), count_links=False)
+    assert rows_of(joined) == in_order(row[:3] for row in by_all_pairs(rows, 5, 80))
     assert len(crowded_groups) == 2
 
 
+def test_a_link_between_two_small_groups_under_a_crowded_key_is_found(spark, crowded_groups):
+    # All have the key 0. The first three share a label, and so lead. Only the last two are alike.
+    tokens = [[0, number] for number in range(1, 7)] + [[0, *range(10, end)] for end in (19, 20)]
+    rows = [(number, own, [0], len(tokens), max(number, 2)) for number, own in enumerate(tokens)]
+    sets = set_groups.store_sets(frame(spark, f"number long, {set_groups.SET_COLUMNS}", rows))
+    clustered = set_groups.cluster_sets(sets, 80, sets["number"])
+    assert rows_of(clustered.select("number", "first")) == [(n, min(n, 6)) for n in range(8)]
+
+
 def test_the_meetings_of_a_family_grow_with_its_size(spark, crowded_groups):
     write = Writer(2)
     original = write.prose(150)
