@@ -281,7 +281,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return decoded.toDF(*encoded.drop("token_ids").columns, "decoded")
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, folder: str, *, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = load_ranks(vocabulary)
     encoded = encode(read_documents(spark, folder), ranks, packed=True).select(

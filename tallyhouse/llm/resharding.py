@@ -250,7 +250,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(
-    spark: SparkSession, folder: str, shards: int = 40, target: str | None = None
+    spark: SparkSession, folder: str, *, shards: int = 40, target: str | None = None
 ) -> DataFrame:
     """Reshard the documents by equal bytes, and tell from the files where each one is now.
 
