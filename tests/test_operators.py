@@ -181,3 +181,14 @@ def test_similar_sets_of_every_size_are_all_found(spark, threshold):
     table = frame(spark, "tenant int, id int, elements array<int>", rows)
     found = values(similar_sets(table, ["tenant"], threshold), "id_a", "id_b")
     assert len(found) == len(expected) > 0 and set(map(frozenset, found)) == expected
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_keeps_every_row_and_misses_no_listed_key(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    keys = [(None, 1), (None, None), (-7, 2), (30, 0)]
+    rows = frame(spark, "a int, b bigint", [(n, n % 3) for n in range(-99, 99)] + keys * 2)
+    clear, rest = joins.sieve(rows, frame(spark, "a bigint, b bigint", keys), ["a", "b"])
+    assert values(clear.union(rest)) == values(rows)
+    assert not set(values(clear)) & set(keys)
+    assert rest.count() < 40

@@ -3,10 +3,12 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.plans.integrity import tenants
 from tallyhouse.plans.integrity.tenants import HELD_ROWS, open_tenant
 from tallyhouse.schema import LEDGER, TABLES
 from tallyhouse.sources.store import Store
@@ -141,6 +143,24 @@ def test_a_split_holds_back_what_depends_on_another_tenant(spark, extracts, targ
     assert JOBS["audit_foreign_keys"](spark, tenant).isEmpty()
 
 
+def test_the_files_of_a_split_follow_its_rows_not_its_tenants(spark, extracts, target, monkeypatch):
+    monkeypatch.setattr(tenants, "GROUP_ROWS", 25)
+    owners = range(1, 61)
+    folder = extracts(
+        companies=numbered("name", *[["Shop"] for _ in owners]),
+        warehouses=numbered("company_id", *[[owner] for owner in owners] * 2),
+    )
+    counts = JOBS["split_tenants"](spark, folder, target=target)
+    sizes = [("companies", 1, 0), ("warehouses", 2, 0)]
+    assert values(counts) == [(owner, *size) for owner in owners for size in sizes]
+    assert len(list(Path(target).glob("tenants-*/warehouses/*/*.parquet"))) == 5
+    for owner in (1, 17, 60):
+        sites = open_tenant(spark, target, owner).warehouses
+        assert (ids(sites), len(sites.inputFiles())) == ([owner, owner + 60], 1)
+        assert sites.columns == TABLES["warehouses"].columns
+    assert ids(open_tenant(spark, target, 61).warehouses) == []
+
+
 def test_corrections_are_traceable_and_booked_once(spark, extracts, target):
     twice = [(1, 1, 1, "sale", -2, POSTED, "SO-1")] * 2
     folder = extracts(
