@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import distinct_words, folded
 from tallyhouse.functions.times import instant
-from tallyhouse.operators.joins import fan_out_join, lookup
+from tallyhouse.operators.joins import fan_out_join, lookup, partitions_for
 from tallyhouse.schema import CATCH_ALL_CATEGORY
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, Tables, open_tables
@@ -52,6 +52,17 @@ def _word_votes(training: DataFrame) -> DataFrame:
     return lookup(materialize(counts), totals, "word").select("word", "label", vote)
 
 
+def _ballots(products: DataFrame, votes: DataFrame) -> DataFrame:
+    """All votes of each product's words, dealt out by product to as many tasks as they need.
+
+    A task holds a sum for each of its products and labels, so the tasks follow the number of votes.
+    """
+    words = products.select("product_id", F.explode("words").alias("word"))
+    cast = lookup(votes, words.groupBy("word").count(), "word").agg(F.sum("count")).first()[0]
+    tasks = partitions_for(products.sparkSession, cast or 0)
+    return fan_out_join(words, votes, ["word"]).drop("word").repartition(tasks, "product_id")
+
+
 def suggest_categories(
     spark: SparkSession, source: Source, *, trained_before: datetime = TRAINED_BEFORE
 ) -> DataFrame:
@@ -65,8 +76,7 @@ def suggest_categories(
     training, others = products.where("teaches"), products.where(~F.col("teaches"))
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     suggestions = (
-        others.select("product_id", F.explode("words").alias("word"))
-        .transform(fan_out_join, materialize(_word_votes(training)), ["word"])
+        _ballots(others, materialize(_word_votes(training)))
         .groupBy("product_id", "label")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("product_id")

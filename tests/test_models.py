@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.plans.models.anomalies import detect_unusual_movements
 from tallyhouse.plans.models.categories import suggest_categories
 from tallyhouse.plans.models.deliveries import predict_delivery_days
@@ -28,6 +29,7 @@ from tests.support import (
     histories,
     numbered,
     read_rows,
+    recorded_tasks,
     records,
     run_sql,
     sample_folder,
@@ -234,6 +236,23 @@ def test_a_label_that_is_fourth_for_each_word_can_win(spark, extracts):
     assert suggested == [("g", pytest.approx(2 * 9 / (2 * 9 + 6 * 16)))]
 
 
+def test_no_task_sums_up_more_than_its_share_of_the_votes(spark, extracts, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 2000)
+    labels, asked = 100, 300
+    folder = extracts(
+        product_categories=numbered("name", *[[f"kind {n:02d}"] for n in range(labels)]),
+        products=numbered(
+            "name category_id created_at",
+            *[("bolt", label + 1, datetime(2024, 1, 1)) for label in range(labels)],
+            *[("bolt", None, None)] * asked,
+        ),
+    )
+    with recorded_tasks(spark) as tasks:
+        suggested = values(suggest_categories(spark, folder), "suggested_label", "confidence")
+    assert suggested == [("kind 00", pytest.approx(1 / labels))] * asked
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4000
+
+
 def test_the_forecast_learns_from_all_history(spark, extracts):
     def sales(product, weeks):
         return [(product, 1, "sale", -7, None, START - timedelta(weeks=week)) for week in weeks]

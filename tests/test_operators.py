@@ -102,6 +102,16 @@ def test_a_key_that_multiplies_is_spread_over_the_tasks(spark, monkeypatch):
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 5
 
 
+def test_more_pairs_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 10)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 1000)
+    left = spark.range(200).selectExpr("id DIV 200 AS key", "id AS a")
+    joined = joins.fan_out_join(left, left.withColumnRenamed("a", "b"), ["key"])
+    rows = values(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[1:3] for row in rows] == [(a, b) for a in range(200) for b in range(200)]
+    assert max(Counter(row[3] for row in rows).values()) < 4000
+
+
 def test_a_tiled_join_equals_a_join(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     rows = [(1, 30, n) for n in range(30)] + [(2, 1, 0)]
