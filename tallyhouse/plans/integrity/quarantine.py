@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, sum_if
 from tallyhouse.functions.times import JSON_TIME_FORMAT
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import sieve, union_all
 from tallyhouse.plans.integrity.audits import (
     breaches,
     broken_rules,
@@ -155,13 +155,16 @@ def load_tables_with_quarantine(
     """
     raw, store = open_tables(spark, source), Store(spark, target)
     rejected, repeats = rejected_rows(raw), materialize(_repeats(raw))
-    kept = without_rows(raw, rejected)
+    verdicts = union_all([rejected.withColumn("row_count", F.lit(1)), repeats])
+    # Most movements are neither rejected nor repeated, and need no join and no deduplication.
+    sound, doubtful = sieve(raw.ledger, listed_ids(verdicts, LEDGER), ["id"])
+    examined = raw.replacing(**{LEDGER: materialize(doubtful)})
+    kept = without_rows(examined, rejected)
     # Only a table that has repeated rows is shuffled to drop them.
     with_repeats = repeats.agg(F.collect_set("table_name")).first()[0]
     clean = {name: kept[name].distinct() if name in with_repeats else kept[name] for name in TABLES}
-    clean[LEDGER] = with_unique_ids(clean[LEDGER])
-    verdicts = union_all([rejected.withColumn("row_count", F.lit(1)), repeats])
-    outputs = clean | {QUARANTINE: _quarantine(raw, verdicts)}
+    clean[LEDGER] = with_unique_ids(clean[LEDGER].unionByName(sound))
+    outputs = clean | {QUARANTINE: _quarantine(examined, verdicts)}
     changes = {name: table_change(replace, name, rows) for name, rows in outputs.items()}
     store.commit(changes, **raw.retiring(*TABLES))
     return _summary(raw, store)

@@ -12,6 +12,7 @@ from tallyhouse.plans.alerts.low_stock import attach_supplier, open_alerts, scop
 from tallyhouse.plans.alerts.views import recent_sales
 from tallyhouse.plans.integrity.audits import audit_foreign_keys
 from tallyhouse.plans.integrity.deletes import blocked_deletes
+from tallyhouse.plans.integrity.quarantine import load_tables_with_quarantine
 from tallyhouse.plans.ledger.balances import stock_history
 from tallyhouse.plans.onboarding.parsing import parse_product_requests
 from tallyhouse.plans.stock.stocktake import stocktake_plan
@@ -127,3 +128,24 @@ def test_a_dry_run_of_deletes_shuffles_the_ledger_at_most_once(spark, extracts):
             blockers = blocked_deletes(spark, folder)
         assert values(blockers, "row_id", "column_name") == [(1, "product_id")]
     assert rows_shuffled(tasks) < 1.1 * size
+
+
+def test_a_load_shuffles_whole_movements_only_once(spark, extracts, target):
+    size = 20_000
+    movements = numbered(
+        "inventory_id product_id warehouse_id transaction_type quantity_change",
+        (9, 1, 1, "sale", -1),
+        *[(1, 1, 1, "sale", -1)] * size,
+    )
+    folder = extracts(
+        companies=numbered("name", ["Only"]),
+        warehouses=numbered("company_id name", (1, "Only")),
+        products=numbered("company_id name sku price", (1, "Only", "O", 1)),
+        inventory=numbered("product_id warehouse_id quantity reserved_qty", (1, 1, 0, 0)),
+        inventory_transactions=movements + movements[:3],
+    )
+    with recorded_tasks(spark) as tasks:
+        load_tables_with_quarantine(spark, folder, target=target)
+    assert values(open_tables(spark, target).ledger, "id") == [(n + 2,) for n in range(size)]
+    # The ids move once to find the copies, and the rows once to be filed by day.
+    assert rows_shuffled(tasks) < 2.1 * size
